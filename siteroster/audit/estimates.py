@@ -27,7 +27,7 @@ def _by_month(archive: Archive) -> DataFrame:
 def user_sketches(archive: Archive, precision: int = 14) -> DataFrame:
     """``tenant, period, sketch``: a HyperLogLog sketch of each tenant's accounts in each month.
 
-    At the default precision a sketch takes about 8 KB at most, for a standard error of 0.8%.
+    At the default precision a sketch takes about 16 KB at most, for a standard error of 0.8%.
     """
     return (
         _by_month(archive)

@@ -42,8 +42,8 @@ def statements() -> dict[str, str]:
     }
 
 
-def expected_sql(name: str) -> str:
-    """The statement ``name`` as one self-contained DuckDB query."""
+def statement_steps(name: str) -> dict[str, str]:
+    """The statement ``name`` and all that it builds on, each after those that it uses."""
     texts = statements()
     uses, pending = {}, [name]
     while pending:
@@ -51,5 +51,10 @@ def expected_sql(name: str) -> str:
         line = re.search(r"^-- uses: (.+)$", texts[statement], re.MULTILINE)
         uses[statement] = line[1].split(", ") if line else []
         pending += [used for used in uses[statement] if used not in uses]
-    steps = (f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(uses).static_order())
+    return {step: texts[step] for step in TopologicalSorter(uses).static_order()}
+
+
+def expected_sql(name: str) -> str:
+    """The statement ``name`` as one self-contained DuckDB query."""
+    steps = (f"{step} AS (\n{text})" for step, text in statement_steps(name).items())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

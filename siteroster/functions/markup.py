@@ -11,12 +11,12 @@ from functools import cached_property
 
 _MARKUP = re.compile(
     r"""<(?:
-        ((script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+)                 # a tag's name,
+        ((script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+)                  # a tag's name,
         ((?:[^>=]++ | =\s*+(?:"[^"]*+"? | '[^']*+'? | [^\s>]*+))*+) >  # its attributes,
-        (?(2) .*?(?=</\2[\s/>] | \Z))                                 # a script's or style's body
-      | !--(?:-?> | .*?(?:--!?> | \Z))                                # a comment
-      | /?[a-z].*                                                     # a tag that was cut short
-      | [!?/][^>]*+>?                                                 # a declaration
+        (?(2) .*?(?=</\2[\s/>] | \Z))                                  # a script's or style's body
+      | !--(?:-?> | .*?(?:--!?> | \Z))                                 # a comment
+      | /?[a-z].*                                                      # a tag that was cut short
+      | (?:[!?] | /(?=.)) [^>]*+>?                                     # a declaration
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )

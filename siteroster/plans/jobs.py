@@ -1,7 +1,7 @@
 """The batch jobs: from the paths of their inputs to a new snapshot."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,17 +12,14 @@ from siteroster.folders import Folder
 from siteroster.functions.text import or_empty
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.captures import READY, is_ready
-from siteroster.operators.groups import GROUP_FIELDS
 from siteroster.operators.links import sort_categories
 from siteroster.operators.sites import validate_site_urls
 from siteroster.plans.extraction import Extraction, admin_pages
 from siteroster.sinks.datasets import read_dataset, write_dataset
 from siteroster.sinks.sheets import write_site_sheets
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot
-from siteroster.sources.feed import parse_feed, read_feed, rejected_lines
-from siteroster.sources.files import read_files, unlisted_files
-from siteroster.sources.pool import POOL_ORDER, scan_all, scan_pages
-from siteroster.sources.tables import read_parquet
+from siteroster.sources.pool import POOL_ORDER, CaptureSources
+from siteroster.sources.tables import read_parquet, read_sites
 from siteroster.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -55,89 +52,39 @@ class Output:
 def extract_memberships(
     spark: SparkSession,
     sites: str,
-    captures: str,
-    output: Output,
-    layout: SiteLayout = DEFAULT_LAYOUT,
-) -> Snapshot:
-    """Save Users, Groups, Categories and errors for every site, from a table of captures."""
-    entries = read_parquet(spark, sites, "sites")
-    return save_extraction(entries, scan_pages(spark, captures), POOL_ORDER, output, layout)
-
-
-def extract_from_files(
-    spark: SparkSession,
-    sites: str,
-    files: str,
-    manifest: str,
-    output: Output,
-    layout: SiteLayout = DEFAULT_LAYOUT,
-) -> Snapshot:
-    """Like :func:`extract_memberships`, from a folder of HTML files and its manifest."""
-    captures = scan_pages(spark, files, "files", manifest)
-    entries = read_parquet(spark, sites, "sites")
-    return save_extraction(entries, captures, POOL_ORDER, output, layout)
-
-
-def extract_all_sources(
-    spark: SparkSession,
-    sites: str,
-    captures: str,
-    feed: str,
-    files: str,
-    manifest: str,
-    output: Output,
-    layout: SiteLayout = DEFAULT_LAYOUT,
-) -> Snapshot:
-    """Like :func:`extract_memberships`, taking each page from the source that has it freshest.
-
-    Rejected lines, and files that the manifest lacks, go to the snapshot's ``quarantine`` folder.
-    """
-    described = read_parquet(spark, manifest, "capture_manifest")
-    quarantine = {
-        "lines": rejected_lines(parse_feed(read_feed(spark, feed))),
-        "files": unlisted_files(read_files(spark, files), described),
-    }
-    pooled = scan_all(spark, captures, feed, files, manifest)
-    entries = read_parquet(spark, sites, "sites")
-    return save_extraction(entries, pooled, POOL_ORDER, output, layout, quarantine)
-
-
-def save_extraction(
-    sites: DataFrame,
-    captures: DataFrame,
-    order: Sequence[str],
+    sources: CaptureSources,
     output: Output,
     layout: SiteLayout = DEFAULT_LAYOUT,
-    quarantine: Mapping[str, DataFrame] | None = None,
 ) -> Snapshot:
-    """Extract all sites and save the four tables, skipping whatever this run has saved before.
+    """Save Users, Groups, Categories and errors for every site as one snapshot.
 
-    ``order`` names the columns that order a URL's captures. A resumable run also keeps the parsed
-    pages in its snapshot, so that a restart does not read the captures again.
+    Each page is taken from the source that has it freshest, and input that is no capture at all
+    goes to the snapshot's ``quarantine`` folder. A resumable run skips whatever it has saved
+    before. It also keeps the parsed pages, so that a restart does not read the captures again.
     """
-    root = Folder(sites.sparkSession, output.root)
-    snapshot = Snapshot.claim(root, output.base_name, output.run_id)
+    entries, captures = read_sites(spark, sites), sources.scan(spark)
+    snapshot = Snapshot.claim(Folder(spark, output.root), output.base_name, output.run_id)
     if snapshot.is_complete:
         return snapshot
 
-    def save(name: str, table: Callable[[], DataFrame], format: str) -> Folder:
+    def save(name: str, table: Callable[[], DataFrame], format: str = output.format) -> Folder:
         folder = snapshot.folder / name
         if not folder.exists():
             write_dataset(table(), folder, format)
             output.on_saved(name)
         return folder
 
-    parse = partial(admin_pages, captures, layout=layout, order=order)
+    parsed = admin_pages(captures, layout=layout, order=POOL_ORDER)
     if output.run_id:
-        pages = read_dataset(save("_work/pages", parse, "parquet"))
+        pages = read_dataset(save("_work/pages", lambda: parsed, "parquet"))
     else:
-        pages = materialize(parse())
-    extraction = Extraction.of_pages(sites, pages, layout).materialized()
-    save("Users", lambda: extraction.users, output.format)
-    save("Groups", lambda: extraction.groups, output.format)
-    save("Categories", lambda: sort_categories(extraction.categories), output.format)
-    save("errors", lambda: extraction.errors, output.format)
-    for name, rows in (quarantine or {}).items():
+        pages = materialize(parsed)
+    extraction = Extraction.of_pages(entries, pages, layout).materialized()
+    save("Users", lambda: extraction.users)
+    save("Groups", lambda: extraction.groups)
+    save("Categories", lambda: sort_categories(extraction.categories))
+    save("errors", lambda: extraction.errors)
+    for name, rows in sources.quarantine(spark).items():
         save(f"quarantine/{name}", lambda rows=rows: rows, "parquet")
     snapshot.mark_complete()
     return snapshot
@@ -147,7 +94,7 @@ def saved_rows(snapshot: Snapshot) -> DataFrame:
     """The four tables of an extraction's snapshot as one listing, a row for each saved row."""
     shared = ("site_url", "group_pos", "group_uid", "group_name", "item_pos")
     details = {
-        "Groups": GROUP_FIELDS,
+        "Groups": ("group_description", "ad_group", "last_synchronized"),
         "Users": ("user_uid", "user_name"),
         "Categories": ("category_uid", "category_name"),
         "errors": (or_empty("url"), "stage", "reason"),
@@ -171,8 +118,8 @@ def export_site_sheets(
     layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> Snapshot:
     """Save three CSV sheets for every site whose listing is ready, and a table of the errors."""
-    entries = read_parquet(spark, sites, "sites")
-    extraction = Extraction.run(entries, read_parquet(spark, captures, "captures"), layout=layout)
+    entries, held = read_sites(spark, sites), read_parquet(spark, captures, "captures")
+    extraction = Extraction.run(entries, held, layout=layout)
     return _save_sheets(extraction, Folder(spark, root), base_name)
 
 

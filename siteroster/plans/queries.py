@@ -6,7 +6,7 @@ Each one saves its output in a new part of the shared folder and returns what it
 import uuid
 from contextlib import suppress
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,33 +21,30 @@ from siteroster.plans.publish import CurrentExports
 from siteroster.sinks.sheets import read_site_sheets
 from siteroster.sources.archive import Archive
 from siteroster.sources.arrivals import split_by_week
+from siteroster.sources.pool import CaptureSources
 from siteroster.sources.tables import read_parquet, read_tables, table_path
 from siteroster.workspace import new_folder
 
 
-def _paths(data_dir: str, *names: str) -> list[str]:
-    return [table_path(data_dir, name) for name in names]
+def _extracted(spark: SparkSession, data_dir: str, sources: CaptureSources) -> DataFrame:
+    sites, output = table_path(data_dir, "sites"), jobs.Output(new_folder(spark, "extraction"))
+    return jobs.saved_rows(jobs.extract_memberships(spark, sites, sources, output))
 
 
 def extract_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and save Users, Groups, Categories and errors for all sites; list the saved rows."""
-    output = jobs.Output(new_folder(spark, "extraction"))
-    inputs = _paths(data_dir, "sites", "captures")
-    return jobs.saved_rows(jobs.extract_memberships(spark, *inputs, output))
+    return _extracted(spark, data_dir, CaptureSources(table_path(data_dir, "captures")))
 
 
 def extract_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole extraction over loose HTML files and their manifest; list the saved rows."""
-    output = jobs.Output(new_folder(spark, "extraction"))
-    inputs = _paths(data_dir, "sites", "capture_files", "capture_manifest")
-    return jobs.saved_rows(jobs.extract_from_files(spark, *inputs, output))
+    files_only = replace(CaptureSources.of_folder(data_dir), captures=None, feed=None)
+    return _extracted(spark, data_dir, files_only)
 
 
 def extract_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole extraction over all three crawlers' output at once; list the saved rows."""
-    output = jobs.Output(new_folder(spark, "extraction"))
-    names = ("sites", "captures", "capture_feed", "capture_files", "capture_manifest")
-    return jobs.saved_rows(jobs.extract_all_sources(spark, *_paths(data_dir, *names), output))
+    return _extracted(spark, data_dir, CaptureSources.of_folder(data_dir))
 
 
 def resume_extraction(spark: SparkSession, data_dir: str, stop_after: str = "Groups") -> DataFrame:
@@ -57,18 +54,19 @@ def resume_extraction(spark: SparkSession, data_dir: str, stop_after: str = "Gro
         if table == stop_after:
             raise InterruptedError(f"stopped after {table}")
 
+    sources = CaptureSources(table_path(data_dir, "captures"))
+    start = partial(jobs.extract_memberships, spark, table_path(data_dir, "sites"), sources)
     output = jobs.Output(new_folder(spark, "extraction"), run_id="rehearsal")
-    inputs = _paths(data_dir, "sites", "captures")
     with suppress(InterruptedError):
-        jobs.extract_memberships(spark, *inputs, replace(output, on_saved=stop))
-    jobs.extract_memberships(spark, *inputs, output)
-    return jobs.saved_rows(jobs.extract_memberships(spark, *inputs, output))
+        start(replace(output, on_saved=stop))
+    start(output)
+    return jobs.saved_rows(start(output))
 
 
 def export_site_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every site's three CSV sheets to a folder of its own; list the records read back."""
-    inputs = _paths(data_dir, "sites", "captures")
-    snapshot = jobs.export_site_sheets(spark, *inputs, new_folder(spark, "sheets"))
+    sites, captures = table_path(data_dir, "sites"), table_path(data_dir, "captures")
+    snapshot = jobs.export_site_sheets(spark, sites, captures, new_folder(spark, "sheets"))
     return read_site_sheets(snapshot.part(jobs.SHEETS_FOLDER))
 
 

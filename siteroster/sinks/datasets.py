@@ -12,22 +12,31 @@ from siteroster.folders import Folder
 FORMATS = ("parquet", "csv")
 
 _DESCRIPTION = "_dataset.json"
-_CSV_DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_CSV_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_CSV_DIALECT = {
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
 
 
 def csv_writer(table: DataFrame) -> DataFrameWriter:
     """A writer of RFC 4180 text that trims nothing. Null is an empty field, and "" is quoted."""
     return table.write.format("csv").options(
-        **_CSV_DIALECT, **_CSV_TIMES, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        **_CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """The reader that matches :func:`csv_writer`."""
-    # Spark takes a quoted empty field for null too, unless null is given some other spelling.
+    """The reader that matches :func:`csv_writer`.
+
+    Left to its defaults, Spark would read a quoted empty field as null and take a NUL character
+    for an escape.
+    """
     return spark.read.format("csv").options(
-        **_CSV_DIALECT, **_CSV_TIMES, multiLine=True, nullValue=uuid.uuid4().hex
+        **_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, charToEscapeQuoteEscaping='"'
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
 from siteroster.sinks import datasets, snapshots
-from siteroster.sinks.sheets import SHEETS
+from siteroster.sinks.sheets import HEADERS
 from siteroster.sources.archive import Archive
 from siteroster.sources.tables import read_table
 from siteroster.workspace import new_folder
@@ -17,16 +17,16 @@ def write_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all sites' current sheets as three CSV tables with the sheet headers; read them back."""
     folder = Folder(spark, new_folder(spark, "tables"))
     sheets = Archive.read(spark, data_dir).current().sheets
-    titled = {name: rows.withColumnsRenamed(SHEETS[name].headers) for name, rows in sheets.items()}
+    titled = {name: rows.withColumnsRenamed(HEADERS[name]) for name, rows in sheets.items()}
     datasets.write_tables(titled, folder, "csv")
     read_back = (
         datasets.read_dataset(folder / name).select(
             F.lit(name).alias("sheet"),
             "site_url",
             "row_no",
-            F.array(*sheet.headers.values()).alias("fields"),
+            F.array(*headers.values()).alias("fields"),
         )
-        for name, sheet in SHEETS.items()
+        for name, headers in HEADERS.items()
     )
     return reduce(DataFrame.union, read_back)
 
@@ -50,7 +50,7 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
             "*",
         )
         for save_no, snapshot in enumerate(saved, start=1)
-        for sheet in SHEETS
+        for sheet in HEADERS
     )
     return reduce(DataFrame.union, profiles)
 

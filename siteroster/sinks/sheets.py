@@ -3,14 +3,14 @@
     FOLDER/site=TENANT.NAME.DIGEST/sheet=Users/part-*.csv
     FOLDER/_index/sites    which site each folder belongs to
 
-A sheet is one file unless it is larger than a task's share of the rows. It then continues in
-further part files, without another header, so the parts joined in name order are the sheet.
+A sheet is one file. One with more records than a spreadsheet can open goes on, under the same
+header, in ``sheet=Users.1000000`` and so forth, named for the number of records before.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
@@ -20,49 +20,36 @@ from siteroster.operators.links import SOURCE_ORDER
 from siteroster.scaling.joins import skew_join
 from siteroster.scaling.ordering import with_position
 from siteroster.sinks.datasets import csv_reader, csv_writer, read_dataset, write_dataset
+from siteroster.workspace import materialize
+
+# The sheets, and the headers of their columns from left to right.
+HEADERS = {
+    "Users": {
+        "group_uid": "Group UID",
+        "group_name": "Group Name",
+        "user_uid": "User UID",
+        "user_name": "User Name",
+    },
+    "Groups": {
+        "group_uid": "Group UID",
+        "group_name": "Group Name",
+        "group_description": "Group Description",
+        "ad_group": "AD Group",
+        "last_synchronized": "Last Synchronized",
+    },
+    "Categories": {
+        "category_uid": "Category UID",
+        "category_name": "Category Name",
+        "group_uid": "Group UID",
+        "group_name": "Group Name",
+    },
+}
 
-_INDEX = "_index/sites"
-
+RECORDS_PER_FILE = 1_000_000
 
-@dataclass(frozen=True)
-class Sheet:
-    """A sheet's headers by source column, from left to right, and the order of its records."""
-
-    headers: Mapping[str, str]
-    order: tuple[str, ...]
-
-
-# The sheet names and headers that the sheets' readers expect.
-SHEETS = {
-    "Users": Sheet(
-        {
-            "group_uid": "Group UID",
-            "group_name": "Group Name",
-            "user_uid": "User UID",
-            "user_name": "User Name",
-        },
-        SOURCE_ORDER,
-    ),
-    "Groups": Sheet(
-        {
-            "group_uid": "Group UID",
-            "group_name": "Group Name",
-            "group_description": "Group Description",
-            "ad_group": "AD Group",
-            "last_synchronized": "Last Synchronized",
-        },
-        ("group_pos",),
-    ),
-    "Categories": Sheet(
-        {
-            "category_uid": "Category UID",
-            "category_name": "Category Name",
-            "group_uid": "Group UID",
-            "group_name": "Group Name",
-        },
-        ("category_name", *SOURCE_ORDER),
-    ),
-}
+# Sorts all three sheets, since a column that a sheet lacks is null throughout it.
+_RECORD_ORDER = ("category_name", *SOURCE_ORDER)
+_INDEX = "_index/sites"
 
 
 def _folder_name() -> Column:
@@ -72,24 +59,37 @@ def _folder_name() -> Column:
     return F.concat_ws(".", F.left(label, F.lit(80)), digest).alias("site")
 
 
-def write_site_sheets(sites: DataFrame, tables: Mapping[str, DataFrame], folder: Folder) -> None:
-    """Write the three sheets of every ``site_url`` in ``sites``; an empty one is just its header."""
+def write_site_sheets(
+    sites: DataFrame,
+    tables: Mapping[str, DataFrame],
+    folder: Folder,
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
+    """Write the three sheets of each ``site_url`` in ``sites``. An empty one is just its header."""
+    stacked = reduce(
+        lambda above, below: above.unionByName(below, allowMissingColumns=True),
+        (tables[sheet].withColumn("sheet", F.lit(sheet)) for sheet in HEADERS),
+    )
+    records = materialize(with_position(stacked, "record", ["site_url", "sheet"], _RECORD_ORDER))
+    earlier = F.col("record") - F.col("record") % records_per_file
+    part = F.concat_ws(".", "sheet", F.nullifzero(earlier)).alias("sheet")
+    # The time goes into opening files, so the tasks must not be merged for holding few bytes.
+    tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(attempt: Folder) -> None:
         write_dataset(sites.select(_folder_name(), "site_url"), attempt / _INDEX)
         index = read_dataset(attempt / _INDEX)
-        for name, sheet in SHEETS.items():
-            # The header is a record whose sort keys are null, so it comes first.
-            titles = [F.lit(title).alias(column) for column, title in sheet.headers.items()]
-            headers = index.select("site", *titles)
-            order = F.struct(*sheet.order).alias("_order")
-            records = tables[name].select(_folder_name(), *sheet.headers, order)
+        for sheet, headers in HEADERS.items():
+            body = records.where(F.col("sheet") == sheet).select("site_url", part, "record", *headers)
+            first_files = index.select("site_url", F.lit(sheet))
+            further_files = body.where((earlier > 0) & (earlier == F.col("record")))
+            files = further_files.select("site_url", "sheet").union(first_files)
             lines = (
-                records.unionByName(headers, allowMissingColumns=True)
-                .repartitionByRange("site", "_order")
-                .withColumn("sheet", F.lit(name))
-                .sortWithinPartitions("site", "sheet", "_order")
-                .drop("_order")
+                body.union(files.select("*", F.lit(-1), *map(F.lit, headers.values())))
+                .repartition(tasks, "site_url", "sheet")
+                .select(_folder_name(), "*")
+                .sortWithinPartitions("site", "sheet", "record")
+                .drop("site_url", "record")
             )
             csv_writer(lines).partitionBy("site", "sheet").mode("append").save(attempt.path)
 
@@ -97,18 +97,21 @@ def write_site_sheets(sites: DataFrame, tables: Mapping[str, DataFrame], folder:
 
 
 def read_site_sheets(folder: Folder) -> DataFrame:
-    """``site_url, sheet, line_no, fields`` for every record, in file order; line 0 is the header."""
-    columns = [f"field_{at}" for at in range(max(len(each.headers) for each in SHEETS.values()))]
+    """``site_url, sheet, line_no, fields`` for each record in file order. Line 0 is the header."""
+    columns = [f"field_{at}" for at in range(max(map(len, HEADERS.values())))]
     schema = ", ".join(f"{name} string" for name in (*columns, "site", "sheet"))
-    records = csv_reader(folder.spark).load(folder.path, schema=schema)
-    placed = records.select(
-        "site",
-        "sheet",
+    lines = csv_reader(folder.spark).load(folder.path, schema=schema)
+    # One task reads a whole file from top to bottom, so the ids that it hands out are in order.
+    in_file = F.row_number().over(Window.partitionBy("site", "sheet").orderBy("read_at")) - 1
+    earlier = F.zeroifnull(F.substring_index("sheet", ".", -1).try_cast("bigint"))
+    numbered = (
+        lines.withColumn("read_at", F.monotonically_increasing_id())
+        .withColumns({"in_file": in_file, "earlier": earlier})
+        .where("in_file > 0 or earlier = 0")
+    )
+    return skew_join(numbered, read_dataset(folder / _INDEX), ["site"]).select(
+        "site_url",
+        F.substring_index("sheet", ".", 1).alias("sheet"),
+        (F.col("earlier") + F.col("in_file")).alias("line_no"),
         F.array_compact(F.array(*columns)).alias("fields"),
-        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("part"),
-        F.col("_metadata.file_name"),
-        F.monotonically_increasing_id().alias("record"),
     )
-    numbered = with_position(placed, "line_no", ["site", "sheet"], ["part", "file_name", "record"])
-    located = skew_join(numbered, read_dataset(folder / _INDEX), ["site"])
-    return located.select("site_url", "sheet", "line_no", "fields")

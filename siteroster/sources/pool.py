@@ -1,13 +1,15 @@
 """One capture schema for pages from Parquet, JSON Lines and loose files."""
 
+from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteroster.sources.feed import accepted_captures, parse_feed, read_feed
-from siteroster.sources.files import file_captures, read_files
-from siteroster.sources.tables import read_parquet
+from siteroster.sources.feed import accepted_captures, parse_feed, read_feed, rejected_lines
+from siteroster.sources.files import file_captures, read_files, unlisted_files
+from siteroster.sources.tables import read_parquet, table_path
 
 # The formats, from the least to the most trusted when two captures have the same time.
 FORMATS = ("files", "jsonl", "parquet")
@@ -39,14 +41,44 @@ def scan_pages(
     raise ValueError(f"unknown format {format!r}; expected one of {', '.join(FORMATS)}")
 
 
-def scan_all(spark: SparkSession, captures: str, feed: str, files: str, manifest: str) -> DataFrame:
-    """The captures of all three sources together."""
-    sources = (
-        scan_pages(spark, captures),
-        scan_pages(spark, feed, "jsonl"),
-        scan_pages(spark, files, "files", manifest),
-    )
-    return reduce(DataFrame.unionByName, sources)
+@dataclass(frozen=True)
+class CaptureSources:
+    """The paths to read captures from. Any one source will do, or several together."""
+
+    captures: str | None = None
+    feed: str | None = None
+    files: str | None = None
+    manifest: str | None = None
+
+    def __post_init__(self) -> None:
+        if not (self.captures or self.feed or self.files):
+            raise ValueError("give at least one source of captures")
+        if bool(self.files) != bool(self.manifest):
+            raise ValueError("a folder of files and its manifest go together")
+
+    @classmethod
+    def of_folder(cls, data_dir: str) -> Self:
+        """All three sources of a data folder."""
+        names = ("captures", "capture_feed", "capture_files", "capture_manifest")
+        return cls(*(table_path(data_dir, name) for name in names))
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The captures of all sources, as :func:`scan_pages` gives them."""
+        paths = {"parquet": self.captures, "jsonl": self.feed, "files": self.files}
+        scans = (
+            scan_pages(spark, path, format, self.manifest) for format, path in paths.items() if path
+        )
+        return reduce(DataFrame.unionByName, scans)
+
+    def quarantine(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """What the scan leaves out: rejected ``lines``, and ``files`` that the manifest lacks."""
+        unfit = {}
+        if self.feed:
+            unfit["lines"] = rejected_lines(parse_feed(read_feed(spark, self.feed)))
+        if self.files:
+            described = read_parquet(spark, self.manifest, "capture_manifest")
+            unfit["files"] = unlisted_files(read_files(spark, self.files), described)
+        return unfit
 
 
 def _pooled(captures: DataFrame, format: str, origin: Column, serial: Column) -> DataFrame:

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from siteroster.functions.text import sha256
 from siteroster.plans import intake
 from siteroster.sources.files import OK
-from siteroster.sources.pool import scan_all
+from siteroster.sources.pool import CaptureSources
 from siteroster.sources.tables import table_path
 from siteroster.workspace import new_folder
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct captures of all three sources in one schema, with the size of their HTML."""
-    names = ("captures", "capture_feed", "capture_files", "capture_manifest")
-    pooled = scan_all(spark, *(table_path(data_dir, name) for name in names))
+    pooled = CaptureSources.of_folder(data_dir).scan(spark)
     return pooled.withColumn("html_bytes", F.octet_length("html")).drop("trust", "html").distinct()
 
 

@@ -39,6 +39,13 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_sites(spark: SparkSession, path: str) -> DataFrame:
+    """The site list, from Parquet or from a ``.txt`` file with one address on each line."""
+    if path.endswith(".txt"):
+        return spark.read.text(path).toDF("raw_url")
+    return read_parquet(spark, path, "sites")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return read_parquet(spark, table_path(data_dir, name), name)
