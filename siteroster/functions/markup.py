@@ -11,12 +11,12 @@ from functools import cached_property
 
 _MARKUP = re.compile(
     r"""<(?:
-        ((script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+)                  # a tag's name,
-        ((?:[^>=]++ | =\s*+(?:"[^"]*+"? | '[^']*+'? | [^\s>]*+))*+) >  # its attributes,
-        (?(2) .*?(?=</\2[\s/>] | \Z))                                  # a script's or style's body
-      | !--(?:-?> | .*?(?:--!?> | \Z))                                 # a comment
-      | /?[a-z].*                                                      # a tag that was cut short
-      | (?:[!?] | /(?=.)) [^>]*+>?                                     # a declaration
+        ((script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+)                            # a tag's name,
+        ([^>=]*+ (?:=\s*+ (?:"[^"]*+"? | '[^']*+'? | [^\s>]*+) [^>=]*+)*+) >     # its attributes,
+        (?(2) (?:[^<]++ | <(?!/\2[\s/>]))*+)                                     # a script's body
+      | !--(?:-?> | .*?(?:--!?> | \Z))                                           # a comment
+      | /?[a-z].*                                                                # a tag cut short
+      | (?:[!?] | /(?=.)) [^>]*+>?                                               # a declaration
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -81,8 +81,9 @@ class Page:
 
     def attribute(self, element: int, name: str) -> str | None:
         """An attribute's decoded value: empty if it is bare, None if it is absent."""
+        name = name.lower()
         for found, double, single, unquoted in _ATTRIBUTE.findall(self._attributes[element]):
-            if found.lower() == name.lower():
+            if found.lower() == name:
                 value = double or single or unquoted
                 return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
         return None
@@ -113,10 +114,11 @@ class Page:
                     close(opened, position)
             else:
                 siblings, parents = _IMPLIED_ENDS.get(tag, ((), ()))
-                for sibling in siblings:
-                    opened = unclosed_by_tag[sibling][-1]
-                    if opened >= 0 and all(unclosed_by_tag[p][-1] < opened for p in parents):
-                        close(opened, position)
+                if siblings and unclosed and tags[unclosed[-1]] not in parents:
+                    shield = max(unclosed_by_tag[parent][-1] for parent in parents)
+                    for sibling in siblings:
+                        if (opened := unclosed_by_tag[sibling][-1]) > shield:
+                            close(opened, position)
                 unclosed.append(position)
                 unclosed_by_tag[tag].append(position)
         return ends

@@ -88,18 +88,22 @@ Selector = TableRows | ContainerItems | HasElement | ElementIds
 def select_from_batches(
     batches: Iterator[pa.RecordBatch], selectors: Mapping[str, Selector], newest_by: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's binary ``html`` by the selectors' columns and ``parse_failed``."""
+    """Replace each batch's binary ``html`` by the selectors' columns and ``parse_failed``.
+
+    Identical pages in a batch are read once. They compress so well that a single input split
+    may hold a great many of them.
+    """
     results = pa.struct(
         {name: selector.type for name, selector in selectors.items()} | {"parse_failed": pa.bool_()}
     )
     for batch in batches:
         if newest_by:
             batch = _newest_in_batch(batch, newest_by)
-        values = [_select(source, selectors) for source in batch["html"].to_pylist()]
+        pages = pc.dictionary_encode(batch["html"], null_encoding="encode")
+        values = [_select(source, selectors) for source in pages.dictionary.to_pylist()]
+        selected = pa.array(values, results).take(pages.indices).flatten()
         kept = batch.drop_columns("html")
-        yield pa.record_batch(
-            kept.columns + pa.array(values, results).flatten(), kept.column_names + results.names
-        )
+        yield pa.record_batch(kept.columns + selected, kept.column_names + results.names)
 
 
 def _select(source: bytes | None, selectors: Mapping[str, Selector]) -> dict[str, object]:

@@ -70,51 +70,57 @@ def latest_captures(captures: DataFrame, order: Sequence[str] = CAPTURE_ORDER) -
     return last_per_key(captures, ["url"], order)
 
 
-def read_pages(
-    captures: DataFrame,
-    content: Sequence[str] = (),
-    layout: SiteLayout = DEFAULT_LAYOUT,
-    keep: Sequence[str] = CAPTURE_ORDER,
-    newest_by: Sequence[str] = ("page_id",),
+def inspect_html(
+    pages: DataFrame, content: Sequence[str], layout: SiteLayout, newest_by: Sequence[str] = ()
 ) -> DataFrame:
-    """``url``, the ``keep`` columns, ``login_redirect``, ``status`` and ``content`` per capture.
-
-    A listing page has loaded once an element has the grid row id, and a detail page once an
-    element has the users container id. Rows and lists are null unless the status is ready.
-    Nothing is shuffled, so this works on a stream too, and a redelivered capture may repeat.
-    """
+    """Replace ``html`` by the ``content`` columns and the signs that :func:`with_status` needs."""
     available = content_selectors(layout)
     selectors = {name: available[name] for name in content} | {
         "has_grid": HasElement(layout.grid_row_id),
         "has_users": HasElement(layout.users_container_id),
     }
-    readable = flag_login_redirects(captures, layout).select(
-        "url",
-        *keep,
-        "login_redirect",
-        F.isnull("html").alias("no_html"),
-        F.when(~F.col("login_redirect"), F.col("html")).alias("html"),
-    )
+    return parse_pages(pages, selectors, newest_by)
+
+
+def with_status(inspected: DataFrame, layout: SiteLayout) -> DataFrame:
+    """Turn the signs from :func:`inspect_html`, and ``login_redirect``, into a ``status``.
+
+    A listing page has loaded once an element has the grid row id, and a detail page once an
+    element has the users container id. Rows and lists are made null unless the status is ready.
+    """
     kind = page_kind(layout)
     status = (
-        F.when(F.col("no_html"), MISSING_PAGE)
+        F.when(F.isnull("has_grid") & ~F.col("parse_failed"), MISSING_PAGE)
         .when(F.col("login_redirect"), LOGIN_REDIRECT)
         .when(F.col("parse_failed"), PARSE_ERROR)
         .when((kind == LISTING) & ~F.col("has_grid"), NOT_READY)
         .when((kind == DETAIL) & ~F.col("has_users"), NOT_READY)
         .otherwise(READY)
     )
-    usable = [
-        F.when(is_ready(), F.col(name)).alias(name) if name in EXTRACTED else name
-        for name in content
-    ]
+    extracted = [name for name in inspected.columns if name in EXTRACTED]
     return (
-        parse_pages(readable, selectors, newest_by)
-        .withColumn("status", status)
-        .select("url", *keep, "login_redirect", "status", *usable)
+        inspected.withColumn("status", status)
+        .withColumns({name: F.when(is_ready(), F.col(name)) for name in extracted})
+        .drop("has_grid", "has_users", "parse_failed")
     )
 
 
+def read_pages(
+    captures: DataFrame,
+    content: Sequence[str] = (),
+    layout: SiteLayout = DEFAULT_LAYOUT,
+    keep: Sequence[str] = CAPTURE_ORDER,
+    newest_by: Sequence[str] = ("page_id",),
+) -> DataFrame:
+    """``url``, the ``keep`` columns, ``login_redirect``, ``content`` and ``status`` per capture.
+
+    Nothing is shuffled, so this works on a stream too. A redelivered capture may still repeat,
+    though only once per Arrow batch.
+    """
+    readable = flag_login_redirects(captures, layout).select("url", *keep, "login_redirect", "html")
+    return with_status(inspect_html(readable, content, layout, newest_by), layout)
+
+
 def page_readiness(
     captures: DataFrame, content: Sequence[str] = (), layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
@@ -124,11 +130,8 @@ def page_readiness(
 
 
 def latest_pages(
-    captures: DataFrame,
-    content: Sequence[str] = EXTRACTED,
-    layout: SiteLayout = DEFAULT_LAYOUT,
-    order: Sequence[str] = CAPTURE_ORDER,
+    captures: DataFrame, content: Sequence[str] = EXTRACTED, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """``url``, the ``order`` columns, ``status`` and ``content`` of each URL's newest capture."""
-    pages = read_pages(captures, content, layout, keep=order, newest_by=("url", *order))
-    return latest_captures(pages.drop("login_redirect"), order)
+    """``url, fetched_at, page_id``, ``content`` and ``status`` of each URL's newest capture."""
+    pages = read_pages(captures, content, layout, newest_by=("url", *CAPTURE_ORDER))
+    return latest_captures(pages.drop("login_redirect"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siteroster.functions.urls import DETAIL, LISTING
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
-from siteroster.operators.captures import CAPTURE_ORDER, LINKS, latest_pages, of_kind
+from siteroster.operators.captures import LINKS, latest_pages, of_kind
 from siteroster.operators.errors import extraction_errors
 from siteroster.operators.groups import attach_pages, detail_requests, extract_groups, grid_rows
 from siteroster.operators.links import group_categories, group_users
@@ -114,11 +114,8 @@ class Extraction:
 
 
 def admin_pages(
-    captures: DataFrame,
-    links: Sequence[str] = LINKS,
-    layout: SiteLayout = DEFAULT_LAYOUT,
-    order: Sequence[str] = CAPTURE_ORDER,
+    captures: DataFrame, links: Sequence[str] = LINKS, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Status and content of the latest capture of every listing and detail page, in one scan."""
     relevant = of_kind(captures, LISTING, DETAIL, layout=layout)
-    return latest_pages(relevant, ["grid_rows", *links], layout, order)
+    return latest_pages(relevant, ["grid_rows", *links], layout)

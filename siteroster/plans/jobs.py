@@ -14,11 +14,11 @@ from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.captures import READY, is_ready
 from siteroster.operators.links import sort_categories
 from siteroster.operators.sites import validate_site_urls
-from siteroster.plans.extraction import Extraction, admin_pages
+from siteroster.plans.extraction import Extraction
 from siteroster.sinks.datasets import read_dataset, write_dataset
 from siteroster.sinks.sheets import write_site_sheets
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot
-from siteroster.sources.pool import POOL_ORDER, CaptureSources
+from siteroster.sources.pool import CaptureSources
 from siteroster.sources.tables import read_parquet, read_sites
 from siteroster.workspace import materialize
 
@@ -62,7 +62,7 @@ def extract_memberships(
     goes to the snapshot's ``quarantine`` folder. A resumable run skips whatever it has saved
     before. It also keeps the parsed pages, so that a restart does not read the captures again.
     """
-    entries, captures = read_sites(spark, sites), sources.scan(spark)
+    entries, parsed = read_sites(spark, sites), sources.latest_pages(spark, layout)
     snapshot = Snapshot.claim(Folder(spark, output.root), output.base_name, output.run_id)
     if snapshot.is_complete:
         return snapshot
@@ -74,7 +74,6 @@ def extract_memberships(
             output.on_saved(name)
         return folder
 
-    parsed = admin_pages(captures, layout=layout, order=POOL_ORDER)
     if output.run_id:
         pages = read_dataset(save("_work/pages", lambda: parsed, "parquet"))
     else:

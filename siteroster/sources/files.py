@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
-from siteroster.sources.tables import read_parquet
+from siteroster.sources.tables import SCHEMAS, read_parquet
 
 # A file's outcome is the first of these that applies.
 UNLISTED = "unlisted"
@@ -28,12 +28,11 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, "capture_files")
     scan = spark.read.format("binaryFile").load(path)
-    contents = scan.select(F.substring_index("path", "/", -1), "content")
-    sizes = scan.select(F.substring_index("path", "/", -1).alias("file_path"))
+    read = scan.select(F.substring_index("path", "/", -1).alias("file_path"), "content")
     listed = [(unquote(uri.rpartition("/")[2]), b"") for uri in scan.inputFiles()]
     listed += [(name, None) for name in Folder(spark, path).names("[_.]*")]
-    names = spark.createDataFrame(listed, "file_path string, file_bytes binary")
-    return names.join(sizes, "file_path", "left_anti").union(contents)
+    names = spark.createDataFrame(listed, SCHEMAS["capture_files"])
+    return names.join(read, "file_path", "left_anti").union(read)
 
 
 def file_text() -> Column:
@@ -47,29 +46,21 @@ def check_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per name in the folder or the manifest, with its ``outcome``, and ``html`` if ok."""
     outcome = (
         F.when(F.isnull("url"), UNLISTED)
-        .when(F.isnull("_found"), MISSING_FILE)
         .when(F.isnull("file_bytes"), HIDDEN_FILE)
         .when(~F.is_valid_utf8(F.col("file_bytes").cast("string")), BAD_ENCODING)
         .otherwise(OK)
     )
+    described = manifest.distinct()
+    missing = described.join(files, "file_path", "left_anti")
     return (
-        manifest.distinct()
-        .join(files.withColumn("_found", F.lit(True)), "file_path", "full")
+        described.join(files, "file_path", "right")
         .withColumn("outcome", outcome)
         .withColumn("html", F.when(F.col("outcome") == OK, file_text()))
-        .drop("_found", "file_bytes")
+        .drop("file_bytes")
+        .unionByName(missing.withColumn("outcome", F.lit(MISSING_FILE)), allowMissingColumns=True)
     )
 
 
-def file_captures(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One capture per distinct manifest row, including those whose file is absent or undecodable.
-
-    They stay so that a bad new file hides an older one, and is reported by the extraction.
-    """
-    paired = manifest.distinct().join(files, "file_path", "left")
-    return paired.withColumn("html", file_text()).drop("file_bytes")
-
-
 def unlisted_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """The files that the manifest does not describe."""
     return files.join(manifest.select("file_path").distinct(), "file_path", "left_anti")

@@ -1,14 +1,26 @@
 """One capture schema for pages from Parquet, JSON Lines and loose files."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteroster.functions.urls import DETAIL, LISTING
+from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
+from siteroster.operators.captures import (
+    EXTRACTED,
+    flag_login_redirects,
+    inspect_html,
+    latest_captures,
+    of_kind,
+    read_pages,
+    with_status,
+)
 from siteroster.sources.feed import accepted_captures, parse_feed, read_feed, rejected_lines
-from siteroster.sources.files import file_captures, read_files, unlisted_files
+from siteroster.sources.files import file_text, read_files, unlisted_files
 from siteroster.sources.tables import read_parquet, table_path
 
 # The formats, from the least to the most trusted when two captures have the same time.
@@ -18,29 +30,59 @@ FORMATS = ("files", "jsonl", "parquet")
 # capture within its source; ids of different sources are unrelated.
 POOL_ORDER = ("fetched_at", "trust", "origin", "serial")
 
+_DESCRIPTION = ("url", "final_url", "fetched_at")
+
 
 def scan_pages(
     spark: SparkSession, path: str, format: str = "parquet", manifest: str | None = None
 ) -> DataFrame:
-    """``source, trust, origin, serial, url, html, final_url, fetched_at`` from one source.
+    """``source, trust, origin, serial, url, final_url, fetched_at, html`` from one source.
 
     The format ``files`` also needs the path of a Parquet ``manifest``.
     """
-    nothing = F.lit(None)
     if format == "parquet":
-        return _pooled(read_parquet(spark, path, "captures"), format, nothing, F.col("page_id"))
+        captures = read_parquet(spark, path, "captures").drop("received_at")
+        return _pooled(captures.withColumnRenamed("page_id", "serial"), format)
     if format == "jsonl":
-        captures = accepted_captures(parse_feed(read_feed(spark, path)))
-        return _pooled(captures, format, F.col("origin"), F.col("line_id"))
+        captures = accepted_captures(parse_feed(read_feed(spark, path))).drop("page_id")
+        return _pooled(captures.withColumnRenamed("line_id", "serial"), format)
     if format == "files":
         if manifest is None:
             raise ValueError("a folder of files needs a manifest")
-        described = read_parquet(spark, manifest, "capture_manifest")
-        captures = file_captures(read_files(spark, path), described)
-        return _pooled(captures, format, F.col("file_path"), nothing)
+        return _scan_files(spark, path, manifest)
     raise ValueError(f"unknown format {format!r}; expected one of {', '.join(FORMATS)}")
 
 
+def _scan_files(
+    spark: SparkSession,
+    files: str,
+    manifest: str,
+    condense: Callable[[DataFrame], DataFrame] = lambda texts: texts,
+) -> DataFrame:
+    """One capture per distinct manifest row, even if its file is absent or undecodable.
+
+    ``condense`` may replace ``html`` by something smaller before the join shuffles it.
+    """
+    texts = read_files(spark, files).select("file_path", file_text().alias("html"))
+    described = read_parquet(spark, manifest, "capture_manifest").distinct()
+    captures = described.join(condense(texts), "file_path", "left")
+    return _pooled(captures.withColumnRenamed("file_path", "origin"), "files")
+
+
+def _pooled(captures: DataFrame, format: str) -> DataFrame:
+    place = {"origin": "string", "serial": "bigint"}
+    return captures.select(
+        F.lit(format).alias("source"),
+        F.lit(FORMATS.index(format)).alias("trust"),
+        *(
+            name if name in captures.columns else F.lit(None).cast(kind).alias(name)
+            for name, kind in place.items()
+        ),
+        *_DESCRIPTION,
+        *captures.drop(*place, *_DESCRIPTION).columns,
+    )
+
+
 @dataclass(frozen=True)
 class CaptureSources:
     """The paths to read captures from. Any one source will do, or several together."""
@@ -70,6 +112,22 @@ class CaptureSources:
         )
         return reduce(DataFrame.unionByName, scans)
 
+    def latest_pages(self, spark: SparkSession, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+        """Status and content of the latest capture, from any source, of every admin page."""
+        pages = []
+        for format, path in (("parquet", self.captures), ("jsonl", self.feed)):
+            if path:
+                relevant = of_kind(scan_pages(spark, path, format), LISTING, DETAIL, layout=layout)
+                newest_by = ("url", *POOL_ORDER)
+                pages.append(read_pages(relevant, EXTRACTED, layout, POOL_ORDER, newest_by))
+        if self.files:
+            inspect = partial(inspect_html, content=EXTRACTED, layout=layout)
+            inspected = _scan_files(spark, self.files, self.manifest, inspect)
+            flagged = flag_login_redirects(inspected, layout).drop("source", "final_url")
+            pages.append(with_status(flagged, layout))
+        pooled = reduce(DataFrame.unionByName, pages).drop("login_redirect")
+        return latest_captures(pooled, POOL_ORDER)
+
     def quarantine(self, spark: SparkSession) -> dict[str, DataFrame]:
         """What the scan leaves out: rejected ``lines``, and ``files`` that the manifest lacks."""
         unfit = {}
@@ -79,16 +137,3 @@ class CaptureSources:
             described = read_parquet(spark, self.manifest, "capture_manifest")
             unfit["files"] = unlisted_files(read_files(spark, self.files), described)
         return unfit
-
-
-def _pooled(captures: DataFrame, format: str, origin: Column, serial: Column) -> DataFrame:
-    return captures.select(
-        F.lit(format).alias("source"),
-        F.lit(FORMATS.index(format)).alias("trust"),
-        origin.cast("string").alias("origin"),
-        serial.cast("bigint").alias("serial"),
-        "url",
-        "html",
-        "final_url",
-        "fetched_at",
-    )
