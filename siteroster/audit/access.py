@@ -43,7 +43,7 @@ def _extracted_paths(extraction: Extraction) -> DataFrame:
 
 
 def effective_access(extraction: Extraction) -> DataFrame:
-    """One row per site, user and category that the pages show reached, with the groups giving it."""
+    """One row per site, user and category reached on the pages, with the groups giving it."""
     return (
         _extracted_paths(extraction)
         .groupBy(*ACCESS_KEY)
@@ -90,8 +90,9 @@ def category_exposure(current: Archive) -> DataFrame:
     users = F.count_distinct("user_uid")
     reached = access_paths(memberships, current.grants).groupBy(*category).agg(users.alias("users"))
     sites = memberships.groupBy("site_url").agg(users.alias("site_users"))
+    measured = categories.join(reached, [*category], "left")
     user_count = F.zeroifnull("users")
-    return skew_join(categories.join(reached, [*category], "left"), sites, ["site_url"], "left").select(
+    return skew_join(measured, sites, ["site_url"], "left").select(
         *categories.columns,
         user_count.alias("user_count"),
         (user_count / F.col("site_users")).alias("user_share"),

@@ -27,20 +27,15 @@ def export_integrity(archive: Archive) -> DataFrame:
 
     The sheets are stacked and rolled up by name, by group and by run, which needs no join.
     """
-    name = (*RUN_KEY, "group_uid", or_empty("group_name").alias("group_name"))
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    sheets = (
-        archive.all_groups.select(*name, F.lit("groups").alias("sheet")),
-        archive.all_users.select(
-            *name, F.lit("users").alias("sheet"), (~is_filled("user_uid")).alias("is_blank")
-        ),
-        archive.all_categories.select(
-            *name, F.lit("categories").alias("sheet"), (~is_filled("category_uid")).alias("is_blank")
-        ),
-    )
+    sheets = {
+        "groups": archive.all_groups,
+        "users": archive.all_users.withColumn("is_blank", ~is_filled("user_uid")),
+        "categories": archive.all_categories.withColumn("is_blank", ~is_filled("category_uid")),
+    }
     by_name = (
-        reduce(stack, sheets)
-        .groupBy(*RUN_KEY, "group_uid", "group_name")
+        reduce(stack, (rows.withColumn("sheet", F.lit(name)) for name, rows in sheets.items()))
+        .groupBy(*RUN_KEY, "group_uid", or_empty("group_name"))
         .agg(
             F.count_if(F.col("sheet") == "groups").alias("group_rows"),
             F.count_if(F.col("sheet") == "users").alias("user_rows"),
@@ -82,7 +77,8 @@ def stale_directory_sync(current: Archive, max_age_days: int = 30) -> DataFrame:
         skew_join(fed, current.runs.select("site_url", "saved_at"), ["site_url"])
         .withColumn("synchronized_at", parse_day_first(F.col("last_synchronized")))
         .withColumn("age_days", F.datediff(utc_date("saved_at"), utc_date("synchronized_at")))
-        .select(*GROUP_KEY, "ad_group", "synchronized_at", "age_days", sync_state.alias("sync_state"))
+        .withColumn("sync_state", sync_state)
+        .select(*GROUP_KEY, "ad_group", "synchronized_at", "age_days", "sync_state")
     )
 
 
@@ -123,13 +119,11 @@ def redundant_memberships(current: Archive) -> DataFrame:
     redundant = paths.join(indispensable, [*MEMBERSHIP_KEY], "left_anti")
     others = paths.withColumnRenamed("group_uid", "other_uid")
     is_own = F.col("other_uid") == F.col("group_uid")
+    covering = F.sort_array(F.collect_set(F.when(~is_own, F.col("other_uid"))))
     return (
         skew_join(redundant, others, ACCESS_KEY)
         .groupBy(*MEMBERSHIP_KEY)
-        .agg(
-            F.count_if(is_own).alias("category_count"),
-            F.sort_array(F.collect_set(F.when(~is_own, F.col("other_uid")))).alias("covering_groups"),
-        )
+        .agg(F.count_if(is_own).alias("category_count"), covering.alias("covering_groups"))
     )
 
 

@@ -5,11 +5,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from siteroster import catalog
 from siteroster.folders import Folder
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.plans import intake, jobs
+from siteroster.plans.archiving import archive_extraction
 from siteroster.session import build_session
 from siteroster.sinks.datasets import FORMATS
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot, write_snapshot
@@ -29,6 +31,7 @@ STREAMS = {
 }
 
 _SITES = "the site list: Parquet, or a .txt file with one address per line"
+_DATA = "the folder with the Parquet tables"
 _CAPTURES = "a Parquet table of captures"
 _FEED = "JSON Lines of captures"
 _FILES = "a flat folder of HTML files"
@@ -54,13 +57,22 @@ def _layout(args: argparse.Namespace) -> SiteLayout:
     return SiteLayout(args.domain, args.login_host)
 
 
+def _sources(args: argparse.Namespace) -> CaptureSources:
+    return CaptureSources(args.captures, args.feed, args.files, args.manifest)
+
+
 def _extract(args: argparse.Namespace) -> Snapshot:
     """Save Users, Groups, Categories and errors for all sites."""
-    sources = CaptureSources(args.captures, args.feed, args.files, args.manifest)
-    output = jobs.Output(args.output, args.name, args.format, args.run_id)
+    sources, output = _sources(args), jobs.Output(args.output, args.name, args.format, args.run_id)
     return jobs.extract_memberships(build_session(), args.sites, sources, output, _layout(args))
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Extract all sites and add the result to the archive of exports."""
+    sources, now = _sources(args), datetime.now(UTC)
+    archive_extraction(build_session(), args.sites, sources, args.data, now, _layout(args))
+
+
 def _sheets(args: argparse.Namespace) -> Snapshot:
     """Save three CSV sheets for one site, or for each of a list."""
     job = jobs.export_site_sheets if args.sites else jobs.extract_one_site
@@ -110,6 +122,12 @@ def _parser() -> argparse.ArgumentParser:
     hosts = argparse.ArgumentParser(add_help=False)
     hosts.add_argument("--domain", default=DEFAULT_LAYOUT.domain, help="the domain of all sites")
     hosts.add_argument("--login-host", default=DEFAULT_LAYOUT.login_host, help="the sign-in host")
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--sites", required=True, help=_SITES)
+    inputs.add_argument("--captures", help=_CAPTURES)
+    inputs.add_argument("--feed", help=_FEED)
+    inputs.add_argument("--files", help=_FILES)
+    inputs.add_argument("--manifest", help=_MANIFEST)
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--output", required=True, help="the folder that holds the snapshots")
     saving.add_argument("--name", default=BASE_NAME, help="the snapshot's name, if it is free")
@@ -120,19 +138,17 @@ def _parser() -> argparse.ArgumentParser:
     def command(
         name: str, run: Callable, *parents: argparse.ArgumentParser
     ) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
-    extract = command("extract", _extract, saving, hosts)
-    extract.add_argument("--sites", required=True, help=_SITES)
-    extract.add_argument("--captures", help=_CAPTURES)
-    extract.add_argument("--feed", help=_FEED)
-    extract.add_argument("--files", help=_FILES)
-    extract.add_argument("--manifest", help=_MANIFEST)
+    extract = command("extract", _extract, inputs, saving, hosts)
     extract.add_argument("--format", choices=FORMATS, default="parquet")
     extract.add_argument("--run-id", help="start again with the same id to finish a stopped run")
 
+    command("archive", _archive, inputs, hosts).add_argument("--data", required=True, help=_DATA)
+
     sheets = command("sheets", _sheets, saving, hosts)
     which = sheets.add_mutually_exclusive_group(required=True)
     which.add_argument("--site", help="one site address")
@@ -154,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("query", choices=catalog.queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder with the Parquet tables")
+    query.add_argument("--data", required=True, help=_DATA)
     query.add_argument("--output", help="the folder that holds the snapshots")
     command("list", _list)
     return parser

@@ -48,7 +48,8 @@ def last_good_users(
     )
     listings = pages.withColumnRenamed("outdated", "listing_outdated")
     groups = _listed_groups(sites, listings, "listing_outdated", layout)
-    details = groups.join(pages, "url").withColumn("outdated", F.expr("outdated or listing_outdated"))
+    either = F.col("outdated") | F.col("listing_outdated")
+    details = groups.join(pages, "url").withColumn("outdated", either)
     return group_users(details, carry=["page_id", "outdated"])
 
 

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -25,15 +26,28 @@ class Folder:
         """The last part of the path."""
         return self._location.getName()
 
+    @property
+    def _absolute(self) -> JavaObject:
+        return self._files.makeQualified(self._location)
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._location)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        matcher = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        found = self._files.listStatus(self._location, matcher) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in found)
+        if not self.exists():
+            return []
+        apache = self.spark._jvm.org.apache
+        found = self._files.listStatus(self._location, apache.hadoop.fs.GlobFilter(pattern))
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(found)
+        # Fetched as one string, since every call into the JVM takes a while.
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{self._absolute.toString().rstrip('/')}/")[1:])
+
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
 
     def create(self) -> None:
         """Make the folder and its parents, if they are not there."""
@@ -80,7 +94,7 @@ class Folder:
         """
         if self.exists():
             raise FileExistsError(self.path)
-        parent = self._files.makeQualified(self._location).getParent().toString()
+        parent = self._absolute.getParent().toString()
         attempt = type(self)(self.spark, parent) / f"_partial-{self.name}-{uuid.uuid4().hex}"
         write(attempt)
         attempt.move_to(self)

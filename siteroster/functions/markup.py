@@ -33,9 +33,9 @@ _IMPLIED_ENDS = {
     "tr": (("tr", "td", "th"), ("table",)),
     "tbody": (("tr", "td", "th"), ("table",)),
     "tfoot": (("tr", "td", "th"), ("table",)),
-    "option": (("option",), ("select", "datalist")),
-    "optgroup": (("optgroup", "option"), ("select", "datalist")),
-    "li": (("li",), ("ul", "ol", "menu")),
+    "option": (("option",), ("select", "datalist", "table")),
+    "optgroup": (("optgroup", "option"), ("select", "datalist", "table")),
+    "li": (("li",), ("ul", "ol", "menu", "table")),
 }
 
 

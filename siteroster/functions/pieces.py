@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 def label_pieces(
     batches: Iterator[pa.RecordBatch], edges_in_memory: int
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``_piece`` to edges ``_a, _b``: the least node connected within the same load of edges."""
+    """Add ``_piece`` to edges ``_a, _b``: the least node that their load connects them to."""
     load, size = [], 0
     for batch in batches:
         load.append(batch)

@@ -47,8 +47,8 @@ def name_key(name: str) -> Column:
 
 def linked_accounts(users: DataFrame) -> DataFrame:
     """Each tenant's user ids, clustered into likely persons by the names that they ever shared."""
-    names = users.where(is_filled("user_uid")).select(tenant_of(), "user_uid", "user_name").distinct()
-    keyed = names.select(*ACCOUNT_KEY, name_key("user_name").alias("name")).distinct()
+    names = users.where(is_filled("user_uid")).select(tenant_of(), "user_uid", "user_name")
+    keyed = names.distinct().select(*ACCOUNT_KEY, name_key("user_name").alias("name")).distinct()
     # A blank name is made private to its account, so that it links nothing.
     keyed = keyed.withColumn("private_to", F.when(F.col("name") == "", F.col("user_uid")))
     linked = with_component(keyed, ("tenant", "name", "private_to"), ACCOUNT_KEY)

@@ -78,16 +78,19 @@ def _cover(offers: DataFrame) -> DataFrame:
     """``tenant, role, new_pairs`` for roles that together give every pair that is on offer.
 
     Greedy cover in parallel: each open pair votes for the role that would give the most open
-    pairs, and a role is taken if it wins the votes of nearly all its own. The best role of every
+    pairs, and a role is taken if three quarters of its own vote for it. The best role of every
     tenant always does, and so do all others that barely compete with a better one.
     """
+
+    def best_offers(offers: DataFrame, gains: DataFrame) -> DataFrame:
+        return last_per_key(skew_join(offers, gains, ["role"]), ACCESS_KEY, ["gain", "role"])
+
     offers = stage(offers)
     chosen = offers.sparkSession.createDataFrame([], "tenant string, role string, new_pairs bigint")
     while not offers.isEmpty():
-        gains = offers.groupBy("role").agg(F.count("*").alias("gain"))
-        votes = last_per_key(skew_join(offers, gains, ["role"]), ACCESS_KEY, ["gain", "role"])
+        votes = best_offers(offers, offers.groupBy("role").agg(F.count("*").alias("gain")))
         taken = votes.groupBy("role", "gain").count().where("count >= 0.75 * gain").drop("count")
-        given = stage(last_per_key(skew_join(offers, taken, ["role"]), ACCESS_KEY, ["gain", "role"]))
+        given = stage(best_offers(offers, taken))
         chosen = chosen.union(given.groupBy(tenant_of(), "role").count())
         offers = stage(offers.join(given.select(*ACCESS_KEY), [*ACCESS_KEY], "left_anti"))
     return chosen

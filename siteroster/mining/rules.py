@@ -45,8 +45,9 @@ def membership_rules(
         .withColumn("if_groups", F.array_remove("groups", F.col("then_group")))
     )
     premises = premises.toDF("site_url", "if_groups", "if_users")
+    at_least, out_of = min_confidence.as_integer_ratio()
     confident = skew_join(rules, premises, ["site_url", "if_groups"]).where(
-        F.col("support") * min_confidence.denominator >= F.col("if_users") * min_confidence.numerator
+        F.col("support") * out_of >= F.col("if_users") * at_least
     )
     sites = memberships.groupBy("site_url").agg(F.count_distinct("user_uid").alias("site_users"))
     shares = skew_join(groups, sites, ["site_url"]).selectExpr(
@@ -75,8 +76,11 @@ def _frequent_combinations(
     # The narrowest account behind a frequent combination is, in each of its groups, preceded by
     # at least min_support - 1 wider ones. Those widest members need not propose any combination.
     widest_first = Window.partitionBy(*GROUP_KEY).orderBy(F.desc("width"), "user_uid")
-    widest = wide.withColumn("place", F.row_number().over(widest_first))
-    proposers = rows.join(widest.where(F.col("place") < min_support), [*MEMBERSHIP_KEY], "left_anti")
+    placed = wide.withColumn("place", F.row_number().over(widest_first))
+    widest = placed.where(F.col("place") < min_support)
+    proposers = rows.where("not is_wide").unionByName(
+        wide.join(widest, [*MEMBERSHIP_KEY], "left_anti")
+    )
 
     def frequent(proposed: DataFrame, names: Sequence[str]) -> DataFrame:
         key = ["site_url", *names]

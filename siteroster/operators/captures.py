@@ -90,7 +90,7 @@ def with_status(inspected: DataFrame, layout: SiteLayout) -> DataFrame:
     """
     kind = page_kind(layout)
     status = (
-        F.when(F.isnull("has_grid") & ~F.col("parse_failed"), MISSING_PAGE)
+        F.when(F.expr("has_grid is null and parse_failed is not true"), MISSING_PAGE)
         .when(F.col("login_redirect"), LOGIN_REDIRECT)
         .when(F.col("parse_failed"), PARSE_ERROR)
         .when((kind == LISTING) & ~F.col("has_grid"), NOT_READY)

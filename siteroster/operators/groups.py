@@ -24,7 +24,7 @@ def attach_pages(requests: DataFrame, pages: DataFrame, on: Sequence[str] = ("ur
 
 def grid_rows(listings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``site_url, row_pos, row_key, cells`` for every grid row of the listings that are ready."""
-    exploded = listings.select(*carry, "site_url", F.posexplode("grid_rows").alias("row_pos", "row"))
+    exploded = listings.select("*", F.posexplode("grid_rows").alias("row_pos", "row"))
     return exploded.select(*carry, "site_url", "row_pos", "row.*")
 
 

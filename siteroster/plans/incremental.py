@@ -60,7 +60,7 @@ class IncrementalUsers:
         self._pages.upsert_newer(batch, parsed, CAPTURE_ORDER)
 
         pages = self._pages.read()
-        renewed = self._pages.written_by(batch).select("url").withColumns(page_address(self._layout))
+        renewed = self._pages.written_by(batch).withColumns(page_address(self._layout))
         groups = stage(self._affected_groups(renewed, pages))
         relisted = renewed.where(F.col("kind") == LISTING).select("site_url")
         superseded = skew_join(self.read(), relisted, ["site_url"], "left_semi")

@@ -47,9 +47,9 @@ class CurrentExports:
             edition = f"{name}-{len(table.batches)}"
             if not (editions / edition).exists():
                 write_dataset(table.read(), editions / edition)
-            qualified = f"{database}.{name}"
+            qualified, columns = f"{database}.{name}", SCHEMAS[f"export_{name}"]
             if spark.catalog.tableExists(qualified):
                 statement = "ALTER TABLE IDENTIFIER(?) SET"
             else:
-                statement = f"CREATE TABLE IDENTIFIER(?) ({SCHEMAS[f'export_{name}']}) USING parquet"
+                statement = f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet"
             spark.sql(f"{statement} LOCATION '{location}/{edition}'", [qualified])

@@ -6,6 +6,7 @@ Each one saves its output in a new part of the shared folder and returns what it
 import uuid
 from contextlib import suppress
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from siteroster.folders import Folder
 from siteroster.functions.urls import tenant_of
 from siteroster.operators.groups import GROUP_FIELDS
-from siteroster.plans import jobs, merge
+from siteroster.plans import archiving, jobs, merge
 from siteroster.plans.extraction import Extraction
 from siteroster.plans.incremental import IncrementalUsers
 from siteroster.plans.publish import CurrentExports
-from siteroster.sinks.sheets import read_site_sheets
-from siteroster.sources.archive import Archive
+from siteroster.scaling.joins import skew_join
+from siteroster.sinks.sheets import HEADERS, read_site_sheets
+from siteroster.sources.archive import RUN_KEY, Archive
 from siteroster.sources.arrivals import split_by_week
 from siteroster.sources.pool import CaptureSources
 from siteroster.sources.tables import read_parquet, read_tables, table_path
@@ -105,6 +107,22 @@ def incremental_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File the extraction as the runs that follow those of the archive; list their sheet rows."""
+    extraction = Extraction.run(*read_tables(spark, data_dir, "sites", "captures"))
+    runs = archiving.new_runs(extraction, Archive.read(spark, data_dir), datetime.now(UTC))
+    folder = new_folder(spark, "archive")
+    archiving.append_runs(runs, folder)
+
+    filed = Archive.read(spark, folder)
+    sheets = (
+        rows.select(*RUN_KEY, F.lit(sheet), "row_no", F.array(*HEADERS[sheet]))
+        for sheet, rows in filed.sheets.items()
+    )
+    records = reduce(DataFrame.union, sheets).toDF(*RUN_KEY, "sheet", "row_no", "fields")
+    return skew_join(filed.runs.drop("saved_at"), records, RUN_KEY)
+
+
 def merge_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extracted groups into those last exported; say what happened to each."""
     table = merge.groups_table(Folder(spark, new_folder(spark, "groups")))
@@ -135,6 +153,6 @@ def publish_current_exports(spark: SparkSession, data_dir: str, batches: int = 3
     sites = spark.table(f"{database}.runs").select("site_url", tenant_of(), "run_id", "saved_at")
     counts = {"users": "user_rows", "groups": "group_rows", "categories": "category_rows"}
     for table, count in counts.items():
-        sizes = spark.table(f"{database}.{table}").groupBy("site_url").agg(F.count("*").alias(count))
-        sites = sites.join(sizes, "site_url", "left")
+        sizes = spark.table(f"{database}.{table}").groupBy("site_url").count()
+        sites = sites.join(sizes.withColumnRenamed("count", count), "site_url", "left")
     return sites.fillna(0, list(counts.values()))

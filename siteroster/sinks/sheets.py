@@ -80,7 +80,8 @@ def write_site_sheets(
         write_dataset(sites.select(_folder_name(), "site_url"), attempt / _INDEX)
         index = read_dataset(attempt / _INDEX)
         for sheet, headers in HEADERS.items():
-            body = records.where(F.col("sheet") == sheet).select("site_url", part, "record", *headers)
+            own = records.where(F.col("sheet") == sheet)
+            body = own.select("site_url", part, "record", *headers)
             first_files = index.select("site_url", F.lit(sheet))
             further_files = body.where((earlier > 0) & (earlier == F.col("record")))
             files = further_files.select("site_url", "sheet").union(first_files)

@@ -4,7 +4,6 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siteroster.functions.text import is_filled, or_empty
 from siteroster.scaling.joins import skew_join
@@ -12,6 +11,8 @@ from siteroster.scaling.ordering import first_per_key, last_per_key, with_positi
 from siteroster.sources.tables import read_tables
 from siteroster.workspace import materialize
 
+TABLES = ("export_runs", "export_groups", "export_users", "export_categories")
+
 RUN_KEY = ("run_id", "site_url")
 RUN_ORDER = ("saved_at", "run_id")
 
@@ -41,8 +42,7 @@ class Archive:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """All finished runs of a data folder."""
-        names = ("export_runs", "export_groups", "export_users", "export_categories")
-        return cls(*read_tables(spark, data_dir, *names))
+        return cls(*read_tables(spark, data_dir, *TABLES))
 
     def only(self, runs: DataFrame) -> Self:
         """The same archive with another choice of runs."""
@@ -56,6 +56,12 @@ class Archive:
         """Each site's first run."""
         return self.only(first_per_key(self.runs, ["site_url"], RUN_ORDER))
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The chosen runs and all sheet rows, by the name of their table."""
+        contents = (self.runs, self.all_groups, self.all_users, self.all_categories)
+        return dict(zip(TABLES, contents, strict=True))
+
     @property
     def groups(self) -> DataFrame:
         """The chosen runs' Groups rows."""

@@ -12,7 +12,11 @@ _RECORD = (
     "struct<page_id variant, url variant, html variant, final_url variant, fetched_at variant, "
     "_seal string>"
 )
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +46,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     # ahead of a seal that depends on the line, shows that the line was one value and no more.
     seal = F.xxhash64("json_text").cast("string")
     sealed = F.concat(F.lit("["), "json_text", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    values = F.from_json(sealed, f"array<{_RECORD}>", _STRICT)
+    values = F.from_json(sealed, f"array<{_RECORD}>", _OPTIONS)
     # The generator stops the optimizer from copying the parse into every later filter.
     parsed = lines.withColumn("_values", F.explode(F.array(values)))
 

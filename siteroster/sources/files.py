@@ -1,12 +1,11 @@
 """Captures that arrive as a flat folder of HTML files, described by a manifest."""
 
-from urllib.parse import unquote
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
-from siteroster.sources.tables import SCHEMAS, read_parquet
+from siteroster.sources.tables import read_parquet
 
 # A file's outcome is the first of these that applies.
 UNLISTED = "unlisted"
@@ -23,16 +22,16 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's file source passes over two kinds of file without a word, and both are put back:
     empty files, and names that start with ``_`` or ``.``. Spark cannot open the latter, so
-    their bytes are null.
+    their bytes are null. A flat folder can only be listed by one process, so pack a very large one.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, "capture_files")
     scan = spark.read.format("binaryFile").load(path)
     read = scan.select(F.substring_index("path", "/", -1).alias("file_path"), "content")
-    listed = [(unquote(uri.rpartition("/")[2]), b"") for uri in scan.inputFiles()]
-    listed += [(name, None) for name in Folder(spark, path).names("[_.]*")]
-    names = spark.createDataFrame(listed, SCHEMAS["capture_files"])
-    return names.join(read, "file_path", "left_anti").union(read)
+    listed = pa.table({"file_path": pa.array(Folder(spark, path).names(), pa.string())})
+    passed_over = spark.createDataFrame(listed).join(read, "file_path", "left_anti")
+    is_hidden = F.col("file_path").rlike(r"\A[_.]")
+    return passed_over.withColumn("file_bytes", F.when(~is_hidden, F.lit(b""))).union(read)
 
 
 def file_text() -> Column:

@@ -12,7 +12,7 @@ from siteroster.workspace import new_folder
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct captures of all three sources in one schema, with the size of their HTML."""
+    """List the distinct captures of all three sources in one schema, with their sizes."""
     pooled = CaptureSources.of_folder(data_dir).scan(spark)
     return pooled.withColumn("html_bytes", F.octet_length("html")).drop("trust", "html").distinct()
 

@@ -7,8 +7,8 @@ import json
 import random
 from datetime import UTC, datetime, timedelta
 
-from siteroster.layout import DETAIL_PATH, GRID_ROW_ID, LISTING_PATH, USERS_CONTAINER_ID
-from tests.builders import LOGIN, START, detail_page, grid_row, listing_page
+from siteroster.layout import DETAIL_PATH, GRID_ROW_ID, LISTING_PATH
+from tests.builders import LOGIN, START, detail_page, grid_row, listing_page, users_on_div
 
 BUSY_SITE = "https://velmorra.sharepoint.example/sites/central/"
 SITES = [
@@ -31,8 +31,8 @@ TEXTS = [
     *('say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf\rcr", "in  side", '"'),
 ]
 NAMES = [
-    *("", " ", "José Silva", "JOSE\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE} SILVA ", "Jose Silva"),
-    *("ΟΔΟΣ Ν", "οδος ν", "İki", "iki", "Silva José"),
+    *("José Silva", "JOSE\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE} SILVA ", "Jose Silva"),
+    *("", " ", "ΟΔΟΣ Ν", "οδος ν", "İki", "iki", "Silva José"),
 ]
 SYNC_TIMES = [
     *("", "Never", "31/01/2025 23:59", "30/01/2025 00:00", "29/01/2025 12:00", "02/03/2025 08:00"),
@@ -52,7 +52,9 @@ SAVE_TIMES = [
     for month in (1, 2, 3)
     for micros in (0, 1)
 ]
-SNAPSHOT_NAMES = ["out", "out", "out_1", "out_2", "out_4", "out_0", "out_01", "Out_1", "out_" + "9" * 30]
+SNAPSHOT_NAMES = [
+    "out", "out", "out_1", "out_2", "out_4", "out_0", "out_01", "Out_1", "out_" + "9" * 30
+]
 
 
 class AwkwardTables(random.Random):
@@ -86,16 +88,16 @@ class AwkwardTables(random.Random):
     def _detail(self) -> str:
         users = [(uid, self.choice(NAMES)) for uid in self._some(USERS, 7)]
         page = detail_page(users, [(uid, self.choice(TEXTS)) for uid in self._some(CATEGORIES, 4)])
-        on_div = page.replace(f'<td id="{USERS_CONTAINER_ID}"', f'<td><div id="{USERS_CONTAINER_ID}"')
-        return self.choice([page, page, page, page, detail_page("ab", "x"), on_div])
+        return self.choice([page, page, page, page, detail_page("ab", "x"), users_on_div(page)])
 
     def _capture(self, page_id: int) -> tuple:
         site = self.choice([*SITES, NO_SITES[0]])
+        monitored = detail_page(self.choice(["ab", "ba", "ab", "abc"]))
         url, html = self.choices(
             [
                 (site + LISTING_PATH, self._listing()),
                 (site + DETAIL_PATH + self.choice([*GROUPS, "", LISTING_PATH]), self._detail()),
-                (BUSY_SITE + DETAIL_PATH + "g", detail_page(self.choice(["ab", "ba", "ab", "abc"]))),
+                (BUSY_SITE + DETAIL_PATH + "g", monitored),
                 (site + LISTING_PATH + "?page=2", self._listing()),
             ],
             weights=[4, 10, 5, 1],
@@ -103,7 +105,9 @@ class AwkwardTables(random.Random):
         if self.random() < 0.12:
             html = self.choice([None, "", '<div id="spinner"><p id="">Loading'])
         final_url = self.choices([url, None, LOGIN], weights=[8, 3, 1])[0]
-        received_at = START + timedelta(days=self.choice([2, 9, 23]), microseconds=self.choice([-1, 0]))
+        received_at = START + timedelta(
+            days=self.choice([2, 9, 23]), microseconds=self.choice([-1, 0])
+        )
         return page_id, url, html, final_url, self.choice(FETCH_TIMES), received_at
 
     def _line(self) -> str:

@@ -1,6 +1,6 @@
 """Builds small pages and tables. All names, addresses and pages are made up for the tests."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from html import escape
 from pathlib import Path
@@ -33,8 +33,8 @@ def at(minutes: float) -> datetime:
 
 def grid_row(uid: str, name: str = "Name", *further: str) -> str:
     texts = (name, *(further or ("About", "", "")))
-    cells = "".join(f"<td>{escape(text)}</td>" for text in texts)
-    return f'<tr id="{GRID_ROW_ID}" rowid="{escape(uid)}"><td><input type="checkbox"></td>{cells}</tr>'
+    cells = "".join(f"<td>{cell}</td>" for cell in ('<input type="checkbox">', *map(escape, texts)))
+    return f'<tr id="{GRID_ROW_ID}" rowid="{escape(uid)}">{cells}</tr>'
 
 
 def listing_page(*rows: str) -> str:
@@ -56,6 +56,11 @@ def detail_page(users: Iterable = (), categories: Iterable = ()) -> str:
     )
 
 
+def users_on_div(page: str) -> str:
+    """The detail page with the users container's id moved from its cell to a div."""
+    return page.replace(f'<td id="{USERS_CONTAINER_ID}"', f'<td><div id="{USERS_CONTAINER_ID}"')
+
+
 def capture(
     page_id: int, url: str, html: str | None, minute: float | None = 0, final_url: str | None = None
 ) -> tuple:
@@ -112,17 +117,18 @@ def archive(
 ) -> Archive:
     """One site's daily runs, each given as the members of its groups; the grants never change."""
 
-    def sheet(name: str, contents: Sequence[Mapping], row: callable) -> DataFrame:
+    def sheet(name: str, rows_of: Callable[[Mapping], list[tuple]]) -> DataFrame:
         rows = [
-            (run_id, row_no, SITE, *row(group, item))
-            for run_id, content in enumerate(contents)
-            for row_no, (group, item) in enumerate((g, i) for g in content for i in content[g])
+            (run_id, row_no, SITE, *row)
+            for run_id, groups in enumerate(runs)
+            for row_no, row in enumerate(rows_of(groups))
         ]
         return frame(spark, name, rows)
 
+    granted = [(uid, uid, group, group) for group in grants or {} for uid in grants[group]]
     return Archive(
         frame(spark, "export_runs", [(n, SITE, "out", at(1440 * n)) for n in range(len(runs))]),
-        sheet("export_groups", [{g: [g] for g in run} for run in runs], lambda g, _: (g, g, "", "", "")),
-        sheet("export_users", runs, lambda group, user: (group, group, user, user)),
-        sheet("export_categories", [grants or {}] * len(runs), lambda group, c: (c, c, group, group)),
+        sheet("export_groups", lambda groups: [(uid, uid, "", "", "") for uid in groups]),
+        sheet("export_users", lambda groups: [(g, g, u, u) for g in groups for u in groups[g]]),
+        sheet("export_categories", lambda _: granted),
     )

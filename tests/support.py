@@ -54,7 +54,8 @@ def stopping_before(pattern: str) -> Iterator[None]:
 
 def files_below(folder: Folder) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*") if path.is_file()}
+    paths = Path(folder.path).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
 
 
 def executed_plan(result: DataFrame) -> str:

@@ -47,7 +47,9 @@ def run(spark, monkeypatch, capsys, tmp_path):
 def test_extract(run, folder, source):
     printed = run(f"extract --sites @/sites.txt {source} --domain intranet.test --output @/work")
     assert (folder / "out").path in printed
-    assert_same(Snapshot(folder / "out").read("Users"), [(SITE, "g", "G", "someone", "SOMEONE", 0, 0)])
+    assert_same(
+        Snapshot(folder / "out").read("Users"), [(SITE, "g", "G", "someone", "SOMEONE", 0, 0)]
+    )
 
 
 def test_sheets(run, folder):
@@ -62,7 +64,9 @@ def test_sheets(run, folder):
 )
 def test_loading(run, folder, command):
     run(f"{command} --output @/work")
-    assert_same(Snapshot(folder / "out").read("captures").select("url", "html"), [r[1:3] for r in CAPTURES])
+    assert_same(
+        Snapshot(folder / "out").read("captures").select("url", "html"), [r[1:3] for r in CAPTURES]
+    )
 
 
 def test_stream(run):

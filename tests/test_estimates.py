@@ -1,7 +1,9 @@
 """The estimates stay within their stated error."""
 
 from collections import defaultdict
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from siteroster.audit import estimates, queries
@@ -26,18 +28,20 @@ def test_distinct_users_are_within_five_percent(spark, data_root):
 
 
 def test_a_sketch_stays_small_for_many_users(spark):
-    small = archive(spark, [{}])
-    users = spark.range(300_000).selectExpr("0L run_id", f"'{SITE}' site_url", "string(id) user_uid")
-    sketches = estimates.user_sketches(type(small)(small.runs, None, users, None))
+    row = ("0L as run_id", f"'{SITE}' as site_url", "string(id) as user_uid")
+    crowded = replace(archive(spark, [{}]), all_users=spark.range(300_000).selectExpr(*row))
+    sketches = estimates.user_sketches(crowded)
     assert sketches.select(F.length("sketch")).first()[0] < 2**14 + 100
-    assert all(abs(row.user_estimate - 300_000) < 15_000 for row in estimates.distinct_users(sketches).collect())
+    estimated = [row.user_estimate for row in estimates.distinct_users(sketches).collect()]
+    assert estimated == pytest.approx([300_000] * 4, rel=0.05)
 
 
 def test_size_quantiles_are_within_half_a_percent_of_rank(spark, data_root):
     exact = sql_result(
         data_root / "sf0.1",
         """SELECT date_trunc('month', saved_on)::DATE, count(*)
-        FROM ordered_runs JOIN run_memberships USING (run_id) GROUP BY saved_on, run_id, group_uid""",
+        FROM ordered_runs JOIN run_memberships USING (run_id)
+        GROUP BY saved_on, run_id, group_uid""",
         "ordered_runs",
         "run_memberships",
     )
@@ -54,6 +58,7 @@ def test_size_quantiles_are_within_half_a_percent_of_rank(spark, data_root):
 
 
 def test_frequent_members_are_exact_even_when_buckets_are_crowded(spark):
-    rows = ["at"] * 10 + ["under"] * 9 + ["over"] * 11 + [f"u{n}" for n in range(70)] + ["", None] * 20
-    users = archive(spark, [{"g": rows}]).all_users
-    assert_same(estimates.frequent_members(users, one_in=10, buckets=4), [("at", 10, 100), ("over", 11, 100)])
+    rows = ["at"] * 10 + ["under"] * 9 + ["over"] * 11 + [f"u{n}" for n in range(70)]
+    users = archive(spark, [{"g": rows, "blanks": ["", None] * 20}]).all_users
+    found = estimates.frequent_members(users, one_in=10, buckets=4)
+    assert_same(found, [("at", 10, 100), ("over", 11, 100)])

@@ -22,6 +22,7 @@ from tests.builders import (
     listing,
     listing_page,
     site_list,
+    users_on_div,
 )
 from tests.support import assert_same
 
@@ -36,10 +37,11 @@ def extract(request, spark):
 
 def test_site_addresses(spark):
     host = "https://acme.sharepoint.example"
+    mixed_case = "https://Ac-1.sharepoint.example/sites/P_m-o/"
     valid = {
         f"{host}/sites/pmo": SITE,
         f"\t\N{NO-BREAK SPACE}{SITE}//\r\n\x1f": SITE,
-        "https://Ac-1.sharepoint.example/sites/P_m-o/": "https://Ac-1.sharepoint.example/sites/P_m-o/",
+        mixed_case: mixed_case,
     }
     tidy_but_invalid = [
         "http://acme.sharepoint.example/sites/pmo/",
@@ -55,19 +57,24 @@ def test_site_addresses(spark):
 
 
 def test_urls_are_taken_apart(spark):
+    both_paths = DETAIL_PATH + LISTING_PATH
     expected = [
         (SITE + LISTING_PATH, "listing", SITE, None, "acme"),
         (SITE + LISTING_PATH + "?page=2", "other", None, None, "acme"),
         (SITE + DETAIL_PATH, "detail", SITE, "", "acme"),
-        ("é" + DETAIL_PATH + DETAIL_PATH + LISTING_PATH, "detail", "é", DETAIL_PATH + LISTING_PATH, ""),
+        ("é" + DETAIL_PATH + both_paths, "detail", "é", both_paths, ""),
         ("x://A/b.c://d." + DETAIL_PATH.lower(), "other", None, None, "a/b"),
     ]
     urls = frame(spark, "url string", [row[:1] for row in expected])
-    assert_same(urls.withColumns(page_address(DEFAULT_LAYOUT)).select("*", tenant_of("url")), expected)
+    assert_same(
+        urls.withColumns(page_address(DEFAULT_LAYOUT)).select("*", tenant_of("url")), expected
+    )
 
 
 def test_the_three_relations(extract):
-    page = listing_page(grid_row("g", "Admins", "R&D", "\N{NO-BREAK SPACE}", "03/02/2025 14:05", "more"))
+    page = listing_page(
+        grid_row("g", "Admins", "R&D", "\N{NO-BREAK SPACE}", "03/02/2025 14:05", "more")
+    )
     result = extract(capture(1, SITE + LISTING_PATH, page), detail(2, "g", [(" u ", " One ")], "c"))
     assert_same(result.groups, [(SITE, "g", "Admins", "R&D", "", "03/02/2025 14:05", 0)])
     assert_same(result.users, [(SITE, "g", "Admins", "u", "One", 0, 0)])
@@ -99,7 +106,8 @@ def test_the_latest_capture_counts_even_if_it_failed(extract):
     result = extract(
         listing(1, "abc"),
         *(detail(9, "a", ["old"], minute=1), detail(2, "a", ["new"], minute=2)),
-        *(detail(8, "b", ["untimed"], minute=None), detail(3, "b", ["low"]), detail(4, "b", ["high"])),
+        detail(8, "b", ["untimed"], minute=None),
+        *(detail(3, "b", ["low"]), detail(4, "b", ["high"])),
         *(detail(5, "c", ["good"]), capture(6, SITE + DETAIL_PATH + "c", None, minute=1)),
     )
     assert_same(result.users.select("user_uid"), [("new",), ("high",)])
@@ -107,13 +115,12 @@ def test_the_latest_capture_counts_even_if_it_failed(extract):
 
 def test_every_failure_is_a_row_and_spares_the_rest(extract):
     page = detail_page("u", "c")
-    on_div = page.replace(f'<td id="{USERS_CONTAINER_ID}"', f'<td><div id="{USERS_CONTAINER_ID}"')
     pages = {
         "null": (None, LOGIN, "missing_page"),
         "login": (page, LOGIN, "login_redirect"),
         "renamed": (page.replace(USERS_CONTAINER_ID, "other"), None, "not_ready"),
         "unreadable": (page.replace(">U<", f">&#{'9' * 5000};<"), None, "parse_error"),
-        "on-div": (on_div, None, None),
+        "on-div": (users_on_div(page), None, None),
     }
     details = [
         capture(page_id, SITE + DETAIL_PATH + uid, html, final_url=final_url)
@@ -122,7 +129,8 @@ def test_every_failure_is_a_row_and_spares_the_rest(extract):
     listings = [listing(1, [*pages, "absent"]), listing(2, [], site=OTHER_SITE)]
     result = extract(*listings, *details, sites=(SITE, OTHER_SITE, " bad ", None))
 
-    reasons = {uid: reason for uid, (*_, reason) in pages.items() if reason} | {"absent": "missing_page"}
+    reasons = {uid: reason for uid, (*_, reason) in pages.items() if reason}
+    reasons["absent"] = "missing_page"
     assert_same(
         result.errors,
         [
@@ -138,10 +146,14 @@ def test_every_failure_is_a_row_and_spares_the_rest(extract):
 
 
 def test_text_that_is_not_utf8_fails_only_its_own_page(spark):
-    captures = frame(spark, "captures", [listing(1, "ab"), detail(2, "a", "u"), detail(3, "b", "v")])
+    captures = frame(
+        spark, "captures", [listing(1, "ab"), detail(2, "a", "u"), detail(3, "b", "v")]
+    )
     # The stray byte is made up for the test.
     damaged = F.concat(F.col("html").cast("binary"), F.lit(b"\xff")).cast("string")
-    captures = captures.withColumn("html", F.when(F.col("page_id") == 2, damaged).otherwise(F.col("html")))
+    captures = captures.withColumn(
+        "html", F.when(F.col("page_id") == 2, damaged).otherwise(F.col("html"))
+    )
     result = Extraction.run(site_list(spark, SITE), captures)
     assert_same(result.users.select("user_uid"), [("v",)])
     assert_same(result.errors.select("group_uid", "reason"), [("a", "parse_error")])
@@ -157,10 +169,14 @@ def test_categories_sort_by_code_point_then_page_order(extract):
 def test_hosts_are_configurable(spark):
     layout = SiteLayout(domain="intranet.test", login_host="sso.test")
     site = "https://acme.intranet.test/sites/pmo/"
-    signed_out = capture(2, site + DETAIL_PATH + "g", detail_page("u"), final_url="https://sso.test/")
+    signed_out = capture(
+        2, site + DETAIL_PATH + "g", detail_page("u"), final_url="https://sso.test/"
+    )
     captures = frame(spark, "captures", [listing(1, "g", site=site), signed_out])
     errors = Extraction.run(site_list(spark, site, SITE), captures, layout=layout).errors
-    assert_same(errors.select("site_url", "reason"), [(site, "login_redirect"), (None, "invalid_url")])
+    assert_same(
+        errors.select("site_url", "reason"), [(site, "login_redirect"), (None, "invalid_url")]
+    )
 
 
 def test_pages_without_a_final_url_are_not_redirects(spark):

@@ -6,20 +6,24 @@ from pathlib import Path
 import pytest
 
 from siteroster import Extraction
+from siteroster.audit.changes import membership_history
 from siteroster.crawl.history import compact_captures
 from siteroster.folders import Folder
 from siteroster.layout import DETAIL_PATH, LISTING_PATH
 from siteroster.plans import jobs, merge
+from siteroster.plans.archiving import archive_extraction
 from siteroster.plans.incremental import IncrementalUsers
 from siteroster.plans.publish import CurrentExports
 from siteroster.sinks.sheets import read_site_sheets
 from siteroster.sinks.snapshots import IncompleteSnapshot, Snapshot
+from siteroster.sources.archive import Archive
 from siteroster.sources.pool import CaptureSources
 from siteroster.sources.tables import table_path
 from tests.builders import (
     OTHER_SITE,
     SITE,
     archive,
+    at,
     capture,
     detail,
     frame,
@@ -70,13 +74,16 @@ def test_one_site_saves_its_sheets_and_reports_failed_groups(spark, inputs, fold
     snapshot = jobs.extract_one_site(spark, f" {SITE}/ ", inputs[1], folder.path)
     assert snapshot.folder.name == "out_1"
     categories = read_site_sheets(snapshot.part(jobs.SHEETS_FOLDER)).where("sheet = 'Categories'")
-    assert [row.fields[0] for row in categories.orderBy("line_no").collect()] == ["Category UID", *"ccdd"]
+    first_column = [row.fields[0] for row in categories.orderBy("line_no").collect()]
+    assert first_column == ["Category UID", *"ccdd"]
     assert_same(snapshot.read("errors").select("group_uid", "reason"), [("b", "missing_page")])
     assert "1 group pages failed" in caplog.text
 
 
 def test_one_site_saves_nothing_without_a_valid_address_and_listing(spark, inputs, folder):
-    with pytest.raises(jobs.InvalidSiteAddress, match="https://TENANT.sharepoint.example/sites/NAME/"):
+    with pytest.raises(
+        jobs.InvalidSiteAddress, match="https://TENANT.sharepoint.example/sites/NAME/"
+    ):
         jobs.extract_one_site(spark, "it's not a site", inputs[1], folder.path)
     with pytest.raises(jobs.ListingUnavailable, match="missing_page"):
         jobs.extract_one_site(spark, OTHER_SITE, inputs[1], folder.path)
@@ -84,13 +91,15 @@ def test_one_site_saves_nothing_without_a_valid_address_and_listing(spark, input
 
 
 def test_the_users_table_follows_batches_in_any_order(spark, folder):
+    failed_detail = capture(9, SITE + DETAIL_PATH + "b", None, minute=9)
+    late_and_new = [detail(4, "a", "x", minute=1), detail(5, "b", "w", minute=6)]
     steps = [
         ([detail(1, "a", "u", minute=5), detail(2, "b", "v", minute=5)], []),
         ([listing(3, "ab", minute=5)], [("a", "u", 0), ("b", "v", 1)]),
-        ([detail(4, "a", "x", minute=1), detail(5, "b", "w", minute=6)], [("a", "u", 0), ("b", "w", 1)]),
+        (late_and_new, [("a", "u", 0), ("b", "w", 1)]),
         ([listing(6, "b", minute=7)], [("b", "w", 0)]),
         ([capture(7, SITE + LISTING_PATH, "", minute=8)], []),
-        ([listing(8, "ba", minute=9), capture(9, SITE + DETAIL_PATH + "b", None, 9)], [("a", "u", 1)]),
+        ([listing(8, "ba", minute=9), failed_detail], [("a", "u", 1)]),
     ]
     for batch, (captures, expected) in enumerate(steps):
         users = IncrementalUsers(folder, site_list(spark, SITE))
@@ -121,8 +130,12 @@ def fresh(spark):
 
 def test_merging_groups_deletes_only_where_the_listing_was_read(spark, folder, fresh):
     table = merge.groups_table(folder)
-    stored = [(SITE, "ok", "OK"), (SITE, "failed", "old"), (SITE, "gone", ""), (OTHER_SITE, "far", "")]
-    table.apply("stored", frame(spark, table.read().schema.toDDL(), [(*r, "About", "", "") for r in stored]))
+    stored = [
+        (SITE, "ok", "OK"), (SITE, "failed", "old"), (SITE, "gone", ""), (OTHER_SITE, "far", "")
+    ]
+    table.apply(
+        "stored", frame(spark, table.read().schema.toDDL(), [(*r, "About", "", "") for r in stored])
+    )
     actions = merge.merge_groups(table, fresh, "first")
     expected = dict(ok="unchanged", failed="updated", new="inserted", gone="deleted", far="kept")
     assert_same(actions.select("group_uid", "action"), expected.items())
@@ -141,7 +154,9 @@ def test_merging_memberships_never_takes_a_failed_page_for_a_loss(spark, folder,
         (OTHER_SITE, "ok", "u", "kept", "SAME"),
     ]
     table = merge.memberships_table(folder)
-    table.apply("stored", frame(spark, table.read().schema.toDDL(), [(*r[:3], "SAME") for r in expected]))
+    table.apply(
+        "stored", frame(spark, table.read().schema.toDDL(), [(*r[:3], "SAME") for r in expected])
+    )
     actions = merge.merge_memberships(table, fresh, "first")
     assert_same(actions, [*expected, (SITE, "ok", "joined", "inserted", "JOINED")])
     merge.merge_memberships(table, fresh, "second")
@@ -152,12 +167,28 @@ def test_merging_memberships_never_takes_a_failed_page_for_a_loss(spark, folder,
 def test_published_tables_hold_the_newest_run_even_if_it_is_empty(spark, folder):
     runs = archive(spark, [{"g": ["old"]}, {"g": ["new", "new"]}, {}])
     exports = CurrentExports(folder)
-    for batch, (run_id, users) in enumerate([(1, ["new"] * 2), (0, ["new"] * 2), (1, ["new"] * 2), (2, [])]):
+    loads = [(1, ["new"] * 2), (0, ["new"] * 2), (1, ["new"] * 2), (2, [])]
+    for batch, (run_id, users) in enumerate(loads):
         exports.load(str(batch), runs.only(runs.runs.where(f"run_id = {run_id}")))
         exports.publish("published_test")
         assert_same(spark.sql("SELECT user_uid FROM published_test.users"), zip(users))
 
 
+def test_extractions_pile_up_as_runs_that_the_reviews_can_read(spark, inputs, folder, tmp_path):
+    later = write_data_folder(tmp_path / "later", captures=[listing(1, "a"), detail(2, "a", "v")])
+    archive_extraction(spark, inputs[0], CaptureSources(inputs[1]), folder.path, at(0))
+    left_behind = frame(spark, "export_users", [(2, 0, SITE, "a", "A", "orphan", "")])
+    left_behind.write.mode("append").parquet(table_path(folder.path, "export_users"))
+    archive_extraction(spark, inputs[0], CaptureSources.of_folder(later), folder.path, at(1))
+
+    filed = Archive.read(spark, folder.path)
+    assert_same(filed.runs, [(1, SITE, "out", at(0)), (3, SITE, "out_1", at(1))])
+    assert_same(
+        membership_history(filed).select("user_uid", "valid_from", "valid_to"),
+        [("u", at(0), at(1)), ("v", at(1), None)],
+    )
+
+
 def test_compaction_keeps_the_last_whole_capture_of_each_series(spark, tmp_path: Path):
     shown = ["u", "u", "v", "u", "u"]
     rows = [detail(number, "a", users, minute=number) for number, users in enumerate(shown)]

@@ -48,6 +48,7 @@ def test_cell_text(content, text):
         ('<tr data-rowid=x rowid=" a&amp;b " id="&#114;">', [(" a&b ", [])]),
         ("<tr id=r rowid><th>h<td>a<th>h<td>b", [("", ["a", "b"])]),
         ("<tr id=r><td><b>a<td>b<tr><td>c", [(None, ["a", "b"])]),
+        ("<li><table><tr id=r><td>a<li>b<td>c", [(None, ["ab", "c"])]),
         ("<table><tr id=r><td>a</table>outside", [(None, ["a"])]),
         ("<tr id=r><td>a<table><tr><td>b</table>c<td>d", [(None, ["abc", "b", "d"])]),
         ("<tr id=r><td><table><tr id=r><td>b", [(None, ["b", "b"]), (None, ["b"])]),
@@ -66,7 +67,10 @@ def test_rows(html, rows):
         ('<td id=c><option value=" 1 "> a  <b>b</b> </option>', [("1", "a  b")]),
         ('<td id=c><option>x<option value="">y<option value>z', [("", "y"), ("", "z")]),
         ("<td id=c><select><option value=1>a<option value=1>a</select>x", [("1", "a")] * 2),
-        ("<td id=c><option value=1>a<optgroup><option value=2>b</optgroup>x", [("1", "a"), ("2", "b")]),
+        (
+            "<td id=c><option value=1>a<optgroup><option value=2>b</optgroup>x",
+            [("1", "a"), ("2", "b")],
+        ),
         ("<td id=c><option value=1>a</td><td id=c><option value=2>b", [("1", "a")]),
         ("<div id=c><option value=1>a</div><td id=c><option value=2>b", [("2", "b")]),
         ("<td id=c><table><tr><td>x<tr><td><option value=1>a", [("1", "a")]),
@@ -79,7 +83,9 @@ def test_items(html, items):
 
 
 def test_ids_count_on_any_element_and_nowhere_else():
-    page = Page('<script id=a>"<p id=b>"</script><!--<p id=c>--> id=d <br ID=e id=f><p id=""></p id=g>')
+    page = Page(
+        '<script id=a>"<p id=b>"</script><!--<p id=c>--> id=d <br ID=e id=f><p id=""></p id=g>'
+    )
     assert ElementIds()(page) == ["a", "e"]
     assert [HasElement(name)(page) for name in "eEb"] == [True, False, False]
 
@@ -88,7 +94,9 @@ def test_white_space_is_the_same_in_tasks_and_in_columns():
     assert list(WHITE_SPACE) == [chr(code) for code in range(0x110000) if not chr(code).strip()]
 
 
-@pytest.mark.parametrize("piece", ["<p>x</q>", "<a b='", "<!--", "<script>", "<", "<td><b>", "<a ="])
+@pytest.mark.parametrize(
+    "piece", ["<p>x</q>", "<a b='", "<!--", "<script>", "<", "<td><b>", "<a ="]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     ROWS(Page("<tr id=r><td>" + piece * 100_000))
@@ -125,6 +133,9 @@ class Node:
     def pieces(self):
         return [node for node in self.walk() if isinstance(node, str)]
 
+    def cell_text(self):
+        return "".join(piece.strip() for piece in self.pieces())
+
 
 class Tree(HTMLParser):
     """The same rules the slow way: the standard library's tokenizer, and a real tree."""
@@ -133,7 +144,7 @@ class Tree(HTMLParser):
         "td": ({"td", "th"}, {"table", "tr"}),
         "th": ({"td", "th"}, {"table", "tr"}),
         "tr": ({"tr", "td", "th"}, {"table"}),
-        "option": ({"option"}, {"select"}),
+        "option": ({"option"}, {"select", "table"}),
     }
 
     def __init__(self, html):
@@ -164,7 +175,8 @@ class Tree(HTMLParser):
 
     def handle_data(self, data):
         children = self.path[-1].children
-        children.append((children.pop() if children and isinstance(children[-1], str) else "") + data)
+        earlier = children.pop() if children and isinstance(children[-1], str) else ""
+        children.append(earlier + data)
 
 
 FRAGMENTS = [
@@ -180,7 +192,7 @@ FRAGMENTS = [
 def test_agrees_with_a_tree_on_tag_soup(html):
     root = Tree(html.replace("'<td>'", "")).path[0]
     assert ROWS(Page(html)) == [
-        (row.attributes.get("rowid"), ["".join(map(str.strip, td.pieces())) for td in row.all("td")])
+        (row.attributes.get("rowid"), [td.cell_text() for td in row.all("td")])
         for row in root.all("tr")
         if row.attributes.get("id") == "r"
     ]

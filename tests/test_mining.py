@@ -21,10 +21,13 @@ def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
 
 
 def test_nesting_has_no_depth_limit_and_equal_groups_are_siblings(spark):
-    groups = {f"g{size:02}": range(size) for size in range(1, 41)} | {"twin": range(40), "side": [0, 99]}
+    groups = {f"g{size:02}": range(size) for size in range(1, 41)}
+    groups |= {"twin": range(40), "side": [0, 99]}
     expected = [("g40", 0, [], 0), ("twin", 0, [], 0), ("side", 0, [], 0)]
     expected += [("g39", 2, ["g40", "twin"], 1), ("g01", 41, ["g02", "side"], 39)]
-    expected += [(f"g{size:02}", 41 - size, [f"g{size + 1:02}"], 40 - size) for size in range(2, 39)]
+    expected += [
+        (f"g{size:02}", 41 - size, [f"g{size + 1:02}"], 40 - size) for size in range(2, 39)
+    ]
     assert_same(overlap.group_nesting_levels(memberships(spark, groups)).drop("site_url"), expected)
 
 
@@ -44,7 +47,10 @@ def test_accounts_link_through_renamings_but_not_blanks_accents_or_tenants(spark
 @pytest.mark.parametrize("wide_above", [0, 5, 100])
 def test_rules_are_the_same_whichever_accounts_count_as_wide(spark, wide_above):
     draw = random.Random(0)
-    groups = {name: {user for user in range(14) if draw.random() < 0.3 + user / 20} for name in "abcdefghi"}
+    groups = {
+        name: {user for user in range(14) if draw.random() < 0.3 + user / 20}
+        for name in "abcdefghi"
+    }
     everyone = set().union(*groups.values())
     expected = []
     for premise, then in product([*combinations(groups, 1), *combinations(groups, 2)], groups):
@@ -140,7 +146,11 @@ def test_roles_give_nearly_all_access_and_nothing_new(spark, data_root):
             categories[row.tenant, row.role_no].append((row.site_url, row.category_uid))
 
     reached = {path[:4] for path in paths}
-    given = {(role[0], user, *held) for role in users for user in users[role] for held in categories[role]}
+    given = {
+        (tenant, user, *category)
+        for tenant, role in users
+        for user, category in product(users[tenant, role], categories[tenant, role])
+    }
     assert given <= reached
     given_by_tenant = Counter(tenant for tenant, *_ in given)
     for tenant, pairs in Counter(tenant for tenant, *_ in reached).items():
@@ -150,8 +160,10 @@ def test_roles_give_nearly_all_access_and_nothing_new(spark, data_root):
 
 def test_roles_that_were_planted_are_recovered_across_sites(spark):
     planted = {"x": ("abcd", "123"), "y": ("cdef", "45")}
-    held = [(site, role + user, user) for site in (SITE, OTHER_SITE) for role in planted for user in planted[role][0]]
-    granted = [(site, group, category) for site, group, _ in held for category in planted[group[0]][1]]
+    held, granted = [], []
+    for site, (role, (users, categories)) in product([SITE, OTHER_SITE], planted.items()):
+        held += [(site, role + user, user) for user in users]
+        granted += [(site, role + user, uid) for user, uid in product(users, categories)]
     found = roles.role_mining(
         frame(spark, "site_url string, group_uid string, user_uid string", held),
         frame(spark, "site_url string, group_uid string, category_uid string", granted),
@@ -162,7 +174,9 @@ def test_roles_that_were_planted_are_recovered_across_sites(spark):
 
 
 def test_a_stray_new_membership_is_the_most_unusual(spark):
-    before = {"sales": "abcde", "sales-2": "abcde", "payroll": "uvw", "payroll-2": "uvw", "solo": "z"}
+    before = {
+        "sales": "abcde", "sales-2": "abcde", "payroll": "uvw", "payroll-2": "uvw", "solo": "z"
+    }
     runs = archive(spark, [before, before, before | {"payroll": "uvwa"}], {"payroll": ["wages"]})
     first, *others = peers.unusual_memberships(runs).orderBy(F.desc("score")).collect()
     assert first[1:6] == ("payroll", "a", 0.0, 1.0, pytest.approx(5 / 9))
@@ -174,19 +188,22 @@ def test_memberships_added_at_random_score_as_unusual(spark, data_root):
     current = sorted(bag(whole.current().users.where("user_uid != ''"), "run_id", *MEMBERSHIP_KEY))
     draw, strays = random.Random(0), set()
     for run_id, site, _, user in draw.sample(current, 120):
-        strays.add((run_id, site, draw.choice(sorted({row[2] for row in current if row[1] == site})), user))
+        groups = sorted({row[2] for row in current if row[1] == site})
+        strays.add((run_id, site, draw.choice(groups), user))
     strays -= set(current)
-    added = frame(spark, "run_id bigint, site_url string, group_uid string, user_uid string", strays)
-    tampered = replace(whole, all_users=whole.all_users.unionByName(added, allowMissingColumns=True))
+    added = frame(
+        spark, "run_id bigint, site_url string, group_uid string, user_uid string", strays
+    )
+    tampered = replace(
+        whole, all_users=whole.all_users.unionByName(added, allowMissingColumns=True)
+    )
 
     result = peers.unusual_memberships(tampered).toPandas().set_index(list(MEMBERSHIP_KEY))
     assert len(result) == len(current) + len(strays)
     assert area_under_roc(result.score, result.index.isin([row[1:] for row in strays])) > 0.9
 
 
-@pytest.mark.parametrize(
-    "job", [peers.unusual_memberships, removal.membership_removal_model], ids=lambda job: job.__name__
-)
+@pytest.mark.parametrize("job", [peers.unusual_memberships, removal.membership_removal_model])
 def test_an_empty_archive_gives_no_scores(spark, job):
     assert job(archive(spark, [])).isEmpty()
 

@@ -111,7 +111,9 @@ def test_similar_pairs_equal_comparing_all(spark, sets, threshold):
 
 def test_subsets_equal_comparing_all(spark, sets):
     family = family_of(spark, sets)
-    expected = [(a, b) for a, left in enumerate(sets) for b, right in enumerate(sets) if left <= right]
+    expected = [
+        (a, b) for a, left in enumerate(sets) for b, right in enumerate(sets) if left <= right
+    ]
     assert_same(by_owner(family.subsets_of(family), family).select("a", "b"), expected)
 
 
@@ -137,4 +139,5 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         labelled = with_component(rows, ["a"], ["b"], edges_in_memory=100).collect()
     assert bag(row[:2] for row in labelled) == bag(edges)
     matches = {(row.component_id, find(("left", row.a))) for row in labelled}
-    assert len(matches) == len({ours for ours, _ in matches}) == len({theirs for _, theirs in matches})
+    found, expected = zip(*matches, strict=True)
+    assert len(matches) == len(set(found)) == len(set(expected))

@@ -31,7 +31,9 @@ def hard_texts(count: int) -> list[str]:
 @pytest.mark.parametrize("format", FORMATS)
 def test_datasets_keep_every_value(spark, folder, format):
     texts = [None, "", "null", "x" * 100_000, *hard_texts(3000)]
-    rows = [(a, n, at(n + 1e-6), b) for n, (a, b) in enumerate(zip(texts, texts[::-1], strict=True))]
+    rows = [
+        (a, n, at(n + 1e-6), b) for n, (a, b) in enumerate(zip(texts, texts[::-1], strict=True))
+    ]
     rows += [(None, None, None, None), ("a", None, None, "b"), ("a", None, None, "b")]
     table = frame(spark, "a string, n int, `the time` timestamp, b string", rows)
     write_dataset(table, folder / "full", format)
@@ -55,7 +57,8 @@ def test_snapshots_take_the_first_free_name(spark, folder):
     (folder / "out").create()
     folder.create_file("out_2", "a file, not a folder")
     saved = [write_snapshot({"t": spark.range(size)}, folder) for size in (1, 2)]
-    assert [(each.folder.name, each.read("t").count()) for each in saved] == [("out_1", 1), ("out_3", 2)]
+    sizes = {each.folder.name: each.read("t").count() for each in saved}
+    assert sizes == {"out_1": 1, "out_3": 2}
     assert (folder / "out").names() == []
     assert folder.read_file("out_2") == "a file, not a folder"
 
@@ -95,7 +98,9 @@ def test_sheets_are_plain_csv_in_order_and_long_ones_continue(spark, folder, man
         for sheet, headers in HEADERS.items()
     }
     sites = [SITE, SITE.replace("pmo", "PMO"), OTHER_SITE]
-    write_site_sheets(frame(spark, "site_url string", zip(sites)), tables, folder, records_per_file=100)
+    write_site_sheets(
+        frame(spark, "site_url string", zip(sites)), tables, folder, records_per_file=100
+    )
 
     assert len({name.lower() for name in folder.names("site=*")}) == 3
     (home,) = (path.parent for path in Path(folder.path).glob("*/sheet=Users.100"))
@@ -105,14 +110,14 @@ def test_sheets_are_plain_csv_in_order_and_long_ones_continue(spark, folder, man
             assert list(csv.reader(text)) == [[*HEADERS["Users"].values()], *records[start:][:100]]
     assert_same(
         read_site_sheets(folder),
-        [(site, sheet, 0, [*headers.values()]) for site in sites for sheet, headers in HEADERS.items()]
+        [(site, sheet, 0, [*HEADERS[sheet].values()]) for site in sites for sheet in HEADERS]
         + [(SITE, "Users", line_no, record) for line_no, record in enumerate(records, start=1)],
     )
 
 
 def test_a_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark, folder):
     schema, draw = "k int, v int", random.Random(0)
-    table, model, past = KeyedTable(folder, schema, ["k"], max_changes=2), [], []
+    table, model, past = KeyedTable(folder, schema, ["k"], check_every=2), [], []
     for batch in map(str, range(8)):
         rows = [(draw.randrange(8), draw.randrange(3)) for _ in range(draw.randrange(6))]
         gone = [(draw.randrange(8),) for _ in range(2)]

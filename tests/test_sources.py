@@ -9,7 +9,7 @@ from siteroster.plans import intake, jobs
 from siteroster.sources.feed import parse_feed, read_feed
 from siteroster.sources.pool import CaptureSources, scan_pages
 from siteroster.sources.tables import table_path
-from tests.builders import SITE, START, arrow_table, detail, frame, listing, write_data_folder
+from tests.builders import LOGIN, SITE, START, arrow_table, detail, frame, listing, write_data_folder
 from tests.support import assert_same, settings
 
 GOOD = '{"page_id": 1, "url": "u"}'
@@ -45,6 +45,11 @@ def test_only_one_strict_well_typed_object_is_accepted(spark):
     )
 
 
+def test_a_very_long_page_is_accepted_whole(spark):
+    parsed = parse_feed(frame(spark, "capture_feed", [(1, line(html="x" * 25_000_000))]))
+    assert_same(parsed.selectExpr("length(html)"), [(25_000_000,)])
+
+
 def test_a_real_feed_is_split_into_captures_and_quarantine(spark, tmp_path):
     good = line(html='é "\N{LOCK}"\n', fetched_at="2025-03-08T00:00:00Z")
     (tmp_path / "feed.jsonl").write_bytes(f"{good}\r\n\nWARN restarted\n{good}\n".encode())
@@ -104,7 +109,9 @@ def test_each_page_comes_from_the_freshest_then_the_most_trusted_source(spark, t
         sites=[(1, SITE)],
         captures=[detail(-5, "a", ["table"]), detail(7, "c", ["table"])],
         capture_feed=enumerate([*map(as_line, fed), "cut"]),
-        capture_files=[("stray", b"x"), *((str(n), row[2].encode()) for n, row in enumerate(filed))],
+        capture_files=[
+            ("stray", b"x"), *((str(n), row[2].encode()) for n, row in enumerate(filed))
+        ],
         capture_manifest=[(str(n), row[1], None, row[4]) for n, row in enumerate(filed)],
     )
     sources, output = CaptureSources.of_folder(data_dir), jobs.Output(str(tmp_path / "saved"))
@@ -117,6 +124,25 @@ def test_each_page_comes_from_the_freshest_then_the_most_trusted_source(spark, t
     assert_same(snapshot.read("quarantine/files"), [("stray", b"x")])
 
 
+def test_a_bad_newest_file_fails_its_page_and_no_older_file_stands_in(spark, tmp_path):
+    newest = {
+        "absent": (None, LOGIN, "missing_page"),
+        "signed-out": (b"\xff", LOGIN, "login_redirect"),
+        "undecodable": (b"\xff", None, "parse_error"),
+        "empty": (b"", None, "not_ready"),
+    }
+    files, manifest = [], []
+    for uid, (content, final_url, _) in newest.items():
+        _, url, html, *_ = detail(0, uid, "u")
+        manifest += [(f"old-{uid}", url, None, None), (uid, url, final_url, START)]
+        files += [(f"old-{uid}", html.encode())] + [(uid, content)] * (content is not None)
+    data_dir = write_data_folder(tmp_path, capture_files=files, capture_manifest=manifest)
+    assert_same(
+        CaptureSources.of_folder(data_dir).latest_pages(spark).select("origin", "status", "users"),
+        [(uid, status, None) for uid, (*_, status) in newest.items()],
+    )
+
+
 def test_incomplete_sources_are_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         CaptureSources()

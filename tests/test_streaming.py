@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from siteroster.cli import STREAMS
 from siteroster.layout import LISTING_PATH
 from siteroster.streaming.base import CaptureJob, read_capture_stream
 from siteroster.streaming.extraction import GroupUsers, LatestCaptures, MemberSightings
@@ -27,7 +28,9 @@ def deliver(job: CaptureJob, *captures: tuple) -> None:
 def test_a_late_old_capture_never_replaces_a_newer_one(folder):
     newer = detail(1, "a", "v", minute=5)
     deliver(LatestCaptures(folder), newer)
-    deliver(LatestCaptures(folder), detail(2, "a", "u", minute=4), detail(3, "a", minute=None), newer)
+    deliver(
+        LatestCaptures(folder), detail(2, "a", "u", minute=4), detail(3, "a", minute=None), newer
+    )
     assert_same(LatestCaptures(folder).read(), [newer])
 
 
@@ -56,16 +59,16 @@ def test_sightings_remember_those_who_left(folder):
 
 def test_followups_are_revised_whichever_side_comes_late(folder):
     job = DetailFollowups(folder)
-    deliver(job, detail(1, "a", minute=50), detail(2, "b", minute=50.001), detail(3, "b", minute=19))
+    deliver(
+        job, detail(1, "a", minute=50), detail(2, "b", minute=50.001), detail(3, "b", minute=19)
+    )
     deliver(job, listing(4, "aab", minute=20))
     assert_same(job.read(), [(4, "a", SITE, 1, 1800), (4, "b", SITE, None, None)])
     deliver(job, detail(6, "a", minute=20), detail(5, "a", minute=20), detail(7, "b", minute=35.01))
     assert_same(job.read(), [(4, "a", SITE, 5, 0), (4, "b", SITE, 7, 900)])
 
 
-@pytest.mark.parametrize(
-    "kind", [LatestCaptures, GroupUsers, MemberSightings, CaptureHealth, CrawlSessions, DetailFollowups]
-)
+@pytest.mark.parametrize("kind", STREAMS.values())
 def test_a_batch_that_spark_repeats_after_a_crash_counts_once(spark, folder, kind):
     class Crashing(kind):
         def absorb(self, batch, rows):
@@ -73,7 +76,8 @@ def test_a_batch_that_spark_repeats_after_a_crash_counts_once(spark, folder, kin
             raise InterruptedError("stopped before Spark recorded the batch")
 
     inputs = [site_list(spark, SITE)] if kind is GroupUsers else []
-    first, second = [listing(1, "ab"), detail(2, "a", "u")], [detail(2, "a", "u"), detail(3, "b", "v")]
+    first = [listing(1, "ab"), detail(2, "a", "u")]
+    second = [detail(2, "a", "u"), detail(3, "b", "v")]
     with pytest.raises(StreamingQueryException):
         deliver(Crashing(folder / "crashed", *inputs), *first)
     recovered, undisturbed = kind(folder / "crashed", *inputs), kind(folder / "calm", *inputs)
