@@ -40,14 +40,16 @@ def detail_url(site_url: Column | str, group_uid: Column | str, layout: SiteLayo
     return F.concat(site_url, F.lit(layout.detail_path), group_uid)
 
 
+def is_kind(kind: str, layout: SiteLayout) -> Column:
+    """Whether the ``url`` column names a listing or a detail page, as a filter for the scan."""
+    is_detail = F.col("url").contains(layout.detail_path)
+    return is_detail if kind == DETAIL else F.col("url").endswith(layout.listing_path) & ~is_detail
+
+
 def page_kind(layout: SiteLayout) -> Column:
     """Whether the ``url`` column names a listing page, a detail page or another page."""
-    url = F.col("url")
-    return (
-        F.when(url.contains(layout.detail_path), DETAIL)
-        .when(url.endswith(layout.listing_path), LISTING)
-        .otherwise(OTHER)
-    )
+    kinds = F.when(is_kind(DETAIL, layout), DETAIL).when(is_kind(LISTING, layout), LISTING)
+    return kinds.otherwise(OTHER)
 
 
 def page_address(layout: SiteLayout) -> dict[str, Column]:

@@ -1,6 +1,8 @@
 """What each capture is, whether it can be used, and which capture of a URL counts."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from siteroster.functions.selectors import (
     Selector,
     TableRows,
 )
-from siteroster.functions.urls import DETAIL, LISTING, page_address, page_kind
+from siteroster.functions.urls import DETAIL, LISTING, is_kind, page_address, page_kind
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.html import parse_pages
 from siteroster.scaling.ordering import last_per_key
@@ -53,8 +55,8 @@ def member_ids() -> Column:
 
 
 def of_kind(captures: DataFrame, *kinds: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The captures whose URL names a page of one of these kinds."""
-    return captures.where(page_kind(layout).isin(*kinds))
+    """The captures of listing pages, of detail pages, or of both."""
+    return captures.where(reduce(operator.or_, (is_kind(kind, layout) for kind in kinds)))
 
 
 def flag_login_redirects(captures: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteroster.functions.urls import is_site_url, listing_url, tidy_site_url
+from siteroster.functions.urls import is_site_url, listing_url, page_address, tidy_site_url
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 
+# At eight bytes for each site, a list this long is still cheap to broadcast.
+MAX_BROADCAST_SITES = 1_000_000
+
 
 def normalize_site_urls(sites: DataFrame) -> DataFrame:
     """Add ``site_url``, the tidied form of ``raw_url``."""
@@ -26,3 +29,21 @@ def listing_requests(sites: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> D
         .agg(F.count("*").alias("entry_count"))
         .select("site_url", listing_url("site_url", layout).alias("url"), "entry_count")
     )
+
+
+def narrow_to_sites(
+    captures: DataFrame,
+    sites: DataFrame,
+    layout: SiteLayout = DEFAULT_LAYOUT,
+    max_sites: int = MAX_BROADCAST_SITES,
+) -> DataFrame:
+    """Leave out the captures of sites that are not on the list, to save parsing them.
+
+    This is done only if the list can be broadcast, since a shuffle of HTML would cost more than
+    it saves. Otherwise all captures pass, and the joins on the URL drop the surplus later.
+    """
+    if sites.count() > max_sites:
+        return captures
+    wanted = sites.select(F.xxhash64(tidy_site_url("raw_url")).alias("site_hash"))
+    is_wanted = F.xxhash64(page_address(layout)["site_url"]) == F.col("site_hash")
+    return captures.join(F.broadcast(wanted), is_wanted, "left_semi")

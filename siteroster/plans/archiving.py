@@ -32,8 +32,9 @@ def archive_extraction(
     """Extract all sites and add one run for each to a data folder's archive, or start one."""
     for name in TABLES:
         Folder(spark, table_path(data_dir, name)).create()
-    pages = materialize(sources.latest_pages(spark, layout))
-    extraction = Extraction.of_pages(read_sites(spark, sites), pages, layout)
+    entries = read_sites(spark, sites)
+    pages = materialize(sources.latest_pages(entries, layout))
+    extraction = Extraction.of_pages(entries, pages, layout)
     append_runs(new_runs(extraction, Archive.read(spark, data_dir), saved_at), data_dir)
 
 

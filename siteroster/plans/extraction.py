@@ -21,7 +21,7 @@ from siteroster.operators.captures import LINKS, latest_pages, of_kind
 from siteroster.operators.errors import extraction_errors
 from siteroster.operators.groups import attach_pages, detail_requests, extract_groups, grid_rows
 from siteroster.operators.links import group_categories, group_users
-from siteroster.operators.sites import listing_requests, validate_site_urls
+from siteroster.operators.sites import listing_requests, narrow_to_sites, validate_site_urls
 from siteroster.workspace import materialize
 
 
@@ -64,8 +64,9 @@ class Extraction:
         links: Sequence[str] = LINKS,
         layout: SiteLayout = DEFAULT_LAYOUT,
     ) -> Self:
-        """Scan and parse the captures now, once; best when several relations are wanted."""
-        return cls.of_pages(sites, materialize(admin_pages(captures, links, layout)), layout)
+        """Parse the sites' captures now, once; best when several relations are wanted."""
+        pages = admin_pages(narrow_to_sites(captures, sites, layout), links, layout)
+        return cls.of_pages(sites, materialize(pages), layout)
 
     @classmethod
     def of_pages(

@@ -1,6 +1,10 @@
-"""Jobs that turn other crawlers' output into a capture table, and set aside what is unfit."""
+"""Jobs that turn other crawlers' output into a capture table, and set aside what is unfit.
 
-from collections.abc import Callable, Mapping
+The new table has every column of ``captures``, with the time of loading as ``received_at``, and
+also says which line or file each row came from.
+"""
+
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,32 +19,39 @@ from siteroster.sources.tables import read_parquet
 
 def load_feed(spark: SparkSession, feed: str, root: str, base_name: str = BASE_NAME) -> Snapshot:
     """Save the good JSON lines as ``captures`` and the others, as they came, as ``quarantine``."""
-    parts = {"captures": accepted_captures, "quarantine": rejected_lines}
-    return _save_parts(parse_feed(read_feed(spark, feed)), parts, root, base_name)
+    parsed = parse_feed(read_feed(spark, feed))
+    return _save_parts(parsed, accepted_captures, rejected_lines, Folder(spark, root), base_name)
 
 
 def load_files(
     spark: SparkSession, files: str, manifest: str, root: str, base_name: str = BASE_NAME
 ) -> Snapshot:
-    """Save the good files as ``captures`` and every other name's outcome as ``quarantine``."""
+    """Save the good files as ``captures`` and every other name's outcome as ``quarantine``.
+
+    A file's ``page_id`` is a hash of its name, so loading it again counts as a redelivery.
+    """
     described = read_parquet(spark, manifest, "capture_manifest")
-    parts = {
-        "captures": lambda checked: checked.where(F.col("outcome") == OK).drop("outcome"),
-        "quarantine": lambda checked: checked.where(F.col("outcome") != OK).drop("html"),
-    }
-    return _save_parts(check_files(read_files(spark, files), described), parts, root, base_name)
+    is_ok, page_id = F.col("outcome") == OK, F.xxhash64("file_path").alias("page_id")
+    return _save_parts(
+        check_files(read_files(spark, files), described),
+        lambda checked: checked.where(is_ok).select(page_id, "*").drop("outcome"),
+        lambda checked: checked.where(~is_ok).drop("html"),
+        Folder(spark, root),
+        base_name,
+    )
 
 
 def _save_parts(
     checked: DataFrame,
-    parts: Mapping[str, Callable[[DataFrame], DataFrame]],
-    root: str,
+    fit: Callable[[DataFrame], DataFrame],
+    unfit: Callable[[DataFrame], DataFrame],
+    root: Folder,
     base_name: str,
 ) -> Snapshot:
-    """Save several parts of one result, reading and checking the input only once."""
+    """Save both parts of the checked input, reading and checking it only once."""
     checked = checked.persist(StorageLevel.DISK_ONLY)
     try:
-        tables = {name: part(checked) for name, part in parts.items()}
-        return write_snapshot(tables, Folder(checked.sparkSession, root), base_name)
+        captures = fit(checked).withColumn("received_at", F.current_timestamp())
+        return write_snapshot({"captures": captures, "quarantine": unfit(checked)}, root, base_name)
     finally:
         checked.unpersist()

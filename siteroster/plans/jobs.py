@@ -62,7 +62,8 @@ def extract_memberships(
     goes to the snapshot's ``quarantine`` folder. A resumable run skips whatever it has saved
     before. It also keeps the parsed pages, so that a restart does not read the captures again.
     """
-    entries, parsed = read_sites(spark, sites), sources.latest_pages(spark, layout)
+    entries = read_sites(spark, sites)
+    parsed = sources.latest_pages(entries, layout)
     snapshot = Snapshot.claim(Folder(spark, output.root), output.base_name, output.run_id)
     if snapshot.is_complete:
         return snapshot

@@ -19,6 +19,7 @@ from siteroster.operators.captures import (
     read_pages,
     with_status,
 )
+from siteroster.operators.sites import narrow_to_sites
 from siteroster.sources.feed import accepted_captures, parse_feed, read_feed, rejected_lines
 from siteroster.sources.files import file_text, read_files, unlisted_files
 from siteroster.sources.tables import read_parquet, table_path
@@ -112,12 +113,13 @@ class CaptureSources:
         )
         return reduce(DataFrame.unionByName, scans)
 
-    def latest_pages(self, spark: SparkSession, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-        """Status and content of the latest capture, from any source, of every admin page."""
-        pages = []
+    def latest_pages(self, sites: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+        """Status and content of the latest capture, from any source, of the sites' admin pages."""
+        spark, pages = sites.sparkSession, []
         for format, path in (("parquet", self.captures), ("jsonl", self.feed)):
             if path:
-                relevant = of_kind(scan_pages(spark, path, format), LISTING, DETAIL, layout=layout)
+                own = narrow_to_sites(scan_pages(spark, path, format), sites, layout)
+                relevant = of_kind(own, LISTING, DETAIL, layout=layout)
                 newest_by = ("url", *POOL_ORDER)
                 pages.append(read_pages(relevant, EXTRACTED, layout, POOL_ORDER, newest_by))
         if self.files:

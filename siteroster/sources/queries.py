@@ -41,4 +41,5 @@ def scan_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = snapshot.read("captures").withColumns(
         {"outcome": F.lit(OK), "html_length": F.length("html"), "html_sha256": sha256("html")}
     )
-    return loaded.drop("html").unionByName(snapshot.read("quarantine"), allowMissingColumns=True)
+    described = loaded.drop("page_id", "html", "received_at")
+    return described.unionByName(snapshot.read("quarantine"), allowMissingColumns=True)

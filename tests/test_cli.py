@@ -62,11 +62,18 @@ def test_sheets(run, folder):
 @pytest.mark.parametrize(
     "command", ["load-feed @/feed.jsonl", "load-files @/files @/capture_manifest.parquet"]
 )
-def test_loading(run, folder, command):
+def test_loaded_captures_can_be_extracted(run, folder, command):
     run(f"{command} --output @/work")
-    assert_same(
-        Snapshot(folder / "out").read("captures").select("url", "html"), [r[1:3] for r in CAPTURES]
-    )
+    captures = Snapshot(folder / "out").read("captures")
+    assert captures.dropna(subset=["page_id", "received_at"]).count() == 2
+    loaded = "--captures @/work/out/captures"
+    run(f"extract --sites @/sites.txt {loaded} --domain intranet.test --output @/work")
+    assert_same(Snapshot(folder / "out_1").read("Users").select("user_uid"), [("someone",)])
+
+
+def test_archive_then_query(run):
+    run("archive --sites @/sites.txt --feed @/feed.jsonl --domain intranet.test --data @/work")
+    assert "SOMEONE" in run("query user_access_profiles --data @/work")
 
 
 def test_stream(run):

@@ -9,7 +9,7 @@ from siteroster.layout import DEFAULT_LAYOUT, DETAIL_PATH, LISTING_PATH, USERS_C
 from siteroster.operators.captures import flag_login_redirects
 from siteroster.operators.groups import grid_rows, rejected_grid_rows
 from siteroster.operators.links import sort_categories, source_order
-from siteroster.operators.sites import validate_site_urls
+from siteroster.operators.sites import narrow_to_sites, validate_site_urls
 from tests.builders import (
     LOGIN,
     OTHER_SITE,
@@ -166,6 +166,13 @@ def test_categories_sort_by_code_point_then_page_order(extract):
     assert [row.item_pos for row in in_order] == [3, 1, 5, 2, 4, 0]
 
 
+def test_other_sites_are_skipped_only_if_the_list_is_short_enough_to_broadcast(spark):
+    captures = frame(spark, "captures", [listing(1, "g"), listing(2, "g", site=OTHER_SITE)])
+    sites = site_list(spark, f" {SITE}/", None)
+    assert_same(narrow_to_sites(captures, sites).select("page_id"), [(1,)])
+    assert_same(narrow_to_sites(captures, sites, max_sites=1), captures)
+
+
 def test_hosts_are_configurable(spark):
     layout = SiteLayout(domain="intranet.test", login_host="sso.test")
     site = "https://acme.intranet.test/sites/pmo/"

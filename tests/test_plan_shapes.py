@@ -25,6 +25,7 @@ def test_each_page_is_parsed_once_and_before_any_shuffle(plan, name, passes):
 def test_other_kinds_of_page_are_filtered_out_before_parsing(plan):
     (steps,) = re.findall(r"MapInArrow.*?FileScan", plan("extract_groups"), re.DOTALL)
     assert re.search(r"Filter .*EndsWith\(url", steps)
+    assert re.search(r"PushedFilters: \[[^]]*StringEndsWith\(url", plan("extract_groups"))
 
 
 @pytest.mark.parametrize("name", ["web_list_rows", "web_nav_links", "validate_site_urls"])

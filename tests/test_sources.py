@@ -9,7 +9,17 @@ from siteroster.plans import intake, jobs
 from siteroster.sources.feed import parse_feed, read_feed
 from siteroster.sources.pool import CaptureSources, scan_pages
 from siteroster.sources.tables import table_path
-from tests.builders import LOGIN, SITE, START, arrow_table, detail, frame, listing, write_data_folder
+from tests.builders import (
+    LOGIN,
+    SITE,
+    START,
+    arrow_table,
+    detail,
+    frame,
+    listing,
+    site_list,
+    write_data_folder,
+)
 from tests.support import assert_same, settings
 
 GOOD = '{"page_id": 1, "url": "u"}'
@@ -137,8 +147,9 @@ def test_a_bad_newest_file_fails_its_page_and_no_older_file_stands_in(spark, tmp
         manifest += [(f"old-{uid}", url, None, None), (uid, url, final_url, START)]
         files += [(f"old-{uid}", html.encode())] + [(uid, content)] * (content is not None)
     data_dir = write_data_folder(tmp_path, capture_files=files, capture_manifest=manifest)
+    pages = CaptureSources.of_folder(data_dir).latest_pages(site_list(spark, SITE))
     assert_same(
-        CaptureSources.of_folder(data_dir).latest_pages(spark).select("origin", "status", "users"),
+        pages.select("origin", "status", "users"),
         [(uid, status, None) for uid, (*_, status) in newest.items()],
     )
 
