@@ -96,7 +96,7 @@ def directory_group_gaps(current: Archive) -> DataFrame:
     pool = members.groupBy(*feed, "user_uid").agg(F.count("*").alias("peers_with_user"))
     missed = skew_join(pool, peers, feed).where("peers_with_user <= peer_count")
     return (
-        salted_join(missed, groups, feed, spread_by="user_uid")
+        salted_join(materialize(missed), groups, feed)
         .join(members.select(*MEMBERSHIP_KEY), [*MEMBERSHIP_KEY], "left_anti")
         .select(*MEMBERSHIP_KEY, "ad_group", "peer_count", "peers_with_user")
     )
@@ -116,12 +116,12 @@ def redundant_memberships(current: Archive) -> DataFrame:
         .select(*MEMBERSHIP_KEY)
         .distinct()
     )
-    redundant = paths.join(indispensable, [*MEMBERSHIP_KEY], "left_anti")
+    redundant = materialize(paths.join(indispensable, [*MEMBERSHIP_KEY], "left_anti"))
     others = paths.withColumnRenamed("group_uid", "other_uid")
     is_own = F.col("other_uid") == F.col("group_uid")
     covering = F.sort_array(F.collect_set(F.when(~is_own, F.col("other_uid"))))
     return (
-        skew_join(redundant, others, ACCESS_KEY)
+        salted_join(redundant, others, ACCESS_KEY)
         .groupBy(*MEMBERSHIP_KEY)
         .agg(F.count_if(is_own).alias("category_count"), covering.alias("covering_groups"))
     )

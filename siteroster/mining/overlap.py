@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteroster.scaling.joins import skew_join
+from siteroster.scaling.joins import salted_join, skew_join
 from siteroster.scaling.sets import SetFamily, fingerprint
 from siteroster.sources.archive import GROUP_KEY, USER_KEY
 from siteroster.workspace import materialize
@@ -20,9 +20,9 @@ def group_overlap(
     groups = family.owners.join(granted, [*GROUP_KEY], "left")
     first = groups.selectExpr("set_id set_a", "group_uid group_a", "granted granted_a", "site_url")
     second = groups.selectExpr("set_id set_b", "group_uid group_b", "granted granted_b")
-    pairs = skew_join(family.similar_pairs(threshold), first, ["set_a"])
+    pairs = materialize(skew_join(family.similar_pairs(threshold), first, ["set_a"]))
     return (
-        skew_join(pairs, second, ["set_b"])
+        salted_join(pairs, second, ["set_b"])
         .where("group_a < group_b")
         .selectExpr(
             "site_url",
@@ -46,9 +46,9 @@ def similar_groups_across_sites(
     second = family.owners.selectExpr("set_id set_b", "site_url site_b", "group_uid group_b")
 
     # Sites are paired before groups, or a site's own equal groups would all be paired in vain.
-    pairs = family.similar_pairs(threshold)
-    pairs = skew_join(pairs, first.drop("group_a").distinct(), ["set_a"])
-    pairs = skew_join(pairs, second.drop("group_b").distinct(), ["set_b"]).where("site_a < site_b")
+    first_sites, second_sites = first.drop("group_a").distinct(), second.drop("group_b").distinct()
+    pairs = materialize(skew_join(family.similar_pairs(threshold), first_sites, ["set_a"]))
+    pairs = salted_join(pairs, second_sites, ["set_b"]).where("site_a < site_b")
     pairs = skew_join(skew_join(pairs, first, ["set_a", "site_a"]), second, ["set_b", "site_b"])
     return pairs.selectExpr(
         "site_a", "group_a", "site_b", "group_b", "shared as shared_members", "jaccard"

@@ -2,8 +2,8 @@
 
 Combinations of groups are counted account by account, which costs the square or the cube of an
 account's number of groups. That is nothing for a person and ruinous for a service account that
-is in every group, so *wide* accounts are counted the other way round: each combination that could
-be frequent is looked up among them. The counts stay exact.
+is in every group. So the few widest members of each group are set aside, and looked up afterwards
+for each combination that the others show. The counts stay exact.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from siteroster.scaling.joins import skew_join
 from siteroster.sources.archive import GROUP_KEY, MEMBERSHIP_KEY, USER_KEY
-from siteroster.workspace import materialize
+from siteroster.workspace import materialize, stage
 
 
 def membership_rules(
@@ -25,14 +25,14 @@ def membership_rules(
 ) -> DataFrame:
     """The rules "members of these one or two groups are nearly always in that one too".
 
-    ``wide_above`` is the number of groups beyond which an account is wide. It affects only speed.
+    ``wide_above`` is the number of groups beyond which an account may be set aside. It affects
+    only the speed.
     """
     memberships = materialize(memberships)
     groups = memberships.groupBy(*GROUP_KEY).agg(F.count("*").alias("support"))
     groups = groups.where(F.col("support") >= min_support)
-    pairs, triples = _frequent_combinations(
-        skew_join(memberships, groups, GROUP_KEY, "left_semi"), min_support, wide_above
-    )
+    in_large_groups = materialize(skew_join(memberships, groups, GROUP_KEY, "left_semi"))
+    pairs, triples = _frequent_combinations(in_large_groups, min_support, wide_above)
 
     def listed(combinations: DataFrame, *names: str) -> DataFrame:
         return combinations.select("site_url", F.array(*names).alias("groups"), "support")
@@ -68,36 +68,30 @@ def _frequent_combinations(
 ) -> tuple[DataFrame, DataFrame]:
     """The pairs ``a < b`` and the triples ``a < b < c`` of groups with enough ``support``."""
     widths = memberships.groupBy(*USER_KEY).agg(F.count("*").alias("width"))
-    rows = materialize(
-        skew_join(memberships, widths, USER_KEY).withColumn("is_wide", F.col("width") > wide_above)
-    )
-    wide = rows.where("is_wide")
+    wide = skew_join(memberships, widths.where(F.col("width") > wide_above), USER_KEY)
 
     # The narrowest account behind a frequent combination is, in each of its groups, preceded by
-    # at least min_support - 1 wider ones. Those widest members need not propose any combination.
+    # at least min_support - 1 wider ones. Setting that many aside thus hides no such combination.
     widest_first = Window.partitionBy(*GROUP_KEY).orderBy(F.desc("width"), "user_uid")
     placed = wide.withColumn("place", F.row_number().over(widest_first))
-    widest = placed.where(F.col("place") < min_support)
-    proposers = rows.where("not is_wide").unionByName(
-        wide.join(widest, [*MEMBERSHIP_KEY], "left_anti")
-    )
+    aside = stage(placed.where(F.col("place") < min_support).select(*MEMBERSHIP_KEY))
+    others = memberships.join(aside, [*MEMBERSHIP_KEY], "left_anti")
 
-    def frequent(proposed: DataFrame, names: Sequence[str]) -> DataFrame:
+    def frequent(shown: DataFrame, names: Sequence[str]) -> DataFrame:
         key = ["site_url", *names]
-        candidates = proposed.groupBy(key).agg(F.count_if(~F.col("is_wide")).alias("support"))
-        holders = [wide.select(*USER_KEY, F.col("group_uid").alias(name)) for name in names]
-        found = skew_join(candidates, holders[0], key[:2])
-        for others in holders[1:]:
-            found = skew_join(found, others, others.columns, "left_semi")
-        counted = candidates.union(found.select(*key, F.lit(1))).groupBy(key)
-        totals = counted.agg(F.sum("support").alias("support"))
-        return materialize(totals.where(F.col("support") >= min_support))
+        counts = shown.groupBy(key).agg(F.count("*").alias("support"))
+        by_group = counts.select(*key, F.explode(F.array(*names)).alias("group_uid"))
+        uncounted = skew_join(by_group, aside, GROUP_KEY).select(*key, "user_uid").distinct()
+        for name in names:
+            members = memberships.select(*USER_KEY, F.col("group_uid").alias(name))
+            uncounted = skew_join(uncounted, members, members.columns, "left_semi")
+        totals = counts.union(uncounted.select(*key, F.lit(1))).groupBy(key).sum("support")
+        return materialize(totals.toDF(*counts.columns).where(F.col("support") >= min_support))
 
-    first = proposers.selectExpr(*USER_KEY, "is_wide", "group_uid as a")
-    second = proposers.selectExpr(*USER_KEY, "group_uid as b")
-    proposed_pairs = materialize(skew_join(first, second, USER_KEY).where("a < b"))
-    pairs = frequent(proposed_pairs, ["a", "b"])
+    first, second = (others.withColumnRenamed("group_uid", name) for name in "ab")
+    shown_pairs = materialize(skew_join(first, second, USER_KEY).where("a < b"))
+    pairs = frequent(shown_pairs, ["a", "b"])
 
-    held = skew_join(proposed_pairs, pairs, ["site_url", "a", "b"], "left_semi")
-    third = held.selectExpr(*USER_KEY, "a", "b as c")
-    return pairs, frequent(skew_join(held, third, [*USER_KEY, "a"]).where("b < c"), ["a", "b", "c"])
+    held = skew_join(shown_pairs, pairs, ["site_url", "a", "b"], "left_semi")
+    shown_triples = skew_join(held, held.withColumnRenamed("b", "c"), [*USER_KEY, "a"])
+    return pairs, frequent(shown_triples.where("b < c"), ["a", "b", "c"])

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteroster.workspace import stage
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -25,13 +27,41 @@ def skew_join(
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: str, salts: int = 16
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 1000
 ) -> DataFrame:
-    """An inner join for keys whose output is much larger than their input.
+    """An inner join for keys with many rows on both sides. Each side is read twice.
 
-    Adaptive execution judges skew by input bytes, so it misses these. The rows of ``many`` are
-    dealt into ``salts`` parts by the column ``spread_by``, and every part meets a copy of ``few``.
+    Adaptive execution judges skew by input bytes, so it misses a key whose output is huge. Here
+    both sides of such a key are dealt into blocks of about ``block_rows``, and every pair of
+    blocks is joined on its own.
     """
-    dealt = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [*on, "_salt"]).drop("_salt")
+    sizes = (
+        left.groupBy(*on)
+        .agg(F.count("*").alias("_left"))
+        .join(right.groupBy(*on).agg(F.count("*").alias("_right")), [*on])
+    )
+    hot = stage(sizes.where(F.col("_left") > block_rows**2 / F.col("_right")))
+    if hot.isEmpty():
+        return left.join(right, [*on])
+
+    def blocks(side: str) -> Column:
+        return F.ceil(F.coalesce(side, F.lit(1)) / block_rows)
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            skew_join(rows, hot, on, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
+        )
+
+    tile = [*on, "_left", "_right"]
+    return (
+        spread(salted(left, "_left", "_right"), tile)
+        .join(salted(right, "_right", "_left"), tile)
+        .drop("_left", "_right")
+    )
+
+
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle into tasks that are not merged for holding few bytes, since each has much to do."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -57,7 +57,7 @@ class SetFamily:
     def similar_pairs(self, threshold: Fraction) -> DataFrame:
         """``set_a, set_b, size_a, size_b, shared, jaccard`` where Jaccard reaches the threshold.
 
-        Pairs come in both orders, and every set is paired with itself.
+        Pairs come in both orders, and a set with several owners is paired with itself.
 
         This is an exact prefix-filtered join (Xiao et al., "Efficient Similarity Joins for Near
         Duplicate Detection", 2008). With elements ordered from rare to common, similar sets must
@@ -86,7 +86,7 @@ class SetFamily:
             F.struct("set_a", "set_b", "size_a", "size_b"),
             F.expr("struct(set_b as set_a, set_a as set_b, size_b as size_a, size_a as size_b)"),
         )
-        equal = self.owners.select("set_id", "size").distinct()
+        equal = self.owners.groupBy("set_id", "size").count().where("count > 1")
         return (
             self._with_shared(candidates, self)
             .where(F.col("shared") >= needed)

@@ -17,7 +17,7 @@ from siteroster.folders import Folder
 from siteroster.functions.text import sha256
 from siteroster.functions.urls import tenant_of
 from siteroster.operators.links import SOURCE_ORDER
-from siteroster.scaling.joins import skew_join
+from siteroster.scaling.joins import skew_join, spread
 from siteroster.scaling.ordering import with_position
 from siteroster.sinks.datasets import csv_reader, csv_writer, read_dataset, write_dataset
 from siteroster.workspace import materialize
@@ -73,8 +73,6 @@ def write_site_sheets(
     records = materialize(with_position(stacked, "record", ["site_url", "sheet"], _RECORD_ORDER))
     earlier = F.col("record") - F.col("record") % records_per_file
     part = F.concat_ws(".", "sheet", F.nullifzero(earlier)).alias("sheet")
-    # The time goes into opening files, so the tasks must not be merged for holding few bytes.
-    tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(attempt: Folder) -> None:
         write_dataset(sites.select(_folder_name(), "site_url"), attempt / _INDEX)
@@ -85,9 +83,9 @@ def write_site_sheets(
             first_files = index.select("site_url", F.lit(sheet))
             further_files = body.where((earlier > 0) & (earlier == F.col("record")))
             files = further_files.select("site_url", "sheet").union(first_files)
+            titles = files.select("*", F.lit(-1).alias("record"), *map(F.lit, headers.values()))
             lines = (
-                body.union(files.select("*", F.lit(-1), *map(F.lit, headers.values())))
-                .repartition(tasks, "site_url", "sheet")
+                spread(body.union(titles), ["site_url", "sheet"])
                 .select(_folder_name(), "*")
                 .sortWithinPartitions("site", "sheet", "record")
                 .drop("site_url", "record")

@@ -72,9 +72,13 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, lopsided,
     assert_same(split, plain)
 
 
-def test_a_salted_join_equals_a_join(lopsided):
-    few = lopsided.where("id < 12").selectExpr("key", "id as other")
-    assert_same(salted_join(lopsided, few, ["key"], spread_by="id"), lopsided.join(few, "key"))
+@pytest.mark.parametrize(("block_rows", "tasks"), [(20, 8), (1000, 1)])
+def test_a_salted_join_spreads_only_a_key_that_fans_out(lopsided, block_rows, tasks):
+    few = lopsided.where("id < 45").selectExpr("key", "id as other")
+    joined = salted_join(lopsided, few, ["key"], block_rows)
+    assert_same(joined, lopsided.join(few, "key"))
+    hot = joined.withColumn("task", F.spark_partition_id()).where("key = 7")
+    assert len(bag(hot, "task")) == tasks
 
 
 @pytest.fixture
@@ -103,9 +107,9 @@ def test_similar_pairs_equal_comparing_all(spark, sets, threshold):
         (a, b, len(left), len(left & right))
         for a, left in enumerate(sets)
         for b, right in enumerate(sets)
-        if Fraction(len(left & right), len(left | right)) >= threshold
+        if a != b and Fraction(len(left & right), len(left | right)) >= threshold
     ]
-    found = by_owner(family.similar_pairs(threshold), family)
+    found = by_owner(family.similar_pairs(threshold), family).where("a != b")
     assert_same(found.select("a", "b", "size_a", "shared"), expected)
 
 
