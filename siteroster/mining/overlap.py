@@ -47,7 +47,8 @@ def similar_groups_across_sites(
 
     # Sites are paired before groups, or a site's own equal groups would all be paired in vain.
     first_sites, second_sites = first.drop("group_a").distinct(), second.drop("group_b").distinct()
-    pairs = materialize(skew_join(family.similar_pairs(threshold), first_sites, ["set_a"]))
+    pairs = family.similar_pairs(threshold, across="site_url")
+    pairs = materialize(skew_join(pairs, first_sites, ["set_a"]))
     pairs = salted_join(pairs, second_sites, ["set_b"]).where("site_a < site_b")
     pairs = skew_join(skew_join(pairs, first, ["set_a", "site_a"]), second, ["set_b", "site_b"])
     return pairs.selectExpr(

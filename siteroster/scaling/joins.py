@@ -44,22 +44,22 @@ def salted_join(
     if hot.isEmpty():
         return left.join(right, [*on])
 
+    tile = [*on, "_left", "_right"]
+
     def blocks(side: str) -> Column:
         return F.ceil(F.coalesce(side, F.lit(1)) / block_rows)
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
+        """Each row in one block of its own side, copied to every block of the other."""
+        copies = (
             skew_join(rows, hot, on, "left")
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
         )
+        return spread(copies, tile)
 
-    tile = [*on, "_left", "_right"]
-    return (
-        spread(salted(left, "_left", "_right"), tile)
-        .join(salted(right, "_right", "_left"), tile)
-        .drop("_left", "_right")
-    )
+    joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), tile)
+    return joined.drop("_left", "_right")
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:

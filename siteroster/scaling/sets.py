@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteroster.scaling.joins import skew_join
+from siteroster.scaling.joins import salted_join, skew_join
 from siteroster.scaling.ordering import first_per_key, with_position
 from siteroster.workspace import materialize
 
@@ -54,29 +54,20 @@ class SetFamily:
         elements = skew_join(rows, owners, owner).select("set_id", "size", *element).distinct()
         return cls(owners, materialize(elements), tuple(element))
 
-    def similar_pairs(self, threshold: Fraction) -> DataFrame:
+    def similar_pairs(self, threshold: Fraction, across: str | None = None) -> DataFrame:
         """``set_a, set_b, size_a, size_b, shared, jaccard`` where Jaccard reaches the threshold.
 
-        Pairs come in both orders, and a set with several owners is paired with itself.
+        Pairs come in both orders, and a set with several owners is paired with itself. ``across``
+        may name an owner column; two sets whose owners all agree in it are then never compared.
 
         This is an exact prefix-filtered join (Xiao et al., "Efficient Similarity Joins for Near
         Duplicate Detection", 2008). With elements ordered from rare to common, similar sets must
         share an element near the front of both, so common elements bring no candidates together.
         """
-        order = ["holders", *self.element]
-        ranked = with_position(self._with_holders(self), "rank", ["set_id"], order)
-        ranked = materialize(ranked.withColumn("rest", F.col("size") - F.col("rank")))
-
-        def prefix(side: str, least_shared: Fraction) -> DataFrame:
-            front = ranked.where(F.col("rest") >= _share_of(F.col("size"), least_shared))
-            renamed = {"set_id": f"set_{side}", "size": f"size_{side}", "rest": f"rest_{side}"}
-            return front.select(*self.element, *renamed).withColumnsRenamed(renamed)
-
         size_a, size_b = F.col("size_a"), F.col("size_b")
         needed = _share_of(size_a + size_b, threshold / (1 + threshold))
-        smaller, larger = prefix("a", 2 * threshold / (1 + threshold)), prefix("b", threshold)
         candidates = (
-            skew_join(smaller, larger, self.element)
+            self._prefix_matches(threshold, across)
             .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
             .where(F.least("rest_a", "rest_b") >= needed)
             .select("set_a", "set_b", "size_a", "size_b")
@@ -110,6 +101,37 @@ class SetFamily:
         checked = self._with_shared(candidates.select("set_a", "set_b", "size_a"), other)
         return checked.where("shared = size_a").select("set_a", "set_b")
 
+    def _prefix_matches(self, threshold: Fraction, across: str | None) -> DataFrame:
+        """Sets paired on an element near the front of both; ``rest`` counts from that element on.
+
+        The smaller set of a pair, ``set_a``, needs a shorter front than the larger.
+        """
+
+        def in_front(least_shared: Fraction) -> Column:
+            return F.col("rest") >= _share_of(F.col("size"), least_shared)
+
+        def side(rows: DataFrame, suffix: str) -> DataFrame:
+            names = {"set_id": "set", "size": "size", "rest": "rest", "home": "home"}
+            return rows.withColumnsRenamed({old: f"{new}_{suffix}" for old, new in names.items()})
+
+        fronts = (
+            with_position(self._with_holders(self), "rank", ["set_id"], ["holders", *self.element])
+            .selectExpr(*self.element, "set_id", "size", "size - rank as rest")
+            .where(in_front(threshold))
+        )
+        if across:
+            home = F.when(F.min(across) == F.max(across), F.min(across)).otherwise("").alias("home")
+            fronts = skew_join(fronts, self.owners.groupBy("set_id").agg(home), ["set_id"])
+        fronts = materialize(fronts)
+        smaller = side(fronts.where(in_front(2 * threshold / (1 + threshold))), "a")
+        larger = side(fronts, "b")
+        if not across:
+            return salted_join(smaller, larger, self.element)
+
+        homes = larger.select(*self.element, "home_b").distinct()
+        visiting = skew_join(smaller, homes, self.element).where("home_a != home_b or home_a = ''")
+        return salted_join(visiting, larger, homes.columns)
+
     def _with_holders(self, other: Self) -> DataFrame:
         """The elements, each with the number of the other family's sets that hold it."""
         holders = other.elements.groupBy(*self.element).agg(F.count("*").alias("holders"))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
 from itertools import combinations, product
 
 import pandas as pd
@@ -10,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteroster.mining import clusters, overlap, peers, queries, removal, roles, rules
-from siteroster.sources.archive import MEMBERSHIP_KEY, Archive
+from siteroster.scaling.sets import SetFamily
+from siteroster.sources.archive import GROUP_KEY, MEMBERSHIP_KEY, Archive
 from tests.builders import OTHER_SITE, SITE, archive, frame, memberships
 from tests.support import assert_same, bag, sql_result
 
@@ -31,6 +33,31 @@ def test_nesting_has_no_depth_limit_and_equal_groups_are_siblings(spark):
     assert_same(overlap.group_nesting_levels(memberships(spark, groups)).drop("site_url"), expected)
 
 
+def test_similar_groups_are_paired_only_across_sites(spark):
+    draw = random.Random(0)
+    groups = {
+        (site, str(group)): set(draw.sample("abcdefg", draw.randint(4, 7)))
+        for site, count in (("big", 40), ("small", 5), ("tiny", 2))
+        for group in range(count)
+    }
+    expected = [
+        (*a, *b, len(groups[a] & groups[b]), jaccard)
+        for a, b in combinations(sorted(groups), 2)
+        if a[0] != b[0] and min(len(groups[a]), len(groups[b])) >= 5
+        if (jaccard := len(groups[a] & groups[b]) / len(groups[a] | groups[b])) >= 0.7
+    ]
+    rows = [(*group, user) for group, users in groups.items() for user in users]
+    held = frame(spark, "site_url string, group_uid string, user_uid string", rows)
+    assert len(expected) > 20
+    assert_same(overlap.similar_groups_across_sites(held), expected)
+
+
+def test_near_copies_on_one_site_are_not_compared_with_each_other(spark):
+    held = memberships(spark, {f"g{n}": [*"abcdef", n] for n in range(50)})
+    family = SetFamily.of(held, GROUP_KEY, ["user_uid"])
+    assert family.similar_pairs(Fraction(7, 10), across="site_url").isEmpty()
+
+
 def test_accounts_link_through_renamings_but_not_blanks_accents_or_tenants(spark):
     elsewhere = SITE.replace("acme", "other")
     rows = [

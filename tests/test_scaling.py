@@ -72,13 +72,18 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, lopsided,
     assert_same(split, plain)
 
 
-@pytest.mark.parametrize(("block_rows", "tasks"), [(20, 8), (1000, 1)])
-def test_a_salted_join_spreads_only_a_key_that_fans_out(lopsided, block_rows, tasks):
+@pytest.mark.parametrize(
+    ("block_rows", "broadcast_up_to", "tasks"), [(20, "-1", 8), (20, "10m", 8), (1000, "-1", 1)]
+)
+def test_a_salted_join_spreads_a_key_that_fans_out(
+    spark, lopsided, block_rows, broadcast_up_to, tasks
+):
     few = lopsided.where("id < 45").selectExpr("key", "id as other")
     joined = salted_join(lopsided, few, ["key"], block_rows)
     assert_same(joined, lopsided.join(few, "key"))
     hot = joined.withColumn("task", F.spark_partition_id()).where("key = 7")
-    assert len(bag(hot, "task")) == tasks
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+        assert len(bag(hot, "task")) == tasks
 
 
 @pytest.fixture
