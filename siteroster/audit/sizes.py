@@ -32,18 +32,14 @@ def tenant_rollup(current: Archive) -> DataFrame:
     sites = current.runs.select("site_url", F.lit(1).alias("sites"))
     groups = current.groups.groupBy("site_url").agg(F.count_distinct("group_uid").alias("groups"))
     users = current.memberships.groupBy(*USER_KEY).agg(F.count("*").alias("memberships"))
-    scopes = F.stack(
-        F.lit(3),
-        *(F.lit("site"), F.col("site_url")),
-        *(F.lit("tenant"), tenant_of()),
-        *(F.lit("all"), F.lit("")),
-    )
+    scopes = "stack(3, 'site', site_url, 'tenant', tenant, 'all', '') as (level, scope)"
     # The total is reported even for an empty archive.
     total = current.runs.sparkSession.sql("SELECT 'all' AS level, '' AS scope")
     return (
         sites.unionByName(groups, allowMissingColumns=True)
         .unionByName(users, allowMissingColumns=True)
-        .select("*", scopes.alias("level", "scope"))
+        .select("*", tenant_of())
+        .selectExpr("*", scopes)
         .unionByName(total, allowMissingColumns=True)
         .groupBy("level", "scope")
         .agg(

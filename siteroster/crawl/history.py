@@ -95,11 +95,9 @@ def capture_member_changes(captures: DataFrame, layout: SiteLayout = DEFAULT_LAY
         .select("url", *CAPTURE_ORDER, member_ids().alias("members"))
         .distinct()
     )
-    changes = F.stack(
-        F.lit(2),
-        *(F.lit("added"), F.array_except("members", "before.members")),
-        *(F.lit("removed"), F.array_except("before.members", "members")),
-    )
+    added = F.array_except("members", "before.members")
+    removed = F.array_except("before.members", "members")
+    changes = F.stack(F.lit(2), F.lit("added"), added, F.lit("removed"), removed)
     return (
         OrderedGroups.of(pages, ["url"], CAPTURE_ORDER)
         .with_previous("before", F.struct("page_id", "members"))

@@ -18,6 +18,9 @@ def skew_join(
     silently turns the splitting off. Joining on a hash of the keys as well gives the join a
     partitioning of its own. A side that turns out to be small is still broadcast.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in on if left_types[key] != right_types[key]]:
+        raise TypeError(f"equal values of different types hash differently: {', '.join(unlike)}")
     key_hash = F.xxhash64(*on)
     return (
         left.withColumn("_key_hash", key_hash)

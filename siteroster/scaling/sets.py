@@ -141,9 +141,5 @@ class SetFamily:
         """Add the number of elements that this family's ``set_a`` shares with ``set_b``."""
         in_a = self.elements.select(F.col("set_id").alias("set_a"), *self.element)
         in_b = other.elements.select(F.col("set_id").alias("set_b"), *self.element)
-        return (
-            skew_join(in_a, pairs, ["set_a"])
-            .join(in_b, ["set_b", *self.element], "left_semi")
-            .groupBy(pairs.columns)
-            .agg(F.count("*").alias("shared"))
-        )
+        in_both = skew_join(skew_join(in_a, pairs, ["set_a"]), in_b, in_b.columns, "left_semi")
+        return in_both.groupBy(pairs.columns).agg(F.count("*").alias("shared"))

@@ -32,6 +32,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. Results are the same in any other session."""
+    """Start a session, or return the running one. ``settings`` override the defaults above.
+
+    The jobs give the same results in any other session.
+    """
     builder = SparkSession.builder.appName("siteroster").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -89,17 +89,13 @@ def next_snapshot_names(runs: DataFrame, base_name: str = BASE_NAME) -> DataFram
     suffix = F.substr(name, F.lit(len(base_name) + 2))
     numbered = name.startswith(f"{base_name}_") & suffix.rlike(r"\A[1-9][0-9]{0,17}\z")
     number = F.when(name == base_name, 0).when(numbered, suffix.try_cast("bigint"))
-    marks = F.stack(
-        F.lit(3),
-        *(number, F.lit(1)),
-        *(number + 1, F.lit(0)),
-        *(F.lit(0).cast("bigint"), F.lit(0)),
-    )
+    taken_and_candidates = "stack(3, number, 1, number + 1, 0, 0L, 0) as (number, names)"
     first_free = F.min(F.when(F.col("names") == 0, F.col("number")))
     return (
         runs.select("site_url", "snapshot_name")
         .distinct()
-        .select("site_url", marks.alias("number", "names"))
+        .withColumn("number", number)
+        .selectExpr("site_url", taken_and_candidates)
         .groupBy("site_url", "number")
         .agg(F.sum("names").alias("names"))
         .groupBy("site_url")

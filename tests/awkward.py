@@ -22,21 +22,21 @@ NO_SITES = ["", "ftp://nodot/", "http://b-2.sharepoint.example/sites/plain/"]
 GROUPS = [
     "b0000000-0000-4000-8000-000000000001",
     "b0000000-0000-4000-8000-000000000002",
-    *(" ", "{a b&c%20}", "g", "G", "\N{LOCK}"),
+    " ", "{a b&c%20}", "g", "G", "\N{LOCK}",
 ]
 USERS = ["", *"abcdefgh", "A", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{LOCK}"]
 CATEGORIES = ["", "c0000000-1", "c0000000-2", "c0000000-3", "x", "y", "\N{LOCK}", "Ｚ"]
 TEXTS = [
-    *("", "Z", "a", "Área", "Ｚ", "\N{LOCK}", "NULL", "#1", "a < b & c"),
-    *('say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf\rcr", "in  side", '"'),
+    "", "Z", "a", "Área", "Ｚ", "\N{LOCK}", "NULL", "#1", "a < b & c",
+    'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf\rcr", "in  side", '"',
 ]
 NAMES = [
-    *("José Silva", "JOSE\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE} SILVA ", "Jose Silva"),
-    *("", " ", "ΟΔΟΣ Ν", "οδος ν", "İki", "iki", "Silva José"),
+    "José Silva", "JOSE\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE} SILVA ", "Jose Silva",
+    "", " ", "ΟΔΟΣ Ν", "οδος ν", "İki", "iki", "Silva José",
 ]
 SYNC_TIMES = [
-    *("", "Never", "31/01/2025 23:59", "30/01/2025 00:00", "29/01/2025 12:00", "02/03/2025 08:00"),
-    *("29/02/2025 10:00", "01/02/2025 24:00", "1/02/2025 10:00", "01/02/2025 10:00\n"),
+    "", "Never", "31/01/2025 23:59", "30/01/2025 00:00", "29/01/2025 12:00", "02/03/2025 08:00",
+    "29/02/2025 10:00", "01/02/2025 24:00", "1/02/2025 10:00", "01/02/2025 10:00\n",
 ]
 FETCH_TIMES = [
     None,

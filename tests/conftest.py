@@ -14,11 +14,12 @@ from tests.support import MANY_TASKS, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A session that refuses cross joins, in a zone far from UTC so that relying on it shows."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Marquesas",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -48,8 +48,8 @@ def test_site_addresses(spark):
         "https://acme.SharePoint.example/sites/pmo/",
         "https://acme.sharepointXexample/sites/pmo/",
         "https://ac_me.sharepoint.example/sites/pmo/",
-        *(f"{host}:443/sites/pmo/", f"{SITE}sub/", f"{host}/sites/pmo?x=1/", f"{host}/sites/ação/"),
-        *(f"{SITE}\n/", f"{SITE} /", f"x\n{SITE}"),
+        f"{host}:443/sites/pmo/", f"{SITE}sub/", f"{host}/sites/pmo?x=1/", f"{host}/sites/ação/",
+        f"{SITE}\n/", f"{SITE} /", f"x\n{SITE}",
     ]
     invalid = {None: None, "": "/", "///": "/"} | {url: url for url in tidy_but_invalid}
     checked = validate_site_urls(site_list(spark, *valid, *invalid)).drop("entry_id")
@@ -105,10 +105,10 @@ def test_repeats_on_pages_stay_but_repeated_input_adds_nothing(extract):
 def test_the_latest_capture_counts_even_if_it_failed(extract):
     result = extract(
         listing(1, "abc"),
-        *(detail(9, "a", ["old"], minute=1), detail(2, "a", ["new"], minute=2)),
+        detail(9, "a", ["old"], minute=1), detail(2, "a", ["new"], minute=2),
         detail(8, "b", ["untimed"], minute=None),
-        *(detail(3, "b", ["low"]), detail(4, "b", ["high"])),
-        *(detail(5, "c", ["good"]), capture(6, SITE + DETAIL_PATH + "c", None, minute=1)),
+        detail(3, "b", ["low"]), detail(4, "b", ["high"]),
+        detail(5, "c", ["good"]), capture(6, SITE + DETAIL_PATH + "c", None, minute=1),
     )
     assert_same(result.users.select("user_uid"), [("new",), ("high",)])
 

@@ -180,10 +180,10 @@ class Tree(HTMLParser):
 
 
 FRAGMENTS = [
-    *("<table>", "</table>", "<tr id=r>", "<TR rowid='&lt;1' ID=\"r\">", "<tr>", "</tr>", "<td>"),
-    *("<td id=c>", "</TD>", "<th>", "<select>", "</select>", "<option>", "<option value>", "<br>"),
-    *('<option title=">" value=" v ">', "</option>", "<b>", "</b>", "<!-- <td> -->", " x ", "y"),
-    *("<script>'<td>'</script>", " < ", "&nbsp;", "&amp;"),
+    "<table>", "</table>", "<tr id=r>", "<TR rowid='&lt;1' ID=\"r\">", "<tr>", "</tr>", "<td>",
+    "<td id=c>", "</TD>", "<th>", "<select>", "</select>", "<option>", "<option value>", "<br>",
+    '<option title=">" value=" v ">', "</option>", "<b>", "</b>", "<!-- <td> -->", " x ", "y",
+    "<script>'<td>'</script>", " < ", "&nbsp;", "&amp;",
 ]
 
 

@@ -63,8 +63,8 @@ def test_accounts_link_through_renamings_but_not_blanks_accents_or_tenants(spark
     rows = [
         (SITE, "c", "José  Silva"),
         (OTHER_SITE, "b", " JOSE\N{COMBINING ACUTE ACCENT}\N{IDEOGRAPHIC SPACE}SILVA"),
-        *((SITE, "b", "Jo Reis"), (SITE, "a", "jo reis"), (SITE, "d", "Jose Silva")),
-        *((SITE, "e", " "), (SITE, "f", ""), (SITE, "f", None), (elsewhere, "z", "Jo Reis")),
+        (SITE, "b", "Jo Reis"), (SITE, "a", "jo reis"), (SITE, "d", "Jose Silva"),
+        (SITE, "e", " "), (SITE, "f", ""), (SITE, "f", None), (elsewhere, "z", "Jo Reis"),
     ]
     users = frame(spark, "site_url string, user_uid string, user_name string", rows)
     expected = [(uid, "a", 3) for uid in "abc"] + [(uid, uid, 1) for uid in "defz"]

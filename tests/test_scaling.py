@@ -72,6 +72,11 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, lopsided,
     assert_same(split, plain)
 
 
+def test_keys_of_different_types_are_refused(lopsided):
+    with pytest.raises(TypeError, match="key"):
+        skew_join(lopsided, lopsided.selectExpr("int(key) as key"), ["key"])
+
+
 @pytest.mark.parametrize(
     ("block_rows", "broadcast_up_to", "tasks"), [(20, "-1", 8), (20, "10m", 8), (1000, "-1", 1)]
 )

@@ -31,20 +31,20 @@ def line(**fields: object) -> str:
 
 def test_only_one_strict_well_typed_object_is_accepted(spark):
     accepted = [
-        *(GOOD, f" {GOOD}\r", line(page_id=-(2**63)), line(url="", html=None, fetched_at=None)),
-        *(line(other={"url": 5}, URL=7), line(fetched_at="2024-02-29T23:59:59Z")),
+        GOOD, f" {GOOD}\r", line(page_id=-(2**63)), line(url="", html=None, fetched_at=None),
+        line(other={"url": 5}, URL=7), line(fetched_at="2024-02-29T23:59:59Z"),
     ]
     rejected = [
-        *("", " ", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD + " x", GOOD * 2, f"{GOOD},{GOOD}"),
-        *(GOOD + "]", GOOD + ',{"_seal": "1"}]', GOOD.replace('"', "'"), GOOD.replace("}", ",}")),
-        *(GOOD.replace("1", "01"), line(other=float("nan")), '{"Page_id": 1, "url": "u"}'),
+        "", " ", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD + " x", GOOD * 2, f"{GOOD},{GOOD}",
+        GOOD + "]", GOOD + ',{"_seal": "1"}]', GOOD.replace('"', "'"), GOOD.replace("}", ",}"),
+        GOOD.replace("1", "01"), line(other=float("nan")), '{"Page_id": 1, "url": "u"}',
         *(line(page_id=value) for value in (None, "1", 1.0, True, 2**63, [1])),
-        *(line(url=None), line(url=5), line(html=5), line(final_url={}), line(html=["x"])),
+        line(url=None), line(url=5), line(html=5), line(final_url={}), line(html=["x"]),
         *(
             line(fetched_at=value)
             for value in (
-                *(0, "", "2025-02-29T08:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01T08:00:60Z"),
-                *("2025-03-01 08:00:00Z", "2025-03-01T08:00:00", "2025-03-01T08:00:00.5Z"),
+                0, "", "2025-02-29T08:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01T08:00:60Z",
+                "2025-03-01 08:00:00Z", "2025-03-01T08:00:00", "2025-03-01T08:00:00.5Z",
             )
         ),
     ]
