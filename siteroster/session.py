@@ -13,8 +13,10 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Spark removes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression dominates planning time.
+    # Recording every expression's call site, and formatting the plan after every stage, would
+    # take up much of a small batch's time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Batches repeat the same plans, which need more generated classes than the default holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams remember every page id, so their state belongs on disk and not in the heap.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteroster.audit import estimates, queries
+from siteroster.workspace import materialize
 from tests.builders import SITE, archive
 from tests.support import assert_same, bag, sql_result
 
@@ -29,7 +30,8 @@ def test_distinct_users_are_within_five_percent(spark, data_root):
 
 def test_a_sketch_stays_small_for_many_users(spark):
     row = ("0L as run_id", f"'{SITE}' as site_url", "string(id) as user_uid")
-    crowded = replace(archive(spark, [{}]), all_users=spark.range(300_000).selectExpr(*row))
+    users = materialize(spark.range(300_000).selectExpr(*row))
+    crowded = replace(archive(spark, [{}]), all_users=users)
     sketches = estimates.user_sketches(crowded)
     assert sketches.select(F.length("sketch")).first()[0] < 2**14 + 100
     estimated = [row.user_estimate for row in estimates.distinct_users(sketches).collect()]
