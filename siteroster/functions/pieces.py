@@ -25,9 +25,15 @@ def label_pieces(
 def _labelled(edges: pa.Table) -> pa.Table:
     nodes = pc.unique(pa.chunked_array(edges["_a"].chunks + edges["_b"].chunks)).sort()
     a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("_a", "_b"))
-    root = np.arange(len(nodes))
+    root = join_roots(np.arange(len(nodes)), a, b)
+    return edges.append_column("_piece", nodes.take(root[a]))
+
+
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, given that in ``root``, once edges ``a, b`` are added."""
+    root = root.copy()
     while not np.array_equal(root[a], root[b]):
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    return edges.append_column("_piece", nodes.take(root[a]))
+    return root
