@@ -92,6 +92,8 @@ def assert_matches_sql(spark: SparkSession, name: str, data_dir: Path | str) ->
 
 
 def _comparable(value: object) -> object:
+    if isinstance(value, dict):
+        value = list(value.values())
     if isinstance(value, list | tuple):
         return tuple(map(_comparable, value))
     return float(f"{value:.10g}") if isinstance(value, float) else value
