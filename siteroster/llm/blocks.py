@@ -43,14 +43,9 @@ class Blocks:
         packed = plain.mapInArrow(_compress, row_and(plain, "packed binary, block int"))
         return cls(packed, count, total)
 
-    def grouped(self, frame: DataFrame, key: str = "block") -> GroupedData:
-        """Group by a number below ``count``, giving each task equally many groups."""
-        tasks = min(self.count, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return frame.repartitionById(tasks, key).groupBy(key)
-
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """Call ``work(block)`` for every block."""
-        return self.grouped(self.frame).applyInArrow(lambda block: work(block), schema)
+        return dealt(self.frame, "block", self.count).applyInArrow(lambda block: work(block), schema)
 
     def apply_with(
         self,
@@ -59,14 +54,26 @@ class Blocks:
         schema: StructType | str,
     ) -> DataFrame:
         """Call ``work(block, its answers)`` for every block; ``answers`` has a column ``block``."""
-        both = self.grouped(self.frame).cogroup(self.grouped(answers))
+        both = dealt(self.frame, "block", self.count).cogroup(dealt(answers, "block", self.count))
         return both.applyInArrow(lambda block, own: work(block, own), schema)
 
-    def texts_of(self, ids: DataFrame) -> DataFrame:
-        """``text``, as bytes, of the documents whose id is in ``ids``. Only the ids are shuffled."""
+    def apply_to(
+        self, ids: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
+        """Call ``work`` for every block's documents whose ``doc_id`` is in ``ids``."""
+
+        def choose(block: pa.Table, wanted: pa.Table) -> pa.Table:
+            return work(block.filter(pc.is_in(doc_ids(block), wanted["doc_id"].combine_chunks())))
+
         distinct = ids.select(F.col("doc_id").cast("long")).dropna().distinct()
-        wanted = distinct.select("doc_id", _block_of(F.col("doc_id"), self.count))
-        return self.apply_with(wanted, _chosen_texts, "text binary")
+        placed = distinct.select("doc_id", _block_of(F.col("doc_id"), self.count))
+        return self.apply_with(placed, choose, schema)
+
+
+def dealt(frame: DataFrame, key: str, count: int) -> GroupedData:
+    """Group by a number below ``count``, giving each task equally many groups."""
+    tasks = min(count, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartitionById(tasks, key).groupBy(key)
 
 
 def texts(block: pa.Table) -> Iterator[bytes]:
@@ -89,8 +96,3 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = pa.array((compress(text.as_py()) for text in batch["packed"]), pa.binary())
         yield pa.record_batch({"row": batch["row"], "packed": packed, "block": batch["block"]})
-
-
-def _chosen_texts(block: pa.Table, wanted: pa.Table) -> pa.Table:
-    chosen = block.filter(pc.is_in(doc_ids(block), wanted["doc_id"].combine_chunks()))
-    return pa.table({"text": pa.array(texts(chosen), pa.binary())})

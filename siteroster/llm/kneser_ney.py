@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney language model over UTF-8 bytes (Chen and Goodman, 1998).
 
 Bytes need no word splitting and leave nothing out of vocabulary, so one model serves all languages.
-The count tables stay distributed: documents are scored by joining their n-grams to them.
+The counts stay distributed, in shards: documents are scored by joining their n-grams to those.
 
 An n-gram is held as a number, its bytes behind a leading 1 bit. N-grams of all orders can thus
 share a table without colliding, and dropping the last eight bits gives an n-gram's context.
@@ -19,97 +19,84 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteroster.llm.blocks import Blocks, texts
+from siteroster.llm.arrays import parcels, unparcel
+from siteroster.llm.blocks import Blocks, dealt, texts
 from siteroster.llm.columns import row_and
-from siteroster.scaling.joins import skew_join
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = b"\xfe", b"\xff"
 SYMBOLS = 256
 MAX_ORDER = 7
+BLOCK_BYTES = 32 << 20
 
-_GRAMS_AT_A_TIME = 2_000_000
-_BLOCKS_PER_REQUEST = 4096
+_FIGURES = ("kept", "total", "freed")
+_GRAMS_AT_A_TIME = 1_000_000
+_PRIME = 1_000_000_007
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A model as two tables, which may be saved and read again.
+    """A model as a table, which may be saved and read again, and needs so many ``shards``.
 
-    ``grams`` has ``gram`` and its discounted count ``kept``. ``contexts`` has ``context``, the
+    ``counts`` has for each ``gram`` its discounted count ``kept``. As a context, the gram has the
     ``total`` of the counts that follow it, and the part of that ``freed`` for the next lower order.
     """
 
     order: int
-    grams: DataFrame
-    contexts: DataFrame
+    counts: DataFrame
+    shards: int
 
     @classmethod
     def train(cls, trusted: DataFrame, order: int = 5) -> Self:
-        """Estimate the model from every ``text`` of ``trusted``. With no rows it is uniform."""
+        """Estimate the model from all of these documents. With no rows it is uniform."""
+        return cls.train_on_blocks(Blocks.of(trusted, BLOCK_BYTES), order)
+
+    @classmethod
+    def train_on_blocks(cls, blocks: Blocks, order: int, ids: DataFrame | None = None) -> Self:
+        """The same for documents in blocks, or for those of them whose ``doc_id`` is in ``ids``."""
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
-        counts = _adjusted_counts(trusted, order)
-        count = F.col("count")
-        # One row per order.
-        discounts = F.broadcast(_discounts(counts))
-        discount = F.when(count == 1, F.col("d1")).when(count == 2, F.col("d2"))
-        grams = counts.join(discounts, "order").select(
-            "gram", (count - discount.otherwise(F.col("d3"))).alias("kept")
+        apply = blocks.apply if ids is None else partial(blocks.apply_to, ids)
+        counted = apply(partial(_count_grams, order=order), "gram long, count long")
+        adjusted = _adjusted_counts(counted, order)
+        count, nothing = F.col("count"), F.lit(0)
+        discount = F.get("discounts", F.least(count, F.lit(3)).cast("int") - 1)
+        as_gram = (F.col("gram"), count - discount, nothing, nothing)
+        as_context = (F.shiftright("gram", 8), nothing, count, discount)
+        roles = (
+            F.struct(*(value.alias(name) for value, name in zip(role, ("gram", *_FIGURES))))
+            for role in (as_gram, as_context)
         )
-        contexts = (
-            counts.groupBy("order", _context(F.col("gram")))
-            .agg(
-                F.sum(count).alias("total"),
-                *(F.count_if(F.least(count, F.lit(3)) == k).alias(f"n{k}") for k in (1, 2, 3)),
-            )
-            .join(discounts, "order")
-            .selectExpr("context", "total", "d1 * n1 + d2 * n2 + d3 * n3 as freed")
+        # The discounts are one row per order.
+        counts = (
+            adjusted.join(F.broadcast(_discounts(adjusted)), "order")
+            .select(F.inline(F.array(*roles)))
+            .groupBy("gram")
+            .agg(*(F.sum(name).cast("float").alias(name) for name in _FIGURES))
         )
-        return cls(order, grams, contexts)
+        return cls(order, counts, blocks.count)
 
     def perplexities(self, blocks: Blocks) -> DataFrame:
         """``row, n_bytes, perplexity`` for every document; a text's end counts as one more byte.
 
         A block asks for each of its distinct n-grams once, however frequent the n-gram is.
         """
-        asked = blocks.apply(partial(_distinct_grams, order=self.order), "block int, asked long")
-        requests = asked.groupBy(
-            "asked", F.floor(F.col("block") / _BLOCKS_PER_REQUEST).alias("salt")
-        ).agg(F.collect_list("block").alias("blocks"))
-        answers = self._interpolate(requests).select(
-            F.explode("blocks").alias("block"), "asked", "log_probability"
+        shards = max(self.shards, blocks.count)
+        ask = partial(_ask, order=self.order, shards=shards)
+        asked = blocks.apply(ask, "shard int, block int, grams binary")
+        counts = self.counts.withColumn("shard", _shard_of(F.col("gram"), shards).cast("int"))
+        figures = ", ".join(f"{name} binary" for name in _FIGURES)
+        answers = (
+            dealt(asked, "shard", shards)
+            .cogroup(dealt(counts, "shard", shards))
+            .applyInArrow(_join_shard, f"block int, grams binary, {figures}")
         )
         schema = row_and(blocks.frame, "n_bytes long, perplexity double")
         return blocks.apply_with(answers, partial(_score, order=self.order), schema)
 
-    def _interpolate(self, requests: DataFrame) -> DataFrame:
-        """Join each suffix of ``asked`` to the counts, and combine them from the lowest order up."""
-        suffixes = requests.select("*", F.inline(_suffixes(F.col("asked"), self.order))).withColumns(
-            {
-                "context": _context(F.col("gram")),
-                "blocks": F.when(F.col("order") == self.order, F.col("blocks")),
-            }
-        )
-        terms = skew_join(
-            skew_join(suffixes, self.grams, ["gram"], "left"), self.contexts, ["context"], "left"
-        )
-        by_order = F.array_sort(F.collect_list(F.struct("order", "kept", "freed", "total")))
-        probability = F.aggregate(
-            by_order,
-            F.lit(1 / SYMBOLS),
-            lambda lower, term: F.coalesce(
-                (F.zeroifnull(term["kept"]) + term["freed"] * lower) / term["total"], lower
-            ),
-        )
-        return terms.groupBy("asked", "salt").agg(
-            F.first("blocks", ignorenulls=True).alias("blocks"),
-            F.log(probability).cast("float").alias("log_probability"),
-        )
-
 
-def _context(gram: Column) -> Column:
-    return F.shiftright(gram, 8).alias("context")
+def _shard_of(gram: Column | np.ndarray, shards: int) -> Column | np.ndarray:
+    return gram % _PRIME % shards
 
 
 def _suffix(gram: Column, order: Column) -> Column:
@@ -122,13 +109,11 @@ def _suffixes(gram: Column, order: int) -> Column:
     return F.array(*(F.struct(k.alias("order"), _suffix(gram, k).alias("gram")) for k in orders))
 
 
-def _adjusted_counts(trusted: DataFrame, top: int) -> DataFrame:
+def _adjusted_counts(counted: DataFrame, top: int) -> DataFrame:
     """``order, gram, count``: occurrences at the top order, distinct preceding bytes below it."""
-    data = trusted.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
     order, gram = F.col("order"), F.col("gram")
     seen = (
-        data.mapInArrow(partial(_count_grams, order=top), "gram long, count long")
-        .groupBy("gram")
+        counted.groupBy("gram")
         .agg(F.sum("count").alias("count"))
         .select(F.inline(_suffixes(gram, top)), "count")
         .groupBy("order", "gram")
@@ -145,23 +130,31 @@ def _adjusted_counts(trusted: DataFrame, top: int) -> DataFrame:
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """``order, d1, d2, d3``. Where the text is too little for an estimate, count k loses k / 2."""
+    """Each order's ``discounts`` for counts of 1, 2 and more; half the count if text is too scarce.
+
+    They are decimals, so that their sums do not depend on the order of the rows.
+    """
     having = {k: F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)}
     rarity = F.try_divide(having[1], having[1] + 2 * having[2])
 
     def discount(k: int) -> Column:
         estimate = k - (k + 1) * rarity * F.try_divide(having[k + 1], having[k])
-        return F.when((estimate > 0) & (estimate < k), estimate).otherwise(k / 2).alias(f"d{k}")
+        return F.when((estimate > 0) & (estimate < k), estimate).otherwise(k / 2)
 
-    return counts.groupBy("order").agg(*map(discount, (1, 2, 3)))
+    discounts = F.array(*map(discount, (1, 2, 3))).cast("array<decimal(13, 12)>")
+    return counts.groupBy("order").agg(discounts.alias("discounts"))
 
 
 def _grams(text: bytes, order: int) -> np.ndarray:
     """The n-gram that ends at each byte of a text, and the one that ends the text."""
     padded = START * 7 + text + END
     last_eight = np.ndarray(len(text) + 1, ">i8", padded, strides=(1,))
+    return _last_bytes(last_eight, order)
+
+
+def _last_bytes(grams: np.ndarray, order: int) -> np.ndarray:
     lead = 1 << 8 * order
-    return (last_eight & (lead - 1)) | lead
+    return (grams & (lead - 1)) | lead
 
 
 def _loads(documents: Iterable[bytes], order: int) -> Iterator[list[np.ndarray]]:
@@ -177,28 +170,58 @@ def _loads(documents: Iterable[bytes], order: int) -> Iterator[list[np.ndarray]]
         yield load
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        loads = _loads((text.as_py() for text in batch["data"]), order)
-        if counted := [pc.value_counts(np.concatenate(load)) for load in loads]:
-            counts = pa.Table.from_struct_array(pa.chunked_array(counted))
-            sums = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            yield from pa.table({"gram": sums["values"], "count": sums["counts_sum"]}).to_batches()
-
-
-def _distinct_grams(block: pa.Table, order: int) -> pa.Table:
-    distinct = [pd.unique(np.concatenate(load)) for load in _loads(texts(block), order)]
-    asked = np.sort(pd.unique(np.concatenate(distinct)))
-    return pa.table({"block": pa.repeat(block["block"][0], len(asked)), "asked": asked})
+def _count_grams(block: pa.Table, order: int) -> pa.Table:
+    loads = map(np.concatenate, _loads(texts(block), order))
+    counted = pa.chunked_array(
+        [pc.value_counts(load) for load in loads],
+        pa.struct({"values": pa.int64(), "counts": pa.int64()}),
+    )
+    counts = pa.table(counted.flatten(), ["gram", "count"])
+    sums = counts.group_by("gram", use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})
+
+
+def _ask(block: pa.Table, order: int, shards: int) -> pa.Table:
+    """For each shard, those of a block's n-grams and contexts, of all orders, that it holds."""
+    distinct = [pc.unique(np.concatenate(load)) for load in _loads(texts(block), order)]
+    level, wanted = pc.unique(pa.chunked_array(distinct)).to_numpy(), []
+    for k in range(order, 0, -1):
+        level = pd.unique(_last_bytes(level, k))
+        wanted += [level, level >> 8]
+    grams = pd.unique(np.concatenate(wanted))
+    grams = grams[np.lexsort((grams, _shard_of(grams, shards)))]
+    asked = parcels("shard", _shard_of(grams, shards), {"grams": grams})
+    return asked.append_column("block", pa.repeat(block["block"][0], asked.num_rows))
+
+
+def _join_shard(asked: pa.Table, counts: pa.Table) -> pa.Table:
+    """Answer each block with the figures of its n-grams, which are 0 for those never seen."""
+    grams = unparcel(asked["grams"], np.int64)
+    sizes = pc.binary_length(asked["grams"]).to_numpy() // grams.itemsize
+    place = pd.Index(counts["gram"].to_numpy()).get_indexer(grams)
+    figures = {name: np.r_[counts[name].to_numpy(), np.float32(0)][place] for name in _FIGURES}
+    return parcels("block", np.repeat(asked["block"].to_numpy(), sizes), {"grams": grams} | figures)
+
+
+def _interpolate(known: pd.Index, answers: pa.Table, order: int) -> pd.Series:
+    """The log probability of each of the answered n-grams that has the full order."""
+    kept, total, freed = (unparcel(answers[name], np.float32) for name in _FIGURES)
+    grams = known[known >= 1 << 8 * order].to_numpy()
+    probability = np.full(len(grams), 1 / SYMBOLS)
+    for k in range(1, order + 1):
+        suffix = _last_bytes(grams, k)
+        gram, context = known.get_indexer(suffix), known.get_indexer(suffix >> 8)
+        mass = kept[gram] + freed[context] * probability
+        np.divide(mass, total[context], out=probability, where=total[context] > 0)
+    return pd.Series(np.log(probability), grams)
 
 
 def _score(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
-    place = pd.Index(answers["asked"].to_numpy())
-    log_probability = answers["log_probability"].to_numpy().astype(np.float64)
+    logs = _interpolate(pd.Index(unparcel(answers["grams"], np.int64)), answers, order)
     sizes, sums = [], []
     for load in _loads(texts(block), order):
         lengths = np.array([len(grams) for grams in load])
-        each = log_probability[place.get_indexer(np.concatenate(load))]
+        each = logs.to_numpy()[logs.index.get_indexer(np.concatenate(load))]
         sizes.append(lengths)
         sums.append(np.add.reduceat(each, np.cumsum(lengths) - lengths))
     size = np.concatenate(sizes)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from siteroster.llm.blocks import Blocks
 from siteroster.llm.columns import unpack_row
-from siteroster.llm.kneser_ney import KneserNey
+from siteroster.llm.kneser_ney import BLOCK_BYTES, KneserNey
 from siteroster.scaling.joins import skew_join
 from siteroster.workspace import stage
 
-BLOCK_BYTES = 32 << 20
 # Quantiles come from a histogram of all documents, whose steps are a thousandth of a natural log.
 _STEPS = 1000
 
@@ -41,7 +40,7 @@ def classify_quality(
         raise ValueError("the quantile must be above 0 and at most 1")
     blocks = Blocks.of(documents, BLOCK_BYTES, ["lang", *carry])
     if isinstance(trusted, DataFrame):
-        trusted = KneserNey.train(blocks.texts_of(trusted), order)
+        trusted = KneserNey.train_on_blocks(blocks, order, trusted)
     scores = stage(trusted.perplexities(blocks)).withColumn("language", F.struct("row.lang"))
     slack = F.pow(2.0, slack_bits / (F.col("n_bytes") + 1))
     judged = (

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from siteroster.llm.blocks import Blocks
 from siteroster.llm.kneser_ney import END, START, KneserNey
 from siteroster.llm.quality import classify_quality
 from siteroster.llm.tables import read_table, trusted_ids
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.support import executed_plan
 
 
 class PlainModel:
@@ -108,3 +110,11 @@ def test_held_out_good_documents_stay_and_most_junk_goes(spark, data_root):
     outcomes = Counter((row.quality, row.kept) for row in verdicts.join(held_out, "doc_id").collect())
     assert outcomes[1, True] >= 0.98 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] >= 0.75 * (outcomes[0, True] + outcomes[0, False])
+
+
+def test_training_and_scoring_share_one_shuffle_of_the_texts(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    blocks = Blocks.of(read_table(spark, data_dir, "documents"), 1 << 20)
+    model = KneserNey.train_on_blocks(blocks, 3, trusted_ids(spark, data_dir))
+    plan = executed_plan(model.perplexities(blocks))
+    assert plan.count("_compress") == 1 and plan.count("FlatMapCoGroupsInArrow") == 3
