@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from siteroster.llm.arrays import enumerate_counts, parcels, run_heads, unparcel
 from siteroster.llm.blocks import doc_ids, texts
 
 SIGHTINGS = "bucket int, block int, keys binary, sections binary, uses binary, shared binary"
@@ -96,23 +97,23 @@ class Anchors:
             "uses": np.diff(heads, append=len(anchor)).clip(max=MAX_USES + 1).astype(np.uint8),
             "shared": np.minimum.reduceat(document, heads) < np.maximum.reduceat(document, heads),
         }
-        parcels = _parcels("bucket", anchor[heads] >> 32, fields)
-        return parcels.append_column("block", pa.repeat(block["block"][0], parcels.num_rows))
+        seen = parcels("bucket", anchor[heads] >> 32, fields)
+        return seen.append_column("block", pa.repeat(block["block"][0], seen.num_rows))
 
     def homes(self, sightings: pa.Table) -> pa.Table:
         """For each block, the homes of those of its anchors in a bucket that two documents have."""
         sizes = [len(uses) for uses in sightings["uses"].to_pylist()]
         block = np.repeat(sightings["block"].to_numpy().astype(np.int64), sizes)
-        keys = _unparcel(sightings["keys"], np.uint32)
+        keys = unparcel(sightings["keys"], np.uint32)
         number, distinct = pd.factorize(keys)
-        uses = np.bincount(number, _unparcel(sightings["uses"], np.uint8))
-        documents = np.bincount(number, 1 + _unparcel(sightings["shared"], np.uint8))
+        uses = np.bincount(number, unparcel(sightings["uses"], np.uint8))
+        documents = np.bincount(number, 1 + unparcel(sightings["shared"], np.uint8))
         home = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(home, number, block << 16 | _unparcel(sightings["sections"], np.uint16))
+        np.minimum.at(home, number, block << 16 | unparcel(sightings["sections"], np.uint16))
         home[uses > self.max_uses] = FREQUENT
         wanted = documents[number] > 1
         anchors = np.int64(sightings["bucket"][0].as_py()) << 32 | keys[wanted]
-        return _parcels("block", block[wanted], {"anchors": anchors, "homes": home[number[wanted]]})
+        return parcels("block", block[wanted], {"anchors": anchors, "homes": home[number[wanted]]})
 
     def _least_hashes(self, data: bytes) -> np.ndarray:
         """For each window, the least hash of a substring that is about half as long."""
@@ -129,19 +130,8 @@ class Anchors:
 
 def home_of(anchors: np.ndarray, homes: pa.Table) -> np.ndarray:
     """Each anchor's home, ``FREQUENT`` or ``UNSHARED``, by the answers that its block got."""
-    place = pd.Index(_unparcel(homes["anchors"], np.int64)).get_indexer(anchors)
-    return np.r_[_unparcel(homes["homes"], np.int64), UNSHARED][place]
-
-
-def run_heads(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts."""
-    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
-
-
-def enumerate_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a place in ``counts`` and a number below the count there."""
-    place = np.repeat(np.arange(len(counts)), counts)
-    return place, np.arange(len(place)) - (np.cumsum(counts) - counts)[place]
+    place = pd.Index(unparcel(homes["anchors"], np.int64)).get_indexer(anchors)
+    return np.r_[unparcel(homes["homes"], np.int64), UNSHARED][place]
 
 
 def _doubling(covered: int, wanted: int, done: int = 0) -> Iterator[int]:
@@ -155,20 +145,3 @@ def _doubling(covered: int, wanted: int, done: int = 0) -> Iterator[int]:
 def _mix(values: np.ndarray) -> np.ndarray:
     product = values * _MULTIPLIER
     return product ^ (product >> 29)
-
-
-def _parcels(name: str, address: np.ndarray, fields: dict[str, np.ndarray]) -> pa.Table:
-    """One row for each run of equal addresses, with its part of every array as raw bytes.
-
-    A row per anchor would take several times the bytes of the anchor itself.
-    """
-    heads = run_heads(address)
-    columns = {
-        field: pa.array([part.tobytes() for part in np.split(values, heads)[1:]], pa.binary())
-        for field, values in fields.items()
-    }
-    return pa.table({name: address[heads].astype(np.int32), **columns})
-
-
-def _unparcel(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)

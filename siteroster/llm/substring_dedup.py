@@ -10,7 +10,7 @@ therefore grows with the number of copies of a passage.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.llm import anchors
-from siteroster.llm.anchors import Anchors, BlockText, enumerate_counts, run_heads
-from siteroster.llm.blocks import Blocks
+from siteroster.llm.anchors import Anchors, BlockText
+from siteroster.llm.arrays import enumerate_counts, run_heads
+from siteroster.llm.blocks import Blocks, dealt
 from siteroster.llm.columns import row_and, unpack_row
 from siteroster.llm.suffix_array import suffix_array
-from siteroster.scaling.joins import spread
 
 BLOCK_BYTES = 8 << 20
-CORPUS_BYTES_PER_ARRAY = 256 << 10
+CORPUS_BYTES_PER_BIN = 1 << 20
+# Small homes share a suffix array up to this size, at which sorting still stays in the CPU's cache.
+ARRAY_BYTES = 12 << 10
 
 # The windows that start from ``start`` up to ``stop`` in a block. Without content, they are repeats.
 _PIECES = "block int, start long, stop long, rank long, home long, content binary"
@@ -55,16 +57,15 @@ def remove_repeats(
     blocks = Blocks.of(documents, BLOCK_BYTES, carry)
     router = Anchors(min_length, blocks.count, max_uses)
     sightings = blocks.apply(router.sightings, anchors.SIGHTINGS)
-    homes = blocks.grouped(sightings, "bucket").applyInArrow(
+    homes = dealt(sightings, "bucket", blocks.count).applyInArrow(
         lambda bucket: router.homes(bucket), anchors.HOMES
     )
     pieces = blocks.apply_with(homes, partial(_cut_pieces, router=router), _PIECES)
 
-    arrays = max(blocks.count, math.ceil(blocks.total_bytes / CORPUS_BYTES_PER_ARRAY))
-    windows = _match(pieces, min_length, arrays).withColumn(
-        "home", F.shiftrightunsigned(F.xxhash64("content"), 1)
-    )
-    repeats = _match(windows, min_length, arrays).select("block", "start", "stop")
+    bins = max(blocks.count, math.ceil(blocks.total_bytes / CORPUS_BYTES_PER_BIN))
+    windows = _gather(pieces, bins, partial(_sort_or_split, length=min_length))
+    # A piece of one window can only equal another as a whole, so merging copies settles those.
+    repeats = _gather(windows, bins, lambda firsts: ()).select("block", "start", "stop")
 
     results = "n_bytes long, removed array<struct<start long, stop long>>, kept binary"
     cut = partial(_cut_out, length=min_length)
@@ -72,27 +73,39 @@ def remove_repeats(
     return unpack_row(cleaned, "n_bytes", "removed", "kept")
 
 
-def _match(pieces: DataFrame, length: int, arrays: int) -> DataFrame:
-    """Turn pieces with a home into repeats, and the distinct other pieces into single windows."""
+def _gather(
+    pieces: DataFrame, bins: int, work: Callable[[pa.Table], Iterable[pa.Table]]
+) -> DataFrame:
+    """Bring pieces together by home or content; turn copies into repeats and ``work`` on the rest."""
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _piece_table([], [], [])
         for batch in batches:
             arrived = pa.table(batch).select(held.column_names)
-            settled = pc.is_null(arrived["content"])
-            held, copies = _merge_copies(pa.concat_tables([held, arrived.filter(pc.invert(settled))]))
-            yield from pa.concat_tables([arrived.filter(settled), copies]).to_batches()
-        frequent = held["home"].to_numpy() == anchors.FREQUENT
-        yield from _single_windows(held.filter(frequent), length).to_batches()
-        yield from _repeats_among(held.filter(~frequent), length).to_batches()
+            is_open = arrived["content"].is_valid().to_numpy()
+            held, copies = _merge_copies(pa.concat_tables([held, arrived.filter(is_open)]))
+            yield from pa.concat_tables([arrived.filter(~is_open), copies]).to_batches()
+        for result in work(held):
+            yield from result.to_batches()
 
     route = (
         F.when(F.isnull("content"), F.xxhash64("block", "start"))
         .when(F.col("home") == anchors.FREQUENT, F.xxhash64("content"))
         .otherwise(F.xxhash64("home"))
     )
-    dealt = spread(pieces.withColumn("array", F.pmod(route, F.lit(arrays))), ["array"])
-    return dealt.groupBy("array").applyInArrow(match, _PIECES)
+    binned = pieces.withColumn("bin", F.pmod(route, F.lit(bins)).cast("int"))
+    return dealt(binned, "bin", bins).applyInArrow(gather, _PIECES)
+
+
+def _sort_or_split(pieces: pa.Table, length: int) -> Iterator[pa.Table]:
+    """Find the repeats among the pieces of each home, and cut the others into single windows."""
+    frequent = pieces["home"].to_numpy() == anchors.FREQUENT
+    yield _single_windows(pieces.filter(frequent), length)
+    housed = pieces.filter(~frequent).sort_by("home")
+    sizes, homes = pc.binary_length(housed["content"]).to_numpy(), run_heads(housed["home"].to_numpy())
+    firsts = homes[run_heads((np.cumsum(sizes) - sizes)[homes] // ARRAY_BYTES)]
+    for first, end in pairwise([*firsts, housed.num_rows]):
+        yield _repeats_among(housed[first:end], length)
 
 
 def _piece_table(
@@ -155,14 +168,13 @@ def _single_windows(pieces: pa.Table, length: int) -> pa.Table:
         start[piece] + offset,
         start[piece] + offset + 1,
         rank=pieces["rank"].take(piece),
+        home=pieces["home"].take(piece),
         content=[contents[i][at : at + length] for i, at in zip(piece.tolist(), offset.tolist())],
     )
 
 
 def _repeats_among(pieces: pa.Table, length: int) -> pa.Table:
     """The runs of windows that have an equal neighbour with a smaller id in the suffix array."""
-    if not pieces.num_rows:
-        return pieces
     contents, first, number = _distinct(pieces)
     text, sizes = b"".join(contents.to_pylist()), pc.binary_length(contents).to_numpy()
     content, offset = enumerate_counts(sizes)
