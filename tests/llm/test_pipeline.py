@@ -35,8 +35,8 @@ def data_dir(spark, rows, tmp_path_factory):
 
 @pytest.fixture
 def kept_by(spark, data_dir):
-    def apply(name):
-        docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    def apply(name, given="true"):
+        docs = spark.read.parquet(f"{data_dir}/documents.parquet").where(given)
         result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
         kept = result.collect()
         assert result.dtypes == docs.dtypes and set(kept) <= set(docs.collect())
@@ -49,8 +49,8 @@ def dropped(rows, kept):
     return Counter(row[0] for row in rows) - Counter(row.doc_id for row in kept)
 
 
-def test_junk_and_empty_texts_go(rows, kept_by):
-    assert dropped(rows, kept_by("quality")) == Counter([JUNK, 900, 901])
+def test_junk_empty_texts_and_unknown_scripts_go(rows, kept_by):
+    assert dropped(rows, kept_by("quality")) == Counter([JUNK, 900, 901, 904])
 
 
 def test_the_last_exact_copy_stays(rows, kept_by):
@@ -61,10 +61,15 @@ def test_the_first_near_copy_stays(rows, kept_by):
     assert dropped(rows, kept_by("near_dedup")) == Counter([COPY, NEAR_COPY, 901, 902, 905, None])
 
 
-def test_the_mix_repeats_favoured_sources_and_leans_to_them_late(kept_by):
-    mixed = [row for row in kept_by("mixing") if row.source]
+def test_the_mix_repeats_small_sources_three_times_at_most(kept_by):
+    uses = Counter(row.doc_id for row in kept_by("mixing"))
+    assert {uses[doc_id] for doc_id in range(63)} == {3} and not uses.keys() & {900, 901, 902}
+
+
+def test_the_mix_favours_sources_by_weight_and_leans_to_them_late(kept_by):
+    mixed = kept_by("mixing", "source is not null")
     uses = Counter(row.source for row in mixed)
-    assert uses["a"] < uses["b"] and max(Counter(row.doc_id for row in mixed).values()) == 3
+    assert [uses[source] for source in "abc"] == pytest.approx([10.5, 21, 31.5], abs=0.5)
     early = Counter(row.source for row in mixed[: len(mixed) // 2])
     assert early["a"] > uses["a"] / 2 and early["c"] < uses["c"] / 2
 
