@@ -22,6 +22,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?[0-9a-zA-Z]+[;=]?)")
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,10 +40,15 @@ _IMPLIED_ENDS = {
 }
 
 
+def _decode(text: str) -> str:
+    """Decode entities of any length. Eight digits are beyond Unicode, so more change nothing."""
+    return html.unescape(_DECIMAL_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     """Decode whole entities only, so that a query such as ``?a=1&copy=2`` survives."""
     name = entity[1]
-    return html.unescape(entity[0]) if name[0] == "#" or name in html.entities.html5 else entity[0]
+    return _decode(entity[0]) if name[0] == "#" or name in html.entities.html5 else entity[0]
 
 
 class Page:
@@ -90,7 +96,7 @@ class Page:
 
     def texts(self, element: int) -> list[str]:
         """The decoded pieces of text between the tags and comments inside ``element``."""
-        return [html.unescape(text) for text in self._texts[element : self._ends[element]] if text]
+        return [_decode(text) for text in self._texts[element : self._ends[element]] if text]
 
     @cached_property
     def _ends(self) -> list[int]:

@@ -113,7 +113,7 @@ def _select(source: bytes | None, selectors: Mapping[str, Selector]) -> dict[str
     try:
         page = Page(source.decode("utf-8"))
         return {name: select(page) for name, select in selectors.items()} | {"parse_failed": False}
-    except ValueError:
+    except UnicodeDecodeError:
         return {"parse_failed": True}
 
 

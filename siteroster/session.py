@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # HTML compresses well and is costly to read, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A page may take 200 KB and more, so the default of 4,096 rows at a time would fill the heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
     # Spark removes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording every expression's call site, and formatting the plan after every stage, would

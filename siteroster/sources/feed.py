@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from siteroster.functions.times import parse_instant
 from siteroster.sources.tables import read_parquet
 
-# Each field is first read as a variant, which remembers its JSON type. Read as a string, the
-# number 5 and the text "5" would be the same.
-_RECORD = (
-    "struct<page_id variant, url variant, html variant, final_url variant, fetched_at variant, "
-    "_seal string>"
-)
-_OPTIONS = {
+_FIELDS = ("page_id", "url", "html", "final_url", "fetched_at")
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
 }
+_STRICT_AT_ANY_DEPTH = _STRICT | {"maxNestingDepth": _UNLIMITED}
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -41,14 +39,20 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
     A line is accepted if it is exactly one strict JSON object with an integer ``page_id`` and a
     text ``url``, whose optional ``html``, ``final_url`` and ``fetched_at`` are well-formed too.
+    Only the other lines keep their ``json_text``.
     """
     # Spark's parser ignores whatever follows the first value. Parsing the line inside an array,
     # ahead of a seal that depends on the line, shows that the line was one value and no more.
     seal = F.xxhash64("json_text").cast("string")
     sealed = F.concat(F.lit("["), "json_text", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    values = F.from_json(sealed, f"array<{_RECORD}>", _OPTIONS)
-    # The generator stops the optimizer from copying the parse into every later filter.
-    parsed = lines.withColumn("_values", F.explode(F.array(values)))
+    is_whole = F.get("_values", 1)["_seal"] == seal
+    # Each field is first read as a variant, which remembers its JSON type. Read as a string, the
+    # number 5 and the text "5" would be the same.
+    shallow = F.from_json(sealed, _records("variant"), _STRICT)
+    values = F.when(is_whole, F.col("_values")).otherwise(_deeply_nested(sealed))
+    # The generators stop the optimizer from copying the parse into every later filter.
+    parsed = lines.withColumn("_values", F.explode(F.array(shallow)))
+    parsed = parsed.withColumn("_values", F.explode(F.array(values)))
 
     record = F.get("_values", 0)
     fields = {
@@ -64,7 +68,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
     accepted = (
         F.is_valid_utf8("json_text")
-        & (F.get("_values", 1)["_seal"] == seal)
+        & is_whole
         & (json_type("page_id") == "BIGINT")
         & (json_type("url") == "STRING")
         & json_type("html").isin("STRING", "VOID")
@@ -73,7 +77,29 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     )
     typed = [F.when(F.col("accepted"), value).alias(name) for name, value in fields.items()]
     judged = parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
-    return judged.select(*lines.columns, "accepted", *typed)
+    raw_text = F.when(~F.col("accepted"), F.col("json_text"))
+    return judged.select(*lines.columns, "accepted", *typed).withColumn("json_text", raw_text)
+
+
+def _records(field_type: str) -> str:
+    fields = "".join(f"{name} {field_type}, " for name in _FIELDS)
+    return f"array<struct<{fields}_seal string>>"
+
+
+def _deeply_nested(text: Column) -> Column:
+    """The records of a line whose unknown keys may be nested to any depth.
+
+    Those are skipped in a loop, but a variant is built by recursion. Deep nesting in a known field
+    rejects a line anyway and must not get that far, so the fields are first tried as strings, which
+    the parser refuses to make of such a value.
+    """
+    trial = F.from_json(
+        F.concat(F.lit('{"records":'), text, F.lit("}")),
+        f"records {_records('string')}, _refused string",
+        _STRICT_AT_ANY_DEPTH | {"columnNameOfCorruptRecord": "_refused"},
+    )
+    records = F.from_json(text, _records("variant"), _STRICT_AT_ANY_DEPTH)
+    return F.when(trial["_refused"].isNull(), records)
 
 
 def accepted_captures(parsed: DataFrame) -> DataFrame:

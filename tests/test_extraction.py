@@ -26,11 +26,16 @@ from tests.builders import (
 )
 from tests.support import assert_same
 
+# Stands in a made-up page for a byte that is not UTF-8.
+BAD_BYTE = "[bad byte]"
+
 
 @pytest.fixture(params=[Extraction.lazy, Extraction.run], ids=["lazy", "run"])
 def extract(request, spark):
     def run(*captures, sites=(SITE,)):
-        return request.param(site_list(spark, *sites), frame(spark, "captures", captures))
+        corrupted = F.replace("html", F.lit(BAD_BYTE), F.lit(b"\xff").cast("string"))
+        held = frame(spark, "captures", captures).withColumn("html", corrupted)
+        return request.param(site_list(spark, *sites), held)
 
     return run
 
@@ -113,13 +118,21 @@ def test_the_latest_capture_counts_even_if_it_failed(extract):
     assert_same(result.users.select("user_uid"), [("new",), ("high",)])
 
 
+def test_an_entity_of_any_length_costs_no_rows(extract):
+    beyond_unicode, padded_a = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    page = listing_page(grid_row("UID", "NAME"), grid_row("b"))
+    page = page.replace("UID", padded_a).replace("NAME", beyond_unicode + padded_a + "&#0;")
+    groups = extract(capture(1, SITE + LISTING_PATH, page)).groups
+    assert_same(groups.select("group_uid", "group_name"), [("A", "\ufffdA\ufffd"), ("b", "Name")])
+
+
 def test_every_failure_is_a_row_and_spares_the_rest(extract):
     page = detail_page("u", "c")
     pages = {
         "null": (None, LOGIN, "missing_page"),
         "login": (page, LOGIN, "login_redirect"),
         "renamed": (page.replace(USERS_CONTAINER_ID, "other"), None, "not_ready"),
-        "unreadable": (page.replace(">U<", f">&#{'9' * 5000};<"), None, "parse_error"),
+        "unreadable": (page.replace(">U<", f">{BAD_BYTE}<"), None, "parse_error"),
         "on-div": (users_on_div(page), None, None),
     }
     details = [
