@@ -7,7 +7,7 @@ from siteroster.crawl.coverage import site_extraction_summary
 from siteroster.functions.text import is_filled, or_empty
 from siteroster.functions.urls import tenant_of
 from siteroster.plans.extraction import Extraction
-from siteroster.scaling.joins import skew_join
+from siteroster.scaling.joins import salted_join, skew_join
 from siteroster.scaling.sets import fingerprint
 from siteroster.sources.archive import (
     GRANT_KEY,
@@ -25,8 +25,11 @@ ADMINISTRATORS_GROUP = "b0000000-0000-4000-8000-000000000001"
 
 
 def access_paths(memberships: DataFrame, grants: DataFrame) -> DataFrame:
-    """One row per user, category and group through which the one reaches the other."""
-    return skew_join(memberships, grants, GROUP_KEY)
+    """One row per user, category and group through which the one reaches the other.
+
+    A group of everyone is split over many tasks. ``memberships`` are read twice, so store them.
+    """
+    return salted_join(memberships, materialize(grants), GROUP_KEY)
 
 
 def _sorted_groups(group_uid: Column | str = "group_uid") -> Column:
@@ -37,7 +40,7 @@ def _extracted_paths(extraction: Extraction) -> DataFrame:
     users = extraction.users.where(is_filled("user_uid"))
     categories = extraction.categories.where(is_filled("category_uid"))
     return access_paths(
-        users.groupBy(*MEMBERSHIP_KEY).agg(F.min("user_name").alias("user_name")),
+        materialize(users.groupBy(*MEMBERSHIP_KEY).agg(F.min("user_name").alias("user_name"))),
         categories.groupBy(*GRANT_KEY).agg(F.min("category_name").alias("category_name")),
     )
 
@@ -63,7 +66,8 @@ def access_drift_since_export(extraction: Extraction, archive: Archive) -> DataF
     complete = site_extraction_summary(extraction).where("outcome = 'complete'")
     exported = archive.only(materialize(archive.current().runs.join(complete, "site_url", "semi")))
     path = (*ACCESS_KEY, "group_uid")
-    before = access_paths(exported.memberships, exported.grants).select(*path, F.lit(False))
+    memberships = materialize(exported.memberships)
+    before = access_paths(memberships, exported.grants).select(*path, F.lit(False))
     after = _extracted_paths(extraction).select(*path, F.lit(True).alias("is_after"))
     action = F.when(F.bool_and("is_after"), "gained").when(~F.bool_or("is_after"), "lost")
     changes = (
@@ -78,7 +82,7 @@ def access_drift_since_export(extraction: Extraction, archive: Archive) -> DataF
 def category_exposure(current: Archive) -> DataFrame:
     """For each category: how many groups hold it, and how many of the site's users reach it."""
     category = ("site_url", "category_uid")
-    memberships = current.memberships
+    memberships = materialize(current.memberships)
     categories = (
         current.categories.where(is_filled("category_uid"))
         .groupBy(*category)
@@ -101,7 +105,7 @@ def category_exposure(current: Archive) -> DataFrame:
 
 def access_roles(current: Archive) -> DataFrame:
     """One row per set of categories that some of a site's users reach, the empty set included."""
-    memberships = current.memberships
+    memberships = materialize(current.memberships)
     reached = access_paths(memberships, current.grants).select(*ACCESS_KEY)
     users = (
         memberships.unionByName(reached, allowMissingColumns=True)
@@ -124,7 +128,7 @@ def access_roles(current: Archive) -> DataFrame:
 
 def user_access_profiles(current: Archive) -> DataFrame:
     """One row per account: its usual name, and how much it holds across all sites."""
-    memberships = current.memberships
+    memberships = materialize(current.memberships)
     holdings = (
         memberships.groupBy(*USER_KEY)
         .count()

@@ -10,6 +10,7 @@ from siteroster.functions.text import is_filled, or_empty
 from siteroster.functions.times import parse_day_first, utc_date
 from siteroster.functions.urls import tenant_of
 from siteroster.scaling.joins import salted_join, skew_join
+from siteroster.scaling.sets import fingerprint
 from siteroster.sources.archive import (
     BUILTIN_CATEGORY_PREFIX,
     BUILTIN_GROUP_PREFIX,
@@ -17,6 +18,7 @@ from siteroster.sources.archive import (
     GROUP_KEY,
     MEMBERSHIP_KEY,
     RUN_KEY,
+    USER_KEY,
     Archive,
 )
 from siteroster.workspace import materialize
@@ -106,24 +108,34 @@ def redundant_memberships(current: Archive) -> DataFrame:
     """The memberships whose every category the user also reaches through another group.
 
     They are found by counting the paths to each category. The covering groups are then looked up
-    for those memberships alone.
+    for those memberships alone, and only once for all categories that come through the same groups.
     """
-    paths = materialize(access_paths(current.memberships, current.grants))
-    indispensable = (
-        paths.groupBy(*ACCESS_KEY)
-        .agg(F.min("group_uid").alias("group_uid"), F.count("*").alias("paths"))
-        .where("paths = 1")
-        .select(*MEMBERSHIP_KEY)
-        .distinct()
+    paths = materialize(access_paths(materialize(current.memberships), current.grants))
+    reached = materialize(
+        paths.groupBy(*ACCESS_KEY).agg(
+            F.min("group_uid").alias("group_uid"),
+            F.count("*").alias("paths"),
+            fingerprint("group_uid").alias("groups"),
+        )
+    )
+    indispensable = reached.where("paths = 1").select(*MEMBERSHIP_KEY).distinct()
+    typical = (
+        reached.where("paths > 1")
+        .groupBy(*USER_KEY, "groups")
+        .agg(F.min("category_uid").alias("category_uid"), F.count("*").alias("alike"))
     )
-    redundant = materialize(paths.join(indispensable, [*MEMBERSHIP_KEY], "left_anti"))
-    others = paths.withColumnRenamed("group_uid", "other_uid")
+    shared = materialize(skew_join(paths, typical.drop("groups"), ACCESS_KEY))
+    redundant = materialize(skew_join(shared, indispensable, MEMBERSHIP_KEY, "left_anti"))
+    others = shared.select(*ACCESS_KEY, F.col("group_uid").alias("other_uid"))
     is_own = F.col("other_uid") == F.col("group_uid")
     covering = F.sort_array(F.collect_set(F.when(~is_own, F.col("other_uid"))))
     return (
         salted_join(redundant, others, ACCESS_KEY)
         .groupBy(*MEMBERSHIP_KEY)
-        .agg(F.count_if(is_own).alias("category_count"), covering.alias("covering_groups"))
+        .agg(
+            F.sum(F.when(is_own, F.col("alike"))).alias("category_count"),
+            covering.alias("covering_groups"),
+        )
     )
 
 

@@ -21,6 +21,7 @@ from siteroster.operators.captures import (
 from siteroster.operators.groups import detail_requests, extract_groups, grid_rows
 from siteroster.operators.links import group_users
 from siteroster.operators.sites import listing_requests
+from siteroster.scaling.joins import bloom_filtered
 from siteroster.scaling.ordering import OrderedGroups, last_per_key
 from siteroster.sinks.datasets import read_dataset, write_dataset
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot
@@ -140,12 +141,14 @@ def compact_captures(
 ) -> Snapshot:
     """Save the ``series`` and, whole, the last capture of each as a new table of ``captures``.
 
-    The extraction gives the same result over the new table. The old one is left as it is.
+    The extraction gives the same result over the new table. The old one is left as it is. Nearly
+    all captures that are not kept are dropped at the scan, before any HTML is shuffled.
     """
     snapshot = Snapshot.claim(Folder(captures.sparkSession, root), base_name)
     write_dataset(capture_series(captures, layout), snapshot.folder / "series")
     kept_ids = read_dataset(snapshot.folder / "series").select("page_id")
-    kept = captures.dropDuplicates(["page_id"]).join(kept_ids, "page_id", "left_semi")
+    likely = bloom_filtered(captures, kept_ids, "page_id")
+    kept = likely.dropDuplicates(["page_id"]).join(kept_ids, "page_id", "left_semi")
     write_dataset(kept.select(captures.columns), snapshot.folder / "captures")
     snapshot.mark_complete()
     return snapshot

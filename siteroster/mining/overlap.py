@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.scaling.joins import salted_join, skew_join
+from siteroster.scaling.ordering import last_per_key
 from siteroster.scaling.sets import SetFamily, fingerprint
 from siteroster.sources.archive import GROUP_KEY, USER_KEY
 from siteroster.workspace import materialize
@@ -17,10 +18,10 @@ def group_overlap(
     """The pairs of a site's groups whose members have at least this Jaccard similarity."""
     family = SetFamily.of(memberships, GROUP_KEY, USER_KEY)
     granted = grants.groupBy(*GROUP_KEY).agg(fingerprint("category_uid").alias("granted"))
-    groups = family.owners.join(granted, [*GROUP_KEY], "left")
+    groups = materialize(family.owners.join(granted, [*GROUP_KEY], "left"))
     first = groups.selectExpr("set_id set_a", "group_uid group_a", "granted granted_a", "site_url")
     second = groups.selectExpr("set_id set_b", "group_uid group_b", "granted granted_b")
-    pairs = materialize(skew_join(family.similar_pairs(threshold), first, ["set_a"]))
+    pairs = salted_join(materialize(family.similar_pairs(threshold)), first, ["set_a"])
     return (
         salted_join(pairs, second, ["set_b"])
         .where("group_a < group_b")
@@ -47,10 +48,10 @@ def similar_groups_across_sites(
 
     # Sites are paired before groups, or a site's own equal groups would all be paired in vain.
     first_sites, second_sites = first.drop("group_a").distinct(), second.drop("group_b").distinct()
-    pairs = family.similar_pairs(threshold, across="site_url")
-    pairs = materialize(skew_join(pairs, first_sites, ["set_a"]))
-    pairs = salted_join(pairs, second_sites, ["set_b"]).where("site_a < site_b")
-    pairs = skew_join(skew_join(pairs, first, ["set_a", "site_a"]), second, ["set_b", "site_b"])
+    pairs = materialize(family.similar_pairs(threshold, across="site_url"))
+    pairs = salted_join(salted_join(pairs, first_sites, ["set_a"]), second_sites, ["set_b"])
+    pairs = materialize(pairs.where("site_a < site_b"))
+    pairs = salted_join(salted_join(pairs, first, ["set_a", "site_a"]), second, ["set_b", "site_b"])
     return pairs.selectExpr(
         "site_a", "group_a", "site_b", "group_b", "shared as shared_members", "jaccard"
     )
@@ -60,8 +61,7 @@ def group_nesting_levels(memberships: DataFrame) -> DataFrame:
     """Each group's place in the hierarchy formed by groups whose members all belong to another."""
     family = SetFamily.of(memberships, GROUP_KEY, USER_KEY)
     inside = materialize(family.subsets_of(family).where("set_a != set_b").toDF("set_id", "above"))
-    two_steps = skew_join(inside.toDF("set_id", "via"), inside.toDF("via", "above"), ["via"])
-    direct = materialize(inside.subtract(two_steps.select("set_id", "above").distinct()))
+    direct = _direct_edges(inside)
 
     groups_above = family.owners.selectExpr("set_id as above", "group_uid")
     ancestors = (
@@ -83,17 +83,34 @@ def group_nesting_levels(memberships: DataFrame) -> DataFrame:
     )
 
 
+def _direct_edges(inside: DataFrame) -> DataFrame:
+    """The edges of a transitive relation that no two others imply.
+
+    A set's ancestor with the most ancestors is surely a parent. What lies above that goes first,
+    which settles a chain of any length without following every path of two steps.
+    """
+
+    def beyond(steps: DataFrame) -> DataFrame:
+        paths = salted_join(steps.toDF("set_id", "via"), inside.toDF("via", "above"), ["via"])
+        return paths.select("set_id", "above").distinct()
+
+    heights = inside.groupBy(F.col("set_id").alias("above")).count()
+    nearest = last_per_key(skew_join(inside, heights, ["above"]), ["set_id"], ["count", "above"])
+    rest = materialize(inside.subtract(beyond(materialize(nearest.select("set_id", "above")))))
+    return materialize(rest.subtract(beyond(rest)))
+
+
 def _depths(edges: DataFrame) -> DataFrame:
     """The length of the longest path up from each set. Every pass doubles the paths followed."""
-    paths = edges.withColumn("depth", F.lit(1))
+    tops = edges.select("above").subtract(edges.select("set_id"))
+    ends = tops.selectExpr("above", "string(null)", "0")
+    paths = materialize(edges.withColumn("depth", F.lit(1)).union(ends))
     while not (rising := paths.where("above is not null")).isEmpty():
         onward = paths.toDF("above", "beyond", "further")
-        longer = skew_join(rising, onward, ["above"], "left").select(
-            "set_id", "beyond", F.col("depth") + F.zeroifnull("further")
-        )
+        longer = salted_join(rising, onward, ["above"])
         paths = materialize(
             paths.where("above is null")
-            .union(longer)
+            .union(longer.selectExpr("set_id", "beyond", "depth + further"))
             .groupBy("set_id", "above")
             .agg(F.max("depth").alias("depth"))
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteroster.audit.access import ACCESS_KEY, access_paths
 from siteroster.functions.urls import tenant_of
-from siteroster.scaling.joins import skew_join
+from siteroster.scaling.joins import salted_join, skew_join
 from siteroster.scaling.ordering import OrderedGroups, last_per_key
 from siteroster.scaling.sets import SetFamily, fingerprint
 from siteroster.sources.archive import GROUP_KEY, USER_KEY
@@ -18,6 +18,9 @@ from siteroster.workspace import materialize, stage
 
 CATEGORY_KEY = ("site_url", "category_uid")
 
+# A site's users with equal access form a class, and are covered together.
+_CELL = ("set_id", *CATEGORY_KEY)
+
 
 def role_mining(memberships: DataFrame, grants: DataFrame, coverage: float = 0.95) -> DataFrame:
     """Each tenant's roles, most useful first, until they give this share of its access.
@@ -26,11 +29,12 @@ def role_mining(memberships: DataFrame, grants: DataFrame, coverage: float = 0.9
     ``site_url`` and ``category_uid``). ``new_pairs`` counts the pairs of user and category that
     are credited to the role, and ``coverage`` is the tenant's share credited up to and with it.
     """
-    reached = materialize(access_paths(memberships, grants).select(*ACCESS_KEY).distinct())
-    users, categories = _candidate_roles(reached, grants)
-    chosen = _cover(skew_join(users, categories, ["role"]))
+    reached = access_paths(materialize(memberships), grants).select(*ACCESS_KEY).distinct()
+    holdings = SetFamily.of(reached, USER_KEY, CATEGORY_KEY)
+    users, classes, categories = _candidate_roles(holdings, grants)
+    chosen = _cover(salted_join(classes, categories, ["role", "site_url"]))
 
-    totals = reached.groupBy(tenant_of()).agg(F.count("*").alias("pairs"))
+    totals = holdings.owners.groupBy(tenant_of()).agg(F.sum("size").alias("pairs"))
     ordered = OrderedGroups.of(chosen, ["tenant"], [F.desc("new_pairs"), "role"])
     ordered = ordered.with_position("role_no", 1).with_total_before("earlier", F.col("new_pairs"))
     roles = (
@@ -46,31 +50,29 @@ def role_mining(memberships: DataFrame, grants: DataFrame, coverage: float = 0.9
     )
 
 
-def _candidate_roles(reached: DataFrame, grants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The users and the categories of each candidate ``role``.
+def _candidate_roles(holdings: SetFamily, grants: DataFrame) -> tuple[DataFrame, ...]:
+    """The users of each candidate ``role``, their classes with a ``weight``, and its categories.
 
     The seeds are every group's set of categories, and every single category. A seed is given to
     all who reach the whole of it. Seeds that end up with the same users become one role, even if
     they are on different sites of the tenant.
     """
     seeds = SetFamily.of(grants, GROUP_KEY, CATEGORY_KEY)
-    holdings = SetFamily.of(reached, USER_KEY, CATEGORY_KEY)
-    covering = seeds.subsets_of(holdings).toDF("seed", "set_id")
     seed = ("site_url", "seed")
     single = F.concat(F.lit("category "), "category_uid").alias("seed")
-    holders = materialize(
-        skew_join(holdings.owners, covering, ["set_id"])
-        .select(*seed, "user_uid")
-        .union(reached.select("site_url", single, "user_uid"))
-        .select("*", tenant_of())
-    )
+    covering = holdings.elements.select(single, "set_id").union(seeds.subsets_of(holdings))
+    holders = materialize(salted_join(holdings.owners, materialize(covering), ["set_id"]))
     contents = seeds.elements.selectExpr("site_url", "set_id as seed", "category_uid").union(
         seeds.elements.select("site_url", single, "category_uid")
     )
-    roles = materialize(holders.groupBy(*seed).agg(fingerprint("user_uid", "tenant").alias("role")))
+    role = fingerprint("user_uid", "tenant").alias("role")
+    roles = materialize(holders.select("*", tenant_of()).groupBy(*seed).agg(role))
+    members = skew_join(holders, roles, seed).select("role", "set_id", *USER_KEY).distinct()
+    classes = members.groupBy("role", "site_url", "set_id").agg(F.count("*").alias("weight"))
     return (
-        skew_join(holders, roles, seed).select("role", "user_uid").distinct(),
-        skew_join(contents, roles, seed).select("role", *CATEGORY_KEY).distinct(),
+        members.select("role", "user_uid").distinct(),
+        materialize(classes),
+        materialize(skew_join(contents, roles, seed).select("role", *CATEGORY_KEY).distinct()),
     )
 
 
@@ -83,14 +85,14 @@ def _cover(offers: DataFrame) -> DataFrame:
     """
 
     def best_offers(offers: DataFrame, gains: DataFrame) -> DataFrame:
-        return last_per_key(skew_join(offers, gains, ["role"]), ACCESS_KEY, ["gain", "role"])
+        return last_per_key(skew_join(offers, gains, ["role"]), _CELL, ["gain", "role"])
 
-    offers = stage(offers)
+    offers, pairs = stage(offers), F.sum("weight")
     chosen = offers.sparkSession.createDataFrame([], "tenant string, role string, new_pairs bigint")
     while not offers.isEmpty():
-        votes = best_offers(offers, offers.groupBy("role").agg(F.count("*").alias("gain")))
-        taken = votes.groupBy("role", "gain").count().where("count >= 0.75 * gain").drop("count")
-        given = stage(best_offers(offers, taken))
-        chosen = chosen.union(given.groupBy(tenant_of(), "role").count())
-        offers = stage(offers.join(given.select(*ACCESS_KEY), [*ACCESS_KEY], "left_anti"))
-    return chosen
+        votes = best_offers(offers, offers.groupBy("role").agg(pairs.alias("gain")))
+        tally = votes.groupBy("role", "gain").agg(pairs.alias("votes"))
+        given = stage(best_offers(offers, tally.where("votes >= 0.75 * gain").drop("votes")))
+        chosen = chosen.union(given.select(tenant_of(), "role", "weight"))
+        offers = stage(offers.join(given.select(*_CELL), [*_CELL], "left_anti"))
+    return chosen.groupBy("tenant", "role").agg(F.sum("new_pairs").alias("new_pairs"))

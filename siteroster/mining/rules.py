@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteroster.scaling.joins import skew_join
+from siteroster.scaling.joins import salted_join, skew_join
 from siteroster.sources.archive import GROUP_KEY, MEMBERSHIP_KEY, USER_KEY
 from siteroster.workspace import materialize, stage
 
@@ -75,11 +75,11 @@ def _frequent_combinations(
     widest_first = Window.partitionBy(*GROUP_KEY).orderBy(F.desc("width"), "user_uid")
     placed = wide.withColumn("place", F.row_number().over(widest_first))
     aside = stage(placed.where(F.col("place") < min_support).select(*MEMBERSHIP_KEY))
-    others = memberships.join(aside, [*MEMBERSHIP_KEY], "left_anti")
+    others = materialize(memberships.join(aside, [*MEMBERSHIP_KEY], "left_anti"))
 
     def frequent(shown: DataFrame, names: Sequence[str]) -> DataFrame:
         key = ["site_url", *names]
-        counts = shown.groupBy(key).agg(F.count("*").alias("support"))
+        counts = materialize(shown.groupBy(key).agg(F.count("*").alias("support")))
         by_group = counts.select(*key, F.explode(F.array(*names)).alias("group_uid"))
         uncounted = skew_join(by_group, aside, GROUP_KEY).select(*key, "user_uid").distinct()
         for name in names:
@@ -89,9 +89,9 @@ def _frequent_combinations(
         return materialize(totals.toDF(*counts.columns).where(F.col("support") >= min_support))
 
     first, second = (others.withColumnRenamed("group_uid", name) for name in "ab")
-    shown_pairs = materialize(skew_join(first, second, USER_KEY).where("a < b"))
+    shown_pairs = materialize(salted_join(first, second, USER_KEY).where("a < b"))
     pairs = frequent(shown_pairs, ["a", "b"])
 
-    held = skew_join(shown_pairs, pairs, ["site_url", "a", "b"], "left_semi")
-    shown_triples = skew_join(held, held.withColumnRenamed("b", "c"), [*USER_KEY, "a"])
+    held = materialize(skew_join(shown_pairs, pairs, ["site_url", "a", "b"], "left_semi"))
+    shown_triples = salted_join(held, held.withColumnRenamed("b", "c"), [*USER_KEY, "a"])
     return pairs, frequent(shown_triples.where("b < c"), ["a", "b", "c"])

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteroster.workspace import stage
+from siteroster.workspace import materialize
+
+MAX_BROADCAST_BYTES = 64 << 20
+BLOOM_WORDS = 1 << 22
 
 
 def skew_join(
@@ -38,15 +41,16 @@ def salted_join(
     both sides of such a key are dealt into blocks of about ``block_rows``, and every pair of
     blocks is joined on its own.
     """
-    sizes = (
-        left.groupBy(*on)
-        .agg(F.count("*").alias("_left"))
-        .join(right.groupBy(*on).agg(F.count("*").alias("_right")), [*on])
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    hot = (
+        sides.groupBy(*on)
+        .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
+        .where(F.col("_left").cast("double") * F.col("_right") > block_rows**2)
     )
-    hot = stage(sizes.where(F.col("_left") > block_rows**2 / F.col("_right")))
     if hot.isEmpty():
         return left.join(right, [*on])
 
+    hot = materialize(hot)
     tile = [*on, "_left", "_right"]
 
     def blocks(side: str) -> Column:
@@ -68,3 +72,25 @@ def salted_join(
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle into tasks that are not merged for holding few bytes, since each has much to do."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a join's side now, and have it broadcast if it is small.
+
+    Adaptive execution would find that out too, but only after it had shuffled the other side.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is wanted, and by chance a few others, without shuffling any.
+
+    However many keys are wanted, at most ``BLOOM_WORDS`` 64-bit words are broadcast. Each key sets
+    two bits of one word; with 30 million keys, about one unwanted row in twenty passes.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
+    bits = F.expr(f"shiftleft(1L, hash({key}, 1)) | shiftleft(1L, hash({key}, 2))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

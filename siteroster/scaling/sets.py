@@ -47,6 +47,7 @@ class SetFamily:
         cls, rows: DataFrame, owner: Sequence[str], element: Sequence[str], min_size: int = 1
     ) -> Self:
         """The sets of distinct ``rows``, each of which says that an owner has an element."""
+        rows = materialize(rows)
         described = rows.groupBy(*owner).agg(
             fingerprint(*element).alias("set_id"), F.count("*").alias("size")
         )
@@ -92,8 +93,8 @@ class SetFamily:
         A set is checked only against the sets that hold its rarest element.
         """
         order = ["holders", *self.element]
-        rarest = first_per_key(self._with_holders(other), ["set_id"], order)
-        candidates = skew_join(
+        rarest = materialize(first_per_key(self._with_holders(other), ["set_id"], order))
+        candidates = salted_join(
             other.elements.withColumnsRenamed({"set_id": "set_b", "size": "size_b"}),
             rarest.withColumnsRenamed({"set_id": "set_a", "size": "size_a"}),
             self.element,
@@ -129,7 +130,8 @@ class SetFamily:
             return salted_join(smaller, larger, self.element)
 
         homes = larger.select(*self.element, "home_b").distinct()
-        visiting = skew_join(smaller, homes, self.element).where("home_a != home_b or home_a = ''")
+        visiting = salted_join(smaller, homes, self.element)
+        visiting = materialize(visiting.where("home_a != home_b or home_a = ''"))
         return salted_join(visiting, larger, homes.columns)
 
     def _with_holders(self, other: Self) -> DataFrame:
@@ -141,5 +143,6 @@ class SetFamily:
         """Add the number of elements that this family's ``set_a`` shares with ``set_b``."""
         in_a = self.elements.select(F.col("set_id").alias("set_a"), *self.element)
         in_b = other.elements.select(F.col("set_id").alias("set_b"), *self.element)
-        in_both = skew_join(skew_join(in_a, pairs, ["set_a"]), in_b, in_b.columns, "left_semi")
+        to_check = salted_join(in_a, materialize(pairs), ["set_a"])
+        in_both = skew_join(to_check, in_b, in_b.columns, "left_semi")
         return in_both.groupBy(pairs.columns).agg(F.count("*").alias("shared"))

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from siteroster.audit.access import access_paths
 from siteroster.scaling.components import with_component
-from siteroster.scaling.joins import salted_join, skew_join
+from siteroster.scaling.joins import bloom_filtered, broadcast_if_small, salted_join, skew_join
 from siteroster.scaling.ordering import OrderedGroups
 from siteroster.scaling.sets import SetFamily
+from siteroster.workspace import materialize
 from tests.builders import frame
 from tests.support import assert_same, bag, executed_plan, settings
 
@@ -91,6 +93,28 @@ def test_a_salted_join_spreads_a_key_that_fans_out(
         assert len(bag(hot, "task")) == tasks
 
 
+def test_no_task_makes_over_a_quarter_of_the_paths_of_a_group_of_everyone(spark):
+    group = ("'site' as site_url", "'everyone' as group_uid")
+    members = materialize(spark.range(50_000).selectExpr(*group, "string(id) as user_uid"))
+    grants = spark.range(40).selectExpr(*group, "string(id) as category_uid")
+    paths = access_paths(members, grants).withColumn("task", F.spark_partition_id())
+    made = [row["count"] for row in paths.groupBy("task").count().collect()]
+    assert sum(made) == 2_000_000 and max(made) <= sum(made) / 4
+
+
+def test_only_a_side_of_checked_size_is_broadcast(spark, lopsided):
+    for max_bytes, is_broadcast in ((10_000, True), (100, False)):
+        joined = lopsided.join(broadcast_if_small(spark.range(100), max_bytes), "id")
+        assert ("Broadcast" in executed_plan(joined)) == is_broadcast
+
+
+def test_a_bloom_filter_drops_unwanted_rows_before_any_shuffle(spark, lopsided):
+    scanned = lopsided.withColumn("scanned_by", F.spark_partition_id())
+    passed = bloom_filtered(scanned, spark.range(0, 6000, 10), "id")
+    unmoved = passed.where(F.col("scanned_by") == F.spark_partition_id())
+    assert_same(unmoved.select("id"), zip(range(0, 6000, 10)))
+
+
 @pytest.fixture
 def sets():
     draw = random.Random(0)
