@@ -1,10 +1,12 @@
 """A stored Users table that is kept current batch by batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
-from siteroster.functions.urls import LISTING, page_address
+from siteroster.functions.urls import LISTING, listing_url, page_address
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.captures import CAPTURE_ORDER
 from siteroster.operators.groups import detail_requests, extract_groups, grid_rows
@@ -14,7 +16,7 @@ from siteroster.plans.extraction import admin_pages
 from siteroster.scaling.joins import skew_join
 from siteroster.sinks.keyed_table import KeyedTable
 from siteroster.sources.archive import GROUP_KEY
-from siteroster.workspace import stage
+from siteroster.workspace import materialize
 
 _PAGES = (
     "url string, fetched_at timestamp, page_id bigint, "
@@ -32,11 +34,19 @@ class IncrementalUsers:
 
     Beside the table it keeps the parsed content of each URL's latest capture. A batch's HTML is
     thus read once and never again, and a detail page that comes early waits there for its listing.
+    Pages are stored in ``buckets`` by URL and users by site, and a batch reads only its own.
     """
 
-    def __init__(self, folder: Folder, sites: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT):
-        self._pages = KeyedTable(folder / "pages", _PAGES, ["url"])
-        self._users = KeyedTable(folder / "users", _USERS, GROUP_KEY)
+    def __init__(
+        self,
+        folder: Folder,
+        sites: DataFrame,
+        layout: SiteLayout = DEFAULT_LAYOUT,
+        buckets: int | None = None,
+    ):
+        table = partial(KeyedTable, buckets=buckets)
+        self._pages = table(folder / "pages", _PAGES, ["url"], bucket_by=F.xxhash64("url"))
+        self._users = table(folder / "users", _USERS, GROUP_KEY, bucket_by=F.xxhash64("site_url"))
         self._requests = listing_requests(sites, layout)
         self._layout = layout
 
@@ -59,22 +69,24 @@ class IncrementalUsers:
         parsed = admin_pages(captures, ["users"], self._layout)
         self._pages.upsert_newer(batch, parsed, CAPTURE_ORDER)
 
-        pages = self._pages.read()
         renewed = self._pages.written_by(batch).withColumns(page_address(self._layout))
-        groups = stage(self._affected_groups(renewed, pages))
+        groups = materialize(self._affected_groups(renewed))
+        details = self._pages.read_near(groups).select("url", "users")
         relisted = renewed.where(F.col("kind") == LISTING).select("site_url")
-        superseded = skew_join(self.read(), relisted, ["site_url"], "left_semi")
+        superseded = skew_join(self._users.read_near(relisted), relisted, ["site_url"], "left_semi")
         self._users.apply(
             batch,
-            rows=group_users(groups.join(pages.select("url", "users"), "url")),
+            rows=group_users(groups.join(details, "url")),
             remove=superseded.select(*GROUP_KEY).distinct().union(groups.select(*GROUP_KEY)),
         )
 
-    def _affected_groups(self, renewed: DataFrame, pages: DataFrame) -> DataFrame:
+    def _affected_groups(self, renewed: DataFrame) -> DataFrame:
         """The listed groups whose listing page or own page is among the renewed ones."""
         relisted = F.bool_or(F.col("kind") == LISTING).alias("relisted")
         sites = self._requests.join(renewed.groupBy("site_url").agg(relisted), "site_url")
-        listings = sites.join(pages.select("url", "grid_rows").dropna(), "url")
+        needed = renewed.select(listing_url("site_url", self._layout).alias("url"))
+        pages = self._pages.read_near(needed).select("url", "grid_rows")
+        listings = sites.join(pages.dropna(), "url")
         groups = extract_groups(grid_rows(listings, ["relisted"]), ["relisted"])
         return (
             detail_requests(groups, self._layout)

@@ -1,9 +1,12 @@
 """Three shared tables that hold the newest export of every site."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
-from siteroster.sinks.datasets import write_dataset
 from siteroster.sinks.keyed_table import KeyedTable
 from siteroster.sources.archive import RUN_ORDER, Archive
 from siteroster.sources.tables import SCHEMAS
@@ -12,10 +15,11 @@ from siteroster.sources.tables import SCHEMAS
 class CurrentExports:
     """Each site's newest loaded run and its sheets, whatever order the runs are loaded in."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, buckets: int | None = None):
         self._folder = folder
+        by_site = partial(KeyedTable, key=["site_url"], bucket_by=F.xxhash64("site_url"))
         self._tables = {
-            name: KeyedTable(folder / name, SCHEMAS[f"export_{name}"], ["site_url"])
+            name: by_site(folder / name, SCHEMAS[f"export_{name}"], buckets=buckets)
             for name in ("runs", "users", "groups", "categories")
         }
 
@@ -37,19 +41,45 @@ class CurrentExports:
     def publish(self, database: str) -> None:
         """Point the catalog's ``database.users`` and its siblings at the loaded rows.
 
-        They are saved as plain Parquet, in a new edition, so running queries are not disturbed.
+        They are plain Parquet, partitioned by ``bucket``, a hash of the site. Only buckets that
+        have changed are written, each as a new edition, so running queries are not disturbed.
         """
-        spark = self._folder.spark
-        editions = self._folder / "published"
-        location = editions.path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION '{location}'", [database])
+        spark, home = self._folder.spark, self._folder / "published"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {_location(home)}", [database])
         for name, table in self._tables.items():
-            edition = f"{name}-{len(table.batches)}"
-            if not (editions / edition).exists():
-                write_dataset(table.read(), editions / edition)
-            qualified, columns = f"{database}.{name}", SCHEMAS[f"export_{name}"]
-            if spark.catalog.tableExists(qualified):
-                statement = "ALTER TABLE IDENTIFIER(?) SET"
-            else:
-                statement = f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet"
-            spark.sql(f"{statement} LOCATION '{location}/{edition}'", [qualified])
+            (home / name).create()
+            versions = table.bucket_versions()
+            editions = [home / f"{name}/{bucket}-{each}" for bucket, each in enumerate(versions)]
+            _write_missing(table, editions, home / f"_partial-{uuid.uuid4().hex}")
+
+            run = partial(spark.sql, args=[f"{database}.{name}"])
+            columns = SCHEMAS[f"export_{name}"]
+            run(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns}, bucket int) "
+                f"USING parquet PARTITIONED BY (bucket) {_location(home / name)}"
+            )
+            locations = list(enumerate(map(_location, editions)))
+            places = (f"PARTITION (bucket={bucket}) {location}" for bucket, location in locations)
+            run(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {' '.join(places)}")
+            shown = dict(run("SHOW TBLPROPERTIES IDENTIFIER(?)").collect()).get("version", 0)
+            for bucket, location in locations:
+                if versions[bucket] > int(shown):
+                    run(f"ALTER TABLE IDENTIFIER(?) PARTITION (bucket={bucket}) SET {location}")
+            run(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES (version = {max(versions)})")
+
+
+def _write_missing(table: KeyedTable, editions: list[Folder], attempt: Folder) -> None:
+    """Write all buckets whose edition does not exist in one job, and move each into its place."""
+    missing = [bucket for bucket, edition in enumerate(editions) if not edition.exists()]
+    if missing:
+        rows = table.read(missing).select("*", table.bucket).hint("rebalance", "bucket")
+        rows.write.partitionBy("bucket").parquet(attempt.path)
+    for bucket in missing:
+        written = attempt / f"bucket={bucket}"
+        written.create()
+        written.move_to(editions[bucket])
+
+
+def _location(folder: Folder) -> str:
+    escaped = folder.path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

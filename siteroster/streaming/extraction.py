@@ -15,7 +15,7 @@ from siteroster.operators.captures import (
     read_pages,
 )
 from siteroster.plans.incremental import IncrementalUsers
-from siteroster.scaling.joins import skew_join
+from siteroster.scaling.joins import broadcast_if_small, skew_join
 from siteroster.sinks.keyed_table import KeyedTable
 from siteroster.sources.archive import GROUP_KEY, MEMBERSHIP_KEY
 from siteroster.sources.tables import SCHEMAS
@@ -23,17 +23,26 @@ from siteroster.streaming.base import AggregatingJob, CaptureJob
 
 
 class LatestCaptures(CaptureJob):
-    """The newest capture of every URL, whole. An older one that comes later changes nothing."""
+    """The newest capture of every URL, whole. An older one that comes later changes nothing.
+
+    The winners are picked in a small index, without any HTML. Only theirs is written, and once.
+    """
 
     def __init__(self, folder: Folder, layout: SiteLayout = DEFAULT_LAYOUT):
         super().__init__(folder, layout)
+        entry = "url string, fetched_at timestamp, page_id bigint"
+        self._index = KeyedTable(folder / "index", entry, ["url"], bucket_by=F.xxhash64("url"))
         self._captures = KeyedTable(folder / "table", SCHEMAS["captures"], ["url"])
 
     def absorb(self, batch: str, rows: DataFrame) -> None:
-        self._captures.upsert_newer(batch, latest_captures(rows), CAPTURE_ORDER)
+        offered = latest_captures(rows.select("url", *CAPTURE_ORDER))
+        self._index.upsert_newer(batch, offered, CAPTURE_ORDER)
+        winners = broadcast_if_small(self._index.written_by(batch).select("page_id"))
+        whole = rows.join(winners, "page_id", "left_semi").dropDuplicates(["page_id"])
+        self._captures.apply(batch, whole)
 
     def read(self) -> DataFrame:
-        return self._captures.read()
+        return self._captures.read_wide()
 
 
 class GroupUsers(CaptureJob):
