@@ -69,15 +69,15 @@ def _extract(args: argparse.Namespace) -> Snapshot:
 
 def _archive(args: argparse.Namespace) -> None:
     """Extract all sites and add the result to the archive of exports."""
-    sources, now = _sources(args), datetime.now(UTC)
-    archive_extraction(build_session(), args.sites, sources, args.data, now, _layout(args))
+    sources, now, layout = _sources(args), datetime.now(UTC), _layout(args)
+    archive_extraction(build_session(), args.sites, sources, args.data, now, layout, args.run_id)
 
 
 def _sheets(args: argparse.Namespace) -> Snapshot:
-    """Save three CSV sheets for one site, or for each of a list."""
+    """Save three CSV sheets and a failure report for one site, or for each of a list."""
     job = jobs.export_site_sheets if args.sites else jobs.extract_one_site
     chosen = args.sites or args.site
-    return job(build_session(), chosen, args.captures, args.output, args.name, _layout(args))
+    return job(build_session(), chosen, _sources(args), args.output, args.name, _layout(args))
 
 
 def _load_feed(args: argparse.Namespace) -> Snapshot:
@@ -104,8 +104,9 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> Snapshot | None:
     """Run a named query over a data folder; save its result, or show the first rows."""
-    spark = build_session()
-    result = catalog.queries()[args.query](spark, args.data)
+    spark, query = build_session(), catalog.queries()[args.query]
+    hosts = {"layout": _layout(args)} if "layout" in inspect.signature(query).parameters else {}
+    result = query(spark, args.data, **hosts)
     if args.output:
         return write_snapshot({args.query: result}, Folder(spark, args.output))
     result.show(truncate=60)
@@ -122,12 +123,13 @@ def _parser() -> argparse.ArgumentParser:
     hosts = argparse.ArgumentParser(add_help=False)
     hosts.add_argument("--domain", default=DEFAULT_LAYOUT.domain, help="the domain of all sites")
     hosts.add_argument("--login-host", default=DEFAULT_LAYOUT.login_host, help="the sign-in host")
-    inputs = argparse.ArgumentParser(add_help=False)
+    sources = argparse.ArgumentParser(add_help=False)
+    sources.add_argument("--captures", help=_CAPTURES)
+    sources.add_argument("--feed", help=_FEED)
+    sources.add_argument("--files", help=_FILES)
+    sources.add_argument("--manifest", help=_MANIFEST)
+    inputs = argparse.ArgumentParser(add_help=False, parents=[sources])
     inputs.add_argument("--sites", required=True, help=_SITES)
-    inputs.add_argument("--captures", help=_CAPTURES)
-    inputs.add_argument("--feed", help=_FEED)
-    inputs.add_argument("--files", help=_FILES)
-    inputs.add_argument("--manifest", help=_MANIFEST)
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--output", required=True, help="the folder that holds the snapshots")
     saving.add_argument("--name", default=BASE_NAME, help="the snapshot's name, if it is free")
@@ -147,13 +149,14 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--format", choices=FORMATS, default="parquet")
     extract.add_argument("--run-id", help="start again with the same id to finish a stopped run")
 
-    command("archive", _archive, inputs, hosts).add_argument("--data", required=True, help=_DATA)
+    archive = command("archive", _archive, inputs, hosts)
+    archive.add_argument("--data", required=True, help=_DATA)
+    archive.add_argument("--run-id", help="a run with an id that was filed before adds nothing")
 
-    sheets = command("sheets", _sheets, saving, hosts)
+    sheets = command("sheets", _sheets, sources, saving, hosts)
     which = sheets.add_mutually_exclusive_group(required=True)
     which.add_argument("--site", help="one site address")
     which.add_argument("--sites", help=_SITES)
-    sheets.add_argument("--captures", required=True, help=_CAPTURES)
 
     command("load-feed", _load_feed, saving).add_argument("feed", help=_FEED)
     load_files = command("load-files", _load_files, saving)
@@ -168,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '1 minute'; by default, stop once caught up")
     stream.add_argument("--max-batch-bytes", type=int, help="split a backlog into batches this big")
 
-    query = command("query", _query)
+    query = command("query", _query, hosts)
     query.add_argument("query", choices=catalog.queries(), metavar="NAME")
     query.add_argument("--data", required=True, help=_DATA)
     query.add_argument("--output", help="the folder that holds the snapshots")

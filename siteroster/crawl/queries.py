@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from siteroster.crawl import coverage, faults, history
+from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.plans.extraction import Extraction
 from siteroster.sources.tables import read_table, read_tables
 from siteroster.workspace import new_folder
@@ -13,52 +14,72 @@ from siteroster.workspace import new_folder
 MOMENTS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (8, 15, 22))
 
 
-def site_extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_extraction_summary(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Say for every site how complete and how fresh its extraction is."""
-    extraction = Extraction.run(*read_tables(spark, data_dir, "sites", "captures"))
+    extraction = Extraction.run(*read_tables(spark, data_dir, "sites", "captures"), layout=layout)
     return coverage.site_extraction_summary(extraction)
 
 
-def recapture_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def recapture_queue(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Queue, within each tenant, the needed pages that failed or are over two weeks old."""
     sites, captures = read_tables(spark, data_dir, "sites", "captures")
-    return coverage.recapture_queue(Extraction.run(sites, captures, links=()), captures)
+    return coverage.recapture_queue(Extraction.run(sites, captures, (), layout), captures)
 
 
-def unrequested_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrequested_captures(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Find the captured pages that nothing asks for, and the storage that they take."""
     sites, captures = read_tables(spark, data_dir, "sites", "captures")
-    return coverage.unrequested_captures(Extraction.lazy(sites, captures), captures)
+    extraction = Extraction.lazy(sites, captures, layout=layout)
+    return coverage.unrequested_captures(extraction, captures, layout)
 
 
-def login_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_outages(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Find the spells during which a site's crawler was signed out."""
-    return faults.login_outages(read_table(spark, data_dir, "captures"))
+    return faults.login_outages(read_table(spark, data_dir, "captures"), layout)
 
 
-def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def selector_drift(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Show the element ids of pages that never became ready, to spot renamed controls."""
-    return faults.selector_drift(read_table(spark, data_dir, "captures"))
+    return faults.selector_drift(read_table(spark, data_dir, "captures"), layout)
 
 
-def last_good_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_good_users(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Extract users from each page's newest usable capture, so failed recaptures leave no hole."""
-    return history.last_good_users(*read_tables(spark, data_dir, "sites", "captures"))
+    return history.last_good_users(*read_tables(spark, data_dir, "sites", "captures"), layout)
 
 
 def users_as_of(
-    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MOMENTS
+    spark: SparkSession,
+    data_dir: str,
+    moments: Sequence[datetime] = MOMENTS,
+    layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Rebuild the Users relation as it would have been extracted at past moments."""
-    return history.users_as_of(*read_tables(spark, data_dir, "sites", "captures"), moments)
+    return history.users_as_of(*read_tables(spark, data_dir, "sites", "captures"), moments, layout)
 
 
-def capture_member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_member_changes(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Trace who was added to or removed from each group between successive captures."""
-    return history.capture_member_changes(read_table(spark, data_dir, "captures"))
+    return history.capture_member_changes(read_table(spark, data_dir, "captures"), layout)
 
 
-def compact_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_captures(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Write a capture table without the recaptures that show nothing new; list what was kept."""
-    captures = read_table(spark, data_dir, "captures")
-    return history.compact_captures(captures, new_folder(spark, "compacted")).read("series")
+    captures, root = read_table(spark, data_dir, "captures"), new_folder(spark, "compacted")
+    return history.compact_captures(captures, root, layout=layout).read("series")

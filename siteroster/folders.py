@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -45,6 +45,18 @@ class Folder:
         listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
         return sorted(f",{listing}".split(f",{self._absolute.toString().rstrip('/')}/")[1:])
 
+    def file_names(self) -> Iterator[str]:
+        """The names of the files in this folder, one by one, for folders too large for a list."""
+        entries = self._files.listStatusIterator(self._location)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile():
+                yield entry.getPath().getName()
+
+    def uri(self) -> str:
+        """The percent-encoded address of this folder, with any mount point resolved."""
+        return self._files.resolvePath(self._location).toUri().toASCIIString()
+
     def size(self) -> int:
         """The bytes of all files below this folder."""
         return self._files.getContentSummary(self._location).getLength()

@@ -3,12 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteroster.functions.text import or_empty
 from siteroster.functions.urls import DETAIL, LISTING
 from siteroster.operators.captures import is_ready
 
 ERROR_COLUMNS = ("site_url", "group_uid", "url", "stage", "reason")
 
 
+def failed_pages(requests: DataFrame) -> DataFrame:
+    """The listings and groups whose page failed, as a report shows them: named, without nulls."""
+    return requests.where(~is_ready()).select(
+        "site_url",
+        F.col("kind").alias("stage"),
+        *(or_empty(name).alias(name) for name in ("group_uid", "group_name")),
+        "url",
+        F.col("status").alias("reason"),
+        "group_pos",
+    )
+
+
 def extraction_errors(entries: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
     """One row per invalid entry, per site whose listing failed and per group whose page failed.
 

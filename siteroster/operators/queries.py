@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from siteroster.functions.selectors import ContainerItems, TableRows
 from siteroster.functions.text import sha256
 from siteroster.functions.urls import DETAIL, LISTING
+from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators import captures, groups, html, links, sites
 from siteroster.plans.extraction import Extraction
 from siteroster.sources.archive import Archive
 from siteroster.sources.tables import read_table, read_tables
 
 
-def _extraction(spark: SparkSession, data_dir: str, *wanted_links: str) -> Extraction:
-    return Extraction.lazy(*read_tables(spark, data_dir, "sites", "captures"), wanted_links)
+def _extraction(spark: SparkSession, data_dir: str, layout: SiteLayout, *wanted: str) -> Extraction:
+    return Extraction.lazy(*read_tables(spark, data_dir, "sites", "captures"), wanted, layout)
 
 
-def _latest_ids(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _latest_ids(spark: SparkSession, data_dir: str, kind: str, layout: SiteLayout) -> DataFrame:
     """``url, page_id`` of the latest captures of one kind. No HTML is read for it."""
-    held = captures.of_kind(read_table(spark, data_dir, "captures"), kind)
+    held = captures.of_kind(read_table(spark, data_dir, "captures"), kind, layout=layout)
     return captures.latest_captures(held.select("url", *captures.CAPTURE_ORDER)).drop("fetched_at")
 
 
@@ -27,22 +28,28 @@ def normalize_site_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.normalize_site_urls(read_table(spark, data_dir, "sites"))
 
 
-def validate_site_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_site_urls(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Tidy each typed site address and say whether it names a site."""
-    return sites.validate_site_urls(read_table(spark, data_dir, "sites")).drop("raw_url")
+    return sites.validate_site_urls(read_table(spark, data_dir, "sites"), layout).drop("raw_url")
 
 
-def listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_requests(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """List the listing page to crawl for every valid site, with the capture already held."""
-    requests = sites.listing_requests(read_table(spark, data_dir, "sites"))
-    paired = requests.join(_latest_ids(spark, data_dir, LISTING), "url", "left")
+    requests = sites.listing_requests(read_table(spark, data_dir, "sites"), layout)
+    paired = requests.join(_latest_ids(spark, data_dir, LISTING, layout), "url", "left")
     return paired.select("site_url", "url", "entry_count", "page_id")
 
 
-def detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_requests(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """List the detail page to crawl for every listed group, with the capture already held."""
-    requests = groups.detail_requests(_extraction(spark, data_dir).groups)
-    paired = requests.join(_latest_ids(spark, data_dir, DETAIL), "url", "left")
+    requests = groups.detail_requests(_extraction(spark, data_dir, layout).groups, layout)
+    paired = requests.join(_latest_ids(spark, data_dir, DETAIL, layout), "url", "left")
     return paired.select("site_url", "group_pos", "group_uid", "url", "page_id")
 
 
@@ -61,27 +68,35 @@ def latest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flag_login_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_login_redirects(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Say for every capture whether it ended at the sign-in host, without reading any HTML."""
     held = read_table(spark, data_dir, "captures").select("page_id", "url", "final_url").distinct()
-    return captures.flag_login_redirects(held)
+    return captures.flag_login_redirects(held, layout)
 
 
-def page_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_readiness(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Say for every capture which page it is and whether that page had loaded."""
-    pages = captures.page_readiness(read_table(spark, data_dir, "captures"))
+    pages = captures.page_readiness(read_table(spark, data_dir, "captures"), layout=layout)
     return pages.select("page_id", "kind", "site_url", "group_uid", "login_redirect", "status")
 
 
-def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_table_rows(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Give the id and the cell texts of every grid row in every capture."""
-    grid = captures.content_selectors()["grid_rows"]
+    grid = captures.content_selectors(layout)["grid_rows"]
     return html.html_table_rows(read_table(spark, data_dir, "captures"), grid)
 
 
-def html_container_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_container_items(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Give the entries of the users list and the categories list in every capture."""
-    selectors = captures.content_selectors()
+    selectors = captures.content_selectors(layout)
     containers = {name: selectors[name] for name in ("users", "categories")}
     return html.html_container_items(read_table(spark, data_dir, "captures"), containers)
 
@@ -100,42 +115,57 @@ def web_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return html.html_container_items(pages, {"menu": menu}, redelivered=False).drop("container")
 
 
-def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_pages(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Trace every page that the extraction asks for to the capture that answered."""
-    extraction = Extraction.run(*read_tables(spark, data_dir, "sites", "captures"), links=())
+    extraction = Extraction.run(*read_tables(spark, data_dir, "sites", "captures"), (), layout)
     return extraction.requests.select(
         "site_url", "kind", "group_pos", "url", "page_id", "fetched_at", "status"
     )
 
 
-def filter_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_grid_rows(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Give the grid rows that describe a group, with all of their cells."""
-    return groups.filter_grid_rows(groups.grid_rows(_extraction(spark, data_dir).listings))
+    return groups.filter_grid_rows(groups.grid_rows(_extraction(spark, data_dir, layout).listings))
 
 
-def rejected_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_grid_rows(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Give the grid rows that yield no group, and why, so that lost groups can be followed up."""
-    return groups.rejected_grid_rows(groups.grid_rows(_extraction(spark, data_dir).listings))
+    listings = _extraction(spark, data_dir, layout).listings
+    return groups.rejected_grid_rows(groups.grid_rows(listings))
 
 
-def extract_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_groups(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Extract the security groups of all sites."""
-    return _extraction(spark, data_dir).groups
+    return _extraction(spark, data_dir, layout).groups
 
 
-def group_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_users(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Extract which users belong to which group, on all sites."""
-    return _extraction(spark, data_dir, "users").users
+    return _extraction(spark, data_dir, layout, "users").users
 
 
-def group_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_categories(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Extract which categories each group holds, numbered within the site by category name."""
-    return links.sort_categories(_extraction(spark, data_dir, "categories").categories)
+    return links.sort_categories(_extraction(spark, data_dir, layout, "categories").categories)
 
 
-def extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_errors(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """List the site entries and pages that the extraction could not use, with the reason."""
-    return Extraction.run(*read_tables(spark, data_dir, "sites", "captures"), links=()).errors
+    return Extraction.run(*read_tables(spark, data_dir, "sites", "captures"), (), layout).errors
 
 
 def sort_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +173,8 @@ def sort_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.sort_categories(Archive.read(spark, data_dir).current().categories, ["row_no"])
 
 
-def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_order(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Number each site's Users rows in the order in which its pages show them."""
-    return links.source_order(group_users(spark, data_dir))
+    return links.source_order(group_users(spark, data_dir, layout))

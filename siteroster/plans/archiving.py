@@ -1,6 +1,7 @@
 """Filing a fresh extraction in the export archive, where the access reviews will find it."""
 
-from datetime import datetime
+import re
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.captures import is_ready
 from siteroster.operators.links import sort_categories, source_order
 from siteroster.plans.extraction import Extraction
+from siteroster.plans.jobs import extract_pooled
 from siteroster.scaling.joins import skew_join
 from siteroster.scaling.ordering import with_position
+from siteroster.sinks.datasets import write_dataset
 from siteroster.sinks.snapshots import BASE_NAME, next_snapshot_names
-from siteroster.sources.archive import TABLES, Archive
+from siteroster.sources.archive import FILING_PREFIX, Archive, filings_folder
 from siteroster.sources.pool import CaptureSources
 from siteroster.sources.tables import SCHEMAS, read_sites, table_path
 from siteroster.workspace import materialize
@@ -28,14 +31,36 @@ def archive_extraction(
     data_dir: str,
     saved_at: datetime,
     layout: SiteLayout = DEFAULT_LAYOUT,
-) -> None:
-    """Extract all sites and add one run for each to a data folder's archive, or start one."""
-    for name in TABLES:
-        Folder(spark, table_path(data_dir, name)).create()
-    entries = read_sites(spark, sites)
-    pages = materialize(sources.latest_pages(entries, layout))
-    extraction = Extraction.of_pages(entries, pages, layout)
-    append_runs(new_runs(extraction, Archive.read(spark, data_dir), saved_at), data_dir)
+    name: str | None = None,
+    filings: str | None = None,
+) -> Folder:
+    """Extract all sites and file one run for each in a data folder's archive, or start one.
+
+    The runs, their sheets and the extraction's ``errors`` appear together as one new folder, which
+    is returned; the archive's own tables are not touched. The folder goes by ``name``, or else by
+    ``saved_at``, and nothing is done if it is there already. One job may file at a time.
+    """
+    name = name or f"{saved_at.astimezone(UTC):%Y%m%dT%H%M%S%fZ}"
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"a filing's name has only letters, digits, '_' and '-': {name!r}")
+    home = filings_folder(spark, data_dir, filings)
+    filing = home / f"{FILING_PREFIX}{name}"
+    if filing.exists():
+        return filing
+    extraction = extract_pooled(read_sites(spark, sites), sources, layout)
+    home.create()
+    runs = new_runs(extraction, Archive.read(spark, data_dir, filings), saved_at)
+
+    def write(attempt: Folder) -> None:
+        for table, rows in runs.tables.items():
+            stored_form = rows.to(StructType.fromDDL(SCHEMAS[table]))
+            stored_form.write.parquet(table_path(attempt.path, table))
+        run_ids = runs.runs.select("site_url", "run_id")
+        errors = skew_join(extraction.errors, run_ids, ["site_url"], "left")
+        write_dataset(errors, attempt / "errors")
+
+    filing.fill(write)
+    return filing
 
 
 def new_runs(extraction: Extraction, archive: Archive, saved_at: datetime) -> Archive:
@@ -57,20 +82,9 @@ def new_runs(extraction: Extraction, archive: Archive, saved_at: datetime) -> Ar
         numbered = rows.withColumnRenamed(position, "row_no")
         return skew_join(numbered, runs.select("site_url", "run_id"), ["site_url"])
 
-    extraction = extraction.materialized()
     return Archive(
         runs,
         filed(source_order(extraction.groups), "source_pos"),
         filed(source_order(extraction.users), "source_pos"),
         filed(sort_categories(extraction.categories), "sort_pos"),
     )
-
-
-def append_runs(runs: Archive, data_dir: str) -> None:
-    """Append to an archive whose tables are folders.
-
-    The runs go last. Until they are there the new sheet rows belong to no run, and are ignored.
-    """
-    for name, rows in reversed(runs.tables.items()):
-        stored_form = rows.to(StructType.fromDDL(SCHEMAS[name]))
-        stored_form.write.mode("append").parquet(table_path(data_dir, name))

@@ -6,15 +6,15 @@ also says which line or file each row came from.
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot, write_snapshot
 from siteroster.sources.feed import accepted_captures, parse_feed, read_feed, rejected_lines
-from siteroster.sources.files import OK, check_files, read_files
+from siteroster.sources.files import OK, LooseFiles
 from siteroster.sources.tables import read_parquet
+from siteroster.workspace import materialize
 
 
 def load_feed(spark: SparkSession, feed: str, root: str, base_name: str = BASE_NAME) -> Snapshot:
@@ -33,7 +33,7 @@ def load_files(
     described = read_parquet(spark, manifest, "capture_manifest")
     is_ok, page_id = F.col("outcome") == OK, F.xxhash64("file_path").alias("page_id")
     return _save_parts(
-        check_files(read_files(spark, files), described),
+        LooseFiles.at(spark, files).checked(described),
         lambda checked: checked.where(is_ok).select(page_id, "*").drop("outcome"),
         lambda checked: checked.where(~is_ok).drop("html"),
         Folder(spark, root),
@@ -49,9 +49,6 @@ def _save_parts(
     base_name: str,
 ) -> Snapshot:
     """Save both parts of the checked input, reading and checking it only once."""
-    checked = checked.persist(StorageLevel.DISK_ONLY)
-    try:
-        captures = fit(checked).withColumn("received_at", F.current_timestamp())
-        return write_snapshot({"captures": captures, "quarantine": unfit(checked)}, root, base_name)
-    finally:
-        checked.unpersist()
+    checked = materialize(checked)
+    captures = fit(checked).withColumn("received_at", F.current_timestamp())
+    return write_snapshot({"captures": captures, "quarantine": unfit(checked)}, root, base_name)

@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +12,21 @@ from siteroster.folders import Folder
 from siteroster.functions.text import or_empty
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.captures import READY, is_ready
+from siteroster.operators.errors import failed_pages
 from siteroster.operators.links import sort_categories
 from siteroster.operators.sites import validate_site_urls
 from siteroster.plans.extraction import Extraction
 from siteroster.sinks.datasets import read_dataset, write_dataset
-from siteroster.sinks.sheets import write_site_sheets
+from siteroster.sinks.sheets import REPORT_HEADERS, write_site_sheets
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot
 from siteroster.sources.pool import CaptureSources
-from siteroster.sources.tables import read_parquet, read_sites
+from siteroster.sources.tables import read_sites
 from siteroster.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 SHEETS_FOLDER = "sheets"
+REPORTS_FOLDER = "reports"
 
 
 class InvalidSiteAddress(ValueError):
@@ -60,34 +62,38 @@ def extract_memberships(
 
     Each page is taken from the source that has it freshest, and input that is no capture at all
     goes to the snapshot's ``quarantine`` folder. A resumable run skips whatever it has saved
-    before. It also keeps the parsed pages, so that a restart does not read the captures again.
+    before. It also keeps its site list and the parsed pages, so that a restart finishes with the
+    same input even if that has since been edited or moved.
     """
-    entries = read_sites(spark, sites)
-    parsed = sources.latest_pages(entries, layout)
-    snapshot = Snapshot.claim(Folder(spark, output.root), output.base_name, output.run_id)
-    if snapshot.is_complete:
-        return snapshot
+    root = Folder(spark, output.root)
+    earlier = Snapshot.of_run(root, output.run_id)
+    if earlier and earlier.is_complete:
+        return earlier
+    # A name is taken only once there is something to save, so a mistyped path leaves nothing.
+    snapshot = cache(lambda: earlier or Snapshot.claim(root, output.base_name, output.run_id))
 
     def save(name: str, table: Callable[[], DataFrame], format: str = output.format) -> Folder:
-        folder = snapshot.folder / name
-        if not folder.exists():
-            write_dataset(table(), folder, format)
+        if not (earlier and (earlier.folder / name).exists()):
+            write_dataset(table(), snapshot().folder / name, format)
             output.on_saved(name)
-        return folder
+        return snapshot().folder / name
 
     if output.run_id:
-        pages = read_dataset(save("_work/pages", lambda: parsed, "parquet"))
+        entries = read_dataset(save("_work/sites", lambda: read_sites(spark, sites), "parquet"))
+        parse = partial(sources.latest_pages, entries, layout)
+        pages = read_dataset(save("_work/pages", parse, "parquet"))
     else:
-        pages = materialize(parsed)
+        entries = read_sites(spark, sites)
+        pages = materialize(sources.latest_pages(entries, layout))
+    for name, unfit in sources.quarantine(spark).items():
+        save(f"quarantine/{name}", unfit, "parquet")
     extraction = Extraction.of_pages(entries, pages, layout).materialized()
     save("Users", lambda: extraction.users)
     save("Groups", lambda: extraction.groups)
     save("Categories", lambda: sort_categories(extraction.categories))
     save("errors", lambda: extraction.errors)
-    for name, rows in sources.quarantine(spark).items():
-        save(f"quarantine/{name}", lambda rows=rows: rows, "parquet")
-    snapshot.mark_complete()
-    return snapshot
+    snapshot().mark_complete()
+    return snapshot()
 
 
 def saved_rows(snapshot: Snapshot) -> DataFrame:
@@ -112,26 +118,30 @@ def saved_rows(snapshot: Snapshot) -> DataFrame:
 def export_site_sheets(
     spark: SparkSession,
     sites: str,
-    captures: str,
+    sources: CaptureSources,
     root: str,
     base_name: str = BASE_NAME,
     layout: SiteLayout = DEFAULT_LAYOUT,
+    reports: bool = True,
 ) -> Snapshot:
-    """Save three CSV sheets for every site whose listing is ready, and a table of the errors."""
-    entries, held = read_sites(spark, sites), read_parquet(spark, captures, "captures")
-    extraction = Extraction.run(entries, held, layout=layout)
-    return _save_sheets(extraction, Folder(spark, root), base_name)
+    """Save three CSV sheets for every site whose listing is ready, as a new snapshot.
+
+    Apart from the ``sheets``, ``reports`` has for every valid site a CSV file that names its failed
+    groups, and ``errors`` has the failures of all sites together with the invalid addresses.
+    """
+    extraction = extract_pooled(read_sites(spark, sites), sources, layout)
+    return _save_sheets(extraction, sources, Folder(spark, root), base_name, reports)
 
 
 def extract_one_site(
     spark: SparkSession,
     address: str,
-    captures: str,
+    sources: CaptureSources,
     root: str,
     base_name: str = BASE_NAME,
     layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> Snapshot:
-    """Like :func:`export_site_sheets` for one typed address. Only that site's pages are parsed.
+    """Like :func:`export_site_sheets` for one typed address. It also logs each failed group.
 
     Raises :class:`InvalidSiteAddress` or :class:`ListingUnavailable` before anything is saved.
     """
@@ -140,28 +150,40 @@ def extract_one_site(
     if not site.is_valid:
         raise InvalidSiteAddress(f"{address!r} is not a site address like {layout.site_form}")
 
-    own = read_parquet(spark, captures, "captures").where(F.col("url").startswith(site.site_url))
-    extraction = Extraction.run(entry, own, layout=layout)
+    extraction = extract_pooled(entry, replace(sources, url_prefix=site.site_url), layout)
     status = extraction.listings.select("status").first().status
     if status != READY:
         raise ListingUnavailable(f"cannot read the groups of {site.site_url}: {status}")
 
-    snapshot = _save_sheets(extraction, Folder(spark, root), base_name)
-    if failed := snapshot.read("errors").count():
-        log.warning("%d group pages failed; each is in %s", failed, snapshot.part("errors").path)
+    snapshot = _save_sheets(extraction, sources, Folder(spark, root), base_name, reports=True)
+    # There are at most as many of these as the one listing page has rows.
+    for failed in failed_pages(extraction.requests).orderBy("group_pos").collect():
+        log.warning("group %r (%s) failed: %s", failed.group_name, failed.group_uid, failed.reason)
     return snapshot
 
 
-def _save_sheets(extraction: Extraction, root: Folder, base_name: str) -> Snapshot:
-    extraction = extraction.materialized()
+def extract_pooled(entries: DataFrame, sources: CaptureSources, layout: SiteLayout) -> Extraction:
+    """Extract the entries' sites now, each page from the source that has it freshest."""
+    pages = materialize(sources.latest_pages(entries, layout))
+    return Extraction.of_pages(entries, pages, layout).materialized()
+
+
+def _save_sheets(
+    extraction: Extraction, sources: CaptureSources, root: Folder, base_name: str, reports: bool
+) -> Snapshot:
     snapshot = Snapshot.claim(root, base_name)
     tables = {
         "Users": extraction.users,
         "Groups": extraction.groups,
         "Categories": extraction.categories,
     }
-    sites = extraction.listings.where(is_ready())
-    write_site_sheets(sites, tables, snapshot.folder / SHEETS_FOLDER)
-    write_dataset(extraction.errors, snapshot.folder / "errors", "csv")
+    sites, folder = extraction.listings, snapshot.folder
+    write_site_sheets(sites.where(is_ready()), tables, folder / SHEETS_FOLDER)
+    if reports:
+        failures = {"Failures": failed_pages(extraction.requests)}
+        write_site_sheets(sites, failures, folder / REPORTS_FOLDER, REPORT_HEADERS)
+    write_dataset(extraction.errors, folder / "errors", "csv")
+    for name, unfit in sources.quarantine(root.spark).items():
+        write_dataset(unfit(), folder / f"quarantine/{name}")
     snapshot.mark_complete()
     return snapshot

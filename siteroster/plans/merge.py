@@ -2,6 +2,8 @@
 
 A row is deleted only on the evidence of a page that was read. Where the page failed, the stored
 row is kept, so that an outage never looks like groups vanishing or people losing access.
+
+Repeating a merge under its batch name changes nothing. Using that name for other changes fails.
 """
 
 from collections.abc import Sequence
@@ -86,9 +88,8 @@ def _apply(
     )
     decided = paired.select(*key, action.alias("action"), F.coalesce(new, old).alias("values"))
     actions = materialize(decided.select(*key, "action", "values.*"))
-    table.apply(
-        batch,
-        rows=actions.where("action in ('inserted', 'updated')"),
-        remove=actions.where("action = 'deleted'"),
-    )
+    rows = actions.where("action in ('inserted', 'updated')")
+    remove = actions.where("action = 'deleted'")
+    if not table.apply(batch, rows, remove) and not rows.union(remove).isEmpty():
+        raise ValueError(f"batch {batch!r} was applied before, so these changes need another name")
     return actions

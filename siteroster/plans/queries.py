@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
 from siteroster.functions.urls import tenant_of
+from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.groups import GROUP_FIELDS
 from siteroster.plans import archiving, jobs, merge
 from siteroster.plans.extraction import Extraction
@@ -28,36 +29,53 @@ from siteroster.sources.tables import read_parquet, read_tables, table_path
 from siteroster.workspace import new_folder
 
 
-def _extracted(spark: SparkSession, data_dir: str, sources: CaptureSources) -> DataFrame:
+def _captures_of(data_dir: str) -> CaptureSources:
+    return CaptureSources(table_path(data_dir, "captures"))
+
+
+def _extracted(
+    spark: SparkSession, data_dir: str, sources: CaptureSources, layout: SiteLayout
+) -> DataFrame:
     sites, output = table_path(data_dir, "sites"), jobs.Output(new_folder(spark, "extraction"))
-    return jobs.saved_rows(jobs.extract_memberships(spark, sites, sources, output))
+    return jobs.saved_rows(jobs.extract_memberships(spark, sites, sources, output, layout))
 
 
-def extract_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_memberships(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Extract and save Users, Groups, Categories and errors for all sites; list the saved rows."""
-    return _extracted(spark, data_dir, CaptureSources(table_path(data_dir, "captures")))
+    return _extracted(spark, data_dir, _captures_of(data_dir), layout)
 
 
-def extract_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_from_files(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Run the whole extraction over loose HTML files and their manifest; list the saved rows."""
     files_only = replace(CaptureSources.of_folder(data_dir), captures=None, feed=None)
-    return _extracted(spark, data_dir, files_only)
+    return _extracted(spark, data_dir, files_only, layout)
 
 
-def extract_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_all_sources(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Run the whole extraction over all three crawlers' output at once; list the saved rows."""
-    return _extracted(spark, data_dir, CaptureSources.of_folder(data_dir))
+    return _extracted(spark, data_dir, CaptureSources.of_folder(data_dir), layout)
 
 
-def resume_extraction(spark: SparkSession, data_dir: str, stop_after: str = "Groups") -> DataFrame:
+def resume_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    stop_after: str = "Groups",
+    layout: SiteLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """Rehearse a recovery: stop the extraction part-way, restart it twice, list the saved rows."""
 
     def stop(table: str) -> None:
         if table == stop_after:
             raise InterruptedError(f"stopped after {table}")
 
-    sources = CaptureSources(table_path(data_dir, "captures"))
-    start = partial(jobs.extract_memberships, spark, table_path(data_dir, "sites"), sources)
+    sites, sources = table_path(data_dir, "sites"), _captures_of(data_dir)
+    start = partial(jobs.extract_memberships, spark, sites, sources, layout=layout)
     output = jobs.Output(new_folder(spark, "extraction"), run_id="rehearsal")
     with suppress(InterruptedError):
         start(replace(output, on_saved=stop))
@@ -65,33 +83,50 @@ def resume_extraction(spark: SparkSession, data_dir: str, stop_after: str = "Gro
     return jobs.saved_rows(start(output))
 
 
-def export_site_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_site_sheets(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Write every site's three CSV sheets to a folder of its own; list the records read back."""
-    sites, captures = table_path(data_dir, "sites"), table_path(data_dir, "captures")
-    snapshot = jobs.export_site_sheets(spark, sites, captures, new_folder(spark, "sheets"))
+    sites, sources = table_path(data_dir, "sites"), _captures_of(data_dir)
+    root = new_folder(spark, "sheets")
+    snapshot = jobs.export_site_sheets(spark, sites, sources, root, layout=layout, reports=False)
     return read_site_sheets(snapshot.part(jobs.SHEETS_FOLDER))
 
 
+def deliver_pooled_sheets(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Write every site's sheets and failure report from all sources; list the records read back."""
+    sites, sources = table_path(data_dir, "sites"), CaptureSources.of_folder(data_dir)
+    root = new_folder(spark, "delivery")
+    snapshot = jobs.export_site_sheets(spark, sites, sources, root, layout=layout)
+    sheets, reports = map(snapshot.part, (jobs.SHEETS_FOLDER, jobs.REPORTS_FOLDER))
+    return read_site_sheets(sheets).union(read_site_sheets(reports))
+
+
 def extract_one_site(
     spark: SparkSession,
     data_dir: str,
     address: str = " https://velmorra.sharepoint.example/sites/central// ",
+    layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Write the sheets of one typed site address; list their records, none if its listing fails."""
-    captures = table_path(data_dir, "captures")
+    sources, root = _captures_of(data_dir), new_folder(spark, "site")
     try:
-        snapshot = jobs.extract_one_site(spark, address, captures, new_folder(spark, "site"))
+        snapshot = jobs.extract_one_site(spark, address, sources, root, layout=layout)
     except jobs.ListingUnavailable as failure:
         jobs.log.warning("%s", failure)
         return spark.createDataFrame([], "sheet string, line_no bigint, fields array<string>")
     return read_site_sheets(snapshot.part(jobs.SHEETS_FOLDER)).where("line_no > 0").drop("site_url")
 
 
-def incremental_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_extraction(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Apply the captures to a stored Users table week by week; size each site after every week."""
     sites, captures = read_tables(spark, data_dir, "sites", "captures")
     folder = Folder(spark, new_folder(spark, "incremental"))
-    users = IncrementalUsers(folder / "table", sites)
+    users = IncrementalUsers(folder / "table", sites, layout)
     states = [users.read().withColumn("week_start", F.lit(None).cast("date"))]
     for monday, batch in split_by_week(captures, folder / "weeks").items():
         users.apply(monday, read_parquet(spark, batch.path, "captures"))
@@ -107,14 +142,16 @@ def incremental_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_extraction(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """File the extraction as the runs that follow those of the archive; list their sheet rows."""
-    extraction = Extraction.run(*read_tables(spark, data_dir, "sites", "captures"))
-    runs = archiving.new_runs(extraction, Archive.read(spark, data_dir), datetime.now(UTC))
-    folder = new_folder(spark, "archive")
-    archiving.append_runs(runs, folder)
+    sites, sources = table_path(data_dir, "sites"), _captures_of(data_dir)
+    now, filings = datetime.now(UTC), new_folder(spark, "filings")
+    archiving.archive_extraction(spark, sites, sources, data_dir, now, layout, filings=filings)
 
-    filed = Archive.read(spark, folder)
+    archive = Archive.read(spark, data_dir, filings)
+    filed = archive.only(archive.runs.where(F.col("saved_at") == now))
     sheets = (
         rows.select(*RUN_KEY, F.lit(sheet), "row_no", F.array(*HEADERS[sheet]))
         for sheet, rows in filed.sheets.items()
@@ -123,20 +160,25 @@ def archive_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(filed.runs.drop("saved_at"), records, RUN_KEY)
 
 
-def merge_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_groups(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Merge the extracted groups into those last exported; say what happened to each."""
     table = merge.groups_table(Folder(spark, new_folder(spark, "groups")))
     table.apply("exported", Archive.read(spark, data_dir).current().listed_groups(*GROUP_FIELDS))
-    extraction = Extraction.lazy(*read_tables(spark, data_dir, "sites", "captures"))
+    extraction = Extraction.lazy(*read_tables(spark, data_dir, "sites", "captures"), layout=layout)
     return merge.merge_groups(table, extraction, "extracted")
 
 
-def merge_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_memberships(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Merge the extracted memberships into those last exported; say what happened to each."""
     table = merge.memberships_table(Folder(spark, new_folder(spark, "memberships")))
     exported = Archive.read(spark, data_dir).current().users
     table.apply("exported", merge.named_memberships(exported, ["row_no"]))
-    extraction = Extraction.run(*read_tables(spark, data_dir, "sites", "captures"), ["users"])
+    sites, captures = read_tables(spark, data_dir, "sites", "captures")
+    extraction = Extraction.run(sites, captures, ["users"], layout)
     return merge.merge_memberships(table, extraction, "extracted")
 
 

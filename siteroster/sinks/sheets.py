@@ -3,8 +3,9 @@
     FOLDER/site=TENANT.NAME.DIGEST/sheet=Users/part-*.csv
     FOLDER/_index/sites    which site each folder belongs to
 
-A sheet is one file. One with more records than a spreadsheet can open goes on, under the same
-header, in ``sheet=Users.1000000`` and so forth, named for the number of records before.
+A sheet's folder always holds all of its records. They are in one file unless there are more than a
+spreadsheet can open; then they run through several, in the order of the numbers in the files'
+names, and each file starts with the header.
 """
 
 from collections.abc import Mapping
@@ -17,7 +18,7 @@ from siteroster.folders import Folder
 from siteroster.functions.text import sha256
 from siteroster.functions.urls import tenant_of
 from siteroster.operators.links import SOURCE_ORDER
-from siteroster.scaling.joins import skew_join, spread
+from siteroster.scaling.joins import skew_join
 from siteroster.scaling.ordering import with_position
 from siteroster.sinks.datasets import csv_reader, csv_writer, read_dataset, write_dataset
 from siteroster.workspace import materialize
@@ -45,9 +46,20 @@ HEADERS = {
     },
 }
 
+# The same for a site's report of the pages that failed.
+REPORT_HEADERS = {
+    "Failures": {
+        "stage": "Stage",
+        "group_uid": "Group UID",
+        "group_name": "Group Name",
+        "url": "URL",
+        "reason": "Reason",
+    },
+}
+
 RECORDS_PER_FILE = 1_000_000
 
-# Sorts all three sheets, since a column that a sheet lacks is null throughout it.
+# Sorts every sheet, since a column that a sheet lacks is null throughout it.
 _RECORD_ORDER = ("category_name", *SOURCE_ORDER)
 _INDEX = "_index/sites"
 
@@ -63,54 +75,72 @@ def write_site_sheets(
     sites: DataFrame,
     tables: Mapping[str, DataFrame],
     folder: Folder,
+    sheets: Mapping[str, Mapping[str, str]] = HEADERS,
     records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Write the three sheets of each ``site_url`` in ``sites``. An empty one is just its header."""
+    """Write the ``sheets`` of each ``site_url`` in ``sites``. An empty one is just its header."""
     stacked = reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        (tables[sheet].withColumn("sheet", F.lit(sheet)) for sheet in HEADERS),
+        (tables[sheet].withColumn("sheet", F.lit(sheet)) for sheet in sheets),
     )
-    records = materialize(with_position(stacked, "record", ["site_url", "sheet"], _RECORD_ORDER))
-    earlier = F.col("record") - F.col("record") % records_per_file
-    part = F.concat_ws(".", "sheet", F.nullifzero(earlier)).alias("sheet")
+    order = [name for name in _RECORD_ORDER if name in stacked.columns]
+    numbered = with_position(stacked, "record", ["site_url", "sheet"], order)
+    file = F.floor(F.col("record") / records_per_file).alias("file")
+    records = materialize(numbered.select(_folder_name(), file, "*"))
 
     def write(attempt: Folder) -> None:
         write_dataset(sites.select(_folder_name(), "site_url"), attempt / _INDEX)
-        index = read_dataset(attempt / _INDEX)
-        for sheet, headers in HEADERS.items():
-            own = records.where(F.col("sheet") == sheet)
-            body = own.select("site_url", part, "record", *headers)
-            first_files = index.select("site_url", F.lit(sheet))
-            further_files = body.where((earlier > 0) & (earlier == F.col("record")))
-            files = further_files.select("site_url", "sheet").union(first_files)
-            titles = files.select("*", F.lit(-1).alias("record"), *map(F.lit, headers.values()))
+        first_files = read_dataset(attempt / _INDEX).select("site", F.lit(0))
+        tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        for sheet, headers in sheets.items():
+            body = records.where(F.col("sheet") == sheet).select("site", "file", "record", *headers)
+            further_files = body.where(f"file > 0 and record % {records_per_file} = 0")
+            files = further_files.select("site", "file").union(first_files)
+            titles = files.select("*", F.lit(-1), *map(F.lit, headers.values()))
+            # Spark numbers files by task, and then within the task, so ranges keep them in order.
             lines = (
-                spread(body.union(titles), ["site_url", "sheet"])
-                .select(_folder_name(), "*")
-                .sortWithinPartitions("site", "sheet", "record")
-                .drop("site_url", "record")
+                body.union(titles)
+                .withColumn("sheet", F.lit(sheet))
+                .repartitionByRange(tasks, "site", "file")
+                .sortWithinPartitions("site", "sheet", "file", "record")
+                .drop("file", "record")
             )
-            csv_writer(lines).partitionBy("site", "sheet").mode("append").save(attempt.path)
+            writer = csv_writer(lines).option("maxRecordsPerFile", 1 + records_per_file)
+            writer.partitionBy("site", "sheet").mode("append").save(attempt.path)
 
     folder.fill(write)
 
 
 def read_site_sheets(folder: Folder) -> DataFrame:
     """``site_url, sheet, line_no, fields`` for each record in file order. Line 0 is the header."""
-    columns = [f"field_{at}" for at in range(max(map(len, HEADERS.values())))]
+    columns = [f"field_{at}" for at in range(max(map(len, (HEADERS | REPORT_HEADERS).values())))]
     schema = ", ".join(f"{name} string" for name in (*columns, "site", "sheet"))
-    lines = csv_reader(folder.spark).load(folder.path, schema=schema)
-    # One task reads a whole file from top to bottom, so the ids that it hands out are in order.
-    in_file = F.row_number().over(Window.partitionBy("site", "sheet").orderBy("read_at")) - 1
-    earlier = F.zeroifnull(F.substring_index("sheet", ".", -1).try_cast("bigint"))
-    numbered = (
-        lines.withColumn("read_at", F.monotonically_increasing_id())
-        .withColumns({"in_file": in_file, "earlier": earlier})
-        .where("in_file > 0 or earlier = 0")
+    numbers = (
+        F.regexp_extract("_metadata.file_name", r"part-(\d+)-.*c(\d+)\.csv", at).cast("int")
+        for at in (1, 2)
+    )
+    # One task reads a whole file from top to bottom, so the ids that it hands out have no gaps.
+    lines = materialize(
+        csv_reader(folder.spark)
+        .load(folder.path, schema=schema)
+        .select(
+            "site",
+            "sheet",
+            F.array(*numbers).alias("file"),
+            F.monotonically_increasing_id().alias("read_at"),
+            F.array_compact(F.array(*columns)).alias("fields"),
+        )
+    )
+    file = ["site", "sheet", "file"]
+    so_far = F.sum("records").over(Window.partitionBy("site", "sheet").orderBy("file"))
+    files = (
+        lines.groupBy(file)
+        .agg(F.min("read_at").alias("header_at"), (F.count("*") - 1).alias("records"))
+        .withColumn("earlier", so_far - F.col("records"))
+        .join(read_dataset(folder / _INDEX), "site")
     )
-    return skew_join(numbered, read_dataset(folder / _INDEX), ["site"]).select(
-        "site_url",
-        F.substring_index("sheet", ".", 1).alias("sheet"),
-        (F.col("earlier") + F.col("in_file")).alias("line_no"),
-        F.array_compact(F.array(*columns)).alias("fields"),
+    return (
+        skew_join(lines, files, file)
+        .where("read_at > header_at or earlier = 0")
+        .selectExpr("site_url", "sheet", "earlier + read_at - header_at as line_no", "fields")
     )

@@ -35,18 +35,22 @@ class Snapshot:
 
     @classmethod
     def claim(cls, root: Folder, base_name: str = BASE_NAME, run_id: str | None = None) -> Self:
-        """Take the first free name below ``root``, or the one that ``run_id`` took before.
+        """Take the first free name below ``root``, unless ``run_id`` has taken one before.
 
         A name is taken by creating a file in its folder, which only one job can succeed in.
         """
+        if earlier := cls.of_run(root, run_id):
+            return earlier
         taken = root.names()
-        if run_id:
-            for name in taken:
-                if (root / name).read_file(_CLAIM) == run_id:
-                    return cls(root / name)
         free = (root / name for name in snapshot_names(base_name) if name not in taken)
         return cls(next(folder for folder in free if folder.create_file(_CLAIM, run_id or "")))
 
+    @classmethod
+    def of_run(cls, root: Folder, run_id: str | None) -> Self | None:
+        """The snapshot that a run has started below ``root``, if any."""
+        folders = (root / name for name in (root.names() if run_id else ()))
+        return next((cls(each) for each in folders if each.read_file(_CLAIM) == run_id), None)
+
     @property
     def is_complete(self) -> bool:
         """Whether all of the snapshot's tables have been written."""

@@ -5,13 +5,15 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siteroster.folders import Folder
 from siteroster.functions.text import is_filled, or_empty
 from siteroster.scaling.joins import skew_join
 from siteroster.scaling.ordering import first_per_key, last_per_key, with_position
-from siteroster.sources.tables import read_tables
+from siteroster.sources.tables import SCHEMAS, table_path
 from siteroster.workspace import materialize
 
 TABLES = ("export_runs", "export_groups", "export_users", "export_categories")
+FILING_PREFIX = "filing-"
 
 RUN_KEY = ("run_id", "site_url")
 RUN_ORDER = ("saved_at", "run_id")
@@ -27,6 +29,11 @@ BUILTIN_GROUP_PREFIX = "b0000000-"
 BUILTIN_CATEGORY_PREFIX = "c0000000-"
 
 
+def filings_folder(spark: SparkSession, data_dir: str, filings: str | None = None) -> Folder:
+    """Where runs are filed: at ``filings`` if that is given, else within the data folder."""
+    return Folder(spark, filings or f"{data_dir}/filings")
+
+
 @dataclass(frozen=True)
 class Archive:
     """A choice of runs, and the sheet rows that belong to them.
@@ -40,9 +47,17 @@ class Archive:
     all_categories: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        """All finished runs of a data folder."""
-        return cls(*read_tables(spark, data_dir, *TABLES))
+    def read(cls, spark: SparkSession, data_dir: str, filings: str | None = None) -> Self:
+        """All finished runs: those of a data folder's tables, and those filed since.
+
+        Each filing is a data folder of its own, by default below the data folder's ``filings``.
+        """
+        filed = filings_folder(spark, data_dir, filings)
+        homes = [f"{filed.path}/{FILING_PREFIX}*"] if filed.names(f"{FILING_PREFIX}*") else []
+        if not filed.exists() or Folder(spark, table_path(data_dir, TABLES[0])).exists():
+            homes.append(data_dir)
+        readers = {name: spark.read.schema(SCHEMAS[name]) for name in TABLES}
+        return cls(*(readers[n].parquet(*(table_path(home, n) for home in homes)) for n in TABLES))
 
     def only(self, runs: DataFrame) -> Self:
         """The same archive with another choice of runs."""

@@ -1,37 +1,105 @@
 """Captures that arrive as a flat folder of HTML files, described by a manifest."""
 
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
+from typing import Self
+
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
+from siteroster.scaling.joins import broadcast_if_small, spread
 from siteroster.sources.tables import read_parquet
+from siteroster.workspace import new_folder
 
 # A file's outcome is the first of these that applies.
 UNLISTED = "unlisted"
 MISSING_FILE = "missing_file"
-HIDDEN_FILE = "hidden_file"
 BAD_ENCODING = "bad_encoding"
 OK = "ok"
 
+NAMES_AT_A_TIME = 50_000
+
+_BYTES_AT_A_TIME = 16 << 20
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, file_bytes`` from a flat folder, or from a ``.parquet`` table that packs one.
+@dataclass(frozen=True)
+class LooseFiles:
+    """The files of a flat folder, or of a ``.parquet`` table that packs one.
 
-    Spark's file source passes over two kinds of file without a word, and both are put back:
-    empty files, and names that start with ``_`` or ``.``. Spark cannot open the latter, so
-    their bytes are null. A flat folder can only be listed by one process, so pack a very large one.
+    Spark's file source passes over empty files and over names such as ``_layouts.html``. A real
+    folder's files are therefore opened by the tasks themselves, after any join of their names.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, path, "capture_files")
-    scan = spark.read.format("binaryFile").load(path)
-    read = scan.select(F.substring_index("path", "/", -1).alias("file_path"), "content")
-    listed = pa.table({"file_path": pa.array(Folder(spark, path).names(), pa.string())})
-    passed_over = spark.createDataFrame(listed).join(read, "file_path", "left_anti")
-    is_hidden = F.col("file_path").rlike(r"\A[_.]")
-    return passed_over.withColumn("file_bytes", F.when(~is_hidden, F.lit(b""))).union(read)
+
+    _entries: DataFrame
+    _folder_uri: str | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self:
+        """List the files, but no sub-folders, now. The names go to the shared folder in chunks."""
+        if path.rstrip("/").endswith(".parquet"):
+            return cls(read_parquet(spark, path, "capture_files"))
+        folder, listing = Folder(spark, path), Folder(spark, new_folder(spark, "listing"))
+        listing.create()
+        names = folder.file_names()
+        while chunk := list(islice(names, NAMES_AT_A_TIME)):
+            found = spark.createDataFrame(pa.table({"file_path": chunk}))
+            found.write.parquet(listing.path, mode="append")
+        entries = spark.read.schema("file_path string").parquet(listing.path)
+        return cls(entries, re.sub(r"\As3[an]:", "s3:", folder.uri()))
+
+    def contents(self) -> DataFrame:
+        """``file_path, file_bytes`` of every file."""
+        return self._with_bytes(self._entries)
+
+    def unlisted(self, manifest: DataFrame) -> DataFrame:
+        """``file_path, file_bytes`` of the files that the manifest does not describe."""
+        described = broadcast_if_small(manifest.select("file_path").distinct())
+        return self._with_bytes(self._entries.join(described, "file_path", "left_anti"))
+
+    def checked(self, manifest: DataFrame) -> DataFrame:
+        """One row per name in the folder or the manifest: its ``outcome``, and ``html`` if ok."""
+        outcome = (
+            F.when(F.isnull("url"), UNLISTED)
+            .when(~F.is_valid_utf8(F.col("file_bytes").cast("string")), BAD_ENCODING)
+            .otherwise(OK)
+        )
+        described = manifest.distinct()
+        missing = described.join(self._entries, "file_path", "left_anti")
+        present = broadcast_if_small(described).join(self._entries, "file_path", "right")
+        return (
+            self._with_bytes(present)
+            .withColumn("outcome", outcome)
+            .withColumn("html", F.when(F.col("outcome") == OK, file_text()))
+            .drop("file_bytes")
+            .unionByName(missing.withColumn("outcome", F.lit(MISSING_FILE)), True)
+        )
+
+    def _with_bytes(self, entries: DataFrame) -> DataFrame:
+        uri = self._folder_uri
+        if uri is None:
+            return entries
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, folder = FileSystem.from_uri(uri)
+            for batch in batches:
+                load, size = [], 0
+                for count, name in enumerate(batch["file_path"].to_pylist(), start=1):
+                    with store.open_input_stream(f"{folder}/{name}", compression=None) as file:
+                        load.append(file.read())
+                    size += len(load[-1])
+                    if size >= _BYTES_AT_A_TIME or count == batch.num_rows:
+                        rows = batch.slice(count - len(load), len(load))
+                        yield rows.append_column("file_bytes", pa.array(load, pa.binary()))
+                        load, size = [], 0
+
+        schema = entries.withColumn("file_bytes", F.lit(None).cast("binary")).schema
+        return spread(entries, ["file_path"]).mapInArrow(read, schema)
 
 
 def file_text() -> Column:
@@ -39,27 +107,3 @@ def file_text() -> Column:
     text = F.col("file_bytes").cast("string")
     rest = F.substr("file_bytes", F.lit(len(_BYTE_ORDER_MARK.encode()) + 1)).cast("string")
     return F.when(text.startswith(_BYTE_ORDER_MARK), rest).otherwise(text)
-
-
-def check_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per name in the folder or the manifest, with its ``outcome``, and ``html`` if ok."""
-    outcome = (
-        F.when(F.isnull("url"), UNLISTED)
-        .when(F.isnull("file_bytes"), HIDDEN_FILE)
-        .when(~F.is_valid_utf8(F.col("file_bytes").cast("string")), BAD_ENCODING)
-        .otherwise(OK)
-    )
-    described = manifest.distinct()
-    missing = described.join(files, "file_path", "left_anti")
-    return (
-        described.join(files, "file_path", "right")
-        .withColumn("outcome", outcome)
-        .withColumn("html", F.when(F.col("outcome") == OK, file_text()))
-        .drop("file_bytes")
-        .unionByName(missing.withColumn("outcome", F.lit(MISSING_FILE)), allowMissingColumns=True)
-    )
-
-
-def unlisted_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The files that the manifest does not describe."""
-    return files.join(manifest.select("file_path").distinct(), "file_path", "left_anti")

@@ -21,7 +21,7 @@ from siteroster.operators.captures import (
 )
 from siteroster.operators.sites import narrow_to_sites
 from siteroster.sources.feed import accepted_captures, parse_feed, read_feed, rejected_lines
-from siteroster.sources.files import file_text, read_files, unlisted_files
+from siteroster.sources.files import LooseFiles, file_text
 from siteroster.sources.tables import read_parquet, table_path
 
 # The formats, from the least to the most trusted when two captures have the same time.
@@ -64,7 +64,7 @@ def _scan_files(
 
     ``condense`` may replace ``html`` by something smaller before the join shuffles it.
     """
-    texts = read_files(spark, files).select("file_path", file_text().alias("html"))
+    texts = LooseFiles.at(spark, files).contents().select("file_path", file_text().alias("html"))
     described = read_parquet(spark, manifest, "capture_manifest").distinct()
     captures = described.join(condense(texts), "file_path", "left")
     return _pooled(captures.withColumnRenamed("file_path", "origin"), "files")
@@ -92,6 +92,8 @@ class CaptureSources:
     feed: str | None = None
     files: str | None = None
     manifest: str | None = None
+    url_prefix: str | None = None
+    """What all wanted URLs start with, if that is known. Parquet scans then skip the others."""
 
     def __post_init__(self) -> None:
         if not (self.captures or self.feed or self.files):
@@ -120,6 +122,8 @@ class CaptureSources:
             if path:
                 own = narrow_to_sites(scan_pages(spark, path, format), sites, layout)
                 relevant = of_kind(own, LISTING, DETAIL, layout=layout)
+                if self.url_prefix:
+                    relevant = relevant.where(F.col("url").startswith(self.url_prefix))
                 newest_by = ("url", *POOL_ORDER)
                 pages.append(read_pages(relevant, EXTRACTED, layout, POOL_ORDER, newest_by))
         if self.files:
@@ -130,12 +134,14 @@ class CaptureSources:
         pooled = reduce(DataFrame.unionByName, pages).drop("login_redirect")
         return latest_captures(pooled, POOL_ORDER)
 
-    def quarantine(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """What the scan leaves out: rejected ``lines``, and ``files`` that the manifest lacks."""
-        unfit = {}
-        if self.feed:
-            unfit["lines"] = rejected_lines(parse_feed(read_feed(spark, self.feed)))
-        if self.files:
+    def quarantine(self, spark: SparkSession) -> dict[str, Callable[[], DataFrame]]:
+        """Readers of what the scan leaves out: rejected ``lines``, and unlisted ``files``."""
+
+        def lines() -> DataFrame:
+            return rejected_lines(parse_feed(read_feed(spark, self.feed)))
+
+        def files() -> DataFrame:
             described = read_parquet(spark, self.manifest, "capture_manifest")
-            unfit["files"] = unlisted_files(read_files(spark, self.files), described)
-        return unfit
+            return LooseFiles.at(spark, self.files).unlisted(described)
+
+        return ({"lines": lines} if self.feed else {}) | ({"files": files} if self.files else {})

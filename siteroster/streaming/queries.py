@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteroster.folders import Folder
 from siteroster.functions.text import sha256
+from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.sources.tables import read_table
 from siteroster.streaming.base import CaptureJob, backfill
 from siteroster.streaming.extraction import GroupUsers, LatestCaptures, MemberSightings
@@ -15,7 +16,7 @@ from siteroster.workspace import new_folder
 
 
 def _backfilled(
-    spark: SparkSession, data_dir: str, job: type[CaptureJob], *inputs: DataFrame
+    spark: SparkSession, data_dir: str, job: type[CaptureJob], *inputs: DataFrame | SiteLayout
 ) -> DataFrame:
     folder = Folder(spark, new_folder(spark, "stream"))
     return backfill(job(folder, *inputs), read_table(spark, data_dir, "captures"))
@@ -28,26 +29,36 @@ def stream_latest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("url", "page_id", "fetched_at", "final_url", digest)
 
 
-def stream_group_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_users(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Keep the Users table current as listing and detail pages arrive."""
-    return _backfilled(spark, data_dir, GroupUsers, read_table(spark, data_dir, "sites"))
+    return _backfilled(spark, data_dir, GroupUsers, read_table(spark, data_dir, "sites"), layout)
 
 
-def stream_member_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_member_sightings(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Record everyone ever seen in each group, so that short-lived access leaves a trace."""
-    return _backfilled(spark, data_dir, MemberSightings)
+    return _backfilled(spark, data_dir, MemberSightings, layout)
 
 
-def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_health(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Count, hour by hour, the pages that loaded and those that failed in each way."""
-    return _backfilled(spark, data_dir, CaptureHealth)
+    return _backfilled(spark, data_dir, CaptureHealth, layout)
 
 
-def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crawl_sessions(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Group arriving captures into visits to a site, with their length and their failures."""
-    return _backfilled(spark, data_dir, CrawlSessions)
+    return _backfilled(spark, data_dir, CrawlSessions, layout)
 
 
-def stream_detail_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detail_followups(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Check that each listed group's page was captured within half an hour of its listing."""
-    return _backfilled(spark, data_dir, DetailFollowups)
+    return _backfilled(spark, data_dir, DetailFollowups, layout)

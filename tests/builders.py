@@ -105,6 +105,35 @@ def write_data_folder(path: Path, **tables: Iterable[Sequence]) -> str:
     return str(path)
 
 
+def export(
+    run_id: int,
+    members: Mapping[str, Iterable[str | None]],
+    grants: Mapping[str, Iterable[str | None]] | None = None,
+    site: str = SITE,
+    day: int = 0,
+    listed: Iterable[tuple] | None = None,
+) -> dict[str, list[tuple]]:
+    """One run's rows, by table. Names are the ids in capitals, unless groups are ``listed``."""
+
+    def named(uid: str | None) -> tuple:
+        return uid, uid and uid.upper()
+
+    sheets = {
+        "export_groups": listed or [(*named(group), "", "", "") for group in members],
+        "export_users": [(*named(g), *named(user)) for g in members for user in members[g]],
+        "export_categories": [(*named(c), *named(g)) for g in grants or {} for c in grants[g]],
+    }
+    return {"export_runs": [(run_id, site, "out", at(1440 * day))]} | {
+        name: [(run_id, row_no, site, *row) for row_no, row in enumerate(rows)]
+        for name, rows in sheets.items()
+    }
+
+
+def merged(*parts: Mapping[str, Iterable[tuple]]) -> dict[str, list[tuple]]:
+    """All rows of several sets of tables."""
+    return {name: [row for part in parts for row in part.get(name, ())] for name in SCHEMAS}
+
+
 def memberships(spark: SparkSession, groups: Mapping[str, Iterable], site: str = SITE) -> DataFrame:
     rows = [(site, group, str(user)) for group, users in groups.items() for user in users]
     return frame(spark, "site_url string, group_uid string, user_uid string", rows)

@@ -10,7 +10,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from siteroster import catalog
 from siteroster.folders import Folder
@@ -22,6 +22,11 @@ MANY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+RESULT_COLUMNS = dict(
+    line.split(": ")
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:]
+)
+
 _ONE_AT_A_TIME = Lock()
 
 
@@ -52,6 +57,19 @@ def stopping_before(pattern: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def parquet_paths_read() -> Iterator[list[str]]:
+    """Record every path that is opened as a Parquet table."""
+    paths, parquet = [], DataFrameReader.parquet
+
+    def record(reader: DataFrameReader, *opened: str, **options: object) -> DataFrame:
+        paths.extend(opened)
+        return parquet(reader, *opened, **options)
+
+    with mock.patch.object(DataFrameReader, "parquet", record):
+        yield paths
+
+
 def files_below(folder: Folder) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
     paths = Path(folder.path).rglob("*")
@@ -82,10 +100,18 @@ def sql_result(data_dir: Path | str, query: str, *statements: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def run_query(spark: SparkSession, name: str, data_dir: Path | str) -> DataFrame:
+    """The result of a named query, once it is seen to have the columns and types promised."""
+    result = catalog.queries()[name](spark, str(data_dir))
+    if name in RESULT_COLUMNS:
+        assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+    return result
+
+
 def assert_matches_sql(spark: SparkSession, name: str, data_dir: Path | str) -> int:
     """Compare a query with its SQL statement, and return their number of rows."""
     expected = sql_result(data_dir, f"FROM {name}", name)
-    actual = catalog.queries()[name](spark, str(data_dir))
+    actual = run_query(spark, name, data_dir)
     assert actual.columns == expected.column_names
     assert_same(actual, expected)
     return expected.num_rows

@@ -19,7 +19,7 @@ def run(spark, monkeypatch, capsys, tmp_path):
     """Runs a command, in which ``@`` stands for a folder of inputs, and gives what it printed."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     manifest = [(f"{row[0]}.html", row[1], None, None) for row in CAPTURES]
-    write_data_folder(tmp_path, captures=CAPTURES, capture_manifest=manifest)
+    write_data_folder(tmp_path, sites=[(1, SITE)], captures=CAPTURES, capture_manifest=manifest)
     (tmp_path / "sites.txt").write_text(f"{SITE}\n")
     lines = (json.dumps(dict(page_id=row[0], url=row[1], html=row[2])) for row in CAPTURES)
     (tmp_path / "feed.jsonl").write_text("\n".join(lines))
@@ -52,11 +52,21 @@ def test_extract(run, folder, source):
     )
 
 
-def test_sheets(run, folder):
-    command = f"sheets --site {SITE} --captures @/captures.parquet --output @/work --name audit"
+@pytest.mark.parametrize(
+    "source",
+    [
+        "--captures @/captures.parquet",
+        "--feed @/feed.jsonl",
+        "--files @/files --manifest @/capture_manifest.parquet",
+    ],
+)
+def test_sheets(run, folder, tmp_path, source):
+    command = f"sheets --site {SITE} {source} --output @/work --name audit"
     assert "https://TENANT.sharepoint.example/sites/NAME/" in run(command, exit_code=1)
     run(f"{command} --domain intranet.test")
     assert Snapshot(folder / "audit").is_complete
+    (sheet,) = tmp_path.glob("work/audit/sheets/*/sheet=Users/*.csv")
+    assert sheet.read_text() == "Group UID,Group Name,User UID,User Name\ng,G,someone,SOMEONE\n"
 
 
 @pytest.mark.parametrize(
@@ -86,3 +96,11 @@ def test_queries(run, folder):
     assert len(run("list").splitlines()) == len(catalog.queries())
     run("query latest_captures --data @ --output @/work")
     assert Snapshot(folder / "out").read("latest_captures").count() == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["listing_requests", "group_users", "effective_access", "last_good_users"]
+)
+def test_queries_take_the_domain(run, folder, name):
+    run(f"query {name} --data @ --domain intranet.test --output @/work")
+    assert_same(Snapshot(folder / "out").read(name).select("site_url"), [(SITE,)])

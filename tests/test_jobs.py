@@ -14,6 +14,7 @@ from siteroster.plans import jobs, merge
 from siteroster.plans.archiving import archive_extraction
 from siteroster.plans.incremental import IncrementalUsers
 from siteroster.plans.publish import CurrentExports
+from siteroster.sinks.datasets import read_dataset
 from siteroster.sinks.sheets import read_site_sheets
 from siteroster.sinks.snapshots import IncompleteSnapshot, Snapshot
 from siteroster.sources.archive import Archive
@@ -26,12 +27,14 @@ from tests.builders import (
     at,
     capture,
     detail,
+    export,
     frame,
     listing,
+    merged,
     site_list,
     write_data_folder,
 )
-from tests.support import assert_same, files_below, stopping_before
+from tests.support import assert_same, files_below, parquet_paths_read, stopping_before
 
 
 @pytest.fixture
@@ -61,7 +64,7 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling(spark, inputs, folder
     assert at_stop.items() <= at_end.items()
     assert start(output).folder.path == resumed.folder.path
     assert files_below(folder) == at_end
-    assert saved == ["_work/pages", "Users", "Groups", "Categories", "errors"]
+    assert saved == ["_work/sites", "_work/pages", "Users", "Groups", "Categories", "errors"]
 
     uninterrupted = start(replace(output, run_id=None))
     assert folder.names() == ["out", "out_1"]
@@ -69,24 +72,37 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling(spark, inputs, folder
     assert_same(jobs.saved_rows(resumed), jobs.saved_rows(uninterrupted))
 
 
+def test_a_resumed_run_keeps_the_inputs_that_it_started_with(spark, inputs, folder, tmp_path):
+    output = jobs.Output(folder.path, run_id="nightly")
+    with stopping_before("Groups"), pytest.raises(InterruptedError):
+        jobs.extract_memberships(spark, inputs[0], CaptureSources(inputs[1]), output)
+    edited = table_path(write_data_folder(tmp_path / "edited", sites=[(1, OTHER_SITE)]), "sites")
+    resumed = jobs.extract_memberships(spark, edited, CaptureSources("/no/longer/there"), output)
+    assert_same(resumed.read("Groups").select("site_url"), [(SITE,)] * 3)
+    assert_same(resumed.read("errors").select("site_url", "group_uid"), [(SITE, "b")])
+    assert jobs.extract_memberships(spark, "/gone", CaptureSources("/gone"), output).is_complete
+
+
 def test_one_site_saves_its_sheets_and_reports_failed_groups(spark, inputs, folder, caplog):
     (folder / "out").create()
-    snapshot = jobs.extract_one_site(spark, f" {SITE}/ ", inputs[1], folder.path)
+    snapshot = jobs.extract_one_site(spark, f" {SITE}/ ", CaptureSources(inputs[1]), folder.path)
     assert snapshot.folder.name == "out_1"
     categories = read_site_sheets(snapshot.part(jobs.SHEETS_FOLDER)).where("sheet = 'Categories'")
     first_column = [row.fields[0] for row in categories.orderBy("line_no").collect()]
     assert first_column == ["Category UID", *"ccdd"]
     assert_same(snapshot.read("errors").select("group_uid", "reason"), [("b", "missing_page")])
-    assert "1 group pages failed" in caplog.text
+    report = read_site_sheets(snapshot.part(jobs.REPORTS_FOLDER)).where("line_no = 1").first()
+    assert report.fields == ["detail", "b", "B", f"{SITE}{DETAIL_PATH}b", "missing_page"]
+    assert "group 'B' (b) failed: missing_page" in caplog.text
 
 
 def test_one_site_saves_nothing_without_a_valid_address_and_listing(spark, inputs, folder):
     with pytest.raises(
         jobs.InvalidSiteAddress, match="https://TENANT.sharepoint.example/sites/NAME/"
     ):
-        jobs.extract_one_site(spark, "it's not a site", inputs[1], folder.path)
+        jobs.extract_one_site(spark, "it's not a site", CaptureSources(inputs[1]), folder.path)
     with pytest.raises(jobs.ListingUnavailable, match="missing_page"):
-        jobs.extract_one_site(spark, OTHER_SITE, inputs[1], folder.path)
+        jobs.extract_one_site(spark, OTHER_SITE, CaptureSources(inputs[1]), folder.path)
     assert not folder.exists()
 
 
@@ -112,6 +128,20 @@ def test_the_users_table_follows_batches_in_any_order(spark, folder):
     assert users.batches == list("012345")
 
 
+def test_a_batch_of_one_capture_reads_only_its_own_buckets(spark, folder):
+    sites = [SITE.replace("pmo", f"s{number}") for number in range(40)]
+    captures = [listing(n, "g", site=site) for n, site in enumerate(sites)]
+    captures += [detail(100 + n, "g", "u", site=site) for n, site in enumerate(sites)]
+    users = IncrementalUsers(folder, site_list(spark, *sites), buckets=16)
+    users.apply("all", frame(spark, "captures", captures))
+    with parquet_paths_read() as paths:
+        users.apply("one", frame(spark, "captures", [detail(200, "g", "v", site=sites[0])]))
+
+    stored = {Path(path) for path in paths if ".full.all" in path}
+    assert 1 <= len(stored) <= 2 and all(path.match("pages/*/bucket=*") for path in stored)
+    assert_same(users.read().groupBy("user_uid").count(), [("u", 39), ("v", 1)])
+
+
 def test_a_batch_stopped_between_its_two_tables_is_finished_later(spark, folder):
     users = IncrementalUsers(folder, site_list(spark, SITE))
     captures = frame(spark, "captures", [listing(1, "a"), detail(2, "a", "u")])
@@ -144,6 +174,15 @@ def test_merging_groups_deletes_only_where_the_listing_was_read(spark, folder, f
     assert_same(table.read(), actions.where("action != 'deleted'").drop("action"))
 
 
+def test_a_merge_never_reports_changes_that_it_did_not_apply(spark, folder, fresh):
+    table = merge.groups_table(folder)
+    merge.merge_groups(table, fresh, "nightly")
+    assert_same(merge.merge_groups(table, fresh, "nightly").select("action"), [("unchanged",)] * 3)
+    later = Extraction.lazy(site_list(spark, SITE), frame(spark, "captures", [listing(1, "x")]))
+    with pytest.raises(ValueError, match="applied before"):
+        merge.merge_groups(table, later, "nightly")
+
+
 def test_merging_memberships_never_takes_a_failed_page_for_a_loss(spark, folder, fresh):
     expected = [
         (SITE, "ok", "same", "unchanged", "SAME"),
@@ -174,19 +213,41 @@ def test_published_tables_hold_the_newest_run_even_if_it_is_empty(spark, folder)
         assert_same(spark.sql("SELECT user_uid FROM published_test.users"), zip(users))
 
 
-def test_extractions_pile_up_as_runs_that_the_reviews_can_read(spark, inputs, folder, tmp_path):
+def test_publishing_writes_only_the_buckets_that_changed(spark, folder, tmp_path):
+    runs = [export(n, {"g": "u"}, site=SITE.replace("pmo", f"s{n}")) for n in range(20)]
+    runs.append(export(99, {"g": "vw"}, site=SITE.replace("pmo", "s0")))
+    whole = Archive.read(spark, write_data_folder(tmp_path / "in", **merged(*runs)))
+    exports, shown = CurrentExports(folder, buckets=4), []
+    for batch, chosen in enumerate(("run_id < 99", "run_id = 99")):
+        exports.load(str(batch), whole.only(whole.runs.where(chosen)))
+        exports.publish("bucket_test")
+        files = spark.sql("SELECT DISTINCT bucket, input_file_name() FROM bucket_test.users")
+        shown.append(set(files.collect()))
+    assert len(shown[0]) == 4 and len(shown[0] & shown[1]) == 3
+    users = spark.table("bucket_test.users").groupBy("user_uid").count()
+    assert_same(users, [("u", 19), ("v", 1), ("w", 1)])
+
+
+def test_extractions_are_filed_once_beside_the_given_runs(spark, inputs, tmp_path):
+    left_behind = {"export_users": [(2, 0, SITE, "a", "A", "orphan", "")]}
+    given = write_data_folder(tmp_path / "given", **merged(export(1, {"a": "t"}), left_behind))
     later = write_data_folder(tmp_path / "later", captures=[listing(1, "a"), detail(2, "a", "v")])
-    archive_extraction(spark, inputs[0], CaptureSources(inputs[1]), folder.path, at(0))
-    left_behind = frame(spark, "export_users", [(2, 0, SITE, "a", "A", "orphan", "")])
-    left_behind.write.mode("append").parquet(table_path(folder.path, "export_users"))
-    archive_extraction(spark, inputs[0], CaptureSources.of_folder(later), folder.path, at(1))
+    for _ in range(2):
+        filing = archive_extraction(spark, inputs[0], CaptureSources(inputs[1]), given, at(1))
+    for minute in (2, 3):
+        sources = CaptureSources.of_folder(later)
+        archive_extraction(spark, inputs[0], sources, given, at(minute), name="monday")
 
-    filed = Archive.read(spark, folder.path)
-    assert_same(filed.runs, [(1, SITE, "out", at(0)), (3, SITE, "out_1", at(1))])
+    filed = Archive.read(spark, given)
+    assert_same(
+        filed.runs, [(1, SITE, "out", at(0)), (3, SITE, "out_1", at(1)), (4, SITE, "out_2", at(2))]
+    )
     assert_same(
         membership_history(filed).select("user_uid", "valid_from", "valid_to"),
-        [("u", at(0), at(1)), ("v", at(1), None)],
+        [("t", at(0), at(1)), ("u", at(1), at(2)), ("v", at(2), None)],
     )
+    errors = read_dataset(filing / "errors").select("run_id", "group_uid", "reason")
+    assert_same(errors, [(3, "b", "missing_page")])
 
 
 def test_compaction_keeps_the_last_whole_capture_of_each_series(spark, tmp_path: Path):

@@ -99,15 +99,17 @@ def test_sheets_are_plain_csv_in_order_and_long_ones_continue(spark, folder, man
     }
     sites = [SITE, SITE.replace("pmo", "PMO"), OTHER_SITE]
     write_site_sheets(
-        frame(spark, "site_url string", zip(sites)), tables, folder, records_per_file=100
+        frame(spark, "site_url string", zip(sites)), tables, folder, records_per_file=20
     )
 
     assert len({name.lower() for name in folder.names("site=*")}) == 3
-    (home,) = (path.parent for path in Path(folder.path).glob("*/sheet=Users.100"))
-    for part, start in (("Users", 0), ("Users.100", 100), ("Users.200", 200)):
-        (file,) = (home / f"sheet={part}").glob("*.csv")
+    (home,) = Path(folder.path).glob("site=acme.pmo.*")
+    assert {path.name for path in home.iterdir()} == {f"sheet={sheet}" for sheet in HEADERS}
+    files = sorted(home.glob("sheet=Users/*.csv"))
+    assert len({file.name.split("-")[1] for file in files}) > 1
+    for file, start in zip(files, range(0, 250, 20), strict=True):
         with file.open(newline="", encoding="utf-8") as text:
-            assert list(csv.reader(text)) == [[*HEADERS["Users"].values()], *records[start:][:100]]
+            assert list(csv.reader(text)) == [[*HEADERS["Users"].values()], *records[start:][:20]]
     assert_same(
         read_site_sheets(folder),
         [(site, sheet, 0, [*HEADERS[sheet].values()]) for site in sites for sheet in HEADERS]
@@ -115,9 +117,12 @@ def test_sheets_are_plain_csv_in_order_and_long_ones_continue(spark, folder, man
     )
 
 
-def test_a_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark, folder):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark, folder, bucketed):
     schema, draw = "k int, v int", random.Random(0)
-    table, model, past = KeyedTable(folder, schema, ["k"], check_every=2), [], []
+    bucket_by = F.col("k") if bucketed else None
+    table = KeyedTable(folder, schema, ["k"], check_every=2, bucket_by=bucket_by, buckets=3)
+    model, past = [], []
     for batch in map(str, range(8)):
         rows = [(draw.randrange(8), draw.randrange(3)) for _ in range(draw.randrange(6))]
         gone = [(draw.randrange(8),) for _ in range(2)]
@@ -126,7 +131,10 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark,
         model = [row for row in model if row[0] not in touched] + [(*row, batch) for row in rows]
         past.append((table.read(), [row[:2] for row in model]))
 
-    reopened = KeyedTable(folder, schema, ["k"])
+    reopened = KeyedTable(folder, schema, ["k"], bucket_by=bucket_by)
+    for key in range(3 if bucketed else 0):
+        near = reopened.read_near(frame(spark, "k int", [(key,)]))
+        assert_same(near, [row[:2] for row in model if row[0] % 3 == key])
     assert not reopened.apply("3", frame(spark, schema, [(1, 99)]))
     assert len(folder.names("*.full.*")) == 3
     for earlier_read, rows in past:

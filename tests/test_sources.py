@@ -1,26 +1,32 @@
 """JSON Lines and loose files. The damaged lines and files here are made up for the tests."""
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
+from siteroster.operators.captures import content_selectors
+from siteroster.operators.html import html_container_items
 from siteroster.plans import intake, jobs
 from siteroster.sources.feed import parse_feed, read_feed
+from siteroster.sources.files import LooseFiles
 from siteroster.sources.pool import CaptureSources, scan_pages
-from siteroster.sources.tables import table_path
+from siteroster.sources.tables import read_parquet, read_table, table_path
 from tests.builders import (
     LOGIN,
     SITE,
     START,
     arrow_table,
+    capture,
     detail,
+    detail_page,
     frame,
     listing,
     site_list,
     write_data_folder,
 )
-from tests.support import assert_same, settings
+from tests.support import assert_same, executed_plan, settings
 
 GOOD = '{"page_id": 1, "url": "u"}'
 
@@ -29,12 +35,22 @@ def line(**fields: object) -> str:
     return json.dumps(json.loads(GOOD) | fields)
 
 
+def with_raw(key: str, value: str) -> str:
+    return f'{GOOD[:-1]}, "{key}": {value}}}'
+
+
 def test_only_one_strict_well_typed_object_is_accepted(spark):
+    arrays, objects = "[" * 200_000 + "]" * 200_000, '{"a":' * 200_000 + "1" + "}" * 200_000
     accepted = [
+        *(with_raw("other", value) for value in ("9" * 1100, arrays, objects)),
+        with_raw("other", f'{arrays}, "html": "[text]"'),
         GOOD, f" {GOOD}\r", line(page_id=-(2**63)), line(url="", html=None, fetched_at=None),
         line(other={"url": 5}, URL=7), line(fetched_at="2024-02-29T23:59:59Z"),
     ]
     rejected = [
+        with_raw("html", arrays), with_raw("final_url", objects), with_raw("other", arrays[:-1]),
+        f"{GOOD},{with_raw('html', arrays)}", GOOD.replace("1", "9" * 1100),
+        with_raw("html", arrays[:150_000]), with_raw("html", objects) + " x",
         "", " ", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD + " x", GOOD * 2, f"{GOOD},{GOOD}",
         GOOD + "]", GOOD + ',{"_seal": "1"}]', GOOD.replace('"', "'"), GOOD.replace("}", ",}"),
         GOOD.replace("1", "01"), line(other=float("nan")), '{"Page_id": 1, "url": "u"}',
@@ -50,8 +66,11 @@ def test_only_one_strict_well_typed_object_is_accepted(spark):
     ]
     parsed = parse_feed(frame(spark, "capture_feed", enumerate(accepted + rejected)))
     assert_same(
-        parsed.selectExpr("json_text", "accepted", "page_id is null and url is null"),
-        [(text, text in accepted, text in rejected) for text in accepted + rejected],
+        parsed.selectExpr("line_id", "json_text", "accepted", "page_id is null and url is null"),
+        [
+            (line_id, text if text in rejected else None, text in accepted, text in rejected)
+            for line_id, text in enumerate(accepted + rejected)
+        ],
     )
 
 
@@ -78,7 +97,8 @@ def test_lines_keep_their_file_order_across_splits(spark, tmp_path):
     assert [row.json_text for row in ordered] == lines
 
 
-def test_no_file_of_a_real_folder_is_lost(spark, tmp_path):
+def test_no_file_of_a_real_folder_is_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("siteroster.sources.files.NAMES_AT_A_TIME", 4)
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
     files = {
         "a b%20é+.html": ("é".encode(), "ok", "é"),
@@ -86,16 +106,19 @@ def test_no_file_of_a_real_folder_is_lost(spark, tmp_path):
         "empty.html": (b"", "ok", ""),
         "latin.html": ("é".encode("latin-1"), "bad_encoding", None),
         "surrogate.html": (b"\xed\xa0\x80", "bad_encoding", None),
-        "_hidden.html": (b"x", "hidden_file", None),
+        "_layouts_a.html": (b"a", "ok", "a"),
+        ".hidden.html": (b"hidden", "ok", "hidden"),
+        "b.html._COPYING_": (b"b", "ok", "b"),
+        "a:[1]{2}*.gz": (b"plain", "ok", "plain"),
         "stray.html": (b"", "unlisted", None),
     }
-    (tmp_path / "files").mkdir()
+    (tmp_path / "my filés" / "gone.html").mkdir(parents=True)
     for name, (content, *_) in files.items():
-        (tmp_path / "files" / name).write_bytes(content)
+        (tmp_path / "my filés" / name).write_bytes(content)
     described = [(name, "u", None, None) for name in [*files, "gone.html"] if name != "stray.html"]
     pq.write_table(arrow_table("capture_manifest", described * 2), tmp_path / "manifest")
 
-    paths = (str(tmp_path / name) for name in ("files", "manifest", "loaded"))
+    paths = (str(tmp_path / name) for name in ("my filés", "manifest", "loaded"))
     snapshot = intake.load_files(spark, *paths)
     assert_same(
         snapshot.read("captures").select("file_path", "html"),
@@ -154,6 +177,25 @@ def test_a_bad_newest_file_fails_its_page_and_no_older_file_stands_in(spark, tmp
     )
 
 
+def test_thousands_of_large_pages_in_a_row_group_fit_in_the_heap(spark, tmp_path):
+    page = detail_page(["someone"]) + f'<input type="hidden" value="{"x" * 200_000}">'
+    rows = (capture(number, "u", f"{page}{number}") for number in range(4200))
+    first = tmp_path / "0.parquet"
+    pq.write_table(arrow_table("captures", rows), first, compression="zstd", write_batch_size=8)
+    for copy in range(1, 4):
+        (tmp_path / f"{copy}.parquet").hardlink_to(first)
+    captures = read_parquet(spark, str(tmp_path), "captures")
+    items = html_container_items(captures, {"users": content_selectors()["users"]}, False)
+    assert items.count() == 4 * 4200
+
+
+def test_packed_files_meet_their_manifest_without_a_shuffle(spark, data_root, many_tasks):
+    data_dir = str(data_root / "sf0.001")
+    files = LooseFiles.at(spark, table_path(data_dir, "capture_files"))
+    plan = executed_plan(files.checked(read_table(spark, data_dir, "capture_manifest")))
+    assert re.search(r"BroadcastHashJoin .*RightOuter, BuildLeft", plan)
+
+
 def test_incomplete_sources_are_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         CaptureSources()
