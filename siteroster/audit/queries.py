@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteroster.audit import access, changes, estimates, findings, sampling, sizes
+from siteroster.audit import access, changes, estimates, findings, revocation, sampling, sizes
 from siteroster.folders import Folder
+from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.plans.extraction import Extraction
 from siteroster.sinks.datasets import read_dataset, write_dataset
 from siteroster.sources.archive import Archive
@@ -11,8 +12,9 @@ from siteroster.sources.tables import read_table, read_tables
 from siteroster.workspace import new_folder
 
 
-def _extraction(spark: SparkSession, data_dir: str) -> Extraction:
-    return Extraction.run(*read_tables(spark, data_dir, "sites", "captures")).materialized()
+def _extraction(spark: SparkSession, data_dir: str, layout: SiteLayout) -> Extraction:
+    sites, captures = read_tables(spark, data_dir, "sites", "captures")
+    return Extraction.run(sites, captures, layout=layout).materialized()
 
 
 def _current(spark: SparkSession, data_dir: str) -> Archive:
@@ -25,15 +27,19 @@ def _saved(table: DataFrame, name: str) -> DataFrame:
     return read_dataset(folder)
 
 
-def effective_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_access(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Say from the captured pages which user reaches which category, and through which groups."""
-    return access.effective_access(_extraction(spark, data_dir))
+    return access.effective_access(_extraction(spark, data_dir, layout))
 
 
-def access_drift_since_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_drift_since_export(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """List the categories that users gained or lost since their site was last exported."""
     archive = Archive.read(spark, data_dir)
-    return access.access_drift_since_export(_extraction(spark, data_dir), archive)
+    return access.access_drift_since_export(_extraction(spark, data_dir, layout), archive)
 
 
 def category_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +112,17 @@ def joiners_movers_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.joiners_movers_leavers(Archive.read(spark, data_dir))
 
 
+def revocation_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check in later exports what became of each membership that auditors judged a mistake."""
+    reviews = read_table(spark, data_dir, "membership_reviews")
+    return revocation.revocation_followup(reviews, Archive.read(spark, data_dir))
+
+
+def lingering_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find hand-given memberships of accounts that have left all directory-fed groups."""
+    return revocation.lingering_access(Archive.read(spark, data_dir))
+
+
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of the accounts per tenant and month; estimate licence counts from them."""
     sketches = _saved(estimates.user_sketches(Archive.read(spark, data_dir)), "sketches")

@@ -26,6 +26,10 @@ SCHEMAS = {
         f"{_SHEET_ROW}, category_uid string, category_name string, "
         "group_uid string, group_name string"
     ),
+    "membership_reviews": (
+        "review_id bigint, site_url string, group_uid string, user_uid string, "
+        "verdict string, reviewed_at timestamp"
+    ),
 }
 
 

@@ -68,6 +68,7 @@ class AwkwardTables(random.Random):
         return {
             "sites": list(enumerate(addresses)),
             "captures": captures,
+            "membership_reviews": AwkwardTables(0)._reviews(),
             "capture_feed": [(line_id, self._line()) for line_id in range(60)],
             "pages": [(1, "same", menu * 2), (2, "same", menu[:40]), (3, None, None), (4, "x", "")],
             **self._files(),
@@ -141,6 +142,13 @@ class AwkwardTables(random.Random):
                     tables[name].append((run_id, row_no, owner, *row))
         return tables
 
+    def _reviews(self) -> list[tuple]:
+        verdicts = [*["mistake"] * 4, "keep", "Mistake", "", None]
+        times = [FETCH_TIMES[1], *SAVE_TIMES]
+        choices = (SITES + NO_SITES, GROUPS, [None, *USERS], verdicts, times)
+        reviews = [(review_id, *map(self.choice, choices)) for review_id in range(900)]
+        return reviews + reviews[:40]
+
     def _sheets(self) -> dict[str, list[tuple]]:
         feeds = [None, "", "DIR\\a", "DIR\\a", "dir\\a"]
         groups = [
