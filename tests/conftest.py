@@ -1,15 +1,16 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from siteroster import build_session
 from siteroster.folders import Folder
-from tests.support import MANY_TASKS, settings
+from tests.builders import merged, write_data_folder
+from tests.support import MANY_TASKS, run_query, settings
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +48,13 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     with settings(spark, MANY_TASKS):
         yield
+
+
+@pytest.fixture
+def ask(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a named query over a data folder that holds just the given rows."""
+
+    def run(name: str, *parts: Mapping, **tables: list[tuple]) -> DataFrame:
+        return run_query(spark, name, write_data_folder(tmp_path / name, **merged(*parts, tables)))
+
+    return run

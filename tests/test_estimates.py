@@ -6,10 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from siteroster.audit import estimates, queries
+from siteroster.audit import estimates
 from siteroster.workspace import materialize
 from tests.builders import SITE, archive
-from tests.support import assert_same, bag, sql_result
+from tests.support import assert_same, bag, run_query, sql_result
 
 
 def test_distinct_users_are_within_five_percent(spark, data_root):
@@ -21,7 +21,7 @@ def test_distinct_users_are_within_five_percent(spark, data_root):
         "ordered_runs",
         "run_memberships",
     )
-    found = queries.approx_distinct_users(spark, str(data_root / "sf0.1"))
+    found = run_query(spark, "approx_distinct_users", data_root / "sf0.1")
     estimated = {(tenant, period): count for tenant, period, count in bag(found)}
     assert len(estimated) == exact.num_rows
     for tenant, period, count in bag(exact):
@@ -50,7 +50,7 @@ def test_size_quantiles_are_within_half_a_percent_of_rank(spark, data_root):
     months = defaultdict(list)
     for month, size in bag(exact).elements():
         months[month].append(size)
-    found = bag(queries.approx_group_size_quantiles(spark, str(data_root / "sf0.1")))
+    found = bag(run_query(spark, "approx_group_size_quantiles", data_root / "sf0.1"))
     assert {row[:2] for row in found} == {(month, p) for month in months for p in (50, 90, 99)}
     for month, percentile, count, estimate in found:
         sizes = months[month]

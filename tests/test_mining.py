@@ -10,11 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from siteroster.audit.revocation import standing_reviews
 from siteroster.mining import clusters, overlap, peers, queries, removal, roles, rules
 from siteroster.scaling.sets import SetFamily
 from siteroster.sources.archive import GROUP_KEY, MEMBERSHIP_KEY, Archive
+from siteroster.sources.tables import read_table
 from tests.builders import OTHER_SITE, SITE, archive, frame, memberships
-from tests.support import assert_same, bag, sql_result
+from tests.support import assert_same, bag, run_query, sql_result
 
 
 def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
@@ -104,7 +106,7 @@ def test_suggestions_find_held_out_memberships(spark, data_root):
             held[site, user].add(group)
             on_site[site].add(group)
     suggested = defaultdict(dict)
-    found = bag(queries.membership_suggestions(spark, str(data_root / "sf0.1")))
+    found = bag(run_query(spark, "membership_suggestions", data_root / "sf0.1"))
     for site, user, number, group, score in sorted(found.elements()):
         assert number == len(suggested[site, user]) + 1
         assert all(score <= earlier for earlier in suggested[site, user].values())
@@ -123,8 +125,17 @@ def test_suggestions_find_held_out_memberships(spark, data_root):
     assert len(hits) > 500 and sum(hits) / len(hits) > 0.85
 
 
-def test_removal_scores_rank_real_removals_high(spark, data_root):
-    scored = queries.membership_removal_model(spark, str(data_root / "sf0.1"))
+def test_removal_scores_rank_real_removals_high(spark, data_root, monkeypatch):
+    fit, models = removal.fit_to_convergence, []
+
+    def fit_and_keep(*arguments):
+        models.append(fit(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(removal, "fit_to_convergence", fit_and_keep)
+    scored = run_query(spark, "membership_removal_model", data_root / "sf0.1")
+    *_, before_last, last = models[0].summary.objectiveHistory
+    assert before_last - last < removal.TOLERANCE * last
     expected = sql_result(
         data_root / "sf0.1",
         """SELECT site_url, group_uid, user_uid, run_id, now.tenant IS NULL
@@ -230,6 +241,14 @@ def test_memberships_added_at_random_score_as_unusual(spark, data_root):
     assert area_under_roc(result.score, result.index.isin([row[1:] for row in strays])) > 0.9
 
 
+def test_memberships_that_auditors_reject_score_as_unusual(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    verdicts = standing_reviews(read_table(spark, data_dir, "membership_reviews"))
+    scored = queries.unusual_memberships(spark, data_dir)
+    result = scored.join(verdicts, [*MEMBERSHIP_KEY]).toPandas()
+    assert area_under_roc(result.score, result.verdict == "mistake") > 0.75
+
+
 @pytest.mark.parametrize("job", [peers.unusual_memberships, removal.membership_removal_model])
 def test_an_empty_archive_gives_no_scores(spark, job):
     assert job(archive(spark, [])).isEmpty()
