@@ -32,7 +32,7 @@ CORPUS_BYTES_PER_BIN = 1 << 20
 # Small homes share a suffix array up to this size, at which sorting still stays in the CPU's cache.
 ARRAY_BYTES = 12 << 10
 
-# The windows that start from ``start`` up to ``stop`` in a block. Without content, they are repeats.
+# The windows that start from ``start`` up to ``stop`` in a block; repeats if without content.
 _PIECES = "block int, start long, stop long, rank long, home long, content binary"
 _PIECE_TYPES = {"block": pa.int32(), "content": pa.binary()}
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
@@ -76,7 +76,7 @@ def remove_repeats(
 def _gather(
     pieces: DataFrame, bins: int, work: Callable[[pa.Table], Iterable[pa.Table]]
 ) -> DataFrame:
-    """Bring pieces together by home or content; turn copies into repeats and ``work`` on the rest."""
+    """Bring pieces together by home or content; turn copies into repeats, ``work`` on the rest."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _piece_table([], [], [])
@@ -102,7 +102,8 @@ def _sort_or_split(pieces: pa.Table, length: int) -> Iterator[pa.Table]:
     frequent = pieces["home"].to_numpy() == anchors.FREQUENT
     yield _single_windows(pieces.filter(frequent), length)
     housed = pieces.filter(~frequent).sort_by("home")
-    sizes, homes = pc.binary_length(housed["content"]).to_numpy(), run_heads(housed["home"].to_numpy())
+    sizes = pc.binary_length(housed["content"]).to_numpy()
+    homes = run_heads(housed["home"].to_numpy())
     firsts = homes[run_heads((np.cumsum(sizes) - sizes)[homes] // ARRAY_BYTES)]
     for first, end in pairwise([*firsts, housed.num_rows]):
         yield _repeats_among(housed[first:end], length)
@@ -139,7 +140,10 @@ def _cut_pieces(block: pa.Table, homes: pa.Table, router: Anchors) -> pa.Table:
         home=home[heads],
         content=[text.data[first:end] for first, end in zip(start.tolist(), ends.tolist())],
     )
-    return pa.concat_tables(_merge_copies(pieces))
+    firsts, copies = _merge_copies(pieces)
+    number, start, stop = (copies[name].to_numpy() for name in ("block", "start", "stop"))
+    heads, start, stop = _joined_runs(start, stop, number)
+    return pa.concat_tables([firsts, _piece_table(number[heads], start, stop)])
 
 
 def _distinct(pieces: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -152,12 +156,14 @@ def _distinct(pieces: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _merge_copies(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The pieces that no smaller id has as a whole, and the others as repeats."""
+    """The pieces that no smaller id has as a whole, and the others as repeats.
+
+    The rows do not depend on the order of the pieces, so a task that is run again gives the same.
+    """
     _, first, number = _distinct(pieces)
     later = pieces["rank"].to_numpy() > first[number]
-    block, start, stop = (pieces[name].to_numpy()[later] for name in ("block", "start", "stop"))
-    heads, start, stop = _joined_runs(start, stop, block)
-    return pieces.filter(~later), _piece_table(block[heads], start, stop)
+    places = pieces.select(["block", "start", "stop"]).filter(later)
+    return pieces.filter(~later), _piece_table(*places.columns)
 
 
 def _single_windows(pieces: pa.Table, length: int) -> pa.Table:
@@ -199,7 +205,8 @@ def _cut_out(block: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
     # No window is in two runs, so the starts and the stops ascend together.
     start, stop = np.sort(repeats["start"]), np.sort(repeats["stop"]) + length - 1
     document = text.document_at(start)
-    heads, start, stop = _joined_runs(start, np.minimum(stop, np.r_[start[1:], stop[-1:]]), document)
+    up_to_next = np.minimum(stop, np.r_[start[1:], stop[-1:]])
+    heads, start, stop = _joined_runs(start, up_to_next, document)
     spans = [[] for _ in range(text.rows.num_rows)]
     for row, first, end in zip(document[heads].tolist(), start.tolist(), stop.tolist()):
         spans[row].append((first, end))
