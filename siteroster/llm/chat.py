@@ -27,6 +27,7 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
+_PAGE = 1024
 _ATTACHMENTS = "array<struct<placeholder string, type string, uri string, tokens long>>"
 
 
@@ -92,8 +93,8 @@ class PartVisitor:
 
 def text_parts(text: Column) -> Column:
     """The ``parts`` of a turn that is one plain text."""
-    given = {"type": F.lit("text"), "text": text}
-    part = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
+    given = {"type": "text", "text": text}
+    part = (F.lit(given.get(name)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
     return F.array(F.struct(*part))
 
 
@@ -158,9 +159,15 @@ def read_turns(text: Column) -> Column:
 
 def read_masked(text: Column, spans: Column) -> Column:
     """What each of the loss spans covers, unescaped."""
-    return F.transform(
-        spans, lambda span: unescape(text.substr(span["start"] + 1, span["stop"] - span["start"]))
-    )
+
+    def read(pages: Column, span: Column) -> Column:
+        first, last = (F.floor(span[edge] / _PAGE).cast("int") for edge in ("start", "stop"))
+        near = F.array_join(F.transform(F.sequence(first, last), lambda at: F.get(pages, at)), "")
+        return unescape(near.substr(span["start"] % _PAGE + 1, span["stop"] - span["start"]))
+
+    # Spark finds a code point by counting from the start, so the text is first cut into pages.
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
+    return let(pages, lambda cut: F.transform(spans, lambda span: read(cut, span)))
 
 
 def escape(text: Column) -> Column:

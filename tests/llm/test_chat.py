@@ -81,10 +81,8 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark):
     ]
     rng.shuffle(rows)
     formatted = chat.format_conversations(turns(spark, rows))
-    assert_same(
-        read_back(formatted),
-        [(n, talk, [text for role, text in talk if role == "assistant"]) for n, talk in talks.items()],
-    )
+    answers = {n: [text for role, text in talks[n] if role == "assistant"] for n in talks}
+    assert_same(read_back(formatted), [(n, talks[n], answers[n]) for n in talks])
     for row in formatted.collect():
         assert [row.text.count(control) for control in chat.CONTROL_STRINGS] == [12, 0, 0, 0, 0]
 
@@ -108,3 +106,11 @@ def test_nulls_ties_repeats_and_long_turns(spark):
         ],
     )
     assert chat.format_conversations(turns(spark, [])).isEmpty()
+
+
+def test_a_conversation_of_very_many_turns(spark):
+    text = F.concat(F.repeat(F.lit("🙂a"), 100), F.col("id").cast("string"))
+    many = spark.range(40_000).selectExpr("id", "id % 1 as conv_id", "id as turn")
+    many = many.withColumns({"role": F.lit("assistant"), "parts": chat.text_parts(text)})
+    ((_, read, masked),) = read_back(chat.format_conversations(many)).collect()
+    assert masked == [turn.content for turn in read] == [f"{'🙂a' * 100}{n}" for n in range(40_000)]
