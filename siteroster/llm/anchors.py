@@ -85,7 +85,7 @@ class Anchors:
         return start, np.minimum(stop[run], start + self.length), anchor.view(np.int64)
 
     def sightings(self, block: pa.Table) -> pa.Table:
-        """For each bucket, a block's distinct anchors: where, how often, and if in two documents."""
+        """For each bucket, a block's distinct anchors: where, how often, if in two documents."""
         text = BlockText.of(block)
         start, _, anchor = self.runs(text)
         order = np.argsort(anchor)

@@ -45,7 +45,8 @@ class Blocks:
 
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """Call ``work(block)`` for every block."""
-        return dealt(self.frame, "block", self.count).applyInArrow(lambda block: work(block), schema)
+        blocks = dealt(self.frame, "block", self.count)
+        return blocks.applyInArrow(lambda block: work(block), schema)
 
     def apply_with(
         self,

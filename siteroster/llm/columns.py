@@ -25,7 +25,7 @@ def word_count() -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing the value once even if the body uses it for every array element."""
+    """``body(value)``, computing the value once even if the body uses it for each element."""
     return F.transform(F.array(value), body)[0]
 
 

@@ -32,7 +32,7 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence and one of its wordings. Each passage takes its closest
     template, if that reaches ``threshold``. ``licenses`` lists, sorted, all that are found, and the
-    other columns give the closest match; ties go to the licence, then the passage, that sorts first.
+    other columns give the closest match; ties go to the licence, then passage, that sorts first.
 
     Without a match, as for null and empty texts, the list is empty and the rest is null. Repeated
     rows and null ids are scanned like any other, and an empty table gives no rows.
@@ -54,9 +54,8 @@ def scan_licenses(
         def compare(template: Column) -> Column:
             shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
             dice = 2 * shared / (size + F.size(template["bigrams"]))
-            return F.struct(
-                (-dice).alias("rank"), template["license"].alias("license"), passage.alias("passage")
-            )
+            name = template["license"].alias("license")
+            return F.struct((-dice).alias("rank"), name, passage.alias("passage"))
 
         known = F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
         best = F.array_min(F.transform(F.filter(index, fits), compare))

@@ -58,8 +58,8 @@ class PatriciaTrie:
         if terminal.spilled:
             return [(key, owner)]
         if terminal.owner:
-            first = min(terminal.owner, owner, key=lambda each: each.identifier)
-            terminal.owner = Owner(first.identifier, first.row, terminal.owner.copies + owner.copies)
+            first, other = sorted((terminal.owner, owner), key=lambda each: each.identifier)
+            terminal.owner = Owner(first.identifier, first.row, first.copies + other.copies)
             return []
         terminal.owner = owner
         for node in path:

@@ -1,7 +1,7 @@
 """Token counts of documents, and of the fields or sections within them.
 
-Encoding sections one by one would miscount, since tokens form across their borders. Each document is
-therefore encoded once, and its tokens are joined to the sections by their places in the text.
+Encoding sections one by one would miscount, since tokens form across their borders. Each document
+is therefore encoded once, and its tokens are joined to the sections by their places in the text.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -47,7 +47,7 @@ def paragraphs(column: str = "text") -> Column:
 
 
 def fields(*columns: str, separator: str = "\n") -> Column:
-    """The sections of a document made of several columns. A separator goes with the field before."""
+    """The sections of a document made of several columns. A separator ends the field before."""
     ends = [separator] * (len(columns) - 1) + [""]
     parts = (F.concat(or_empty(name), F.lit(end)) for name, end in zip(columns, ends))
     return F.array(*map(_section, columns, parts))

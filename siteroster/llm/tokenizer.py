@@ -25,13 +25,13 @@ _GAP = re.compile(r"[^\S\x1c-\x1f]{2,}")
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The content of a rank file, one base64 token and its id per line. It travels with the tasks."""
+    """The content of a rank file, one base64 token and its id per line. It travels with tasks."""
 
     rank_file: bytes = field(repr=False)
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
-        """Read a rank file; by default, the usual one in the folder that ``TOKENIZER_DIR`` names."""
+        """Read a rank file; by default, the usual one in the folder ``TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
         return cls(file.read_bytes())
 

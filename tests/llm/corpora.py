@@ -39,6 +39,6 @@ def prose(rng: random.Random, words: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], extra: str = "") -> DataFrame:
-    """Rows of ``doc_id, text`` and the ``extra`` fields, followed by columns with clashing names."""
+    """Rows of ``doc_id, text`` and the ``extra`` fields, then columns with clashing names."""
     frame = spark.createDataFrame(list(rows), f"doc_id long, text string{extra and ', '}{extra}")
     return frame.coalesce(3).select("*", *(F.lit("clash").alias(name) for name in CLASHING_NAMES))

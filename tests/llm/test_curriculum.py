@@ -27,7 +27,12 @@ def test_the_excess_of_small_sources_is_shared_again(spark):
     # Of 1000 words, "é" can give 30. That raises "a" above its 330, and the others halve the rest.
     assert_same(
         mix.documents.groupBy("source", "source_size", "target").sum("taken"),
-        [("Z", 700, 320.0, 320), ("a", 110, 330.0, 330), ("é", 10, 30.0, 30), (None, 180, 320.0, 320)],
+        [
+            ("Z", 700, 320.0, 320),
+            ("a", 110, 330.0, 330),
+            ("é", 10, 30.0, 30),
+            (None, 180, 320.0, 320),
+        ],
     )
 
 
@@ -58,7 +63,8 @@ def test_the_order_follows_the_schedule_whatever_the_partitioning(spark, many_ta
 def test_odd_rows_and_odd_schedules(spark):
     rows = [(*row, None) for row in ODD_ROWS]
     rows += [(n, "two words", name) for n, name in enumerate(["unplanned", "negative", "blank"])]
-    plan = [(None, [1.0, None]), (None, [0.5]), ("negative", [-1.0]), ("blank", []), ("absent", [9.0])]
+    plan = [(None, [1.0, None]), (None, [0.5]), ("negative", [-1.0])]
+    plan += [("blank", []), ("absent", [9.0])]
     frame = documents(spark, rows, "source string")
     found = mix_sources(frame, schedule(spark, plan), word_count(), share=50).documents
     assert bag(found, "doc_id", "source") == Counter((n, source) for n, _, source in rows)

@@ -11,7 +11,7 @@ from siteroster.llm.kneser_ney import END, START, KneserNey
 from siteroster.llm.quality import classify_quality
 from siteroster.llm.tables import read_table, trusted_ids
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import executed_plan
+from tests.support import bag, executed_plan
 
 
 class PlainModel:
@@ -107,7 +107,7 @@ def test_held_out_good_documents_stay_and_most_junk_goes(spark, data_root):
     training = trusted_ids(spark, data_dir).where("doc_id % 2 = 0")
     verdicts = classify_quality(read_table(spark, data_dir, "documents"), training)
     held_out = read_table(spark, data_dir, "labels").join(training, "doc_id", "anti")
-    outcomes = Counter((row.quality, row.kept) for row in verdicts.join(held_out, "doc_id").collect())
+    outcomes = bag(verdicts.join(held_out, "doc_id"), "quality", "kept")
     assert outcomes[1, True] >= 0.98 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] >= 0.75 * (outcomes[0, True] + outcomes[0, False])
 

@@ -37,7 +37,8 @@ def clustered_codes(seed, count):
     rng = random.Random(seed)
     codes = [0, 2**64 - 1, rng.getrandbits(64)]
     while len(codes) < count:
-        codes.append(rng.choice(codes) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))))
+        flipped = rng.sample(range(64), rng.randint(1, 4))
+        codes.append(rng.choice(codes) ^ sum(1 << bit for bit in flipped))
     return sorted(set(codes))
 
 
@@ -46,7 +47,8 @@ def test_the_trie_finds_each_close_pair_once(budget):
     codes = clustered_codes(budget, 400)
     paths = np.array(codes, np.uint64).view(np.int64)
     whole = np.array([[0], [len(codes)], [0], [len(codes)]])
-    found = [(codes[i], codes[j]) for a, b in near_leaves(paths, whole, budget) for i, j in zip(a, b)]
+    leaves = near_leaves(paths, whole, budget)
+    found = [(codes[i], codes[j]) for a, b in leaves for i, j in zip(a, b)]
     assert sorted(found) == sorted(close_pairs(codes, budget))
 
 
@@ -77,10 +79,9 @@ def test_groups_of_near_copies(spark, many_tasks):
     group = groups(set(codes), close_pairs(set(codes), 2))
     assert max(map(len, group.values())) > 3
 
-    expected = []
+    ranks, expected = [(n is None, n, code) for (n, _), code in zip(rows, codes)], []
     for (doc_id, _), code in zip(rows, codes):
-        peers = [(n is None, n, other) for (n, _), other in zip(rows, codes) if other in group[code]]
-        _, head, head_code = min(peers)
+        _, head, head_code = min(rank for rank in ranks if rank[2] in group[code])
         expected.append((doc_id, f"{code:016x}", head, f"{head_code:016x}"))
     assert_same(near_duplicates(documents(spark, rows)), expected)
 
