@@ -33,7 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text: that with the largest id, and a null id only if there is no other."""
+    """Keep one row of each text: that with the largest id, null ids being last."""
     whole = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("document"))
     kept = distinct_texts(whole, keep="largest", carry=["text", "document"])
     return kept.select("text", "document.*").select(*(f"`{name}`" for name in docs.columns))
@@ -60,7 +60,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign the tokens of every row to batches, which each bucket fills in the rows' stored order."""
+    """Assign the tokens of every row to batches, which each bucket fills in stored order."""
     stored = F.struct(
         F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
     )
@@ -78,7 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a data folder's documents through all stages, saving each result in the shared folder."""
+    """Take a data folder's documents through all stages, saving each in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
@@ -86,7 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _key() -> Column:
-    """What ties a decision to its row even if ids are null or repeated: the id and a content hash."""
+    """What ties a decision to its row even if ids are null or repeated: id and content hash."""
     content = F.xxhash64("text", F.isnull("text"), F.to_json(F.struct("lang", "source")))
     return F.struct("doc_id", content.alias("content")).alias("key")
 
