@@ -7,7 +7,7 @@ An n-gram is held as a number, its bytes behind a leading 1 bit. N-grams of all
 share a table without colliding, and dropping the last eight bits gives an n-gram's context.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -145,35 +145,33 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("order").agg(discounts.alias("discounts"))
 
 
-def _grams(text: bytes, order: int) -> np.ndarray:
-    """The n-gram that ends at each byte of a text, and the one that ends the text."""
-    padded = START * 7 + text + END
-    last_eight = np.ndarray(len(text) + 1, ">i8", padded, strides=(1,))
-    return _last_bytes(last_eight, order)
-
-
 def _last_bytes(grams: np.ndarray, order: int) -> np.ndarray:
     lead = 1 << 8 * order
     return (grams & (lead - 1)) | lead
 
 
-def _loads(documents: Iterable[bytes], order: int) -> Iterator[list[np.ndarray]]:
-    """The n-grams of each text, for as many texts at a time as make a moderate load."""
-    load, size = [], 0
-    for text in documents:
-        load.append(_grams(text, order))
-        size += len(text) + 1
-        if size >= _GRAMS_AT_A_TIME:
-            yield load
-            load, size = [], 0
-    if load:
-        yield load
+def _loads(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, list[int], list[int]]]:
+    """The n-grams that end at each byte and at the end of each text, a moderate load at a time.
+
+    With each load come the rows that it covers, and where each of them starts in it.
+    """
+    parts, rows, starts = [], [], [0]
+    for row, text in enumerate(texts(block)):
+        last_eight = np.ndarray(len(text) + 1, ">i8", START * 7 + text + END, strides=(1,))
+        for first in range(0, len(last_eight), _GRAMS_AT_A_TIME):
+            parts.append(_last_bytes(last_eight[first : first + _GRAMS_AT_A_TIME], order))
+            rows.append(row)
+            starts.append(starts[-1] + len(parts[-1]))
+            if starts[-1] >= _GRAMS_AT_A_TIME:
+                yield np.concatenate(parts), rows, starts[:-1]
+                parts, rows, starts = [], [], [0]
+    if parts:
+        yield np.concatenate(parts), rows, starts[:-1]
 
 
 def _count_grams(block: pa.Table, order: int) -> pa.Table:
-    loads = map(np.concatenate, _loads(texts(block), order))
     counted = pa.chunked_array(
-        [pc.value_counts(load) for load in loads],
+        [pc.value_counts(grams) for grams, *_ in _loads(block, order)],
         pa.struct({"values": pa.int64(), "counts": pa.int64()}),
     )
     counts = pa.table(counted.flatten(), ["gram", "count"])
@@ -183,7 +181,7 @@ def _count_grams(block: pa.Table, order: int) -> pa.Table:
 
 def _ask(block: pa.Table, order: int, shards: int) -> pa.Table:
     """For each shard, those of a block's n-grams and contexts, of all orders, that it holds."""
-    distinct = [pc.unique(np.concatenate(load)) for load in _loads(texts(block), order)]
+    distinct = [pc.unique(grams) for grams, *_ in _loads(block, order)]
     level, wanted = pc.unique(pa.chunked_array(distinct)).to_numpy(), []
     for k in range(order, 0, -1):
         level = pd.unique(_last_bytes(level, k))
@@ -218,12 +216,9 @@ def _interpolate(known: pd.Index, answers: pa.Table, order: int) -> pd.Series:
 
 def _score(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
     logs = _interpolate(pd.Index(unparcel(answers["grams"], np.int64)), answers, order)
-    sizes, sums = [], []
-    for load in _loads(texts(block), order):
-        lengths = np.array([len(grams) for grams in load])
-        each = logs.to_numpy()[logs.index.get_indexer(np.concatenate(load))]
-        sizes.append(lengths)
-        sums.append(np.add.reduceat(each, np.cumsum(lengths) - lengths))
-    size = np.concatenate(sizes)
-    perplexity = np.exp(-np.concatenate(sums) / size)
-    return pa.table({"row": block["row"], "n_bytes": size - 1, "perplexity": perplexity})
+    sizes, sums = np.zeros(block.num_rows, np.int64), np.zeros(block.num_rows)
+    for grams, rows, starts in _loads(block, order):
+        sizes[rows] += np.diff(starts, append=len(grams))
+        sums[rows] += np.add.reduceat(logs.to_numpy()[logs.index.get_indexer(grams)], starts)
+    perplexity = np.exp(-sums / sizes)
+    return pa.table({"row": block["row"], "n_bytes": sizes - 1, "perplexity": perplexity})

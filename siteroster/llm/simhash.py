@@ -1,8 +1,9 @@
 """Groups of near copies, by the Hamming distance of SimHash fingerprints (Charikar, 2002)."""
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from siteroster.workspace import stage
 
 SEED = 42
 
+# A text of any length is worked through in parts that end between words.
+_WHOLE_WORDS = re.compile(rb".{1,65536}\S*", re.DOTALL)
 _HASHES_AT_A_TIME = 60_000
 
 
@@ -65,14 +68,15 @@ def simhash(text: bytes, shingle_words: int) -> int:
     ASCII white space separates words, and A to Z are lower-cased. Shingles are joined by spaces and
     count as often as they occur; a text with too few words is a single shingle.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    votes = np.zeros(BITS, np.int64)
-    for first in range(0, len(hashes), _HASHES_AT_A_TIME):
-        bits = np.unpackbits(hashes[first : first + _HASHES_AT_A_TIME].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
+    words = chain.from_iterable(part[0].lower().split() for part in _WHOLE_WORDS.finditer(text))
+    first = list(islice(words, shingle_words))
+    lanes = (islice(lane, at, None) for at, lane in enumerate(tee(chain(first, words), len(first))))
+    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*lanes)), repeat(SEED))
+    votes, shingles = np.zeros(BITS, np.int64), 0
+    while (load := np.fromiter(islice(hashes, _HASHES_AT_A_TIME), np.uint64)).size:
+        votes += np.unpackbits(load.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        shingles += load.size
+    return int(np.packbits(2 * votes > shingles).view(np.int64)[0])
 
 
 def _sign_batches(

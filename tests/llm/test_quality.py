@@ -86,11 +86,11 @@ def test_perplexities_and_thresholds_match_the_plain_model(spark, many_tasks):
     assert not any(row.kept for row in found if not row.text)
 
 
-def test_a_model_may_be_trained_on_other_text(spark):
+def test_a_model_of_other_text_scores_a_document_of_several_loads(spark):
     rng = random.Random(3)
     trusted = [prose(rng, 300), None]
     model = KneserNey.train(documents(spark, enumerate(trusted)), order=2)
-    text = prose(rng, 30)
+    text = prose(rng, 30) * 15_000
     (row,) = classify_quality(documents(spark, [(1, text, "a")], "lang string"), model).collect()
     assert row.perplexity == pytest.approx(PlainModel(trusted, 2).perplexity(text), rel=1e-5)
 
