@@ -70,7 +70,7 @@ def group_nesting_levels(memberships: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("ancestor_count"))
     )
     parents = (
-        skew_join(direct, groups_above, ["above"])
+        salted_join(direct, groups_above, ["above"])
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list("group_uid")).alias("parents"))
     )

@@ -5,12 +5,13 @@ the roles gives nobody anything new. Roles are chosen by greedy set cover over t
 and category (Vaidya et al., "The Role Mining Problem", 2007).
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.audit.access import ACCESS_KEY, access_paths
 from siteroster.functions.urls import tenant_of
-from siteroster.scaling.joins import salted_join, skew_join
+from siteroster.scaling.joins import salted_join, skew_join, spread
 from siteroster.scaling.ordering import OrderedGroups, last_per_key
 from siteroster.scaling.sets import SetFamily, fingerprint
 from siteroster.sources.archive import GROUP_KEY, USER_KEY
@@ -19,20 +20,31 @@ from siteroster.workspace import materialize, stage
 CATEGORY_KEY = ("site_url", "category_uid")
 
 # A site's users with equal access form a class, and are covered together.
-_CELL = ("set_id", *CATEGORY_KEY)
+_CELL = ["set_id", *CATEGORY_KEY]
+_CHOSEN = "tenant string, role string, weight bigint"
+_MAJORITY = 0.75
 
+OFFERS_IN_MEMORY = 200_000
 
-def role_mining(memberships: DataFrame, grants: DataFrame, coverage: float = 0.95) -> DataFrame:
+
+def role_mining(
+    memberships: DataFrame,
+    grants: DataFrame,
+    coverage: float = 0.95,
+    offers_in_memory: int = OFFERS_IN_MEMORY,
+) -> DataFrame:
     """Each tenant's roles, most useful first, until they give this share of its access.
 
     One row per role and ``entry``: a ``user`` (with ``user_uid``) or a ``category`` (with
     ``site_url`` and ``category_uid``). ``new_pairs`` counts the pairs of user and category that
     are credited to the role, and ``coverage`` is the tenant's share credited up to and with it.
+    ``offers_in_memory`` affects only the speed.
     """
     reached = access_paths(materialize(memberships), grants).select(*ACCESS_KEY).distinct()
     holdings = SetFamily.of(reached, USER_KEY, CATEGORY_KEY)
     users, classes, categories = _candidate_roles(holdings, grants)
-    chosen = _cover(salted_join(classes, categories, ["role", "site_url"]))
+    offers = salted_join(classes, categories, ["role", "site_url"]).select("*", tenant_of())
+    chosen = _cover(offers, offers_in_memory)
 
     totals = holdings.owners.groupBy(tenant_of()).agg(F.sum("size").alias("pairs"))
     ordered = OrderedGroups.of(chosen, ["tenant"], [F.desc("new_pairs"), "role"])
@@ -76,23 +88,50 @@ def _candidate_roles(holdings: SetFamily, grants: DataFrame) -> tuple[DataFrame,
     )
 
 
-def _cover(offers: DataFrame) -> DataFrame:
+def _cover(offers: DataFrame, offers_in_memory: int) -> DataFrame:
     """``tenant, role, new_pairs`` for roles that together give every pair that is on offer.
 
     Greedy cover in parallel: each open pair votes for the role that would give the most open
     pairs, and a role is taken if three quarters of its own vote for it. The best role of every
     tenant always does, and so do all others that barely compete with a better one.
+
+    A large tenant's votes are counted across the cluster, one round at a time. Once a tenant has
+    few enough offers left, a single task holds all of its remaining rounds, by the same rules.
     """
 
     def best_offers(offers: DataFrame, gains: DataFrame) -> DataFrame:
         return last_per_key(skew_join(offers, gains, ["role"]), _CELL, ["gain", "role"])
 
     offers, pairs = stage(offers), F.sum("weight")
-    chosen = offers.sparkSession.createDataFrame([], "tenant string, role string, new_pairs bigint")
-    while not offers.isEmpty():
+    chosen = offers.sparkSession.createDataFrame([], _CHOSEN)
+    while True:
+        large = offers.groupBy("tenant").count().where(F.col("count") > offers_in_memory)
+        small = skew_join(offers, large, ["tenant"], "left_anti")
+        chosen = chosen.union(_cover_in_tasks(small, offers_in_memory))
+        if large.isEmpty():
+            return materialize(chosen.groupBy("tenant", "role").agg(pairs.alias("new_pairs")))
+        offers = skew_join(offers, large, ["tenant"], "left_semi")
         votes = best_offers(offers, offers.groupBy("role").agg(pairs.alias("gain")))
         tally = votes.groupBy("role", "gain").agg(pairs.alias("votes"))
-        given = stage(best_offers(offers, tally.where("votes >= 0.75 * gain").drop("votes")))
-        chosen = chosen.union(given.select(tenant_of(), "role", "weight"))
-        offers = stage(offers.join(given.select(*_CELL), [*_CELL], "left_anti"))
-    return chosen.groupBy("tenant", "role").agg(F.sum("new_pairs").alias("new_pairs"))
+        given = stage(best_offers(offers, tally.where(F.col("votes") >= _MAJORITY * F.col("gain"))))
+        chosen = chosen.union(given.select(chosen.columns))
+        offers = stage(offers.join(given.select(_CELL), _CELL, "left_anti"))
+
+
+def _cover_in_tasks(offers: DataFrame, offers_in_memory: int) -> DataFrame:
+    """The offers that :func:`_cover` takes, for tenants that each fit in memory."""
+
+    def cover(load: pd.DataFrame) -> pd.DataFrame:
+        load, chosen = load.assign(cell=load.groupby(_CELL).ngroup()), []
+        while not load.empty:
+            gain = load.groupby("role").weight.transform("sum")
+            ranked = load.assign(gain=gain).sort_values(["gain", "role"], ascending=False)
+            votes = ranked.drop_duplicates("cell")
+            is_taken = votes.groupby("role").weight.transform("sum") >= _MAJORITY * votes.gain
+            chosen.append(ranked[ranked.role.isin(votes.role[is_taken])].drop_duplicates("cell"))
+            load = load[~load.cell.isin(chosen[-1].cell)]
+        return pd.concat(chosen)[["tenant", "role", "weight"]]
+
+    loads = offers.sparkSession.sparkContext.defaultParallelism + offers.count() // offers_in_memory
+    dealt = spread(offers.withColumn("load", F.pmod(F.xxhash64("tenant"), F.lit(loads))), ["load"])
+    return dealt.groupBy("load").applyInPandas(cover, _CHOSEN)

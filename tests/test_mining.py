@@ -196,6 +196,12 @@ def test_roles_give_nearly_all_access_and_nothing_new(spark, data_root):
     assert len(users) < 0.75 * len({(site, group) for _, _, site, _, group in paths})
 
 
+def test_roles_are_the_same_whether_votes_are_counted_in_a_task_or_across_tasks(spark, data_root):
+    current = Archive.read(spark, str(data_root / "sf0.001")).current()
+    in_tasks = roles.role_mining(current.memberships, current.grants)
+    assert_same(roles.role_mining(current.memberships, current.grants, 0.95, 40), in_tasks)
+
+
 def test_roles_that_were_planted_are_recovered_across_sites(spark):
     planted = {"x": ("abcd", "123"), "y": ("cdef", "45")}
     held, granted = [], []
