@@ -8,6 +8,7 @@ spreadsheet can open; then they run through several, in the order of the numbers
 names, and each file starts with the header.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
@@ -62,6 +63,11 @@ RECORDS_PER_FILE = 1_000_000
 # Sorts every sheet, since a column that a sheet lacks is null throughout it.
 _RECORD_ORDER = ("category_name", *SOURCE_ORDER)
 _INDEX = "_index/sites"
+# On a local disk Hadoop would put a hidden checksum file beside every sheet, doubling the files.
+_NO_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def _folder_name() -> Column:
@@ -92,21 +98,23 @@ def write_site_sheets(
         write_dataset(sites.select(_folder_name(), "site_url"), attempt / _INDEX)
         first_files = read_dataset(attempt / _INDEX).select("site", F.lit(0))
         tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        by_width = defaultdict(list)
         for sheet, headers in sheets.items():
             body = records.where(F.col("sheet") == sheet).select("site", "file", "record", *headers)
             further_files = body.where(f"file > 0 and record % {records_per_file} = 0")
             files = further_files.select("site", "file").union(first_files)
             titles = files.select("*", F.lit(-1), *map(F.lit, headers.values()))
+            by_width[len(headers)].append(body.union(titles).withColumn("sheet", F.lit(sheet)))
+        for alike in by_width.values():
             # Spark numbers files by task, and then within the task, so ranges keep them in order.
             lines = (
-                body.union(titles)
-                .withColumn("sheet", F.lit(sheet))
-                .repartitionByRange(tasks, "site", "file")
+                reduce(DataFrame.union, alike)
+                .repartitionByRange(tasks, "site", "sheet", "file")
                 .sortWithinPartitions("site", "sheet", "file", "record")
                 .drop("file", "record")
             )
             writer = csv_writer(lines).option("maxRecordsPerFile", 1 + records_per_file)
-            writer.partitionBy("site", "sheet").mode("append").save(attempt.path)
+            writer.partitionBy("site", "sheet").mode("append").save(attempt.path, **_NO_CHECKSUMS)
 
     folder.fill(write)
 
