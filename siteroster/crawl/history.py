@@ -141,14 +141,17 @@ def compact_captures(
 ) -> Snapshot:
     """Save the ``series`` and, whole, the last capture of each as a new table of ``captures``.
 
-    The extraction gives the same result over the new table. The old one is left as it is. Nearly
-    all captures that are not kept are dropped at the scan, before any HTML is shuffled.
+    The extraction gives the same result over the new table. The old one is left as it is.
     """
     snapshot = Snapshot.claim(Folder(captures.sparkSession, root), base_name)
     write_dataset(capture_series(captures, layout), snapshot.folder / "series")
     kept_ids = read_dataset(snapshot.folder / "series").select("page_id")
-    likely = bloom_filtered(captures, kept_ids, "page_id")
-    kept = likely.dropDuplicates(["page_id"]).join(kept_ids, "page_id", "left_semi")
-    write_dataset(kept.select(captures.columns), snapshot.folder / "captures")
+    write_dataset(captures_with_ids(captures, kept_ids), snapshot.folder / "captures")
     snapshot.mark_complete()
     return snapshot
+
+
+def captures_with_ids(captures: DataFrame, ids: DataFrame) -> DataFrame:
+    """One copy of each of these captures. Nearly all others go before any HTML is shuffled."""
+    likely = bloom_filtered(captures, ids, "page_id").dropDuplicates(["page_id"])
+    return likely.join(ids, "page_id", "left_semi").select(captures.columns)

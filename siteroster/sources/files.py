@@ -57,6 +57,12 @@ class LooseFiles:
         """``file_path, file_bytes`` of every file."""
         return self._with_bytes(self._entries)
 
+    def described(self, manifest: DataFrame) -> DataFrame:
+        """The distinct rows of the manifest with ``file_bytes``, null where the file is absent."""
+        rows = manifest.distinct()
+        present = self._with_bytes(broadcast_if_small(rows).join(self._entries, "file_path"))
+        return present.unionByName(rows.join(self._entries, "file_path", "left_anti"), True)
+
     def unlisted(self, manifest: DataFrame) -> DataFrame:
         """``file_path, file_bytes`` of the files that the manifest does not describe."""
         described = broadcast_if_small(manifest.select("file_path").distinct())

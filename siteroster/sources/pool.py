@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,8 @@ def scan_pages(
 ) -> DataFrame:
     """``source, trust, origin, serial, url, final_url, fetched_at, html`` from one source.
 
-    The format ``files`` also needs the path of a Parquet ``manifest``.
+    The format ``files`` also needs the path of a Parquet ``manifest``, each of whose distinct rows
+    is a capture, even if its file is absent or undecodable.
     """
     if format == "parquet":
         captures = read_parquet(spark, path, "captures").drop("received_at")
@@ -50,26 +51,12 @@ def scan_pages(
     if format == "files":
         if manifest is None:
             raise ValueError("a folder of files needs a manifest")
-        return _scan_files(spark, path, manifest)
+        rows = read_parquet(spark, manifest, "capture_manifest")
+        captures = LooseFiles.at(spark, path).described(rows).withColumn("html", file_text())
+        return _pooled(captures.drop("file_bytes").withColumnRenamed("file_path", "origin"), format)
     raise ValueError(f"unknown format {format!r}; expected one of {', '.join(FORMATS)}")
 
 
-def _scan_files(
-    spark: SparkSession,
-    files: str,
-    manifest: str,
-    condense: Callable[[DataFrame], DataFrame] = lambda texts: texts,
-) -> DataFrame:
-    """One capture per distinct manifest row, even if its file is absent or undecodable.
-
-    ``condense`` may replace ``html`` by something smaller before the join shuffles it.
-    """
-    texts = LooseFiles.at(spark, files).contents().select("file_path", file_text().alias("html"))
-    described = read_parquet(spark, manifest, "capture_manifest").distinct()
-    captures = described.join(condense(texts), "file_path", "left")
-    return _pooled(captures.withColumnRenamed("file_path", "origin"), "files")
-
-
 def _pooled(captures: DataFrame, format: str) -> DataFrame:
     place = {"origin": "string", "serial": "bigint"}
     return captures.select(
@@ -127,8 +114,12 @@ class CaptureSources:
                 newest_by = ("url", *POOL_ORDER)
                 pages.append(read_pages(relevant, EXTRACTED, layout, POOL_ORDER, newest_by))
         if self.files:
-            inspect = partial(inspect_html, content=EXTRACTED, layout=layout)
-            inspected = _scan_files(spark, self.files, self.manifest, inspect)
+            # Files are parsed before they meet the manifest, so that this join moves no HTML.
+            files = LooseFiles.at(spark, self.files).contents()
+            texts = files.select("file_path", file_text().alias("html"))
+            described = read_parquet(spark, self.manifest, "capture_manifest").distinct()
+            joined = described.join(inspect_html(texts, EXTRACTED, layout), "file_path", "left")
+            inspected = _pooled(joined.withColumnRenamed("file_path", "origin"), "files")
             flagged = flag_login_redirects(inspected, layout).drop("source", "final_url")
             pages.append(with_status(flagged, layout))
         pooled = reduce(DataFrame.unionByName, pages).drop("login_redirect")

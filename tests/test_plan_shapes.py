@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from siteroster import catalog
+from siteroster.crawl.history import captures_with_ids
+from siteroster.sources.tables import read_table
 from siteroster.workspace import materialize, new_folder, shared_folder
 from tests.support import executed_plan
 
@@ -38,6 +40,14 @@ def test_html_is_not_read_unless_it_is_needed(plan, name):
     assert "html" not in plan(name)
 
 
+def test_discarded_captures_are_filtered_out_before_any_exchange(spark, data_root, many_tasks):
+    captures = read_table(spark, str(data_root / "sf0.001"), "captures")
+    ids = materialize(captures.select("page_id").where("page_id % 2 = 0"))
+    steps = executed_plan(captures_with_ids(captures, ids))
+    next_to_scan = steps[: re.search(r"FileScan[^\n]*html", steps).start()].split("Exchange")[-1]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", next_to_scan)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     lineage = materialize(spark.range(3)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage
