@@ -12,7 +12,7 @@ therefore grows with the number of copies of a passage.
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ ARRAY_BYTES = 12 << 10
 # The windows that start from ``start`` up to ``stop`` in a block; repeats if without content.
 _PIECES = "block int, start long, stop long, rank long, home long, content binary"
 _PIECE_TYPES = {"block": pa.int32(), "content": pa.binary()}
+_PIECES_AT_A_TIME = 10_000
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
 
@@ -79,13 +80,18 @@ def _gather(
     """Bring pieces together by home or content; turn copies into repeats, ``work`` on the rest."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _piece_table([], [], [])
+        held, merged_rows = _piece_table([], [], []), 0
         for batch in batches:
             arrived = pa.table(batch).select(held.column_names)
             is_open = arrived["content"].is_valid().to_numpy()
-            held, copies = _merge_copies(pa.concat_tables([held, arrived.filter(is_open)]))
-            yield from pa.concat_tables([arrived.filter(~is_open), copies]).to_batches()
-        for result in work(held):
+            yield from arrived.filter(~is_open).to_batches()
+            held = pa.concat_tables([held, arrived.filter(is_open)])
+            if held.num_rows > 2 * merged_rows + _PIECES_AT_A_TIME:
+                held, copies = _merge_copies(held)
+                merged_rows = held.num_rows
+                yield from copies.to_batches()
+        firsts, copies = _merge_copies(held)
+        for result in chain([copies], work(firsts)):
             yield from result.to_batches()
 
     route = (
@@ -100,7 +106,8 @@ def _gather(
 def _sort_or_split(pieces: pa.Table, length: int) -> Iterator[pa.Table]:
     """Find the repeats among the pieces of each home, and cut the others into single windows."""
     frequent = pieces["home"].to_numpy() == anchors.FREQUENT
-    yield _single_windows(pieces.filter(frequent), length)
+    for load in pieces.filter(frequent).to_batches(_PIECES_AT_A_TIME):
+        yield _single_windows(load, length)
     housed = pieces.filter(~frequent).sort_by("home")
     sizes = pc.binary_length(housed["content"]).to_numpy()
     homes = run_heads(housed["home"].to_numpy())
@@ -118,7 +125,7 @@ def _piece_table(
 
 
 def _joined_runs(start: np.ndarray, stop: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Join each run to the one before if they touch and share a key: the heads, starts and stops."""
+    """Join each run to the one before if they touch and share a key: heads, starts and stops."""
     apart = (start[1:] != stop[:-1]) | (key[1:] != key[:-1])
     heads = np.flatnonzero(np.r_[True, apart][: len(start)])
     return heads, start[heads], np.maximum.reduceat(stop, heads)
@@ -166,7 +173,7 @@ def _merge_copies(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
     return pieces.filter(~later), _piece_table(*places.columns)
 
 
-def _single_windows(pieces: pa.Table, length: int) -> pa.Table:
+def _single_windows(pieces: pa.RecordBatch, length: int) -> pa.Table:
     start, contents = pieces["start"].to_numpy(), pieces["content"].to_pylist()
     piece, offset = enumerate_counts(pieces["stop"].to_numpy() - start)
     return _piece_table(

@@ -61,3 +61,11 @@ def test_sample_documents_are_shuffled_once(spark, data_root):
 def test_tables_without_windows(spark):
     assert_same(remove_repeats(documents(spark, [(1, None)])), [(1, 0, [], b"")])
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_very_long_periodic_texts(spark):
+    rows = [(1, "word " * 300_000), (2, "new" + "word " * 400_000), (3, "word " * 9)]
+    assert_same(
+        remove_repeats(documents(spark, rows)).selectExpr("doc_id", "removed", "length(kept)"),
+        [(1, [], 1_500_000), (2, [(3, 2_000_003)], 3), (3, [], 45)],
+    )
