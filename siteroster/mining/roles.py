@@ -95,8 +95,8 @@ def _cover(offers: DataFrame, offers_in_memory: int) -> DataFrame:
     pairs, and a role is taken if three quarters of its own vote for it. The best role of every
     tenant always does, and so do all others that barely compete with a better one.
 
-    A large tenant's votes are counted across the cluster, one round at a time. Once a tenant has
-    few enough offers left, a single task holds all of its remaining rounds, by the same rules.
+    A large tenant's votes are counted across the cluster, one ballot at a time. Once a tenant has
+    few enough offers left, a single task holds its remaining ballots, by the same rules.
     """
 
     def best_offers(offers: DataFrame, gains: DataFrame) -> DataFrame:
