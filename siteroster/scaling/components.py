@@ -28,17 +28,22 @@ def with_component(
     left: Sequence[str],
     right: Sequence[str],
     edges_in_memory: int = EDGES_IN_MEMORY,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``component_id``, an opaque value shared by exactly the rows that are connected.
 
     Two rows are connected if they agree in the ``left`` columns or in the ``right`` columns, or
     through a chain of such rows. Rows are placed by ``left``, so it should start with the columns
-    that keep related rows together.
+    that keep related rows together. If the caller knows ``row_count`` and it is no more than one
+    task's load, a single pass is enough; the components are the same.
     """
     ends = {
         "_a": _scrambled(F.to_json(F.struct(F.lit("left"), *left))),
         "_b": _scrambled(F.to_json(F.struct(F.lit("right"), *right))),
     }
+    if row_count is not None and row_count <= edges_in_memory:
+        whole = _with_pieces(rows.repartition(1).withColumns(ends), edges_in_memory)
+        return whole.select(*rows.columns, F.col("_piece").alias("component_id"))
     edges = rows.repartitionByRange(*dict.fromkeys([*left, *right])).withColumns(ends)
     return _label(edges, edges_in_memory).select(*rows.columns, "component_id")
 
@@ -48,10 +53,13 @@ def _scrambled(node: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(node, 256)), 1, 16)
 
 
-def _label(edges: DataFrame, edges_in_memory: int) -> DataFrame:
+def _with_pieces(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     schema = StructType([*edges.schema, StructField("_piece", BinaryType())])
-    label = partial(pieces.label_pieces, edges_in_memory=edges_in_memory)
-    labelled = materialize(edges.mapInArrow(label, schema))
+    return edges.mapInArrow(partial(pieces.label_pieces, edges_in_memory=edges_in_memory), schema)
+
+
+def _label(edges: DataFrame, edges_in_memory: int) -> DataFrame:
+    labelled = materialize(_with_pieces(edges, edges_in_memory))
 
     touches = labelled.select(F.explode(F.array("_a", "_b")).alias("node"), "_piece").distinct()
     shared = touches.groupBy("node").agg(F.min("_piece").alias("hub"), F.count("*").alias("pieces"))
