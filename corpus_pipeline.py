@@ -88,7 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _key() -> Column:
     """What ties a decision to its row even if ids are null or repeated: id and content hash."""
     content = F.xxhash64("text", F.isnull("text"), F.to_json(F.struct("lang", "source")))
-    return F.struct("doc_id", content.alias("content")).alias("key")
+    return F.concat_ws(":", "doc_id", F.hex(content)).alias("key")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
