@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.llm.blocks import Blocks
@@ -53,14 +53,6 @@ def classify_quality(
 
 def _quantiles(scores: DataFrame, share: float) -> DataFrame:
     """``language, quantile``: the least step that this share of the documents do not exceed."""
-    step = F.ceil(F.log("perplexity") * _STEPS).alias("step")
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    return (
-        scores.groupBy("language", step)
-        .count()
-        .withColumn("reached", reached)
-        .where(F.col("reached") >= share)
-        .groupBy("language")
-        .agg(F.exp(F.min("step") / _STEPS).alias("quantile"))
-    )
+    steps = scores.select("language", F.ceil(F.log("perplexity") * _STEPS).alias("step"))
+    step = F.expr(f"percentile_disc({float(share)}d) within group (order by step)")
+    return steps.groupBy("language").agg(F.exp(step / _STEPS).alias("quantile"))
