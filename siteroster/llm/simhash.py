@@ -45,7 +45,8 @@ def near_duplicates(
     codes = stage(signed.groupBy("code").agg(F.min("row.doc_id").alias("doc_id")))
 
     links = stage(hamming_links(codes.select("code"), max_distance))
-    components = with_component(links, ["hub"], ["code"]).select("code", "component_id").distinct()
+    connected = with_component(links, ["hub"], ["code"], row_count=links.count())
+    components = connected.select("code", "component_id").distinct()
     candidates = codes.select("code", F.struct(F.isnull("doc_id"), "doc_id", "code").alias("own"))
     members = stage(candidates.join(components, "code"))
     heads = members.groupBy("component_id").agg(F.min("own").alias("head"))
