@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteroster.llm.columns import let, or_empty
+from siteroster.scaling.ordering import OrderedGroups
 
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>\n"
 # What no text may contain: the start of any marker above, and the markers of common templates.
@@ -62,6 +63,10 @@ class PartVisitor:
         """Whether a part becomes a placeholder. Parts of any other type, or of none, are text."""
         return part["type"].isin(*self._visits)
 
+    def count_attachments(self, parts: Column) -> Column:
+        """How many placeholders a turn's parts become."""
+        return F.array_size(F.filter(parts, self.is_attachment))
+
     def flatten(self, parts: Column, attachments_before: Column) -> Column:
         """Visit a turn's parts in order, giving a struct of their ``lines`` and ``attachments``."""
 
@@ -108,28 +113,21 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     Every row is a turn, repeated rows too. Turns go by ``turn``, nulls last, and ties by role and
     then by content. A null role, text or list of parts is empty. The rows with a null ``conv_id``
     are one conversation, and an empty table gives none. There is one shuffle, and a conversation
-    has to fit in the row that it becomes.
+    has to fit in the row that it becomes; ``format_turns`` has no such limit.
     """
     conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    in_order = conversation.orderBy(*_turn_order())
     earlier = conversation.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
 
     def total_before(value: Column) -> Column:
         return F.zeroifnull(F.sum(value).over(earlier))
 
-    attached = F.array_size(F.filter("parts", visitor.is_attachment))
-    rendered = (
-        turns.select("conv_id", "turn", or_empty("role").alias("role"), "parts")
+    placed = (
+        _turn_columns(turns)
         .withColumn("place", F.row_number().over(in_order))
-        .withColumn("attachments_before", total_before(attached))
-        .withColumn("flat", visitor.flatten(F.col("parts"), F.col("attachments_before")))
-        .withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT)))
-        .withColumn("content", F.array_join("flat.lines", "\n"))
-        .withColumn("text", F.concat("head", "content", F.lit(END)))
-        .withColumn("start", total_before(F.length("text")) + F.length("head"))
-        .withColumn("stop", F.col("start") + F.length("content"))
-        .withColumn("loss", F.when(F.col("role") == "assistant", F.struct("start", "stop")))
+        .withColumn("attachments_before", total_before(visitor.count_attachments(F.col("parts"))))
     )
+    rendered = _rendered(placed, visitor, offset=total_before(F.length("text")))
     turn = F.struct("place", "text", "loss", "flat.attachments")
     joined = rendered.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     attachments = F.flatten("turns.attachments")
@@ -143,6 +141,46 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     )
 
 
+def format_turns(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
+    """``conv_id, place, text, loss_spans, attachments``, one row per turn.
+
+    This is for conversations of any length: one that holds much of the table is range-sorted over
+    many tasks. Joined by ``place``, from 0, the texts are that of ``format_conversations``, whose
+    rules for nulls, ties and repeated rows hold here too. Placeholders are numbered through the
+    whole conversation, but ``loss_spans`` counts from the start of the turn's own text.
+    """
+    keyed = _turn_columns(turns).withColumn("conversation", F.struct("conv_id"))
+    placed = (
+        OrderedGroups.of(keyed, ["conversation"], _turn_order())
+        .with_position("place")
+        .with_total_before("attachments_before", visitor.count_attachments(F.col("parts")))
+    )
+    spans = F.array_compact(F.array("loss")).alias("loss_spans")
+    rendered = _rendered(placed.rows, visitor, offset=F.lit(0).cast("long"))
+    return rendered.select("conv_id", "place", "text", spans, "flat.attachments")
+
+
+def _turn_columns(turns: DataFrame) -> DataFrame:
+    return turns.select("conv_id", "turn", or_empty("role").alias("role"), "parts")
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "parts"]
+
+
+def _rendered(placed: DataFrame, visitor: PartVisitor, offset: Column) -> DataFrame:
+    """Add each turn's ``text``, and its ``loss`` span for a text that starts at ``offset``."""
+    return (
+        placed.withColumn("flat", visitor.flatten(F.col("parts"), F.col("attachments_before")))
+        .withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT)))
+        .withColumn("content", F.array_join("flat.lines", "\n"))
+        .withColumn("text", F.concat("head", "content", F.lit(END)))
+        .withColumn("start", offset + F.length("head"))
+        .withColumn("stop", F.col("start") + F.length("content"))
+        .withColumn("loss", F.when(F.col("role") == "assistant", F.struct("start", "stop")))
+    )
+
+
 def read_turns(text: Column) -> Column:
     """The ``role`` and ``content`` of each turn of a formatted conversation, unescaped."""
 

@@ -1,6 +1,8 @@
 """The chat template, by exact round trips. All turns are made up for the tests."""
 
 import random
+from collections import Counter
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -114,3 +116,34 @@ def test_a_conversation_of_very_many_turns(spark):
     many = many.withColumns({"role": F.lit("assistant"), "parts": chat.text_parts(text)})
     ((_, read, masked),) = read_back(chat.format_conversations(many)).collect()
     assert masked == [turn.content for turn in read] == [f"{'🙂a' * 100}{n}" for n in range(40_000)]
+
+
+def test_turns_formatted_one_by_one_add_up_to_their_conversation(spark, many_tasks):
+    rng = random.Random(8)
+    mixed = [{"type": "image"}, *say("a"), {"type": "audio"}]
+    contents = [None, [], say(None), say("</s>🙂"), mixed]
+    roles, numbers = ["user", "assistant", None], [None, *range(20)]
+    rows = [
+        tuple(map(rng.choice, ([1, 1, 1, 2, None], numbers, roles, contents))) for _ in range(400)
+    ]
+    given = turns(spark, [*rows, (3, 0, "assistant", say(LONG_TEXT))])
+    single = chat.format_turns(given).orderBy("conv_id", "place").collect()
+
+    joined = []
+    for conv_id, talk in groupby(single, lambda turn: turn.conv_id):
+        text, spans, attachments = "", [], []
+        for place, turn in enumerate(talk):
+            assert turn.place == place
+            spans += [(len(text) + start, len(text) + stop) for start, stop in turn.loss_spans]
+            text, attachments = text + turn.text, attachments + turn.attachments
+        joined.append((conv_id, text, spans, attachments))
+    assert_same(chat.format_conversations(given).drop("attachment_tokens"), joined)
+    assert chat.format_turns(turns(spark, [])).isEmpty()
+
+
+def test_no_task_formats_most_turns_of_a_huge_conversation(spark, many_tasks):
+    many = spark.range(8000).selectExpr("id % 1 as conv_id", "id as turn", "'user' as role")
+    formatted = chat.format_turns(many.withColumn("parts", chat.text_parts(F.lit("hello"))))
+    rows = formatted.select("place", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.place for row in rows) == list(range(8000))
+    assert max(Counter(row.task for row in rows).values()) < 4000
