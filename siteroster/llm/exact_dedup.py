@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.llm.columns import pack_row, text_bytes, unpack_row
@@ -34,15 +34,24 @@ def exact_duplicates(
     id, as ``keep`` says. Null and empty texts are the same text. Repeated rows each count towards
     ``group_size``, and a null id stays only if its text has no other. No rows give no rows.
     """
-    owners = distinct_texts(documents, keep, trie_bytes=trie_bytes)
-    members = documents.select("doc_id", F.sha2(text_bytes(), 256).alias("text_sha256"))
-    repeat = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
-    return skew_join(
-        members.withColumn("repeat", repeat),
-        owners.withColumnRenamed("doc_id", "keep_id"),
-        ["text_sha256"],
-    ).select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    members = stage(
+        documents.select(
+            "doc_id",
+            F.sha2(text_bytes(), 256).alias("text_sha256"),
+            F.monotonically_increasing_id().alias("row_no"),
+        )
+    )
+    # Rows that repeat the owner's id are told apart by number. In a struct, null ids join too.
+    named = F.struct("doc_id").alias("named")
+    firsts = members.groupBy("text_sha256", named).agg(F.min("row_no").alias("keep_row"))
+    owners = (
+        distinct_texts(documents, keep, trie_bytes=trie_bytes)
+        .select("text_sha256", named, F.col("doc_id").alias("keep_id"), "group_size")
+        .join(firsts, ["text_sha256", "named"])
+    )
+    return skew_join(members, owners, ["text_sha256"]).selectExpr(
+        "doc_id", "keep_id", "group_size", "row_no = keep_row as kept", "text_sha256"
+    )
 
 
 def distinct_texts(
