@@ -153,3 +153,13 @@ def test_a_keyed_table_takes_only_newer_rows(spark, folder):
     assert_same(table.read(), [second[0], first[1], second[2], first[3]])
     with pytest.raises(ValueError, match="batch name"):
         table.apply("../elsewhere", table.read())
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_an_offered_row_is_weighed_against_the_last_step_of_its_key(spark, folder, bucketed):
+    schema = "k int, version int"
+    table = KeyedTable(folder, schema, ["k"], bucket_by=F.col("k") if bucketed else None, buckets=2)
+    table.apply("1", frame(spark, schema, [(1, 5), (2, 5), (3, 5)]))
+    table.apply("2", frame(spark, schema, [(1, 1), (2, 9)]), frame(spark, "k int", [(3,)]))
+    table.upsert_newer("3", frame(spark, schema, [(1, 2), (2, 7), (3, None)]), ["version"])
+    assert_same(table.read(), [(1, 2), (2, 9), (3, None)])
