@@ -1,6 +1,7 @@
 """Equal, similar and nested sets, found without comparing all pairs.
 
-A set is never gathered into an array. It stays one row per element, so it may be of any size.
+A set is never gathered into one row. It has a row per element, or per bitmap of fixed width, so it
+may be of any size.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from siteroster.scaling.joins import salted_join, skew_join
 from siteroster.scaling.ordering import first_per_key, with_position
 from siteroster.workspace import materialize
 
+BITMAP_WORDS = 16
+
 
 def fingerprint(*columns: str) -> Column:
     """An aggregate: 128 bits that identify a set of distinct rows, in whatever order they come.
@@ -32,6 +35,16 @@ def _share_of(count: Column, share: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(share.denominator))
 
 
+def _bitmaps(numbered: DataFrame) -> DataFrame:
+    """``set_id, block, bits``: which of each block of consecutive ``number``s a set holds."""
+    word = F.shiftright("number", 6)
+    bit = F.expr("shiftleft(1L, int(number % 64))")
+    words = (F.bit_or(F.when(word % BITMAP_WORDS == at, bit)) for at in range(BITMAP_WORDS))
+    return numbered.groupBy("set_id", F.floor(word / BITMAP_WORDS).alias("block")).agg(
+        F.array(*map(F.zeroifnull, words)).alias("bits")
+    )
+
+
 @dataclass(frozen=True)
 class SetFamily:
     """Sets held by owners. Owners of equal sets share one set, which is worked on only once."""
@@ -80,7 +93,7 @@ class SetFamily:
         )
         equal = self.owners.groupBy("set_id", "size").count().where("count > 1")
         return (
-            self._with_shared(candidates, self)
+            self._with_shared(candidates)
             .where(F.col("shared") >= needed)
             .select(F.inline(orders), "shared")
             .union(equal.select("set_id", "set_id", "size", "size", "size"))
@@ -90,17 +103,37 @@ class SetFamily:
     def subsets_of(self, other: Self) -> DataFrame:
         """``set_a, set_b`` where this family's ``set_a`` is all within the other's ``set_b``.
 
-        A set is checked only against the sets that hold its rarest element.
+        A set is checked only against the sets that hold its rarest element. The check compares
+        bitmaps, so a long chain of nested sets does not cost a row per element for each pair.
         """
-        order = ["holders", *self.element]
-        rarest = materialize(first_per_key(self._with_holders(other), ["set_id"], order))
+        numbers = materialize(with_position(other._holders(), "number", [], self.element))
+
+        def numbered(family: Self) -> DataFrame:
+            joined = skew_join(family.elements, numbers, self.element)
+            return materialize(joined.drop(*self.element))
+
+        ours = numbered(self)
+        theirs = ours if other is self else numbered(other)
+        rarest = ours.groupBy("set_id", "size").agg(F.min(F.struct("holders", "number"))["number"])
         candidates = salted_join(
-            other.elements.withColumnsRenamed({"set_id": "set_b", "size": "size_b"}),
-            rarest.withColumnsRenamed({"set_id": "set_a", "size": "size_a"}),
-            self.element,
+            theirs.selectExpr("set_id as set_b", "size as size_b", "number"),
+            materialize(rarest.toDF("set_a", "size_a", "number")),
+            ["number"],
         ).where("size_a <= size_b")
-        checked = self._with_shared(candidates.select("set_a", "set_b", "size_a"), other)
-        return checked.where("shared = size_a").select("set_a", "set_b")
+        to_check = salted_join(
+            _bitmaps(ours).toDF("set_a", "block", "bits_a"),
+            materialize(candidates.select("set_a", "set_b", "size_a")),
+            ["set_a"],
+        )
+        in_b = _bitmaps(theirs).toDF("set_b", "block", "bits_b")
+        in_both = (F.expr(f"bit_count(bits_a[{at}] & bits_b[{at}])") for at in range(BITMAP_WORDS))
+        return (
+            skew_join(to_check, in_b, ["set_b", "block"])
+            .groupBy("set_a", "set_b", "size_a")
+            .agg(F.sum(sum(in_both)).alias("shared"))
+            .where("shared = size_a")
+            .select("set_a", "set_b")
+        )
 
     def _prefix_matches(self, threshold: Fraction, across: str | None) -> DataFrame:
         """Sets paired on an element near the front of both; ``rest`` counts from that element on.
@@ -115,8 +148,9 @@ class SetFamily:
             names = {"set_id": "set", "size": "size", "rest": "rest", "home": "home"}
             return rows.withColumnsRenamed({old: f"{new}_{suffix}" for old, new in names.items()})
 
+        counted = skew_join(self.elements, self._holders(), self.element)
         fronts = (
-            with_position(self._with_holders(self), "rank", ["set_id"], ["holders", *self.element])
+            with_position(counted, "rank", ["set_id"], ["holders", *self.element])
             .selectExpr(*self.element, "set_id", "size", "size - rank as rest")
             .where(in_front(threshold))
         )
@@ -134,15 +168,14 @@ class SetFamily:
         visiting = materialize(visiting.where("home_a != home_b or home_a = ''"))
         return salted_join(visiting, larger, homes.columns)
 
-    def _with_holders(self, other: Self) -> DataFrame:
-        """The elements, each with the number of the other family's sets that hold it."""
-        holders = other.elements.groupBy(*self.element).agg(F.count("*").alias("holders"))
-        return skew_join(self.elements, holders, self.element)
+    def _holders(self) -> DataFrame:
+        """Each distinct element with the number of sets that hold it."""
+        return self.elements.groupBy(*self.element).agg(F.count("*").alias("holders"))
 
-    def _with_shared(self, pairs: DataFrame, other: Self) -> DataFrame:
-        """Add the number of elements that this family's ``set_a`` shares with ``set_b``."""
+    def _with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Add the number of elements that ``set_a`` shares with ``set_b``."""
         in_a = self.elements.select(F.col("set_id").alias("set_a"), *self.element)
-        in_b = other.elements.select(F.col("set_id").alias("set_b"), *self.element)
+        in_b = self.elements.select(F.col("set_id").alias("set_b"), *self.element)
         to_check = salted_join(in_a, materialize(pairs), ["set_a"])
         in_both = skew_join(to_check, in_b, in_b.columns, "left_semi")
         return in_both.groupBy(pairs.columns).agg(F.count("*").alias("shared"))

@@ -11,7 +11,7 @@ from siteroster.audit.access import access_paths
 from siteroster.scaling.components import with_component
 from siteroster.scaling.joins import bloom_filtered, broadcast_if_small, salted_join, skew_join
 from siteroster.scaling.ordering import OrderedGroups
-from siteroster.scaling.sets import SetFamily
+from siteroster.scaling.sets import BITMAP_WORDS, SetFamily
 from siteroster.workspace import materialize
 from tests.builders import frame
 from tests.support import assert_same, bag, executed_plan, settings
@@ -179,3 +179,15 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     matches = {(row.component_id, find(("left", row.a))) for row in labelled}
     found, expected = zip(*matches, strict=True)
     assert len(matches) == len(set(found)) == len(set(expected))
+
+
+def test_subsets_that_span_several_bitmaps(spark, many_tasks):
+    width = 64 * BITMAP_WORDS
+    sets = [set(range(size)) for size in (1, 63, 64, 65, width, width + 1, 2 * width + 5)]
+    sets += [sets[-1] - {missing} for missing in (63, width, 2 * width)]
+    rows = [(owner, element) for owner, held in enumerate(sets) for element in held]
+    family = SetFamily.of(spark.createDataFrame(rows, "owner int, item int"), ["owner"], ["item"])
+    owner_of = {row.set_id: row.owner for row in family.owners.collect()}
+    found = [(owner_of[a], owner_of[b]) for a, b in family.subsets_of(family).collect()]
+    owners = range(len(sets))
+    assert sorted(found) == [(a, b) for a in owners for b in owners if sets[a] <= sets[b]]
