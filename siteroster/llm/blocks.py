@@ -5,6 +5,7 @@ addressed to the block. The texts are compressed and shuffled once; all passes w
 that same shuffle, which Spark rebuilds if an executor is lost.
 """
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -58,16 +59,29 @@ class Blocks:
         both = dealt(self.frame, "block", self.count).cogroup(dealt(answers, "block", self.count))
         return both.applyInArrow(lambda block, own: work(block, own), schema)
 
-    def apply_to(
-        self, ids: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+    def apply_to_distinct(
+        self,
+        work: Callable[[pa.Table], pa.Table],
+        schema: StructType | str,
+        ids: DataFrame | None = None,
     ) -> DataFrame:
-        """Call ``work`` for every block's documents whose ``doc_id`` is in ``ids``."""
+        """Call ``work`` for every block, such that all calls together see each text once.
+
+        With ``ids``, they see only the texts of the documents whose ``doc_id`` is in that table.
+        """
+
+        def listed(block: pa.Table) -> pa.Table:
+            columns = {"doc_id": doc_ids(block), "digest": digests(block), "block": block["block"]}
+            return pa.table(columns)
 
         def choose(block: pa.Table, wanted: pa.Table) -> pa.Table:
-            return work(block.filter(pc.is_in(doc_ids(block), wanted["doc_id"].combine_chunks())))
+            return work(block.take(pc.index_in(wanted["digest"], digests(block))))
 
-        distinct = ids.select(F.col("doc_id").cast("long")).dropna().distinct()
-        placed = distinct.select("doc_id", _block_of(F.col("doc_id"), self.count))
+        copies = self.apply(listed, "doc_id long, digest binary, block int")
+        if ids is not None:
+            distinct = ids.select(F.col("doc_id").cast("long")).distinct()
+            copies = copies.join(distinct, "doc_id", "semi")
+        placed = copies.groupBy("digest").agg(F.min("block").alias("block"))
         return self.apply_with(placed, choose, schema)
 
 
@@ -83,6 +97,11 @@ def texts(block: pa.Table) -> Iterator[bytes]:
     return (decompress(packed.as_py()) for packed in block["packed"])
 
 
+def digests(block: pa.Table) -> pa.Array:
+    """The SHA-256 hashes of a block's texts."""
+    return pa.array((hashlib.sha256(text).digest() for text in texts(block)), pa.binary())
+
+
 def doc_ids(block: pa.Table) -> pa.ChunkedArray:
     """The ids of a block's rows."""
     return pc.struct_field(block["row"], "doc_id").cast(pa.int64())

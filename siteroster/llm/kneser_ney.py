@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.llm.arrays import parcels, unparcel
-from siteroster.llm.blocks import Blocks, dealt, texts
+from siteroster.llm.blocks import Blocks, dealt, digests, texts
 from siteroster.llm.columns import row_and
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
@@ -48,7 +48,7 @@ class KneserNey:
 
     @classmethod
     def train(cls, trusted: DataFrame, order: int = 5) -> Self:
-        """Estimate the model from all of these documents. With no rows it is uniform."""
+        """Estimate the model from each distinct text, once. With no rows it is uniform."""
         return cls.train_on_blocks(Blocks.of(trusted, BLOCK_BYTES), order)
 
     @classmethod
@@ -56,8 +56,8 @@ class KneserNey:
         """The same for documents in blocks, or for those of them whose ``doc_id`` is in ``ids``."""
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
-        apply = blocks.apply if ids is None else partial(blocks.apply_to, ids)
-        counted = apply(partial(_count_grams, order=order), "gram long, count long")
+        count_grams = partial(_count_grams, order=order)
+        counted = blocks.apply_to_distinct(count_grams, "gram long, count long", ids)
         adjusted = _adjusted_counts(counted, order)
         count, nothing = F.col("count"), F.lit(0)
         discount = F.get("discounts", F.least(count, F.lit(3)).cast("int") - 1)
@@ -77,8 +77,9 @@ class KneserNey:
         return cls(order, counts, blocks.count)
 
     def perplexities(self, blocks: Blocks) -> DataFrame:
-        """``row, n_bytes, perplexity`` for every document; a text's end counts as one more byte.
+        """``row, digest, n_bytes, perplexity`` for every document; ``digest`` hashes its text.
 
+        A text's end counts as one more byte.
         A block asks for each of its distinct n-grams once, however frequent the n-gram is.
         """
         shards = max(self.shards, blocks.count)
@@ -91,7 +92,7 @@ class KneserNey:
             .cogroup(dealt(counts, "shard", shards))
             .applyInArrow(_join_shard, f"block int, grams binary, {figures}")
         )
-        schema = row_and(blocks.frame, "n_bytes long, perplexity double")
+        schema = row_and(blocks.frame, "digest binary, n_bytes long, perplexity double")
         return blocks.apply_with(answers, partial(_score, order=self.order), schema)
 
 
@@ -220,5 +221,5 @@ def _score(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
     for grams, rows, starts in _loads(block, order):
         sizes[rows] += np.diff(starts, append=len(grams))
         sums[rows] += np.add.reduceat(logs.to_numpy()[logs.index.get_indexer(grams)], starts)
-    perplexity = np.exp(-sums / sizes)
-    return pa.table({"row": block["row"], "n_bytes": sizes - 1, "perplexity": perplexity})
+    scores = {"n_bytes": sizes - 1, "perplexity": np.exp(-sums / sizes)}
+    return pa.table({"row": block["row"], "digest": digests(block)} | scores)

@@ -11,7 +11,7 @@ from siteroster.llm.kneser_ney import BLOCK_BYTES, KneserNey
 from siteroster.scaling.joins import skew_join
 from siteroster.workspace import stage
 
-# Quantiles come from a histogram of all documents, whose steps are a thousandth of a natural log.
+# Quantiles come from a histogram of all texts, whose steps are a thousandth of a natural log.
 _STEPS = 1000
 
 
@@ -28,12 +28,15 @@ def classify_quality(
 
     ``trusted`` is a trained model, or a table with the ``doc_id`` of the documents on all of which
     a model of this ``order`` is trained. A language's threshold is ``tolerance`` times the
-    ``quantile`` of the perplexities of all its documents. A tolerance of 1 cuts off a fixed share;
+    ``quantile`` of the perplexities of all its texts. A tolerance of 1 cuts off a fixed share;
     a larger one leaves a corpus without junk whole. Each document may also be ``slack_bits`` more
     surprising in all, so that one rare word does not condemn a short text.
 
+    Each distinct text counts once in the model and once in its language's quantile, so that no
+    number of exact copies can move a threshold.
+
     Documents at the threshold are kept. Null and empty texts are scored, but never kept. Rows with
-    a null ``lang`` form a language of their own. Repeated rows count each time and get the same
+    a null ``lang`` form a language of their own. Repeated rows are each scored and get the same
     verdict. If nothing is trusted, all perplexities are 256 and pass. No rows give no rows.
     """
     if not 0 < quantile <= 1:
@@ -52,7 +55,8 @@ def classify_quality(
 
 
 def _quantiles(scores: DataFrame, share: float) -> DataFrame:
-    """``language, quantile``: the least step that this share of the documents do not exceed."""
-    steps = scores.select("language", F.ceil(F.log("perplexity") * _STEPS).alias("step"))
+    """``language, quantile``: the least step that this share of distinct texts do not exceed."""
+    distinct = scores.groupBy("language", "digest").agg(F.min("perplexity").alias("perplexity"))
+    steps = distinct.select("language", F.ceil(F.log("perplexity") * _STEPS).alias("step"))
     step = F.expr(f"percentile_disc({float(share)}d) within group (order by step)")
     return steps.groupBy("language").agg(F.exp(step / _STEPS).alias("quantile"))

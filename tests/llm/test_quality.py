@@ -69,7 +69,7 @@ def test_perplexities_and_thresholds_match_the_plain_model(spark, many_tasks):
     rows = [(n, prose(rng, 80), "ab"[n % 2]) for n in range(40)]
     rows += [(50, "@@ ## QQ ZZ " * 30, "a"), *((*row, None) for row in ODD_ROWS)]
     trusted = [*range(20), 3, 900, 905, 12345, None]
-    model = PlainModel([text for n, text, _ in rows if n in trusted and n is not None], 5)
+    model = PlainModel({text for n, text, _ in rows if n in trusted and n is not None}, 5)
 
     frame = documents(spark, rows, "lang string")
     found = classify_quality(frame, ids(spark, trusted), carry=["text", "kept"]).collect()
@@ -78,7 +78,8 @@ def test_perplexities_and_thresholds_match_the_plain_model(spark, many_tasks):
     for row in found:
         assert row.n_bytes == len((row.text or "").encode())
         assert row.perplexity == pytest.approx(model.perplexity(row.text), rel=1e-5)
-        peers = sorted(other.perplexity for other in found if other.lang == row.lang)
+        by_text = {other.text or "": other.perplexity for other in found if other.lang == row.lang}
+        peers = sorted(by_text.values())
         quantile = peers[math.ceil(len(peers) * 2 / 3) - 1]
         allowed = 1.5 * quantile * 2 ** (32 / (row.n_bytes + 1))
         assert row.threshold == pytest.approx(allowed, rel=2e-3)
@@ -86,6 +87,38 @@ def test_perplexities_and_thresholds_match_the_plain_model(spark, many_tasks):
     assert not any(row.kept for row in found if not row.text)
 
 
+@pytest.mark.parametrize("copied", [30, 0], ids=["junk", "trusted"])
+def test_a_large_group_of_copies_moves_no_score_and_no_threshold(spark, copied):
+    rng = random.Random(4)
+    # The junk is made up for the test.
+    rows = [*((n, prose(rng, 80), "a") for n in range(30)), (30, "@@ ## QQ ZZ " * 30, "a")]
+    copies = [(n, *rows[copied][1:]) for n in range(100, 300)]
+    trusted = ids(spark, [*range(15), *(n for n, *_ in copies if copied < 15)])
+
+    def judge(corpus):
+        found = classify_quality(documents(spark, corpus, "lang string"), trusted).collect()
+        return {row.doc_id: row for row in found}
+
+    alone, crowded = judge(rows), judge(rows + copies)
+
+    assert len(crowded) == len(rows + copies)
+    for doc_id, row in crowded.items():
+        original = alone.get(doc_id, alone[copied])
+        assert row.kept == (original.doc_id != 30)
+        assert row.perplexity == pytest.approx(original.perplexity)
+        assert row.threshold == pytest.approx(original.threshold)
+
+
+def test_a_text_is_learnt_once_whichever_of_its_copies_are_trusted(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 60), prose(rng, 60)]
+    plain = PlainModel(texts, 3)
+    frame = documents(spark, [(n, texts[n % 2], "a") for n in range(40)] * 2, "lang string")
+    for trusted in (ids(spark, [17, 22, 38]), KneserNey.train(frame, order=3)):
+        for row in classify_quality(frame, trusted, order=3, carry=["text"]).collect():
+            assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-5)
+
+
 def test_a_model_of_other_text_scores_a_document_of_several_loads(spark):
     rng = random.Random(3)
     trusted = [prose(rng, 300), None]
