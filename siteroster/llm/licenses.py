@@ -1,10 +1,14 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
-A licence is often a small part of a document, so each sentence, line and block of lines is compared
-with the templates, as well as the whole text. Two sets reach a coefficient of t only if each has at
-least t / (2 - t) times the size of the other. That bound prunes twice and loses no match: a passage
-must have that share of its bigrams in any template at all, and then meets only templates of a
-fitting size.
+A licence is often a small part of a document, wrapped over lines or split into paragraphs. A text
+is therefore cut into units at the end of every sentence and line, and each run of consecutive
+units, from a single one to the whole text, is a passage to compare with the templates.
+
+Two sets reach a coefficient of t only if they share at least t / (2 - t) of each. A document thus
+meets only the templates of which it has that share, and a run ends when it has outgrown those. A
+run also ends once its first unit has no template bigram that the rest lacks, as the run without
+that unit is at least as close to every template. Neither rule loses a match, and together they
+bound the number of runs that are open at a time, so that one pass over a text takes linear time.
 """
 
 import json
@@ -17,9 +21,14 @@ from siteroster.llm.columns import let, or_empty, pack_row, unpack_row
 from siteroster.llm.license_texts import TEMPLATES
 
 _NO_WORD = r"[^\p{L}\p{N}]"
-# Between sentences, between lines, and between blocks, which a line without words separates.
-_BORDERS = (r"\n|[.!?] (?=\p{Lu})", "\n", rf"\n[{_NO_WORD}&&[^\n]]*+\n")
-_INDEX = "array<struct<license string, bigrams array<string>>>"
+# Between lines and between sentences.
+_BORDER = r"\n|[.!?] (?=\p{Lu})"
+_INDEX = "array<struct<number int, license string, words int, bigrams array<string>>>"
+_MATCH = "struct<rank double, license string, passage string, template int, shared array<string>>"
+# The matches chosen for a text so far, and by how much they exceed the threshold in all.
+_READING = f"struct<gain double, matches array<{_MATCH}>>"
+# ``own`` has the template bigrams that the run owes to its first unit alone.
+_RUN = f"struct<start int, words int, bigrams array<string>, own array<string>, before {_READING}>"
 
 
 def scan_licenses(
@@ -34,6 +43,10 @@ def scan_licenses(
     template, if that reaches ``threshold``. ``licenses`` lists, sorted, all that are found, and the
     other columns give the closest match; ties go to the licence, then passage, that sorts first.
 
+    Where matches overlap, those that exceed the threshold by the most bigrams win, and another
+    counts only if it matches wording that they do not. The first two clauses of a three-clause BSD
+    licence are thus not reported as a licence of their own, but a notice between its clauses is.
+
     Without a match, as for null and empty texts, the list is empty and the rest is null. Repeated
     rows and null ids are scanned like any other, and an empty table gives no rows.
     """
@@ -42,31 +55,17 @@ def scan_licenses(
     indexed = _index(documents.sparkSession, templates)
     index = F.from_json(F.lit(indexed), _INDEX)
     vocabulary = sorted({bigram for each in json.loads(indexed) for bigram in each["bigrams"]})
-    # Rounded down a little, so that a coefficient of exactly the threshold is not pruned.
-    least_ratio = threshold / (2 - threshold) - 1e-9
-
-    def closest(passage: Column, bigrams: Column) -> Column:
-        size = F.size(bigrams)
 
-        def fits(template: Column) -> Column:
-            return F.size(template["bigrams"]).between(size * least_ratio, size / least_ratio)
+    def within_reach(known: Column) -> Column:
+        def reached(template: Column) -> Column:
+            least = F.size(template["bigrams"]) * _least_ratio(threshold)
+            shared = F.size(F.array_intersect(known, template["bigrams"]))
+            return (least > 0) & (F.size(known) >= least) & (shared >= least)
 
-        def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * shared / (size + F.size(template["bigrams"]))
-            name = template["license"].alias("license")
-            return F.struct((-dice).alias("rank"), name, passage.alias("passage"))
+        return F.filter(index, reached)
 
-        known = F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
-        best = F.array_min(F.transform(F.filter(index, fits), compare))
-        return F.when((size > 0) & (known >= size * least_ratio), best)
-
-    def match(passage: Column) -> Column:
-        return let(word_bigrams(passage), lambda bigrams: closest(passage, bigrams))
-
-    matches = F.filter(
-        F.transform(_passages(or_empty()), match), lambda found: -found["rank"] >= threshold
-    )
+    known = F.filter(word_bigrams(or_empty()), lambda bigram: bigram.isin(vocabulary))
+    matches = let(let(known, within_reach), lambda near: _matches(or_empty(), near, threshold))
     best = F.array_min("matches")
     scanned = documents.select(pack_row(carry), matches.alias("matches")).withColumns(
         {
@@ -81,18 +80,166 @@ def scan_licenses(
 
 def word_bigrams(text: Column) -> Column:
     """The distinct pairs of adjacent words, ignoring case, punctuation and how licence is spelt."""
+    return let(_words(text), _pairs)
+
+
+def _words(text: Column) -> Column:
     normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.array_remove(F.split(normalised, f"{_NO_WORD}+"), "")
+
+
+def _pairs(words: Column) -> Column:
+    seconds = F.slice(words, 2, F.size(words))
+    pairs = F.transform(seconds, lambda second, at: F.concat(words[at], F.lit(" "), second))
+    return F.array_distinct(pairs)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _least_ratio(threshold: float) -> float:
+    # Rounded down a little, so that a coefficient of exactly the threshold is not pruned.
+    return threshold / (2 - threshold) * (1 - 1e-9)
+
+
+def _matches(text: Column, templates: Column, threshold: float) -> Column:
+    """The matches of a text's best reading. Each piece of the text starts with its border."""
+    given = _struct(
+        pieces=F.split(text, f"(?={_BORDER})"),
+        templates=templates,
+        wanted=F.array_distinct(F.flatten(templates["bigrams"])),
+        longest=F.array_max(F.transform(templates["bigrams"], lambda bigrams: F.size(bigrams))),
+    )
+    nothing = F.from_json(
+        F.lit(json.dumps({"runs": [], "reading": {"gain": 0.0, "matches": []}})),
+        f"runs array<{_RUN}>, reading {_READING}",
+    )
+
+    def read(scan: Column) -> Column:
+        return F.aggregate(
+            _units(scan["pieces"]), nothing, lambda state, unit: _step(state, unit, scan, threshold)
+        )
+
+    return F.when(F.size(templates) > 0, let(given, read)).otherwise(nothing)["reading"]["matches"]
+
+
+def _units(pieces: Column) -> Column:
+    """The pieces that have words; ``onward`` adds the bigram that leads to the next of them."""
+
+    def link(worded: Column) -> Column:
+        def unit(piece: Column, number: Column) -> Column:
+            following = F.get(worded, number + 1)["words"][0]
+            bridge = F.concat(F.element_at(piece["words"], -1), F.lit(" "), following)
+            bridges = F.array_compact(F.array(bridge))
+            at, words = piece["at"], F.size(piece["words"])
+            return let(
+                _pairs(piece["words"]),
+                lambda own: _struct(at=at, words=words, bigrams=own, onward=F.concat(own, bridges)),
+            )
+
+        return F.transform(worded, unit)
+
+    split = F.transform(pieces, lambda piece, at: _struct(at=at, words=_words(piece)))
+    return let(F.filter(split, lambda piece: F.size(piece["words"]) > 0), link)
+
+
+def _step(state: Column, unit: Column, scan: Column, threshold: float) -> Column:
+    """Open a run at this unit, compare the runs that end with it, and keep those that go on."""
+
+    def extend(run: Column) -> Column:
+        own = F.when(run["start"] < unit["at"], F.array_except(run["own"], unit["onward"]))
+        return _struct(
+            start=run["start"],
+            words=run["words"] + unit["words"],
+            bigrams=F.array_union(run["bigrams"], unit["onward"]),
+            own=own.otherwise(run["own"]),
+            before=run["before"],
+        )
+
+    def goes_on(run: Column) -> Column:
+        fits = F.size(run["bigrams"]) * _least_ratio(threshold) <= scan["longest"]
+        return fits & (F.size(run["own"]) > 0)
+
+    def improve(reading: Column, run: Column) -> Column:
+        pieces = F.transform(F.sequence(run["start"], unit["at"]), lambda at: scan["pieces"][at])
+        passage = F.regexp_replace(F.array_join(pieces, ""), f"^(?:{_BORDER})", "")
+        bigrams = F.array_union(run["bigrams"], unit["bigrams"])
+        words = run["words"] + unit["words"]
+        closest = let(bigrams, lambda own: _closest(own, words, scan["templates"], threshold))
+        return let(closest, lambda hit: _better(reading, run["before"], hit, passage, threshold))
+
+    def advance(runs: Column) -> Column:
+        return _struct(
+            runs=F.filter(F.transform(runs, extend), goes_on),
+            reading=F.aggregate(runs, state["reading"], improve),
+        )
+
+    opened = _struct(
+        start=unit["at"],
+        words=F.lit(0),
+        bigrams=unit["bigrams"],
+        own=F.array_intersect(unit["onward"], scan["wanted"]),
+        before=state["reading"],
+    )
+    return let(F.concat(F.filter(F.array(opened), goes_on), state["runs"]), advance)
+
+
+def _closest(bigrams: Column, words: Column, templates: Column, threshold: float) -> Column:
+    """The closest of the templates that have a fitting size; null if there is none."""
+    size, ratio = F.size(bigrams), _least_ratio(threshold)
+
+    def fits(template: Column) -> Column:
+        return F.size(template["bigrams"]).between(size * ratio, size / ratio)
+
+    def compare(template: Column) -> Column:
+        total = size + F.size(template["bigrams"])
+        # Rounded down a little, so that a match of exactly the threshold gains too.
+        needed = (threshold - 1e-6) * total
+        # Breaks ties, so that a wording's last line belongs to it even if it has no new bigram.
+        bonus = 1e-8 * F.least(words, template["words"])
+        return let(
+            F.array_intersect(bigrams, template["bigrams"]),
+            lambda shared: _struct(
+                rank=-2 * F.size(shared) / total,
+                license=template["license"],
+                template=template["number"],
+                shared=shared,
+                gain=2 * F.size(shared) - needed + bonus,
+            ),
+        )
+
+    return F.array_min(F.transform(F.filter(templates, fits), compare))
+
+
+def _better(
+    reading: Column, before: Column, hit: Column, passage: Column, threshold: float
+) -> Column:
+    """``reading``, or the reading ``before`` a passage with its match, if that gains more."""
+    gain = before["gain"] + hit["gain"]
+    match = _struct(
+        rank=hit["rank"],
+        license=hit["license"],
+        passage=passage,
+        template=hit["template"],
+        shared=hit["shared"],
+    )
 
-    def pairs(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.size(words))
-        return F.transform(seconds, lambda second, at: F.concat(words[at], F.lit(" "), second))
+    def with_other_wordings(chosen: Column) -> Column:
+        def is_other(loser: Column) -> Column:
+            return F.size(F.array_except(loser["shared"], F.flatten(chosen["shared"]))) > 0
 
-    return F.array_distinct(let(F.array_remove(F.split(normalised, f"{_NO_WORD}+"), ""), pairs))
+        losers = F.array_except(reading["matches"], chosen)
+        return F.sort_array(F.concat(chosen, F.filter(losers, is_other)))
 
+    def best_of_each_template(ranked: Column) -> Column:
+        numbers = ranked["template"]
+        return F.filter(ranked, lambda each, at: F.array_position(numbers, each["template"]) > at)
 
-def _passages(text: Column) -> Column:
-    cuts = (F.split(text, border) for border in _BORDERS)
-    return F.array_distinct(F.concat(*cuts, F.array(text)))
+    chosen = F.concat(before["matches"], F.array(match))
+    matches = let(let(chosen, with_other_wordings), best_of_each_template)
+    wins = (-hit["rank"] >= threshold) & (gain > reading["gain"])
+    return F.when(wins, _struct(gain=gain, matches=matches)).otherwise(reading)
 
 
 def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> str:
@@ -100,6 +247,8 @@ def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> str:
     given = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
     index = F.transform(
         given,
-        lambda pair: F.struct(pair[0].alias("license"), word_bigrams(pair[1]).alias("bigrams")),
+        lambda pair, at: _struct(
+            number=at, license=pair[0], words=F.size(_words(pair[1])), bigrams=word_bigrams(pair[1])
+        ),
     )
     return spark.range(0, 1, numPartitions=1).select(F.to_json(index)).first()[0]
