@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Self
@@ -53,9 +54,10 @@ class Folder:
             if entry.isFile():
                 yield entry.getPath().getName()
 
-    def uri(self) -> str:
-        """The percent-encoded address of this folder, with any mount point resolved."""
-        return self._files.resolvePath(self._location).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The address under which PyArrow finds this folder, with any mount point resolved."""
+        uri = self._files.resolvePath(self._location).toUri().toASCIIString()
+        return re.sub(r"\As3[an]:", "s3:", uri)
 
     def size(self) -> int:
         """The bytes of all files below this folder."""

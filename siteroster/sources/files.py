@@ -1,6 +1,5 @@
 """Captures that arrive as a flat folder of HTML files, described by a manifest."""
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -51,7 +50,7 @@ class LooseFiles:
             found = spark.createDataFrame(pa.table({"file_path": chunk}))
             found.write.parquet(listing.path, mode="append")
         entries = spark.read.schema("file_path string").parquet(listing.path)
-        return cls(entries, re.sub(r"\As3[an]:", "s3:", folder.uri()))
+        return cls(entries, folder.arrow_uri())
 
     def contents(self) -> DataFrame:
         """``file_path, file_bytes`` of every file."""
