@@ -1,6 +1,7 @@
 """NumPy helpers for the work inside tasks, and for sending arrays from task to task."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,12 @@ def enumerate_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, np.arange(len(place)) - (np.cumsum(counts) - counts)[place]
 
 
+def loads_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive slices, whose sizes add up to less than ``limit`` without their last one."""
+    heads = run_heads((np.cumsum(sizes, dtype=np.int64) - sizes) // limit)
+    return [slice(*ends) for ends in pairwise([*heads.tolist(), len(sizes)])]
+
+
 def parcels(name: str, address: np.ndarray, fields: Mapping[str, np.ndarray]) -> pa.Table:
     """One row for each run of equal addresses, with its part of every array as raw bytes.
 
