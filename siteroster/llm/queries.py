@@ -5,21 +5,29 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteroster.folders import Folder
+from siteroster.llm.collocations import mine_collocations
 from siteroster.llm.columns import word_count
 from siteroster.llm.curriculum import mix_sources, ramp_schedule
+from siteroster.llm.encoder import Encoder
 from siteroster.llm.exact_dedup import exact_duplicates
 from siteroster.llm.licenses import scan_licenses
+from siteroster.llm.manifest import build_manifest
 from siteroster.llm.packing import pack_batches
 from siteroster.llm.quality import classify_quality
 from siteroster.llm.simhash import near_duplicates
 from siteroster.llm.substring_dedup import remove_repeats
 from siteroster.llm.tables import read_table, trusted_ids
 from siteroster.llm.token_counts import attribute_tokens, count_tokens, paragraphs
+from siteroster.llm.token_files import write_token_files
 from siteroster.llm.tokenizer import Tokenizer
+from siteroster.workspace import new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
-EXACT_COPIES_SQL = (resources.files(__package__) / "sql/exact_copies.sql").read_text("utf-8")
+_SQL = resources.files(__package__) / "sql"
+EXACT_COPIES_SQL = (_SQL / "exact_copies.sql").read_text("utf-8")
+TOP_COLLOCATIONS_SQL = (_SQL / "top_collocations.sql").read_text("utf-8")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +80,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary files of token ids; read back each one's place and checksum."""
+    folder = Folder(spark, new_folder(spark, "tokens"))
+    files = write_token_files(read_table(spark, data_dir, "documents"), folder, Encoder.load())
+    return files.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 phrases whose words are most closely bound to each other."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents with one hash, and give each the proof that it belongs."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
