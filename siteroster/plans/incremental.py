@@ -1,12 +1,12 @@
 """A stored Users table that is kept current batch by batch."""
 
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
-from siteroster.functions.urls import LISTING, listing_url, page_address
+from siteroster.functions.urls import LISTING, detail_url, listing_url, page_address
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.captures import CAPTURE_ORDER
 from siteroster.operators.groups import detail_requests, extract_groups, grid_rows
@@ -14,9 +14,10 @@ from siteroster.operators.links import group_users
 from siteroster.operators.sites import listing_requests
 from siteroster.plans.extraction import admin_pages
 from siteroster.scaling.joins import skew_join
+from siteroster.sinks.clustering import BUCKET_BYTES, Clustering, Spans
 from siteroster.sinks.keyed_table import KeyedTable
 from siteroster.sources.archive import GROUP_KEY
-from siteroster.workspace import materialize
+from siteroster.workspace import new_folder, stage
 
 _PAGES = (
     "url string, fetched_at timestamp, page_id bigint, "
@@ -29,12 +30,21 @@ _USERS = (
 )
 
 
+def by_site_and_url(layout: SiteLayout, bucket_bytes: int = BUCKET_BYTES) -> Clustering:
+    """Keeps a site's admin pages together. Any other ``url`` is a cluster of its own."""
+    site = F.coalesce(page_address(layout)["site_url"], "url")
+    return Clustering(site, F.col("url"), bucket_bytes)
+
+
 class IncrementalUsers:
     """The Users relation over all captures applied so far, in whatever order they came.
 
     Beside the table it keeps the parsed content of each URL's latest capture. A batch's HTML is
     thus read once and never again, and a detail page that comes early waits there for its listing.
-    Pages are stored in ``buckets`` by URL and users by site, and a batch reads only its own.
+
+    Pages, users and the site list are all stored by site and page URL, in buckets of at most about
+    ``bucket_bytes``. A new detail page costs a lookup of itself and its listing, and a new listing
+    one of its site, however much else is stored.
     """
 
     def __init__(
@@ -42,13 +52,14 @@ class IncrementalUsers:
         folder: Folder,
         sites: DataFrame,
         layout: SiteLayout = DEFAULT_LAYOUT,
-        buckets: int | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
-        table = partial(KeyedTable, buckets=buckets)
-        self._pages = table(folder / "pages", _PAGES, ["url"], bucket_by=F.xxhash64("url"))
-        self._users = table(folder / "users", _USERS, GROUP_KEY, bucket_by=F.xxhash64("site_url"))
-        self._requests = listing_requests(sites, layout)
-        self._layout = layout
+        self._sites, self._layout = sites, layout
+        self._by_page = by_site_and_url(layout, bucket_bytes)
+        group_page = detail_url("site_url", "group_uid", layout)
+        by_group_page = Clustering(F.col("site_url"), group_page, bucket_bytes)
+        self._pages = KeyedTable(folder / "pages", _PAGES, ["url"], clustering=self._by_page)
+        self._users = KeyedTable(folder / "users", _USERS, GROUP_KEY, clustering=by_group_page)
 
     @property
     def batches(self) -> list[str]:
@@ -69,24 +80,36 @@ class IncrementalUsers:
         parsed = admin_pages(captures, ["users"], self._layout)
         self._pages.upsert_newer(batch, parsed, CAPTURE_ORDER)
 
-        renewed = self._pages.written_by(batch).withColumns(page_address(self._layout))
-        groups = materialize(self._affected_groups(renewed))
-        details = self._pages.read_near(groups).select("url", "users")
-        relisted = renewed.where(F.col("kind") == LISTING).select("site_url")
-        superseded = skew_join(self._users.read_near(relisted), relisted, ["site_url"], "left_semi")
+        address = page_address(self._layout)
+        renewed = self._pages.written_by(batch).withColumns(
+            {"site_url": address["site_url"], "relisted": address["kind"] == LISTING}
+        )
+        needed = F.explode(F.array("url", listing_url("site_url", self._layout)))
+        near = self._pages.locate(renewed.withColumn("url", needed), whole=F.col("relisted"))
+        groups = stage(self._affected_groups(renewed, near))
+        details = self._pages.read(near).select("url", "users")
+        relisted = renewed.where("relisted").select("site_url")
+        superseded = skew_join(self._users.read(near), relisted, ["site_url"], "left_semi")
         self._users.apply(
             batch,
             rows=group_users(groups.join(details, "url")),
             remove=superseded.select(*GROUP_KEY).distinct().union(groups.select(*GROUP_KEY)),
         )
 
-    def _affected_groups(self, renewed: DataFrame) -> DataFrame:
+    @cached_property
+    def _requests(self) -> KeyedTable:
+        """The listing page of each valid site, stored once so that no batch reads them all."""
+        spark = self._sites.sparkSession
+        folder = Folder(spark, new_folder(spark, "sites"))
+        table = KeyedTable(folder, "site_url string, url string", ["url"], clustering=self._by_page)
+        table.apply("all", listing_requests(self._sites, self._layout))
+        return table
+
+    def _affected_groups(self, renewed: DataFrame, near: Spans) -> DataFrame:
         """The listed groups whose listing page or own page is among the renewed ones."""
-        relisted = F.bool_or(F.col("kind") == LISTING).alias("relisted")
-        sites = self._requests.join(renewed.groupBy("site_url").agg(relisted), "site_url")
-        needed = renewed.select(listing_url("site_url", self._layout).alias("url"))
-        pages = self._pages.read_near(needed).select("url", "grid_rows")
-        listings = sites.join(pages.dropna(), "url")
+        visited = renewed.groupBy("site_url").agg(F.bool_or("relisted").alias("relisted"))
+        sites = self._requests.read(near).join(visited, "site_url")
+        listings = sites.join(self._pages.read(near).select("url", "grid_rows").dropna(), "url")
         groups = extract_groups(grid_rows(listings, ["relisted"]), ["relisted"])
         return (
             detail_requests(groups, self._layout)

@@ -1,12 +1,12 @@
 """Three shared tables that hold the newest export of every site."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
+from siteroster.sinks.clustering import BUCKET_BYTES, Clustering, Spans
 from siteroster.sinks.keyed_table import KeyedTable
 from siteroster.sources.archive import RUN_ORDER, Archive
 from siteroster.sources.tables import SCHEMAS
@@ -15,11 +15,12 @@ from siteroster.sources.tables import SCHEMAS
 class CurrentExports:
     """Each site's newest loaded run and its sheets, whatever order the runs are loaded in."""
 
-    def __init__(self, folder: Folder, buckets: int | None = None):
+    def __init__(self, folder: Folder, bucket_bytes: int = BUCKET_BYTES):
         self._folder = folder
-        by_site = partial(KeyedTable, key=["site_url"], bucket_by=F.xxhash64("site_url"))
+        self._by_site = Clustering(F.col("site_url"), F.col("site_url"), bucket_bytes)
+        table = partial(KeyedTable, key=["site_url"], clustering=self._by_site)
         self._tables = {
-            name: by_site(folder / name, SCHEMAS[f"export_{name}"], buckets=buckets)
+            name: table(folder / name, SCHEMAS[f"export_{name}"])
             for name in ("runs", "users", "groups", "categories")
         }
 
@@ -42,42 +43,45 @@ class CurrentExports:
         """Point the catalog's ``database.users`` and its siblings at the loaded rows.
 
         They are plain Parquet, partitioned by ``bucket``, a hash of the site. Only buckets that
-        have changed are written, each as a new edition, so running queries are not disturbed.
+        have changed are written, as a new edition, so running queries are not disturbed. A table
+        that has outgrown its buckets is written anew beside the old one, as ``users_BUCKETS``.
+        The plain name is a view, and so moves over in one step.
         """
         spark, home = self._folder.spark, self._folder / "published"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {_location(home)}", [database])
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {_location(home)}")
         for name, table in self._tables.items():
-            (home / name).create()
-            versions = table.bucket_versions()
-            editions = [home / f"{name}/{bucket}-{each}" for bucket, each in enumerate(versions)]
-            _write_missing(table, editions, home / f"_partial-{uuid.uuid4().hex}")
-
-            run = partial(spark.sql, args=[f"{database}.{name}"])
-            columns = SCHEMAS[f"export_{name}"]
-            run(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns}, bucket int) "
-                f"USING parquet PARTITIONED BY (bucket) {_location(home / name)}"
-            )
-            locations = list(enumerate(map(_location, editions)))
-            places = (f"PARTITION (bucket={bucket}) {location}" for bucket, location in locations)
-            run(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {' '.join(places)}")
-            shown = dict(run("SHOW TBLPROPERTIES IDENTIFIER(?)").collect()).get("version", 0)
-            for bucket, location in locations:
-                if versions[bucket] > int(shown):
-                    run(f"ALTER TABLE IDENTIFIER(?) PARTITION (bucket={bucket}) SET {location}")
-            run(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES (version = {max(versions)})")
-
-
-def _write_missing(table: KeyedTable, editions: list[Folder], attempt: Folder) -> None:
-    """Write all buckets whose edition does not exist in one job, and move each into its place."""
-    missing = [bucket for bucket, edition in enumerate(editions) if not edition.exists()]
-    if missing:
-        rows = table.read(missing).select("*", table.bucket).hint("rebalance", "bucket")
-        rows.write.partitionBy("bucket").parquet(attempt.path)
-    for bucket in missing:
-        written = attempt / f"bucket={bucket}"
-        written.create()
-        written.move_to(editions[bucket])
+            view, suffix = f"{_quoted(database)}.{name}", f"_{table.buckets}"
+            self._refresh(name, view + suffix, home / (name + suffix))
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {view}{suffix}")
+
+    def _refresh(self, name: str, shown: str, home: Folder) -> None:
+        """Bring the catalog's table ``shown`` up to date. It records its version last."""
+        sql, table = self._folder.spark.sql, self._tables[name]
+        home.create()
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {shown} ({SCHEMAS[f'export_{name}']}, bucket int) "
+            f"USING parquet PARTITIONED BY (bucket) {_location(home)}"
+        )
+        before = int(dict(sql(f"SHOW TBLPROPERTIES {shown}").collect()).get("version", 0))
+        version, buckets = len(table.batches), table.buckets
+        if changed := table.changed_buckets(since=before):
+            edition = home / f"{before}-{version}"
+            near = table.read(Spans.of_buckets(changed, buckets))
+            rows = near.where(self._by_site.bucket(buckets).isin(changed))
+            if not edition.exists():
+                edition.fill(lambda attempt: self._by_site.write(rows, attempt.path, buckets))
+            parts = {f"PARTITION (bucket={n})": edition / f"bucket={n}" for n in changed}
+            for folder in parts.values():
+                folder.create()
+            places = " ".join(f"{part} {_location(folder)}" for part, folder in parts.items())
+            sql(f"ALTER TABLE {shown} ADD IF NOT EXISTS {places}")
+            for part, folder in parts.items():
+                sql(f"ALTER TABLE {shown} {part} SET {_location(folder)}")
+        sql(f"ALTER TABLE {shown} SET TBLPROPERTIES (version = {version})")
+
+
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
 def _location(folder: Folder) -> str:

@@ -14,10 +14,11 @@ from siteroster.operators.captures import (
     of_kind,
     read_pages,
 )
-from siteroster.plans.incremental import IncrementalUsers
-from siteroster.scaling.joins import broadcast_if_small, skew_join
+from siteroster.plans.incremental import IncrementalUsers, by_site_and_url
+from siteroster.scaling.joins import skew_join
 from siteroster.sinks.keyed_table import KeyedTable
 from siteroster.sources.archive import GROUP_KEY, MEMBERSHIP_KEY
+from siteroster.sources.rows import ADDRESS, fetch_rows, row_address
 from siteroster.sources.tables import SCHEMAS
 from siteroster.streaming.base import AggregatingJob, CaptureJob
 
@@ -25,21 +26,25 @@ from siteroster.streaming.base import AggregatingJob, CaptureJob
 class LatestCaptures(CaptureJob):
     """The newest capture of every URL, whole. An older one that comes later changes nothing.
 
-    The winners are picked in a small index, without any HTML. Only theirs is written, and once.
+    The stream reads no HTML. It notes each capture's file and row, and the winners are picked in a
+    small index. Their rows are then copied from their files, so each is read and written once.
     """
 
     def __init__(self, folder: Folder, layout: SiteLayout = DEFAULT_LAYOUT):
         super().__init__(folder, layout)
-        entry = "url string, fetched_at timestamp, page_id bigint"
-        self._index = KeyedTable(folder / "index", entry, ["url"], bucket_by=F.xxhash64("url"))
+        entry = f"url string, fetched_at timestamp, page_id bigint, {ADDRESS}"
+        by_page = by_site_and_url(layout)
+        self._index = KeyedTable(folder / "index", entry, ["url"], clustering=by_page)
         self._captures = KeyedTable(folder / "table", SCHEMAS["captures"], ["url"])
 
+    def transform(self, captures: DataFrame) -> DataFrame:
+        return captures.select("url", *CAPTURE_ORDER, *row_address())
+
     def absorb(self, batch: str, rows: DataFrame) -> None:
-        offered = latest_captures(rows.select("url", *CAPTURE_ORDER))
-        self._index.upsert_newer(batch, offered, CAPTURE_ORDER)
-        winners = broadcast_if_small(self._index.written_by(batch).select("page_id"))
-        whole = rows.join(winners, "page_id", "left_semi").dropDuplicates(["page_id"])
-        self._captures.apply(batch, whole)
+        if batch not in self._captures.batches:
+            self._index.upsert_newer(batch, latest_captures(rows), CAPTURE_ORDER)
+            winners = fetch_rows(self._index.written_by(batch), SCHEMAS["captures"])
+            self._captures.apply(batch, winners)
 
     def read(self) -> DataFrame:
         return self._captures.read_wide()

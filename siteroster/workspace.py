@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siteroster.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,7 +41,15 @@ def stage(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a known size. If it turns out to be small, Spark joins it to
     a large table without shuffling the large one.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "stage")
+    return _stored(frame, new_folder(frame.sparkSession, "stage"))
+
+
+def stage_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, and also the bytes that the table takes."""
+    path = new_folder(frame.sparkSession, "stage")
+    return _stored(frame, path), Folder(frame.sparkSession, path).size()
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,7 +1,8 @@
 """Helpers for comparing results, reading plans and interrupting jobs."""
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -70,6 +71,21 @@ def parquet_paths_read() -> Iterator[list[str]]:
         yield paths
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run something, and count the rows that its tasks read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def files_below(folder: Folder) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
     paths = Path(folder.path).rglob("*")

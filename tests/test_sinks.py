@@ -4,10 +4,12 @@ import csv
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from siteroster.sinks.clustering import Clustering, Spans
 from siteroster.sinks.datasets import FORMATS, read_dataset, write_dataset
 from siteroster.sinks.keyed_table import KeyedTable
 from siteroster.sinks.sheets import HEADERS, read_site_sheets, write_site_sheets
@@ -18,11 +20,15 @@ from siteroster.sinks.snapshots import (
     write_snapshot,
 )
 from tests.builders import OTHER_SITE, SITE, at, frame
-from tests.support import assert_same
+from tests.support import assert_same, parquet_paths_read
 
 HARD_CHARACTERS = "\"\"\\,, \t\r\n\n#'aé\0\N{LOCK}\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}"
 
 
+def by_remainder() -> Clustering:
+    return Clustering(F.expr("k % 3"), F.col("k"), bucket_bytes=1000)
+
+
 def hard_texts(count: int) -> list[str]:
     draw = random.Random(0)
     return ["".join(draw.choices(HARD_CHARACTERS, k=draw.randrange(6))) for _ in range(count)]
@@ -120,8 +126,8 @@ def test_sheets_are_plain_csv_in_order_and_long_ones_continue(spark, folder, man
 @pytest.mark.parametrize("bucketed", [False, True])
 def test_a_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark, folder, bucketed):
     schema, draw = "k int, v int", random.Random(0)
-    bucket_by = F.col("k") if bucketed else None
-    table = KeyedTable(folder, schema, ["k"], check_every=2, bucket_by=bucket_by, buckets=3)
+    clustering = by_remainder() if bucketed else None
+    table = KeyedTable(folder, schema, ["k"], merge_every=3, clustering=clustering)
     model, past = [], []
     for batch in map(str, range(8)):
         rows = [(draw.randrange(8), draw.randrange(3)) for _ in range(draw.randrange(6))]
@@ -131,12 +137,12 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark,
         model = [row for row in model if row[0] not in touched] + [(*row, batch) for row in rows]
         past.append((table.read(), [row[:2] for row in model]))
 
-    reopened = KeyedTable(folder, schema, ["k"], bucket_by=bucket_by)
+    reopened = KeyedTable(folder, schema, ["k"], clustering=clustering)
     for key in range(3 if bucketed else 0):
-        near = reopened.read_near(frame(spark, "k int", [(key,)]))
+        near = reopened.read(reopened.locate(frame(spark, "k int", [(key,)]), whole=True))
         assert_same(near, [row[:2] for row in model if row[0] % 3 == key])
     assert not reopened.apply("3", frame(spark, schema, [(1, 99)]))
-    assert len(folder.names("*.full.*")) == 3
+    assert len(folder.names("*.000000.*")) == 3
     for earlier_read, rows in past:
         assert_same(earlier_read, rows)
     for batch in reopened.batches:
@@ -158,8 +164,39 @@ def test_a_keyed_table_takes_only_newer_rows(spark, folder):
 @pytest.mark.parametrize("bucketed", [False, True])
 def test_an_offered_row_is_weighed_against_the_last_step_of_its_key(spark, folder, bucketed):
     schema = "k int, version int"
-    table = KeyedTable(folder, schema, ["k"], bucket_by=F.col("k") if bucketed else None, buckets=2)
+    table = KeyedTable(folder, schema, ["k"], clustering=by_remainder() if bucketed else None)
     table.apply("1", frame(spark, schema, [(1, 5), (2, 5), (3, 5)]))
     table.apply("2", frame(spark, schema, [(1, 1), (2, 9)]), frame(spark, "k int", [(3,)]))
     table.upsert_newer("3", frame(spark, schema, [(1, 2), (2, 7), (3, None)]), ["version"])
     assert_same(table.read(), [(1, 2), (2, 9), (3, None)])
+
+
+def test_small_batches_are_merged_without_the_large_one_and_keep_their_removals(spark, folder):
+    table = KeyedTable(folder, "k bigint, v bigint", ["k"], merge_every=2)
+    table.apply("large", spark.range(50_000).selectExpr("id as k", "xxhash64(id) as v"))
+    for key in range(1, 7):
+        row = frame(spark, "k bigint, v bigint", [(-key, 0)])
+        table.apply(str(key), row, remove=frame(spark, "k bigint", [(key,)]))
+    with parquet_paths_read() as paths:
+        assert_same(table.read().where("k < 8").select("k"), zip([*range(-6, 1), 7]))
+    in_use = {Path(path).name for path in paths}
+    assert "000000.000000.1.large" in in_use and len(in_use) <= 3
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 200, 9000])
+def test_a_lookup_of_any_size_finds_its_keys_in_sorted_buckets(spark, folder, wanted):
+    clustering = Clustering(F.expr("if(k % 3 = 0, 0, k div 4)"), F.col("k"), bucket_bytes=10_000)
+    table = KeyedTable(folder, "k bigint", ["k"], clustering=clustering)
+    table.apply("all", spark.range(20_000).toDF("k"))
+    keys = spark.range(wanted).toDF("k")
+    found = table.read(table.locate(keys))
+    assert_same(found.where(f"k < {wanted}") if wanted > 3 else found, keys)
+    files = [pq.read_table(path)["_place"].to_pylist() for path in Path(folder.path).rglob("part*")]
+    assert table.buckets >= 8 and max(map(len, files)) < 20_000 / 4
+    assert all(places == sorted(places) for places in files)
+
+
+def test_spans_are_joined_where_they_touch():
+    spans = Spans.of([(8, 9), (0, 5), (2, 3), (6, 6), (1 << 61, 1 << 61)])
+    assert spans.ranges == ((0, 6), (8, 9), (1 << 61, 1 << 61))
+    assert spans.touched(4) == {0, 2} and Spans.of_buckets([1], 2).touched(8) == {4, 5, 6, 7}

@@ -1,7 +1,9 @@
 """The streaming jobs under late and repeated deliveries, restarts and failures."""
 
+import re
 import uuid
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from siteroster.cli import STREAMS
 from siteroster.layout import LISTING_PATH
+from siteroster.sources.rows import fetch_rows, row_address
 from siteroster.streaming.base import CaptureJob, read_capture_stream
 from siteroster.streaming.extraction import GroupUsers, LatestCaptures, MemberSightings
 from siteroster.streaming.monitoring import CaptureHealth, CrawlSessions, DetailFollowups
+from siteroster.workspace import stage
 from tests.builders import SITE, arrow_table, at, capture, detail, listing, site_list
-from tests.support import assert_same, bag
+from tests.support import assert_same, bag, executed_plan, parquet_paths_read
 
 
 def deliver(job: CaptureJob, *captures: tuple) -> None:
@@ -34,6 +38,34 @@ def test_a_late_old_capture_never_replaces_a_newer_one(folder):
     assert_same(LatestCaptures(folder).read(), [newer])
 
 
+def test_winners_are_copied_once_from_their_files_without_a_shuffle(spark, folder, many_tasks):
+    job, plans = LatestCaptures(folder), []
+    winners = [detail(1, "a", "u", minute=5), detail(2, "b", "v")]
+    inbox = Path(folder.path) / "inbox" / "a {b}[c]*%20é+"
+    inbox.mkdir(parents=True)
+    for name, rows in {"x": winners * 2, "y": winners, "old": [detail(3, "a", "w")]}.items():
+        pq.write_table(arrow_table("captures", rows), inbox / f"{name}.parquet")
+
+    def fetch_and_record(*arguments):
+        plans.append(executed_plan(rows := fetch_rows(*arguments)))
+        return rows
+
+    with mock.patch("siteroster.streaming.extraction.fetch_rows", fetch_and_record):
+        with parquet_paths_read() as paths:
+            deliver(job)
+    assert_same(job.read(), winners)
+    assert not any(path.endswith("old.parquet") for path in paths)
+    assert "html" not in job.transform(read_capture_stream(spark, str(inbox.parent))).columns
+    above_scan = plans[0][: re.search(r"FileScan[^\n]*html", plans[0]).start()]
+    assert "BroadcastHashJoin" in above_scan and not re.search("Exchange|Sort", above_scan)
+
+
+def test_rows_too_many_to_broadcast_are_still_fetched_exactly(spark, many_tasks):
+    stored = stage(spark.range(0, 300, numPartitions=3).selectExpr("id % 100 as n"))
+    addresses = stage(stored.select("n", *row_address()).where("n < 7").dropDuplicates(["n"]))
+    assert_same(fetch_rows(addresses, "n bigint", max_broadcast_rows=2), zip(range(7)))
+
+
 def test_health_counts_a_capture_once_however_late_or_often_it_comes(folder):
     job = CaptureHealth(folder)
     deliver(job, listing(1, "a", minute=59), listing(2, "a", minute=60 * 24 * 365))
