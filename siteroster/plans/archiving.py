@@ -19,7 +19,7 @@ from siteroster.scaling.ordering import with_position
 from siteroster.sinks.datasets import write_dataset
 from siteroster.sinks.snapshots import BASE_NAME, next_snapshot_names
 from siteroster.sources.archive import FILING_PREFIX, Archive, filings_folder
-from siteroster.sources.pool import CaptureSources
+from siteroster.sources.pool import CaptureSources, Pool
 from siteroster.sources.tables import SCHEMAS, read_sites, table_path
 from siteroster.workspace import materialize
 
@@ -47,7 +47,7 @@ def archive_extraction(
     filing = home / f"{FILING_PREFIX}{name}"
     if filing.exists():
         return filing
-    extraction = extract_pooled(read_sites(spark, sites), sources, layout)
+    extraction = extract_pooled(read_sites(spark, sites), Pool(spark, sources, layout))
     home.create()
     runs = new_runs(extraction, Archive.read(spark, data_dir, filings), saved_at)
 

@@ -17,9 +17,9 @@ from siteroster.operators.links import sort_categories
 from siteroster.operators.sites import validate_site_urls
 from siteroster.plans.extraction import Extraction
 from siteroster.sinks.datasets import read_dataset, write_dataset
-from siteroster.sinks.sheets import REPORT_HEADERS, write_site_sheets
+from siteroster.sinks.sheets import HEADERS, REPORT_HEADERS, in_sheet_order, write_site_sheets
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot
-from siteroster.sources.pool import CaptureSources
+from siteroster.sources.pool import CaptureSources, Pool
 from siteroster.sources.tables import read_sites
 from siteroster.workspace import materialize
 
@@ -45,6 +45,7 @@ class Output:
     """The folder that holds the snapshots."""
     base_name: str = BASE_NAME
     format: str = "parquet"
+    """With ``csv``, the three sheets have their titles and come site by site, in sheet order."""
     run_id: str | None = None
     """Makes the job resumable: started again with the same id, it finishes the same snapshot."""
     on_saved: Callable[[str], None] = partial(log.info, "saved %s")
@@ -74,18 +75,20 @@ def extract_memberships(
 
     def save(name: str, table: Callable[[], DataFrame], format: str = output.format) -> Folder:
         if not (earlier and (earlier.folder / name).exists()):
-            write_dataset(table(), snapshot().folder / name, format)
+            rows, titles = table(), HEADERS.get(name) if format == "csv" else None
+            rows = in_sheet_order(rows) if titles else rows
+            write_dataset(rows, snapshot().folder / name, format, titles)
             output.on_saved(name)
         return snapshot().folder / name
 
+    pool = Pool(spark, sources, layout)
     if output.run_id:
         entries = read_dataset(save("_work/sites", lambda: read_sites(spark, sites), "parquet"))
-        parse = partial(sources.latest_pages, entries, layout)
-        pages = read_dataset(save("_work/pages", parse, "parquet"))
+        pages = read_dataset(save("_work/pages", partial(pool.latest_pages, entries), "parquet"))
     else:
         entries = read_sites(spark, sites)
-        pages = materialize(sources.latest_pages(entries, layout))
-    for name, unfit in sources.quarantine(spark).items():
+        pages = materialize(pool.latest_pages(entries))
+    for name, unfit in pool.quarantine().items():
         save(f"quarantine/{name}", unfit, "parquet")
     extraction = Extraction.of_pages(entries, pages, layout).materialized()
     save("Users", lambda: extraction.users)
@@ -129,8 +132,9 @@ def export_site_sheets(
     Apart from the ``sheets``, ``reports`` has for every valid site a CSV file that names its failed
     groups, and ``errors`` has the failures of all sites together with the invalid addresses.
     """
-    extraction = extract_pooled(read_sites(spark, sites), sources, layout)
-    return _save_sheets(extraction, sources, Folder(spark, root), base_name, reports)
+    pool = Pool(spark, sources, layout)
+    extraction = extract_pooled(read_sites(spark, sites), pool)
+    return _save_sheets(extraction, pool, Folder(spark, root), base_name, reports)
 
 
 def extract_one_site(
@@ -150,26 +154,27 @@ def extract_one_site(
     if not site.is_valid:
         raise InvalidSiteAddress(f"{address!r} is not a site address like {layout.site_form}")
 
-    extraction = extract_pooled(entry, replace(sources, url_prefix=site.site_url), layout)
+    pool = Pool(spark, replace(sources, url_prefix=site.site_url), layout)
+    extraction = extract_pooled(entry, pool)
     status = extraction.listings.select("status").first().status
     if status != READY:
         raise ListingUnavailable(f"cannot read the groups of {site.site_url}: {status}")
 
-    snapshot = _save_sheets(extraction, sources, Folder(spark, root), base_name, reports=True)
+    snapshot = _save_sheets(extraction, pool, Folder(spark, root), base_name, reports=True)
     # There are at most as many of these as the one listing page has rows.
     for failed in failed_pages(extraction.requests).orderBy("group_pos").collect():
         log.warning("group %r (%s) failed: %s", failed.group_name, failed.group_uid, failed.reason)
     return snapshot
 
 
-def extract_pooled(entries: DataFrame, sources: CaptureSources, layout: SiteLayout) -> Extraction:
+def extract_pooled(entries: DataFrame, pool: Pool) -> Extraction:
     """Extract the entries' sites now, each page from the source that has it freshest."""
-    pages = materialize(sources.latest_pages(entries, layout))
-    return Extraction.of_pages(entries, pages, layout).materialized()
+    pages = materialize(pool.latest_pages(entries))
+    return Extraction.of_pages(entries, pages, pool.layout).materialized()
 
 
 def _save_sheets(
-    extraction: Extraction, sources: CaptureSources, root: Folder, base_name: str, reports: bool
+    extraction: Extraction, pool: Pool, root: Folder, base_name: str, reports: bool
 ) -> Snapshot:
     snapshot = Snapshot.claim(root, base_name)
     tables = {
@@ -183,7 +188,7 @@ def _save_sheets(
         failures = {"Failures": failed_pages(extraction.requests)}
         write_site_sheets(sites, failures, folder / REPORTS_FOLDER, REPORT_HEADERS)
     write_dataset(extraction.errors, folder / "errors", "csv")
-    for name, unfit in sources.quarantine(root.spark).items():
+    for name, unfit in pool.quarantine().items():
         write_dataset(unfit(), folder / f"quarantine/{name}")
     snapshot.mark_complete()
     return snapshot

@@ -40,16 +40,25 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
-def write_dataset(table: DataFrame, folder: Folder, format: str = "parquet") -> None:
-    """Write a table to a new folder, which appears only once it is complete."""
+def write_dataset(
+    table: DataFrame,
+    folder: Folder,
+    format: str = "parquet",
+    titles: Mapping[str, str] | None = None,
+) -> None:
+    """Write a table to a new folder, which appears only once it is complete.
+
+    The files show a column under its entry in ``titles``, if any; it reads back under its name.
+    """
     if format not in FORMATS:
         raise ValueError(f"unknown format {format!r}; expected one of {', '.join(FORMATS)}")
-    writer = csv_writer(table).option("header", True) if format == "csv" else table.write
-    description = json.dumps({"format": format, "schema": table.schema.jsonValue()})
+    shown = table.withColumnsRenamed(dict(titles or {}))
+    writer = csv_writer(shown).option("header", True) if format == "csv" else shown.write
+    description = {"format": format, "schema": shown.schema.jsonValue(), "names": table.columns}
 
     def write(attempt: Folder) -> None:
         writer.save(attempt.path, format)
-        attempt.create_file(_DESCRIPTION, description)
+        attempt.create_file(_DESCRIPTION, json.dumps(description))
 
     folder.fill(write)
 
@@ -62,7 +71,8 @@ def read_dataset(folder: Folder) -> DataFrame:
     description = json.loads(text)
     spark, format = folder.spark, description["format"]
     reader = csv_reader(spark).option("header", True) if format == "csv" else spark.read
-    return reader.load(folder.path, format, StructType.fromJson(description["schema"]))
+    shown = reader.load(folder.path, format, StructType.fromJson(description["schema"]))
+    return shown.toDF(*description.get("names", shown.columns))
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: Folder, format: str = "parquet") -> None:

@@ -9,7 +9,7 @@ names, and each file starts with the header.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +62,7 @@ RECORDS_PER_FILE = 1_000_000
 
 # Sorts every sheet, since a column that a sheet lacks is null throughout it.
 _RECORD_ORDER = ("category_name", *SOURCE_ORDER)
+_WIDEST = max(map(len, (HEADERS | REPORT_HEADERS).values()))
 _INDEX = "_index/sites"
 # On a local disk Hadoop would put a hidden checksum file beside every sheet, doubling the files.
 _NO_CHECKSUMS = {
@@ -77,19 +78,25 @@ def _folder_name() -> Column:
     return F.concat_ws(".", F.left(label, F.lit(80)), digest).alias("site")
 
 
+def in_sheet_order(rows: DataFrame) -> DataFrame:
+    """One sheet's rows, site by site, each site's in the order in which its sheet shows them."""
+    return rows.orderBy("site_url", *(name for name in _RECORD_ORDER if name in rows.columns))
+
+
 def write_site_sheets(
     sites: DataFrame,
     tables: Mapping[str, DataFrame],
     folder: Folder,
     sheets: Mapping[str, Mapping[str, str]] = HEADERS,
     records_per_file: int = RECORDS_PER_FILE,
+    order: Sequence[str] = _RECORD_ORDER,
 ) -> None:
     """Write the ``sheets`` of each ``site_url`` in ``sites``. An empty one is just its header."""
     stacked = reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True),
         (tables[sheet].withColumn("sheet", F.lit(sheet)) for sheet in sheets),
     )
-    order = [name for name in _RECORD_ORDER if name in stacked.columns]
+    order = [name for name in order if name in stacked.columns]
     numbered = with_position(stacked, "record", ["site_url", "sheet"], order)
     file = F.floor(F.col("record") / records_per_file).alias("file")
     records = materialize(numbered.select(_folder_name(), file, "*"))
@@ -119,9 +126,9 @@ def write_site_sheets(
     folder.fill(write)
 
 
-def read_site_sheets(folder: Folder) -> DataFrame:
+def read_site_sheets(folder: Folder, max_fields: int = _WIDEST) -> DataFrame:
     """``site_url, sheet, line_no, fields`` for each record in file order. Line 0 is the header."""
-    columns = [f"field_{at}" for at in range(max(map(len, (HEADERS | REPORT_HEADERS).values())))]
+    columns = [f"field_{at}" for at in range(max_fields)]
     schema = ", ".join(f"{name} string" for name in (*columns, "site", "sheet"))
     numbers = (
         F.regexp_extract("_metadata.file_name", r"part-(\d+)-.*c(\d+)\.csv", at).cast("int")

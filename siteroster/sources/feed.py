@@ -15,6 +15,11 @@ _STRICT = {
     "maxNumLen": _UNLIMITED,
 }
 _STRICT_AT_ANY_DEPTH = _STRICT | {"maxNestingDepth": _UNLIMITED}
+# Well within the size that Spark allows a variant.
+_MAX_ORDINARY_BYTES = 8 << 20
+# The inside of a valid JSON string that is too long to be a known key or a time, and of any string.
+_LONG_CONTENT = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}){64,}+'
+_ANY_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -48,18 +53,27 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     is_whole = F.get("_values", 1)["_seal"] == seal
     # Each field is first read as a variant, which remembers its JSON type. Read as a string, the
     # number 5 and the text "5" would be the same.
-    shallow = F.from_json(sealed, _records("variant"), _STRICT)
-    values = F.when(is_whole, F.col("_values")).otherwise(_deeply_nested(sealed))
-    # The generators stop the optimizer from copying the parse into every later filter.
-    parsed = lines.withColumn("_values", F.explode(F.array(shallow)))
-    parsed = parsed.withColumn("_values", F.explode(F.array(values)))
+    is_ordinary = F.octet_length("json_text") <= _MAX_ORDINARY_BYTES
+    at_first = F.when(is_ordinary, F.from_json(sealed, _records("variant"), _STRICT))
+    # A line that fails there may only be too large in some way, and is read again without limits.
+    is_readable = F.isnull("_texts._refused")
+    steps = (
+        ("_values", at_first),
+        ("_texts", F.when(is_whole, None).otherwise(_texts_at_any_size(sealed))),
+        ("_values", F.when(is_whole, F.col("_values")).when(is_readable, _types_only(sealed))),
+    )
+    parsed = lines
+    for name, value in steps:
+        # The generator stops the optimizer from copying the parse into every later filter.
+        parsed = parsed.withColumn(name, F.explode(F.array(value)))
 
-    record = F.get("_values", 0)
+    record, texts = F.get("_values", 0), F.get("_texts.records", 0)
     fields = {
         "page_id": record["page_id"].try_cast("bigint"),
-        "url": record["url"].cast("string"),
-        "html": record["html"].cast("string"),
-        "final_url": record["final_url"].cast("string"),
+        **{
+            name: F.coalesce(texts[name], record[name].cast("string"))
+            for name in ("url", "html", "final_url")
+        },
         "fetched_at": parse_instant(record["fetched_at"].cast("string")),
     }
 
@@ -86,20 +100,35 @@ def _records(field_type: str) -> str:
     return f"array<struct<{fields}_seal string>>"
 
 
-def _deeply_nested(text: Column) -> Column:
-    """The records of a line whose unknown keys may be nested to any depth.
+def _texts_at_any_size(text: Column) -> Column:
+    """The ``records`` with their fields as strings, whatever the lengths and the nesting.
 
-    Those are skipped in a loop, but a variant is built by recursion. Deep nesting in a known field
-    rejects a line anyway and must not get that far, so the fields are first tried as strings, which
-    the parser refuses to make of such a value.
+    The parser's limit on the length of a key cannot be lifted, so long keys, which are unknown
+    ones, are emptied first. Deep nesting in a known field sets ``_refused``, as bad syntax does.
     """
-    trial = F.from_json(
-        F.concat(F.lit('{"records":'), text, F.lit("}")),
+    return F.from_json(
+        F.concat(F.lit('{"records":'), _emptied(text, r"[ \t\r\n]*+:"), F.lit("}")),
         f"records {_records('string')}, _refused string",
         _STRICT_AT_ANY_DEPTH | {"columnNameOfCorruptRecord": "_refused"},
     )
-    records = F.from_json(text, _records("variant"), _STRICT_AT_ANY_DEPTH)
-    return F.when(trial["_refused"].isNull(), records)
+
+
+def _types_only(text: Column) -> Column:
+    """The records as variants, with all long strings emptied so that any line's variants are small.
+
+    Unknown keys are skipped in a loop, but a variant is built by recursion. A line that was refused
+    above must therefore not get here.
+    """
+    return F.from_json(_emptied(text), _records("variant"), _STRICT_AT_ANY_DEPTH)
+
+
+def _emptied(text: Column, followed_by: str = "") -> Column:
+    """The JSON with each valid long string made "". Whatever made it invalid is left in place.
+
+    The pattern steps over every string, so that it never takes a closing quote for an opening one.
+    """
+    pattern = f'(?s)(")(?:{_LONG_CONTENT}(?="{followed_by})|({_ANY_CONTENT}))("?)'
+    return F.regexp_replace(text, pattern, "$1$2$3")
 
 
 def accepted_captures(parsed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
-from siteroster.scaling.joins import broadcast_if_small, spread
+from siteroster.scaling.joins import bloom_filtered, broadcast_if_small, spread
 from siteroster.sources.tables import read_parquet
 from siteroster.workspace import new_folder
 
@@ -52,9 +52,15 @@ class LooseFiles:
         entries = spark.read.schema("file_path string").parquet(listing.path)
         return cls(entries, folder.arrow_uri())
 
-    def contents(self) -> DataFrame:
-        """``file_path, file_bytes`` of every file."""
-        return self._with_bytes(self._entries)
+    def contents(self, wanted: DataFrame) -> DataFrame:
+        """``file_path, file_bytes`` of the files whose ``file_path`` is wanted.
+
+        Of a real folder, no other file is opened. A packed table is filtered at its scan, which by
+        chance may pass a few others too.
+        """
+        if self._folder_uri is None:
+            return bloom_filtered(self._entries, wanted, "file_path")
+        return self._with_bytes(self._entries.join(wanted, "file_path", "left_semi"))
 
     def described(self, manifest: DataFrame) -> DataFrame:
         """The distinct rows of the manifest with ``file_bytes``, null where the file is absent."""

@@ -2,27 +2,28 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteroster.functions.urls import DETAIL, LISTING
+from siteroster.functions.urls import DETAIL, LISTING, is_kind, page_address
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.captures import (
     EXTRACTED,
     flag_login_redirects,
     inspect_html,
     latest_captures,
-    of_kind,
     read_pages,
     with_status,
 )
-from siteroster.operators.sites import narrow_to_sites
+from siteroster.operators.sites import validate_site_urls
+from siteroster.scaling.joins import bloom_filtered, skew_join
 from siteroster.sources.feed import accepted_captures, parse_feed, read_feed, rejected_lines
 from siteroster.sources.files import LooseFiles, file_text
 from siteroster.sources.tables import read_parquet, table_path
+from siteroster.workspace import stage
 
 # The formats, from the least to the most trusted when two captures have the same time.
 FORMATS = ("files", "jsonl", "parquet")
@@ -46,8 +47,7 @@ def scan_pages(
         captures = read_parquet(spark, path, "captures").drop("received_at")
         return _pooled(captures.withColumnRenamed("page_id", "serial"), format)
     if format == "jsonl":
-        captures = accepted_captures(parse_feed(read_feed(spark, path))).drop("page_id")
-        return _pooled(captures.withColumnRenamed("line_id", "serial"), format)
+        return _pooled_feed(parse_feed(read_feed(spark, path)))
     if format == "files":
         if manifest is None:
             raise ValueError("a folder of files needs a manifest")
@@ -57,6 +57,11 @@ def scan_pages(
     raise ValueError(f"unknown format {format!r}; expected one of {', '.join(FORMATS)}")
 
 
+def _pooled_feed(parsed: DataFrame) -> DataFrame:
+    captures = accepted_captures(parsed).drop("page_id")
+    return _pooled(captures.withColumnRenamed("line_id", "serial"), "jsonl")
+
+
 def _pooled(captures: DataFrame, format: str) -> DataFrame:
     place = {"origin": "string", "serial": "bigint"}
     return captures.select(
@@ -102,37 +107,85 @@ class CaptureSources:
         )
         return reduce(DataFrame.unionByName, scans)
 
-    def latest_pages(self, sites: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-        """Status and content of the latest capture, from any source, of the sites' admin pages."""
-        spark, pages = sites.sparkSession, []
-        for format, path in (("parquet", self.captures), ("jsonl", self.feed)):
-            if path:
-                own = narrow_to_sites(scan_pages(spark, path, format), sites, layout)
-                relevant = of_kind(own, LISTING, DETAIL, layout=layout)
-                if self.url_prefix:
-                    relevant = relevant.where(F.col("url").startswith(self.url_prefix))
-                newest_by = ("url", *POOL_ORDER)
-                pages.append(read_pages(relevant, EXTRACTED, layout, POOL_ORDER, newest_by))
-        if self.files:
-            # Files are parsed before they meet the manifest, so that this join moves no HTML.
-            files = LooseFiles.at(spark, self.files).contents()
-            texts = files.select("file_path", file_text().alias("html"))
-            described = read_parquet(spark, self.manifest, "capture_manifest").distinct()
-            joined = described.join(inspect_html(texts, EXTRACTED, layout), "file_path", "left")
-            inspected = _pooled(joined.withColumnRenamed("file_path", "origin"), "files")
-            flagged = flag_login_redirects(inspected, layout).drop("source", "final_url")
-            pages.append(with_status(flagged, layout))
+
+@dataclass(frozen=True)
+class Pool:
+    """The sources as one job reads them: the feed is parsed once, and a folder is listed once."""
+
+    spark: SparkSession
+    sources: CaptureSources
+    layout: SiteLayout = DEFAULT_LAYOUT
+
+    def latest_pages(self, sites: DataFrame) -> DataFrame:
+        """Status and content of the latest capture, from any source, of the sites' admin pages.
+
+        Those captures are chosen now, by their descriptions alone. All others are dropped at the
+        scan or never opened, so their HTML is not parsed, and no HTML at all is shuffled.
+        """
+        newest, pages = stage(self._newest(sites)), []
+        if self._tables:
+            chosen = bloom_filtered(reduce(DataFrame.union, self._tables), newest, "capture")
+            newest_by = ("url", *POOL_ORDER)
+            pages.append(read_pages(chosen, EXTRACTED, self.layout, POOL_ORDER, newest_by))
+        if self.sources.files:
+            pages.append(self._file_pages(newest.where("source = 'files'")))
+        # A redelivered winner passes the filter each time, and by chance so may another capture.
         pooled = reduce(DataFrame.unionByName, pages).drop("login_redirect")
         return latest_captures(pooled, POOL_ORDER)
 
-    def quarantine(self, spark: SparkSession) -> dict[str, Callable[[], DataFrame]]:
-        """Readers of what the scan leaves out: rejected ``lines``, and unlisted ``files``."""
-
-        def lines() -> DataFrame:
-            return rejected_lines(parse_feed(read_feed(spark, self.feed)))
-
-        def files() -> DataFrame:
-            described = read_parquet(spark, self.manifest, "capture_manifest")
-            return LooseFiles.at(spark, self.files).unlisted(described)
-
-        return ({"lines": lines} if self.feed else {}) | ({"files": files} if self.files else {})
+    def quarantine(self) -> dict[str, Callable[[], DataFrame]]:
+        """Readers of the input that is no capture: rejected ``lines``, and unlisted ``files``."""
+        readers = {}
+        if self.sources.feed:
+            readers["lines"] = lambda: rejected_lines(self._feed)
+        if self.sources.files:
+            readers["files"] = lambda: self._files.unlisted(self._manifest)
+        return readers
+
+    def _newest(self, sites: DataFrame) -> DataFrame:
+        described = [table.drop("html") for table in self._tables]
+        if self.sources.files:
+            entries = self._manifest.withColumnRenamed("file_path", "origin")
+            described.append(self._relevant(_pooled(entries, "files")))
+        site_url = page_address(self.layout)["site_url"]
+        captures = reduce(DataFrame.unionByName, described).withColumn("site_url", site_url)
+        listed = validate_site_urls(sites, self.layout).where("is_valid").select("site_url")
+        own = skew_join(captures, listed, ["site_url"], "left_semi").drop("site_url")
+        return latest_captures(own, POOL_ORDER)
+
+    def _file_pages(self, chosen: DataFrame) -> DataFrame:
+        files = self._files.contents(chosen.select(F.col("origin").alias("file_path")))
+        texts = files.select(F.col("file_path").alias("origin"), file_text().alias("html"))
+        inspected = chosen.join(inspect_html(texts, EXTRACTED, self.layout), "origin", "left")
+        flagged = flag_login_redirects(inspected, self.layout)
+        return with_status(flagged.drop("source", "final_url", "capture"), self.layout)
+
+    def _relevant(self, captures: DataFrame) -> DataFrame:
+        identity = F.xxhash64("trust", "origin", "serial")
+        return captures.where(self._is_relevant).withColumn("capture", identity)
+
+    @property
+    def _is_relevant(self) -> Column:
+        is_admin_page = is_kind(LISTING, self.layout) | is_kind(DETAIL, self.layout)
+        prefix = self.sources.url_prefix
+        return is_admin_page & F.col("url").startswith(prefix) if prefix else is_admin_page
+
+    @cached_property
+    def _tables(self) -> list[DataFrame]:
+        """The relevant captures of the sources that hold their HTML in a column."""
+        tables = [scan_pages(self.spark, self.sources.captures)] if self.sources.captures else []
+        tables += [_pooled_feed(self._feed)] if self.sources.feed else []
+        return [self._relevant(table) for table in tables]
+
+    @cached_property
+    def _feed(self) -> DataFrame:
+        parsed = parse_feed(read_feed(self.spark, self.sources.feed))
+        return stage(parsed.withColumn("html", F.when(self._is_relevant, F.col("html"))))
+
+    @cached_property
+    def _files(self) -> LooseFiles:
+        return LooseFiles.at(self.spark, self.sources.files)
+
+    @property
+    def _manifest(self) -> DataFrame:
+        return read_parquet(self.spark, self.sources.manifest, "capture_manifest")

@@ -1,6 +1,8 @@
 """The whole jobs: what they save, and how they behave when stopped or run again."""
 
+import csv
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -20,6 +22,7 @@ from siteroster.sinks.snapshots import IncompleteSnapshot, Snapshot
 from siteroster.sources.archive import Archive
 from siteroster.sources.pool import CaptureSources
 from siteroster.sources.tables import table_path
+from siteroster.workspace import stage
 from tests.builders import (
     OTHER_SITE,
     SITE,
@@ -34,7 +37,7 @@ from tests.builders import (
     site_list,
     write_data_folder,
 )
-from tests.support import assert_same, files_below, parquet_paths_read, stopping_before
+from tests.support import assert_same, files_below, parquet_paths_read, rows_read, stopping_before
 
 
 @pytest.fixture
@@ -72,6 +75,15 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling(spark, inputs, folder
     assert_same(jobs.saved_rows(resumed), jobs.saved_rows(uninterrupted))
 
 
+def test_csv_tables_have_the_titles_and_the_order_of_the_sheets(spark, inputs, folder):
+    output = jobs.Output(folder.path, format="csv")
+    snapshot = jobs.extract_memberships(spark, inputs[0], CaptureSources(inputs[1]), output)
+    files = sorted(Path(snapshot.part("Categories").path).glob("*.csv"))
+    records = [each for file in files for each in csv.DictReader(file.read_text().splitlines())]
+    shown = [(each["Category Name"], each["group_pos"]) for each in records]
+    assert shown == [("C", "0"), ("C", "1"), ("D", "0"), ("D", "1")]
+
+
 def test_a_resumed_run_keeps_the_inputs_that_it_started_with(spark, inputs, folder, tmp_path):
     output = jobs.Output(folder.path, run_id="nightly")
     with stopping_before("Groups"), pytest.raises(InterruptedError):
@@ -128,18 +140,38 @@ def test_the_users_table_follows_batches_in_any_order(spark, folder):
     assert users.batches == list("012345")
 
 
-def test_a_batch_of_one_capture_reads_only_its_own_buckets(spark, folder):
-    sites = [SITE.replace("pmo", f"s{number}") for number in range(40)]
-    captures = [listing(n, "g", site=site) for n, site in enumerate(sites)]
-    captures += [detail(100 + n, "g", "u", site=site) for n, site in enumerate(sites)]
-    users = IncrementalUsers(folder, site_list(spark, *sites), buckets=16)
+@pytest.mark.parametrize("bucket_bytes", [32 << 20, 5000])
+def test_a_batch_reads_about_as_much_from_a_table_ten_times_larger(spark, folder, bucket_bytes):
+    def crawl(sites, groups, users, minute):
+        pages = [listing(0, groups, minute, site) for site in sites]
+        return pages + [detail(0, g, users, (), minute, site) for site in sites for g in groups]
+
+    groups, read = [f"g{number}" for number in range(19)], {}
+    for count in (100, 1000):
+        sites = [SITE.replace("pmo", f"s{number}") for number in range(count)]
+        listed = stage(site_list(spark, *sites))
+        users = IncrementalUsers(folder / str(count), listed, bucket_bytes=bucket_bytes)
+        users.apply("all", stage(frame(spark, "captures", crawl(sites, groups, "u", 0))))
+        batch = frame(spark, "captures", crawl(sites[:5], groups, "v", 1))
+        with parquet_paths_read() as paths:
+            read[count] = rows_read(spark, partial(users.apply, "some", batch))
+        assert_same(users.read().groupBy("user_uid").count(), [("u", 19 * count - 95), ("v", 95)])
+
+    assert read[1000] <= 2 * read[100] and read[1000] < 10_000
+    stored = {path for path in paths if "/users/" in path and ".all" in path}
+    buckets = list(Path(folder.path).glob("1000/users/*.all/bucket=*"))
+    assert len(stored) <= 5 and (len(buckets) > 5) == (bucket_bytes == 5000)
+    assert len(buckets) == 1 or all("bucket=" in path for path in stored)
+
+
+def test_one_page_of_a_huge_site_does_not_read_the_site(spark, folder):
+    groups = [f"g{number}" for number in range(5000)]
+    captures = [listing(0, groups), *(detail(0, group, "u") for group in groups)]
+    users = IncrementalUsers(folder, site_list(spark, SITE))
     users.apply("all", frame(spark, "captures", captures))
-    with parquet_paths_read() as paths:
-        users.apply("one", frame(spark, "captures", [detail(200, "g", "v", site=sites[0])]))
-
-    stored = {Path(path) for path in paths if ".full.all" in path}
-    assert 1 <= len(stored) <= 2 and all(path.match("pages/*/bucket=*") for path in stored)
-    assert_same(users.read().groupBy("user_uid").count(), [("u", 39), ("v", 1)])
+    batch = frame(spark, "captures", [detail(1, "g7", "v")])
+    assert rows_read(spark, partial(users.apply, "one", batch)) < 1500
+    assert_same(users.read().groupBy("user_uid").count(), [("u", 4999), ("v", 1)])
 
 
 def test_a_batch_stopped_between_its_two_tables_is_finished_later(spark, folder):
@@ -213,19 +245,23 @@ def test_published_tables_hold_the_newest_run_even_if_it_is_empty(spark, folder)
         assert_same(spark.sql("SELECT user_uid FROM published_test.users"), zip(users))
 
 
-def test_publishing_writes_only_the_buckets_that_changed(spark, folder, tmp_path):
-    runs = [export(n, {"g": "u"}, site=SITE.replace("pmo", f"s{n}")) for n in range(20)]
-    runs.append(export(99, {"g": "vw"}, site=SITE.replace("pmo", "s0")))
+def test_publishing_writes_the_changed_buckets_and_adds_more_with_growth(spark, folder, tmp_path):
+    def run(run_id, site, users):
+        return export(run_id, {"g": users}, site=SITE.replace("pmo", f"s{site}"))
+
+    runs = [run(n, n, [f"u{n}-{m}" for m in range(100)]) for n in range(40)]
+    runs += [run(98, 0, "vw"), run(99, 1, [f"x{m}" for m in range(30_000)])]
     whole = Archive.read(spark, write_data_folder(tmp_path / "in", **merged(*runs)))
-    exports, shown = CurrentExports(folder, buckets=4), []
-    for batch, chosen in enumerate(("run_id < 99", "run_id = 99")):
+    exports, shown, sizes = CurrentExports(folder, bucket_bytes=20_000), [], []
+    for batch, chosen in enumerate(("run_id < 98", "run_id = 98", "run_id = 99")):
         exports.load(str(batch), whole.only(whole.runs.where(chosen)))
         exports.publish("bucket_test")
         files = spark.sql("SELECT DISTINCT bucket, input_file_name() FROM bucket_test.users")
         shown.append(set(files.collect()))
-    assert len(shown[0]) == 4 and len(shown[0] & shown[1]) == 3
-    users = spark.table("bucket_test.users").groupBy("user_uid").count()
-    assert_same(users, [("u", 19), ("v", 1), ("w", 1)])
+        sizes.append(spark.table("bucket_test.users").count())
+    assert sizes == [4000, 3902, 33_802]
+    assert len({row.bucket for row in shown[0] - shown[1]}) == 1 and shown[0] & shown[1]
+    assert len({row.bucket for row in shown[2]}) > 2 * len({row.bucket for row in shown[1]})
 
 
 def test_extractions_are_filed_once_beside_the_given_runs(spark, inputs, tmp_path):

@@ -2,19 +2,24 @@
 
 import json
 import re
+from contextlib import suppress
+from dataclasses import replace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from siteroster.operators.captures import content_selectors
-from siteroster.operators.html import html_container_items
+from siteroster.operators.html import html_container_items, parse_pages
 from siteroster.plans import intake, jobs
 from siteroster.sources.feed import parse_feed, read_feed
 from siteroster.sources.files import LooseFiles
-from siteroster.sources.pool import CaptureSources, scan_pages
+from siteroster.sources.pool import CaptureSources, Pool, scan_pages
 from siteroster.sources.tables import read_parquet, read_table, table_path
 from tests.builders import (
     LOGIN,
+    OTHER_SITE,
     SITE,
     START,
     arrow_table,
@@ -26,7 +31,7 @@ from tests.builders import (
     site_list,
     write_data_folder,
 )
-from tests.support import assert_same, executed_plan, settings
+from tests.support import assert_same, executed_plan, parquet_paths_read, settings
 
 GOOD = '{"page_id": 1, "url": "u"}'
 
@@ -74,6 +79,31 @@ def test_only_one_strict_well_typed_object_is_accepted(spark):
     )
 
 
+def test_a_key_of_any_length_is_judged_like_a_short_one(spark):
+    long = "k" * 100_000
+    keys = [long, f'{long}\\"\\u00e9🙂', "\\n" * 60_000, f"{long}\\x", f"{long}\t", f"{long}\\u12"]
+    lines = [with_raw(key, "1") for key in keys] + [
+        line(**{long: {long: [long]}}, html=f'"{long}": \\', final_url=long),
+        line(html={long: 1}),
+        line(fetched_at=long, **{long: 1}),
+        f'{{"{long}"\t : 0, "page_id": 2, "\\u0075rl": "{long}"}}',
+        *(with_raw(long, value) for value in ("01", "'a'", '"open', f'"{long}": 1')),
+        with_raw(long, "1") + f' "{long}":',
+    ]
+
+    def plainly(text):
+        with suppress(ValueError):
+            record = json.loads(text)
+            if isinstance(record.get("html", ""), str) and "fetched_at" not in record:
+                return True, record["url"], record.get("html"), record.get("final_url")
+        return False, None, None, None
+
+    parsed = parse_feed(frame(spark, "capture_feed", enumerate(lines)))
+    expected = [(number, *plainly(text)) for number, text in enumerate(lines)]
+    assert sum(row[1] for row in expected) == 5
+    assert_same(parsed.select("line_id", "accepted", "url", "html", "final_url"), expected)
+
+
 def test_a_very_long_page_is_accepted_whole(spark):
     parsed = parse_feed(frame(spark, "capture_feed", [(1, line(html="x" * 25_000_000))]))
     assert_same(parsed.selectExpr("length(html)"), [(25_000_000,)])
@@ -157,6 +187,55 @@ def test_each_page_comes_from_the_freshest_then_the_most_trusted_source(spark, t
     assert_same(snapshot.read("quarantine/files"), [("stray", b"x")])
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_only_the_newest_wanted_pages_are_parsed_and_the_feed_once(spark, tmp_path, packed):
+    def page(uid, user, minute, site=SITE):
+        return detail(minute, uid, [user], minute=minute, site=site)
+
+    def as_line(row: tuple) -> str:
+        return line(url=row[1], html=row[2], fetched_at=f"{row[4]:%Y-%m-%dT%H:%M:%SZ}")
+
+    def source(newest):
+        losers = [page(uid, "needless", ord(uid)) for uid in "abc"]
+        return [page(newest, f"in-{newest}", 500), *losers, page("a", "needless", 900, OTHER_SITE)]
+
+    filed = [listing(0, "abc"), *source("c")]
+    files = [("stray", b"needless"), *((str(n), row[2].encode()) for n, row in enumerate(filed))]
+    data_dir = write_data_folder(
+        tmp_path,
+        sites=[(1, SITE)],
+        captures=source("a"),
+        capture_feed=enumerate([*map(as_line, source("b")), "cut"]),
+        capture_files=files,
+        capture_manifest=[(str(n), row[1], None, row[4]) for n, row in enumerate(filed)],
+    )
+    sources = CaptureSources.of_folder(data_dir)
+    if not packed:
+        sources = replace(sources, files=str(tmp_path / "loose"))
+        (tmp_path / "loose").mkdir()
+        for name, content in files:
+            (tmp_path / "loose" / name).write_bytes(content)
+
+    def parse_or_fail(pages, *arguments):
+        is_needless = F.col("html").contains("needless")
+        html = F.when(is_needless, F.raise_error("parsed in vain")).otherwise(F.col("html"))
+        return parse_pages(pages.withColumn("html", html), *arguments)
+
+    with (
+        mock.patch("siteroster.operators.captures.parse_pages", parse_or_fail),
+        parquet_paths_read() as paths,
+    ):
+        output = jobs.Output(str(tmp_path / "saved"))
+        snapshot = jobs.extract_memberships(spark, table_path(data_dir, "sites"), sources, output)
+    assert_same(snapshot.read("Users").select("user_uid"), [("in-a",), ("in-b",), ("in-c",)])
+    assert_same(snapshot.read("quarantine/lines").select("json_text"), [("cut",)])
+    assert_same(snapshot.read("quarantine/files"), [("stray", b"needless")])
+    assert paths.count(sources.feed) == 1
+    pool = Pool(spark, sources)
+    for result in (pool.latest_pages(site_list(spark, SITE)), pool.quarantine()["lines"]()):
+        assert "from_json" not in executed_plan(result)
+
+
 def test_a_bad_newest_file_fails_its_page_and_no_older_file_stands_in(spark, tmp_path):
     newest = {
         "absent": (None, LOGIN, "missing_page"),
@@ -170,7 +249,7 @@ def test_a_bad_newest_file_fails_its_page_and_no_older_file_stands_in(spark, tmp
         manifest += [(f"old-{uid}", url, None, None), (uid, url, final_url, START)]
         files += [(f"old-{uid}", html.encode())] + [(uid, content)] * (content is not None)
     data_dir = write_data_folder(tmp_path, capture_files=files, capture_manifest=manifest)
-    pages = CaptureSources.of_folder(data_dir).latest_pages(site_list(spark, SITE))
+    pages = Pool(spark, CaptureSources.of_folder(data_dir)).latest_pages(site_list(spark, SITE))
     assert_same(
         pages.select("origin", "status", "users"),
         [(uid, status, None) for uid, (*_, status) in newest.items()],
