@@ -1,16 +1,30 @@
 """The access reviews, run over the tables of a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from siteroster.audit import access, changes, estimates, findings, revocation, sampling, sizes
+from siteroster.audit import (
+    access,
+    changes,
+    estimates,
+    findings,
+    retention,
+    revocation,
+    sampling,
+    sizes,
+    worklists,
+)
 from siteroster.folders import Folder
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.plans.extraction import Extraction
 from siteroster.sinks.datasets import read_dataset, write_dataset
-from siteroster.sources.archive import Archive
+from siteroster.sources.archive import MEMBERSHIP_KEY, Archive
 from siteroster.sources.tables import read_table, read_tables
 from siteroster.workspace import new_folder
 
+CUTOFF = datetime(2024, 12, 1, tzinfo=UTC)
+
 
 def _extraction(spark: SparkSession, data_dir: str, layout: SiteLayout) -> Extraction:
     sites, captures = read_tables(spark, data_dir, "sites", "captures")
@@ -21,6 +35,10 @@ def _current(spark: SparkSession, data_dir: str) -> Archive:
     return Archive.read(spark, data_dir).current()
 
 
+def _archive_and_reviews(spark: SparkSession, data_dir: str) -> tuple[Archive, DataFrame]:
+    return Archive.read(spark, data_dir), read_table(spark, data_dir, "membership_reviews")
+
+
 def _saved(table: DataFrame, name: str) -> DataFrame:
     folder = Folder(table.sparkSession, new_folder(table.sparkSession, name))
     write_dataset(table, folder)
@@ -118,6 +136,34 @@ def revocation_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revocation.revocation_followup(reviews, Archive.read(spark, data_dir))
 
 
+def deliver_review_worklists(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Write each site's list of the memberships that need a verdict; list the lines read back."""
+    archive, reviews = _archive_and_reviews(spark, data_dir)
+    snapshot = worklists.deliver_worklists(archive, reviews, cutoff, new_folder(spark, "review"))
+    return worklists.read_worklists(snapshot)
+
+
+def mask_departed_accounts(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, secret: str = "retention-1"
+) -> DataFrame:
+    """Copy Users sheets and reviews with long-departed accounts masked; list the saved rows.
+
+    The default secret is a stand-in. Pass your own before anyone else gets the result.
+    """
+    archive, reviews = _archive_and_reviews(spark, data_dir)
+    root = new_folder(spark, "masked")
+    snapshot = retention.mask_departed_accounts(archive, reviews, cutoff, secret, root)
+    users = snapshot.read("export_users").selectExpr(
+        "'users' as relation", "run_id as record_id", "row_no", *MEMBERSHIP_KEY, "user_name"
+    )
+    opinions = snapshot.read("membership_reviews").selectExpr(
+        "'reviews' as relation", "review_id as record_id", *MEMBERSHIP_KEY
+    )
+    return users.unionByName(opinions, allowMissingColumns=True)
+
+
 def lingering_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hand-given memberships of accounts that have left all directory-fed groups."""
     return revocation.lingering_access(Archive.read(spark, data_dir))

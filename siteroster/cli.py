@@ -6,8 +6,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from siteroster import catalog
+from siteroster.audit.retention import mask_departed_accounts
+from siteroster.audit.worklists import deliver_worklists
 from siteroster.folders import Folder
 from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.plans import intake, jobs
@@ -15,8 +18,9 @@ from siteroster.plans.archiving import archive_extraction
 from siteroster.session import build_session
 from siteroster.sinks.datasets import FORMATS
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot, write_snapshot
+from siteroster.sources.archive import Archive
 from siteroster.sources.pool import CaptureSources
-from siteroster.sources.tables import read_sites
+from siteroster.sources.tables import read_sites, read_table
 from siteroster.streaming.base import read_capture_stream
 from siteroster.streaming.extraction import GroupUsers, LatestCaptures, MemberSightings
 from siteroster.streaming.monitoring import CaptureHealth, CrawlSessions, DetailFollowups
@@ -57,6 +61,11 @@ def _layout(args: argparse.Namespace) -> SiteLayout:
     return SiteLayout(args.domain, args.login_host)
 
 
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def _sources(args: argparse.Namespace) -> CaptureSources:
     return CaptureSources(args.captures, args.feed, args.files, args.manifest)
 
@@ -90,6 +99,22 @@ def _load_files(args: argparse.Namespace) -> Snapshot:
     return intake.load_files(build_session(), args.files, args.manifest, args.output, args.name)
 
 
+def _worklists(args: argparse.Namespace) -> Snapshot:
+    """Save for each site a CSV list of the memberships that need a verdict."""
+    spark = build_session()
+    reviews = read_table(spark, args.data, "membership_reviews")
+    archive = Archive.read(spark, args.data)
+    return deliver_worklists(archive, reviews, args.cutoff, args.output, args.name)
+
+
+def _mask(args: argparse.Namespace) -> Snapshot:
+    """Save the Users sheets and reviews without the names and ids of long-departed accounts."""
+    spark, secret = build_session(), args.secret_file.read_text("utf-8").rstrip("\r\n")
+    reviews = read_table(spark, args.data, "membership_reviews")
+    archive = Archive.read(spark, args.data)
+    return mask_departed_accounts(archive, reviews, args.cutoff, secret, args.output, args.name)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table current as Parquet files of captures arrive."""
     spark, kind = build_session(), STREAMS[args.job]
@@ -133,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--output", required=True, help="the folder that holds the snapshots")
     saving.add_argument("--name", default=BASE_NAME, help="the snapshot's name, if it is free")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--data", required=True, help=_DATA)
+    dated.add_argument("--cutoff", required=True, type=_instant, help="such as 2024-12-01, in UTC")
 
     parser = argparse.ArgumentParser(prog=__package__, description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -163,6 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     load_files.add_argument("files", help=_FILES)
     load_files.add_argument("manifest", help=_MANIFEST)
 
+    command("worklists", _worklists, dated, saving)
+    mask = command("mask", _mask, dated, saving)
+    mask.add_argument("--secret-file", required=True, type=Path, help="keys the pseudonyms")
+
     stream = command("stream", _stream, hosts)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which the files arrive")

@@ -25,6 +25,12 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))
 
 
+def format_instant(instant: Column | str) -> Column:
+    """The instant written like ``2025-03-01T08:00:00.000000Z``; the empty string for null."""
+    style = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    return F.when(F.isnull(instant), "").otherwise(F.to_csv(F.struct(instant), style))
+
+
 def parse_instant(text: Column) -> Column:
     """The instant written exactly like ``2025-03-01T08:00:00Z``; null for any other text."""
     return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
