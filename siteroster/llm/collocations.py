@@ -11,15 +11,13 @@ goes to every range that its extensions reach, which adds at most one record of
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from siteroster.llm.phrase_counts import count_phrases
 from siteroster.scaling.ordering import with_position
@@ -28,20 +26,8 @@ from siteroster.workspace import stage
 SCORE_SCALE = 1_000_000
 RANGE_RECORDS = 500_000
 
-_RECORDS = pa.schema(
-    {
-        "lang": pa.string(),
-        "phrase": pa.binary(),
-        "count": pa.int64(),
-        "prefixes": pa.list_(pa.int64()),
-        "suffixes": pa.list_(pa.int64()),
-        "extension": pa.int64(),
-        "is_split": pa.bool_(),
-    }
-)
 _SAMPLES_PER_RANGE = 20
 _SPLITTER_BYTES = 100
-_RECORDS_AT_A_TIME = 10_000
 
 
 def mine_collocations(
@@ -81,10 +67,7 @@ def with_neighbour_counts(counts: DataFrame, range_records: int = RANGE_RECORDS)
     total = counts.count()
     ranges = max(counts.sparkSession.sparkContext.defaultParallelism, total // range_records)
     share = min(1.0, ranges * _SAMPLES_PER_RANGE / max(total, 1))
-    unknown = F.lit(None).cast("array<long>")
-    records = counts.withColumns(
-        {"prefixes": unknown, "suffixes": unknown, "extension": F.lit(0).cast("long")}
-    )
+    records = counts.withColumn("extension", F.lit(0).cast("long"))
     words = F.array_remove(F.split("phrase", " "), "")
     for parts, key in (("prefixes", _key(words)), ("suffixes", _key(F.reverse(words)))):
         sample = counts.sample(share, seed=0).select(F.substring(key, 1, _SPLITTER_BYTES)).collect()
@@ -122,8 +105,8 @@ def _key(words: Column) -> Column:
 
 
 def _merged(records: DataFrame, key: Column, splitters: Sequence[bytes], parts: str) -> DataFrame:
-    """Sort the records by ``key``, fill in the column ``parts`` and raise ``extension``."""
-    keyed = records.withColumns({"key": key, "phrase": F.col("phrase").cast("binary")})
+    """Sort the records by ``key``, add the column ``parts`` and raise ``extension``."""
+    keyed = records.withColumn("key", key)
     schema = keyed.withColumns({"first": F.lit(0), "last": F.lit(0)}).schema.toNullable()
     placed = keyed.mapInArrow(partial(_with_ranges, splitters=splitters), schema)
     copies = placed.select(
@@ -131,10 +114,10 @@ def _merged(records: DataFrame, key: Column, splitters: Sequence[bytes], parts:
         F.explode(F.sequence("first", "last")).alias("range"),
         (F.col("first") < F.col("last")).alias("is_split"),
     )
-    ranges = copies.repartitionById(len(splitters) + 1, "range")
-    streams = ranges.sortWithinPartitions("range", "key")
-    merged = streams.mapInArrow(partial(_merge_batches, parts=parts), from_arrow_schema(_RECORDS))
-    merged = stage(merged.withColumn("phrase", F.col("phrase").cast("string")))
+    streams = copies.repartitionById(len(splitters) + 1, "range").sortWithinPartitions("key")
+    schema = streams.withColumn(parts, F.array("count")).schema.toNullable()
+    merge = partial(_merge_range, parts=parts)
+    merged = stage(streams.mapInArrow(merge, schema).drop("key", "range"))
     others = merged.drop("extension", "is_split").columns
     reunited = merged.where("is_split").groupBy(others).agg(F.max("extension").alias("extension"))
     return merged.where("not is_split").drop("is_split").unionByName(reunited)
@@ -146,31 +129,41 @@ def _with_ranges(
     """Add the ``first`` and the ``last`` range that may hold a record or an extension of it."""
     for batch in batches:
         keys = batch["key"].to_pylist()
-        first = pa.array((bisect_right(splitters, key) for key in keys), pa.int32())
+        first = pa.array([bisect_right(splitters, key) for key in keys], pa.int32())
         # "!" is the byte after the space that ends every key.
-        last = pa.array((bisect_left(splitters, key[:-1] + b"!") for key in keys), pa.int32())
+        last = pa.array([bisect_left(splitters, key[:-1] + b"!") for key in keys], pa.int32())
         yield batch.append_column("first", first).append_column("last", last)
 
 
-def _merge_batches(batches: Iterator[pa.RecordBatch], parts: str) -> Iterator[pa.RecordBatch]:
-    records = (record for batch in batches for record in batch.to_pylist())
-    for _, stream in groupby(records, itemgetter("range")):
-        merged = _lockstep(stream, parts)
-        while load := list(islice(merged, _RECORDS_AT_A_TIME)):
-            yield pa.RecordBatch.from_pylist(load, _RECORDS)
-
-
-def _lockstep(records: Iterable[dict], parts: str) -> Iterator[dict]:
-    """Join the sorted records of all lengths. ``current[k]`` is where the stream of k words stands.
-
-    A stream moves on once the next record no longer extends its current one, which is then done.
+def _merge_range(batches: Iterator[pa.RecordBatch], parts: str) -> Iterator[pa.RecordBatch]:
+    """Merge one range batch by batch. The records at which the streams stand are carried over."""
+    waiting = []
+    for batch in batches:
+        records = pa.concat_batches([*(each.drop_columns(parts) for each in waiting), batch])
+        keys, counts, extensions = (records[n].to_pylist() for n in ("key", "count", "extension"))
+        shorter, current = _lockstep(keys, counts, extensions)
+        at = records.schema.get_field_index("extension")
+        raised = records.set_column(at, records.field(at), pa.array(extensions))
+        merged = raised.append_column(parts, pa.array(shorter, pa.list_(pa.int64())))
+        waiting = [merged.take(current)]
+        yield merged.take(np.delete(np.arange(len(keys)), current))
+    yield from waiting
+
+
+def _lockstep(
+    keys: list[bytes], counts: list[int], extensions: list[int]
+) -> tuple[list[list[int]], list[int]]:
+    """Join the sorted records of all lengths, raising each one's extension by those it leads to.
+
+    ``current[k]`` is where the stream of k words stands; it moves on once the next record no longer
+    extends that one. Returns each record's counts in the shorter streams, and ``current``.
     """
-    current = []
-    for record in records:
-        while current and not record["key"].startswith(current[-1]["key"]):
-            yield current.pop()
-        record[parts] = [shorter["count"] for shorter in current]
+    shorter, current = [], []
+    for at, key in enumerate(keys):
+        while current and not key.startswith(keys[current[-1]]):
+            current.pop()
+        shorter.append([counts[each] for each in current])
         if current:
-            current[-1]["extension"] = max(current[-1]["extension"], record["count"])
-        current.append(record)
-    yield from current
+            extensions[current[-1]] = max(extensions[current[-1]], counts[at])
+        current.append(at)
+    return shorter, current

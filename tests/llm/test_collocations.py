@@ -11,7 +11,7 @@ from siteroster.llm import queries
 from siteroster.llm.collocations import mine_collocations, score_phrases, with_neighbour_counts
 from siteroster.llm.phrase_counts import count_phrases
 from tests.llm.corpora import ODD_ROWS, documents
-from tests.support import assert_same, executed_plan
+from tests.support import assert_same, executed_plan, settings
 
 WORDS = ["the", "The", "new", "york", "new york", "new\tyork  city", "É", "é", "a", "a\x01", "a-b"]
 GAPS = [*[" "] * 20, *".,;:!?\n\v\f\r"]
@@ -81,7 +81,8 @@ def test_the_phrases_of_one_common_word_are_spread_over_many_ranges(spark):
     counts += [(f"of w{n}", 40 if n == 250 else 20) for n in range(300)]
     counts += [(f"w{n} of", 30) for n in range(300)]
     table = spark.createDataFrame(counts, "phrase string, count long").selectExpr("'en' lang", "*")
-    related = with_neighbour_counts(table, range_records=25)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        related = with_neighbour_counts(table, range_records=50)
     found = {row.phrase: (row.prefixes, row.suffixes, row.extension) for row in related.collect()}
     assert related.count() == len(counts) and "Join" not in executed_plan(related)
     assert found["of"] == ([10**6], [10**6], 40)
