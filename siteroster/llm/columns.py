@@ -29,6 +29,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Like ``let``, for large results: these are handed on without being copied."""
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
+
+
+def struct_of(**fields: Column) -> Column:
+    """A struct with these fields, which is ordered by them in turn."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def pack_row(carry: Sequence[str] = ()) -> Column:
     """``doc_id`` and the carried columns as the struct ``row``, out of any working column's way."""
     return F.struct(*(f"`{name}`" for name in dict.fromkeys(["doc_id", *carry]))).alias("row")

@@ -1,45 +1,79 @@
 """The wordings that the licence scan knows, by SPDX identifier."""
 
-# How one-line notices begin, and how they name each licence.
+from collections.abc import Iterator
+from importlib import resources
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """One wording of a licence.
+
+    Licences share most of their words, so likeness alone would confuse them. A passage must also
+    have every bigram of the phrases in ``naming``, and none of those in ``unless``.
+    """
+
+    license: str
+    text: str
+    naming: tuple[str, ...] = ()
+    unless: tuple[str, ...] = ()
+
+
+# How one-line notices begin, how they are denied, and how they name each licence.
 NOTICE_OPENINGS = (
     "Licensed under",
     "Released under",
     "Distributed under",
     "This work is licensed under",
 )
+NOTICE_DENIALS = ("not licensed", "not released", "not distributed", "no longer")
 NOTICE_NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "ISC": ("the ISC License",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3",),
+    "Apache-1.1": ("Apache License, Version 1.1",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License", "Apache License 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "EPL-1.0": ("Eclipse Public License 1.0",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
+    "GFDL-1.2": ("GNU Free Documentation License, version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
+    "GPL-2.0": ("GNU General Public License, version 2",),
+    "GPL-3.0": ("GNU General Public License, version 3",),
+    "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
+    "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",),
+    "MPL-2.0": ("Mozilla Public License, version 2.0",),
+}
+
+# The Creative Commons licences, and the word that follows each version's number.
+COMMONS_KINDS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The title of each full text in the folder ``license_files``.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "Artistic-1.0-Perl": "Artistic License",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
 # The published texts and file headers.
@@ -61,6 +95,9 @@ distribution."""
 BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
+BSD_ADVERTISING_CLAUSE = """All advertising materials mentioning features or use of this software
+must display the following acknowledgement: This product includes software developed by the
+copyright holder."""
 BSD_TERMS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
 EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
 MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
@@ -80,6 +117,18 @@ See the GNU {name} for more details.
 You should have received a copy of the GNU {name} along with this program. If not, see
 <https://www.gnu.org/licenses/>."""
 
+GPL_ONLY_GRANT = """This program is free software; you can redistribute it and/or modify it under
+the terms of the GNU {name} version {version} as published by the Free Software Foundation."""
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-1.0": ("General Public License", "1"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
+
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
 or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
@@ -108,34 +157,53 @@ MPL_TERMS = """If a copy of the MPL was not distributed with this file, You can
 https://mozilla.org/MPL/2.0/."""
 
 
-def _gnu(name: str, version: int) -> tuple[str, str]:
-    return GPL_GRANT.format(name=name, version=version), GPL_TERMS.format(name=name)
+def _notices() -> Iterator[Template]:
+    names = [(each, "the ", name) for each, own in NOTICE_NAMES.items() for name in own]
+    names.append(("CC0-1.0", "", "CC0 1.0 Universal"))
+    for kind, terms in COMMONS_KINDS.items():
+        for version, scope in COMMONS_VERSIONS.items():
+            spelt = terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")
+            identifier = f"CC-{kind}-{version}"
+            names.append((identifier, "", f"CC {kind} {version}"))
+            names.append((identifier, "a ", f"Creative Commons {spelt} {version} {scope} License"))
+    for identifier, article, name in names:
+        for opening in NOTICE_OPENINGS:
+            yield Template(identifier, f"{opening} {article}{name}.", (name,), NOTICE_DENIALS)
 
 
-_GRANTS_AND_TERMS = {
-    "AGPL-3.0": _gnu("Affero General Public License", 3),
-    "Apache-2.0": (APACHE_GRANT, APACHE_TERMS),
-    "BSD-2-Clause": (BSD_GRANT, BSD_TERMS),
-    "BSD-3-Clause": (f"{BSD_GRANT}\n{BSD_THIRD_CLAUSE}", BSD_TERMS),
-    "GPL-2.0": _gnu("General Public License", 2),
-    "GPL-3.0": _gnu("General Public License", 3),
-    "ISC": (ISC_GRANT, ISC_TERMS),
-    "LGPL-3.0": _gnu("Lesser General Public License", 3),
-    "MIT": (MIT_GRANT, MIT_TERMS),
-    "MPL-2.0": (MPL_GRANT, MPL_TERMS),
-}
+def _headers() -> Iterator[Template]:
+    two_clauses = ("source code must retain", "binary form must reproduce")
+    three_clauses = (*two_clauses, "endorse or promote")
+    advertised = f"{BSD_GRANT}\n3. {BSD_ADVERTISING_CLAUSE}\n{BSD_THIRD_CLAUSE.replace('3', '4')}"
+    wordings = {
+        "Apache-2.0": (APACHE_GRANT, APACHE_TERMS, "Apache License, Version 2.0"),
+        "BSD-2-Clause": (BSD_GRANT, BSD_TERMS, *two_clauses),
+        "BSD-3-Clause": (f"{BSD_GRANT}\n{BSD_THIRD_CLAUSE}", BSD_TERMS, *three_clauses),
+        "BSD-4-Clause": (advertised, BSD_TERMS, *three_clauses, "All advertising materials"),
+        "ISC": (ISC_GRANT, ISC_TERMS, "for any purpose with or without fee", "provided that"),
+        "MIT": (MIT_GRANT, MIT_TERMS, "free of charge", "without restriction", "or sell copies"),
+        "MPL-2.0": (MPL_GRANT, MPL_TERMS, "Mozilla Public License, v. 2.0"),
+    }
+    for identifier, (name, version) in GNU_LICENSES.items():
+        texts = (GPL_ONLY_GRANT, GPL_GRANT, GPL_TERMS)
+        only, grant, terms = (text.format(name=name, version=version) for text in texts)
+        yield Template(identifier, only, (f"GNU {name} version {version} as",))
+        wordings[identifier] = (grant, terms, f"GNU {name}", f"version {version} of")
+    for identifier, (grant, terms, *naming) in wordings.items():
+        yield Template(identifier, grant, tuple(naming))
+        yield Template(identifier, f"{grant}\n{terms}", tuple(naming))
+
+
+def _full_texts() -> Iterator[Template]:
+    for identifier, title in TITLES.items():
+        file = resources.files(__package__) / "license_files" / f"{identifier}.txt"
+        yield Template(identifier, file.read_text("utf-8").strip(), (title,))
+
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *(
-        (identifier, f"{opening} {name}.")
-        for identifier, names in NOTICE_NAMES.items()
-        for name in names
-        for opening in NOTICE_OPENINGS
-    ),
-    *(
-        (identifier, text)
-        for identifier, (grant, terms) in _GRANTS_AND_TERMS.items()
-        for text in (grant, f"{grant}\n{terms}")
-    ),
+RESERVED = "All rights reserved."
+SHORT_TEMPLATES = (
+    Template("LicenseRef-All-Rights-Reserved", RESERVED, (RESERVED,)),
+    *_notices(),
+    *_headers(),
 )
+TEMPLATES = (*SHORT_TEMPLATES, *_full_texts())

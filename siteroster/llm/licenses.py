@@ -1,76 +1,75 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
 A licence is often a small part of a document, wrapped over lines or split into paragraphs. A text
-is therefore cut into units at the end of every sentence and line, and each run of consecutive
-units, from a single one to the whole text, is a passage to compare with the templates.
+is therefore cut at the end of every sentence and line, and each run from one cut to another is a
+passage to compare with the templates; ``license_runs`` does that without trying them all.
 
 Two sets reach a coefficient of t only if they share at least t / (2 - t) of each. A document thus
-meets only the templates of which it has that share, and a run ends when it has outgrown those. A
-run also ends once its first unit has no template bigram that the rest lacks, as the run without
-that unit is at least as close to every template. Neither rule loses a match, and together they
-bound the number of runs that are open at a time, so that one pass over a text takes linear time.
+meets only the templates of which it has that share and the naming bigrams, and a passage only
+those of a fitting size. Bigrams are compared by their 64-bit hashes.
 """
 
 import json
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteroster.llm.columns import let, or_empty, pack_row, unpack_row
-from siteroster.llm.license_texts import TEMPLATES
+from siteroster.llm.columns import bind, or_empty, pack_row, struct_of, unpack_row
+from siteroster.llm.license_runs import has_bigram, least_share, matching_runs, search_window
+from siteroster.llm.license_texts import TEMPLATES, Template
 
-_NO_WORD = r"[^\p{L}\p{N}]"
-# Between lines and between sentences.
+_WORD = r"[\p{L}\p{N}]+"
+# Between lines and between sentences. A piece reaches from the start of one border to the next.
 _BORDER = r"\n|[.!?] (?=\p{Lu})"
-_INDEX = "array<struct<number int, license string, words int, bigrams array<string>>>"
-_MATCH = "struct<rank double, license string, passage string, template int, shared array<string>>"
-# The matches chosen for a text so far, and by how much they exceed the threshold in all.
-_READING = f"struct<gain double, matches array<{_MATCH}>>"
-# ``own`` has the template bigrams that the run owes to its first unit alone.
-_RUN = f"struct<start int, words int, bigrams array<string>, own array<string>, before {_READING}>"
+_PIECE = r"(?s).(?:[^\n.!?]++|[.!?](?! \p{Lu}))*+"
+_BIGRAMS_PER_SLOT = 2
+_TEMPLATES = (
+    "array<struct<license string, size int, slots array<array<long>>, "
+    "naming array<long>, unless array<long>>>"
+)
+_STANDING = "array<struct<start int, loss double, stop int, template int>>"
 
 
 def scan_licenses(
     documents: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Sequence[Template] = TEMPLATES,
     threshold: float = 0.8,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id, license, dice, passage, licenses`` for every row, without a shuffle.
 
-    ``templates`` are pairs of a licence and one of its wordings. Each passage takes its closest
-    template, if that reaches ``threshold``. ``licenses`` lists, sorted, all that are found, and the
-    other columns give the closest match; ties go to the licence, then passage, that sorts first.
+    A passage takes the closest of the templates that it names, if that reaches ``threshold``.
+    ``licenses`` lists, sorted, all that are found. The other columns give the match that shares the
+    most bigrams; ties go to the closer one, and then to the licence and passage that sort first.
 
-    Where matches overlap, those that exceed the threshold by the most bigrams win, and another
-    counts only if it matches wording that they do not. The first two clauses of a three-clause BSD
-    licence are thus not reported as a licence of their own, but a notice between its clauses is.
+    Of overlapping matches, that which exceeds the threshold by the most bigrams wins, and another
+    counts only if the winner's wording lacks its name. The first clauses of a three-clause BSD
+    licence are thus not a licence of their own, but a notice between its clauses is. Text around a
+    passage is not interpreted, so an added restriction goes unnoticed.
 
-    Without a match, as for null and empty texts, the list is empty and the rest is null. Repeated
-    rows and null ids are scanned like any other, and an empty table gives no rows.
+    Without a match, as for null and empty texts, the list is empty and the rest is null. Texts of
+    any length are scanned whole. Repeated rows and null ids are scanned like any other, and an
+    empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    indexed = _index(documents.sparkSession, templates)
-    index = F.from_json(F.lit(indexed), _INDEX)
-    vocabulary = sorted({bigram for each in json.loads(indexed) for bigram in each["bigrams"]})
+    hashed, text = _hashed(documents.sparkSession, templates), or_empty()
 
-    def within_reach(known: Column) -> Column:
-        def reached(template: Column) -> Column:
-            least = F.size(template["bigrams"]) * _least_ratio(threshold)
-            shared = F.size(F.array_intersect(known, template["bigrams"]))
-            return (least > 0) & (F.size(known) >= least) & (shared >= least)
+    def scan(grams: Column) -> Column:
+        def found(candidates: Column) -> Column:
+            matches = bind(_cut(text, grams), lambda cut: _matches(cut, candidates, threshold))
+            return F.when(F.size(candidates) > 0, matches).otherwise(F.array())
 
-        return F.filter(index, reached)
+        return bind(_within_reach(grams, hashed, threshold), found)
 
-    known = F.filter(word_bigrams(or_empty()), lambda bigram: bigram.isin(vocabulary))
-    matches = let(let(known, within_reach), lambda near: _matches(or_empty(), near, threshold))
+    matches = bind(bind(_words(text), _bigrams), scan)
     best = F.array_min("matches")
     scanned = documents.select(pack_row(carry), matches.alias("matches")).withColumns(
         {
             "license": best["license"],
-            "dice": -best["rank"],
+            "dice": -best["distance"],
             "passage": best["passage"],
             "licenses": F.sort_array(F.array_distinct("matches.license")),
         }
@@ -78,177 +77,147 @@ def scan_licenses(
     return unpack_row(scanned, "license", "dice", "passage", "licenses")
 
 
-def word_bigrams(text: Column) -> Column:
-    """The distinct pairs of adjacent words, ignoring case, punctuation and how licence is spelt."""
-    return let(_words(text), _pairs)
-
-
 def _words(text: Column) -> Column:
+    """The words, ignoring case, punctuation and how licence is spelt."""
     normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.array_remove(F.split(normalised, f"{_NO_WORD}+"), "")
+    return F.regexp_extract_all(normalised, F.lit(_WORD), 0)
 
 
-def _pairs(words: Column) -> Column:
+def _bigrams(words: Column) -> Column:
     seconds = F.slice(words, 2, F.size(words))
-    pairs = F.transform(seconds, lambda second, at: F.concat(words[at], F.lit(" "), second))
-    return F.array_distinct(pairs)
+    return F.transform(seconds, lambda second, at: F.xxhash64(words[at], second))
+
+
+def _hashed(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
+    """The templates' bigrams, made by the very expressions that the documents go through."""
+
+    def bigrams(phrases: Column) -> Column:
+        each = F.transform(phrases, lambda phrase: bind(_words(phrase), _bigrams))
+        return F.array_distinct(F.flatten(each))
+
+    phrases = json.dumps([([each.text], each.naming, each.unless) for each in templates])
+    given = F.from_json(F.lit(phrases), "array<array<array<string>>>")
+    hashes = F.to_json(F.transform(given, lambda fields: F.transform(fields, bigrams)))
+    found = json.loads(spark.range(0, 1, numPartitions=1).select(hashes).first()[0])
+    hashed = []
+    for template, (grams, naming, unless) in zip(templates, found, strict=True):
+        if not grams or set(naming) - set(grams) or set(unless) & set(grams):
+            raise ValueError(f"a wording of {template.license} lacks its name, or denies itself")
+        slots = [[] for _ in range(0, len(grams), _BIGRAMS_PER_SLOT)]
+        for gram in grams:
+            slots[gram % len(slots)].append(gram)
+        fields = {"size": len(grams), "slots": slots, "naming": naming, "unless": unless}
+        hashed.append({"license": template.license} | fields)
+    return hashed
+
+
+def _within_reach(grams: Column, hashed: list[dict], threshold: float) -> Column:
+    """Each ``template`` that a text names and has enough of, with the ``window`` to search."""
+    naming = sorted({gram for template in hashed for gram in template["naming"]})
+    templates = F.from_json(F.lit(json.dumps(hashed)), _TEMPLATES)
+
+    def has_enough(candidate: Column) -> Column:
+        template, window = candidate["template"], candidate["window"]
+        shared = F.filter(F.array_distinct(window["grams"]), lambda own: has_bigram(template, own))
+        return F.size(shared) >= template["size"] * least_share(threshold)
+
+    named = bind(
+        F.array_distinct(F.filter(grams, lambda gram: gram.isin(naming))),
+        lambda names: F.filter(templates, lambda template: _is_named(template, names)),
+    )
+    candidates = F.transform(
+        named, lambda each: struct_of(template=each, window=search_window(grams, each, threshold))
+    )
+    return F.filter(candidates, has_enough)
 
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _is_named(template: Column, grams: Column) -> Column:
+    return F.forall(template["naming"], lambda gram: F.array_contains(grams, gram))
 
 
-def _least_ratio(threshold: float) -> float:
-    # Rounded down a little, so that a coefficient of exactly the threshold is not pruned.
-    return threshold / (2 - threshold) * (1 - 1e-9)
+def _cut(text: Column, grams: Column) -> Column:
+    """A text's ``grams``, its ``pieces``, the ``piece_of`` each word and the ``cuts`` between."""
 
+    def with_cuts(pieces: Column, piece_of: Column) -> Column:
+        cuts = F.filter(
+            F.sequence(F.lit(0), F.size(piece_of)),
+            lambda at: ~F.get(piece_of, at).eqNullSafe(F.get(piece_of, at - 1)),
+        )
+        return struct_of(grams=grams, pieces=pieces, piece_of=piece_of, cuts=cuts)
 
-def _matches(text: Column, templates: Column, threshold: float) -> Column:
-    """The matches of a text's best reading. Each piece of the text starts with its border."""
-    given = _struct(
-        pieces=F.split(text, f"(?={_BORDER})"),
-        templates=templates,
-        wanted=F.array_distinct(F.flatten(templates["bigrams"])),
-        longest=F.array_max(F.transform(templates["bigrams"], lambda bigrams: F.size(bigrams))),
-    )
-    nothing = F.from_json(
-        F.lit(json.dumps({"runs": [], "reading": {"gain": 0.0, "matches": []}})),
-        f"runs array<{_RUN}>, reading {_READING}",
-    )
+    def with_words(pieces: Column) -> Column:
+        numbers = F.transform(pieces, lambda piece, at: F.array_repeat(at, F.size(_words(piece))))
+        return bind(F.flatten(numbers), lambda piece_of: with_cuts(pieces, piece_of))
 
-    def read(scan: Column) -> Column:
-        return F.aggregate(
-            _units(scan["pieces"]), nothing, lambda state, unit: _step(state, unit, scan, threshold)
-        )
+    return bind(F.regexp_extract_all(text, F.lit(_PIECE), 0), with_words)
 
-    return F.when(F.size(templates) > 0, let(given, read)).otherwise(nothing)["reading"]["matches"]
 
+def _matches(text: Column, candidates: Column, threshold: float) -> Column:
+    """The passages that no better one explains, each with its closest template."""
 
-def _units(pieces: Column) -> Column:
-    """The pieces that have words; ``onward`` adds the bigram that leads to the next of them."""
+    def runs_of(candidate: Column, number: Column) -> Column:
+        def numbered(run: Column) -> Column:
+            start, stop = run["start"], run["stop"]
+            return struct_of(start=start, loss=-run["gain"], stop=stop, template=number)
 
-    def link(worded: Column) -> Column:
-        def unit(piece: Column, number: Column) -> Column:
-            following = F.get(worded, number + 1)["words"][0]
-            bridge = F.concat(F.element_at(piece["words"], -1), F.lit(" "), following)
-            bridges = F.array_compact(F.array(bridge))
-            at, words = piece["at"], F.size(piece["words"])
-            return let(
-                _pairs(piece["words"]),
-                lambda own: _struct(at=at, words=words, bigrams=own, onward=F.concat(own, bridges)),
-            )
+        runs = matching_runs(candidate["window"], text["cuts"], candidate["template"], threshold)
+        return F.transform(runs, numbered)
 
-        return F.transform(worded, unit)
+    templates = candidates["template"]
+    by_start = F.sort_array(F.flatten(F.transform(candidates, runs_of)))
+    standing = F.aggregate(
+        by_start, F.array().cast(_STANDING), lambda kept, run: _admit(kept, run, templates)
+    )
+    return F.transform(standing, lambda run: _closest(text, run, templates, threshold))
 
-    split = F.transform(pieces, lambda piece, at: _struct(at=at, words=_words(piece)))
-    return let(F.filter(split, lambda piece: F.size(piece["words"]) > 0), link)
 
+def _admit(standing: Column, run: Column, templates: Column) -> Column:
+    """Weigh the next run against those before. Each template keeps one of those that ended."""
 
-def _step(state: Column, unit: Column, scan: Column, threshold: float) -> Column:
-    """Open a run at this unit, compare the runs that end with it, and keep those that go on."""
+    def is_better(one: Column, other: Column) -> Column:
+        ranks = (F.struct(each["loss"], each["start"], each["template"]) for each in (one, other))
+        return operator.lt(*ranks)
 
-    def extend(run: Column) -> Column:
-        own = F.when(run["start"] < unit["at"], F.array_except(run["own"], unit["onward"]))
-        return _struct(
-            start=run["start"],
-            words=run["words"] + unit["words"],
-            bigrams=F.array_union(run["bigrams"], unit["onward"]),
-            own=own.otherwise(run["own"]),
-            before=run["before"],
-        )
+    def explains(one: Column, other: Column) -> Column:
+        overlaps = (one["start"] < other["stop"]) & (other["start"] < one["stop"])
+        wording, naming = templates[one["template"]], templates[other["template"]]["naming"]
+        has_name = F.forall(naming, lambda gram: has_bigram(wording, gram))
+        return overlaps & is_better(one, other) & has_name
 
-    def goes_on(run: Column) -> Column:
-        fits = F.size(run["bigrams"]) * _least_ratio(threshold) <= scan["longest"]
-        return fits & (F.size(run["own"]) > 0)
-
-    def improve(reading: Column, run: Column) -> Column:
-        pieces = F.transform(F.sequence(run["start"], unit["at"]), lambda at: scan["pieces"][at])
-        passage = F.regexp_replace(F.array_join(pieces, ""), f"^(?:{_BORDER})", "")
-        bigrams = F.array_union(run["bigrams"], unit["bigrams"])
-        words = run["words"] + unit["words"]
-        closest = let(bigrams, lambda own: _closest(own, words, scan["templates"], threshold))
-        return let(closest, lambda hit: _better(reading, run["before"], hit, passage, threshold))
-
-    def advance(runs: Column) -> Column:
-        return _struct(
-            runs=F.filter(F.transform(runs, extend), goes_on),
-            reading=F.aggregate(runs, state["reading"], improve),
-        )
+    def stays(old: Column) -> Column:
+        def replaces(other: Column) -> Column:
+            have_ended = F.greatest(other["stop"], old["stop"]) <= run["start"]
+            return (other["template"] == old["template"]) & have_ended & is_better(other, old)
 
-    opened = _struct(
-        start=unit["at"],
-        words=F.lit(0),
-        bigrams=unit["bigrams"],
-        own=F.array_intersect(unit["onward"], scan["wanted"]),
-        before=state["reading"],
-    )
-    return let(F.concat(F.filter(F.array(opened), goes_on), state["runs"]), advance)
-
-
-def _closest(bigrams: Column, words: Column, templates: Column, threshold: float) -> Column:
-    """The closest of the templates that have a fitting size; null if there is none."""
-    size, ratio = F.size(bigrams), _least_ratio(threshold)
-
-    def fits(template: Column) -> Column:
-        return F.size(template["bigrams"]).between(size * ratio, size / ratio)
-
-    def compare(template: Column) -> Column:
-        total = size + F.size(template["bigrams"])
-        # Rounded down a little, so that a match of exactly the threshold gains too.
-        needed = (threshold - 1e-6) * total
-        # Breaks ties, so that a wording's last line belongs to it even if it has no new bigram.
-        bonus = 1e-8 * F.least(words, template["words"])
-        return let(
-            F.array_intersect(bigrams, template["bigrams"]),
-            lambda shared: _struct(
-                rank=-2 * F.size(shared) / total,
-                license=template["license"],
-                template=template["number"],
-                shared=shared,
-                gain=2 * F.size(shared) - needed + bonus,
-            ),
-        )
+        return ~explains(run, old) & ~F.exists(standing, replaces)
 
-    return F.array_min(F.transform(F.filter(templates, fits), compare))
+    admitted = F.concat(F.filter(standing, stays), F.array(run))
+    return F.when(F.exists(standing, lambda old: explains(old, run)), standing).otherwise(admitted)
 
 
-def _better(
-    reading: Column, before: Column, hit: Column, passage: Column, threshold: float
-) -> Column:
-    """``reading``, or the reading ``before`` a passage with its match, if that gains more."""
-    gain = before["gain"] + hit["gain"]
-    match = _struct(
-        rank=hit["rank"],
-        license=hit["license"],
-        passage=passage,
-        template=hit["template"],
-        shared=hit["shared"],
-    )
+def _closest(text: Column, run: Column, templates: Column, threshold: float) -> Column:
+    """A run's passage and its closest template, in a struct by which the best match is least."""
+    ends = (text["piece_of"][word] for word in (run["start"], run["stop"] - 1))
+    pieces = F.transform(F.sequence(*ends), lambda number: text["pieces"][number])
+    passage = F.regexp_replace(F.array_join(pieces, ""), f"^(?:{_BORDER})", "")
 
-    def with_other_wordings(chosen: Column) -> Column:
-        def is_other(loser: Column) -> Column:
-            return F.size(F.array_except(loser["shared"], F.flatten(chosen["shared"]))) > 0
+    def closest(own: Column) -> Column:
+        size, ratio = F.size(own), least_share(threshold)
 
-        losers = F.array_except(reading["matches"], chosen)
-        return F.sort_array(F.concat(chosen, F.filter(losers, is_other)))
+        def fits(template: Column) -> Column:
+            has_size = template["size"].between(size * ratio, size / ratio)
+            return has_size & _is_named(template, own) & ~F.arrays_overlap(template["unless"], own)
 
-    def best_of_each_template(ranked: Column) -> Column:
-        numbers = ranked["template"]
-        return F.filter(ranked, lambda each, at: F.array_position(numbers, each["template"]) > at)
+        def compare(template: Column) -> Column:
+            shared = F.size(F.filter(own, lambda gram: has_bigram(template, gram)))
+            dice = 2 * shared / (size + template["size"])
+            return struct_of(distance=-dice, license=template["license"], shared=shared)
 
-    chosen = F.concat(before["matches"], F.array(match))
-    matches = let(let(chosen, with_other_wordings), best_of_each_template)
-    wins = (-hit["rank"] >= threshold) & (gain > reading["gain"])
-    return F.when(wins, _struct(gain=gain, matches=matches)).otherwise(reading)
+        return F.array_min(F.transform(F.filter(templates, fits), compare))
 
+    def ranked(hit: Column) -> Column:
+        named = {name: hit[name] for name in ("distance", "license")}
+        return struct_of(shortness=-hit["shared"], **named, passage=passage)
 
-def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> str:
-    """The templates' bigrams as JSON, made by the very expression that the passages go through."""
-    given = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
-    index = F.transform(
-        given,
-        lambda pair, at: _struct(
-            number=at, license=pair[0], words=F.size(_words(pair[1])), bigrams=word_bigrams(pair[1])
-        ),
-    )
-    return spark.range(0, 1, numPartitions=1).select(F.to_json(index)).first()[0]
+    grams = F.slice(text["grams"], run["start"] + 1, run["stop"] - run["start"] - 1)
+    return bind(bind(F.array_distinct(grams), closest), ranked)
