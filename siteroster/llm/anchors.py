@@ -45,6 +45,13 @@ class BlockText:
         parts = list(texts(rows))
         return cls(rows, b"".join(parts), np.cumsum([0, *map(len, parts)]), rows["rank"].to_numpy())
 
+    @classmethod
+    def of_pieces(cls, pieces: pa.Table) -> Self:
+        """Join the ``content`` of some pieces, as if each were a document with its ``rank``."""
+        parts = pieces["content"].to_pylist()
+        borders = np.cumsum([0, *map(len, parts)])
+        return cls(pieces, b"".join(parts), borders, pieces["rank"].to_numpy())
+
     def document_at(self, places: np.ndarray) -> np.ndarray:
         """The row that each place in ``data`` belongs to."""
         return np.searchsorted(self.borders, places, "right") - 1
@@ -58,10 +65,16 @@ class Anchors:
     buckets: int
     max_uses: int
 
-    def runs(self, text: BlockText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    @property
+    def width(self) -> int:
+        """The usual length of an anchor: about half a window."""
+        return 1 << (2 * self.length // 3).bit_length() - 1
+
+    def runs(self, text: BlockText, width: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, stop and anchor of each short run of windows that have one anchor.
 
         An anchor is its bucket followed by 32 bits of its hash. A collision only adds candidates.
+        ``width`` asks for anchors of another length than the usual one.
         """
         inside = np.ones(len(text.data), bool)
         for end in text.borders[1:]:
@@ -70,7 +83,8 @@ class Anchors:
         starts, hashes, last = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], np.uint64(0)
         for first in range(0, len(inside), _WINDOWS_AT_A_TIME):
             own = inside[first : first + _WINDOWS_AT_A_TIME]
-            least = self._least_hashes(padded[first : first + len(own) + self.length - 1])
+            data = padded[first : first + len(own) + self.length - 1]
+            least = self._least_hashes(data, width or self.width)
             least = (least | np.uint64(1)) * own
             changes = np.flatnonzero(least != np.r_[last, least[:-1]])
             starts.append(first + changes)
@@ -115,10 +129,9 @@ class Anchors:
         anchors = np.int64(sightings["bucket"][0].as_py()) << 32 | keys[wanted]
         return parcels("block", block[wanted], {"anchors": anchors, "homes": home[number[wanted]]})
 
-    def _least_hashes(self, data: bytes) -> np.ndarray:
-        """For each window, the least hash of a substring that is about half as long."""
-        width = 1 << (2 * self.length // 3).bit_length() - 1
-        covered = min(width, 8)
+    def _least_hashes(self, data: bytes, width: int) -> np.ndarray:
+        """For each window, the least hash of a substring of this width."""
+        covered = min(1 << width.bit_length() - 1, 8)
         words = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,))
         hashes = _mix(words.astype(np.uint64))
         for step in _doubling(covered, width):

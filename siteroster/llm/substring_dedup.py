@@ -4,13 +4,14 @@ A window is any ``min_length`` consecutive bytes of one text. Texts are cut into
 windows, and dealt to many small suffix arrays such that equal windows always share one (see
 ``anchors``). There they are neighbours, and all but those of the smallest id are repeats.
 
-Identical pieces are merged before each shuffle and each sort. Pieces of very frequent passages have
-no common home: they are dealt by content, and the distinct ones window by window. No suffix array
-therefore grows with the number of copies of a passage.
+Identical pieces are merged before each shuffle and each sort. Pieces of very frequent passages are
+first dealt by content for that, and the distinct ones then meet in their anchor's suffix array.
+An anchor that still has too many is split: its windows go by a longer anchor, in the end by all of
+their bytes. No suffix array therefore grows with the number of copies or contexts of a passage.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise
 
@@ -26,6 +27,7 @@ from siteroster.llm.arrays import enumerate_counts, run_heads
 from siteroster.llm.blocks import Blocks, dealt
 from siteroster.llm.columns import row_and, unpack_row
 from siteroster.llm.suffix_array import suffix_array
+from siteroster.scaling.joins import skew_join
 
 BLOCK_BYTES = 8 << 20
 CORPUS_BYTES_PER_BIN = 1 << 20
@@ -40,7 +42,11 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
 
 def remove_repeats(
-    documents: DataFrame, min_length: int = 50, max_uses: int = 128, carry: Sequence[str] = ()
+    documents: DataFrame,
+    min_length: int = 50,
+    max_uses: int = 128,
+    max_pieces: int = 2048,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row.
 
@@ -48,7 +54,7 @@ def remove_repeats(
     Matches never cross documents and are judged on the input. ``removed`` has the ``start`` and
     ``stop`` of each maximal run that goes, and ``kept`` the remaining bytes, which are binary since
     a cut may divide a character. Above ``max_uses`` copies a passage is spread over many tasks,
-    which does not change the result.
+    and above ``max_pieces`` distinct pieces an anchor over many arrays; the result is the same.
 
     Null texts are empty, and shorter texts than ``min_length`` stay whole. Rows with one id do not
     count against each other, and a null id is the largest. An empty table gives no rows.
@@ -64,9 +70,8 @@ def remove_repeats(
     pieces = blocks.apply_with(homes, partial(_cut_pieces, router=router), _PIECES)
 
     bins = max(blocks.count, math.ceil(blocks.total_bytes / CORPUS_BYTES_PER_BIN))
-    windows = _gather(pieces, bins, partial(_sort_or_split, length=min_length))
-    # A piece of one window can only equal another as a whole, so merging copies settles those.
-    repeats = _gather(windows, bins, lambda firsts: ()).select("block", "start", "stop")
+    housed = _house_frequent(_gather(pieces, bins, min_length), router, max_pieces)
+    repeats = _gather(housed, bins, min_length).select("block", "start", "stop")
 
     results = "n_bytes long, removed array<struct<start long, stop long>>, kept binary"
     cut = partial(_cut_out, length=min_length)
@@ -74,10 +79,8 @@ def remove_repeats(
     return unpack_row(cleaned, "n_bytes", "removed", "kept")
 
 
-def _gather(
-    pieces: DataFrame, bins: int, work: Callable[[pa.Table], Iterable[pa.Table]]
-) -> DataFrame:
-    """Bring pieces together by home or content; turn copies into repeats, ``work`` on the rest."""
+def _gather(pieces: DataFrame, bins: int, length: int) -> DataFrame:
+    """Bring pieces together by home or content; turn copies into repeats, and sort each home."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, merged_rows = _piece_table([], [], []), 0
@@ -91,7 +94,7 @@ def _gather(
                 merged_rows = held.num_rows
                 yield from copies.to_batches()
         firsts, copies = _merge_copies(held)
-        for result in chain([copies], work(firsts)):
+        for result in chain([copies], _sort_homes(firsts, length)):
             yield from result.to_batches()
 
     route = (
@@ -103,11 +106,65 @@ def _gather(
     return dealt(binned, "bin", bins).applyInArrow(gather, _PIECES)
 
 
-def _sort_or_split(pieces: pa.Table, length: int) -> Iterator[pa.Table]:
-    """Find the repeats among the pieces of each home, and cut the others into single windows."""
+def _house_frequent(pieces: DataFrame, router: Anchors, max_pieces: int) -> DataFrame:
+    """Give each window of the open pieces a home: the shortest of its anchors that is not crowded.
+
+    The pieces are dealt evenly into lots. Each lot reports its anchors of every width, and is told
+    which of them are crowded in the whole corpus, so that equal windows choose alike everywhere.
+    """
+    gap = router.length - router.width
+    widths = sorted({router.length - gap // parts for parts in (1, 2, 4)} - {router.length})
+
+    def open_text(lot: pa.Table) -> BlockText:
+        return BlockText.of_pieces(lot.filter(lot["content"].is_valid()))
+
+    def tally(lot: pa.Table) -> pa.Table:
+        text = open_text(lot)
+        seen = np.concatenate([router.runs(text, width)[2] for width in widths])
+        anchor, uses = np.unique(seen, return_counts=True)
+        own = pa.repeat(lot["lot"][0], len(uses))
+        return pa.table({"lot": own, "anchor": anchor, "uses": uses})
+
+    def house(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        settled = lot.filter(lot["content"].is_null()).drop_columns("lot")
+        housed = _housed(open_text(lot), answers["anchor"].to_numpy(), router, widths)
+        return pa.concat_tables([settled, housed])
+
+    lot = F.pmod(F.xxhash64("block", "start"), F.lit(router.buckets)).cast("int")
+    lots = dealt(pieces.withColumn("lot", lot), "lot", router.buckets)
+    tallies = lots.applyInArrow(tally, "lot int, anchor long, uses long")
+    totals = tallies.groupBy("anchor").agg(F.sum("uses").alias("total"))
+    crowded = skew_join(tallies, totals.where(F.col("total") > max_pieces), ["anchor"], "semi")
+    return lots.cogroup(dealt(crowded, "lot", router.buckets)).applyInArrow(house, _PIECES)
+
+
+def _housed(text: BlockText, crowded: np.ndarray, router: Anchors, widths: list[int]) -> pa.Table:
+    """Cut pieces into the runs of windows that have one home, trying ever longer anchors."""
+    housed = []
+    for width in (*widths, router.length):
+        start, stop, anchor = router.runs(text, width)
+        stays = ~np.isin(anchor, crowded) | (width == router.length)
+        housed.append(_parts(text, start[stays], stop[stays], anchor[stays], router.length))
+        _, start, stop = _joined_runs(start[~stays], stop[~stays], stays[~stays])
+        text = BlockText.of_pieces(_parts(text, start, stop, pa.nulls(len(start)), router.length))
+    return pa.concat_tables(_merge_copies(pa.concat_tables(housed)))
+
+
+def _parts(
+    text: BlockText, start: np.ndarray, stop: np.ndarray, home: Sequence, length: int
+) -> pa.Table:
+    """New pieces for some runs of the windows of joined pieces."""
+    piece = text.document_at(start)
+    place = text.rows["start"].to_numpy()[piece] + start - text.borders[piece]
+    content = [text.data[a : b + length - 1] for a, b in zip(start.tolist(), stop.tolist())]
+    block, rank = text.rows["block"].take(piece), text.ranks[piece]
+    return _piece_table(block, place, place + stop - start, rank=rank, home=home, content=content)
+
+
+def _sort_homes(pieces: pa.Table, length: int) -> Iterator[pa.Table]:
+    """Find the repeats among the pieces of each home, and pass on those that have none yet."""
     frequent = pieces["home"].to_numpy() == anchors.FREQUENT
-    for load in pieces.filter(frequent).to_batches(_PIECES_AT_A_TIME):
-        yield _single_windows(load, length)
+    yield pieces.filter(frequent)
     housed = pieces.filter(~frequent).sort_by("home")
     sizes = pc.binary_length(housed["content"]).to_numpy()
     homes = run_heads(housed["home"].to_numpy())
@@ -173,19 +230,6 @@ def _merge_copies(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
     return pieces.filter(~later), _piece_table(*places.columns)
 
 
-def _single_windows(pieces: pa.RecordBatch, length: int) -> pa.Table:
-    start, contents = pieces["start"].to_numpy(), pieces["content"].to_pylist()
-    piece, offset = enumerate_counts(pieces["stop"].to_numpy() - start)
-    return _piece_table(
-        pieces["block"].take(piece),
-        start[piece] + offset,
-        start[piece] + offset + 1,
-        rank=pieces["rank"].take(piece),
-        home=pieces["home"].take(piece),
-        content=[contents[i][at : at + length] for i, at in zip(piece.tolist(), offset.tolist())],
-    )
-
-
 def _repeats_among(pieces: pa.Table, length: int) -> pa.Table:
     """The runs of windows that have an equal neighbour with a smaller id in the suffix array."""
     contents, first, number = _distinct(pieces)

@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from siteroster.llm import substring_dedup
 from siteroster.llm.substring_dedup import remove_repeats
 from siteroster.llm.suffix_array import suffix_array
 from siteroster.llm.tables import read_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
-from tests.support import assert_same, executed_plan
+from tests.support import assert_same, bag, executed_plan
 
 
 def plain_removal(rows, length):
@@ -36,8 +37,11 @@ def test_suffixes_are_sorted(text, repeats):
     assert suffix_array(text) == sorted(range(len(text)), key=lambda at: text[at:])
 
 
-@pytest.mark.parametrize(("length", "max_uses"), [(50, 128), (50, 3), (50, 0), (7, 20), (2, 128)])
-def test_exactly_the_repeated_windows_go(spark, length, max_uses):
+@pytest.mark.parametrize(
+    ("length", "max_uses", "max_pieces"),
+    [(50, 128, 2048), (50, 3, 2), (50, 0, 0), (7, 20, 5), (2, 128, 1)],
+)
+def test_exactly_the_repeated_windows_go(spark, length, max_uses, max_pieces):
     rng = random.Random(13)
     passage, original = prose(rng, 60), prose(rng, 300)
     texts = [original, original, original.replace("kalo", "é🙂"), original[:49], original[5:55]]
@@ -47,10 +51,27 @@ def test_exactly_the_repeated_windows_go(spark, length, max_uses):
     texts += [original[100:125], original[125:150], prose(rng, 20) * 3, LONG_TEXT[9000:9500]]
     rng.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS]
-    result = remove_repeats(documents(spark, rows), length, max_uses)
+    result = remove_repeats(documents(spark, rows), length, max_uses, max_pieces)
     assert_same(result, plain_removal(rows, length))
 
 
+def test_a_very_frequent_passage_is_found_by_small_suffix_arrays(spark, monkeypatch):
+    def sort_if_small(text):
+        assert len(text) < 20_000
+        return suffix_array(text)
+
+    rng = random.Random(17)
+    passage = prose(rng, 20)[:55]
+    rows = [(n, f"{prose(rng, 9)}{passage}{prose(rng, 9)}") for n in range(1000)]
+    expected = list(plain_removal(rows, 50))
+    monkeypatch.setattr(substring_dedup, "suffix_array", sort_if_small)
+    assert_same(remove_repeats(documents(spark, rows), max_pieces=64), expected)
+
+    monkeypatch.setattr(substring_dedup, "suffix_array", lambda text: range(len(text)))
+    unsorted = remove_repeats(documents(spark, rows), max_uses=0)
+    assert (bag(expected) - bag(unsorted)).total() > 200
+
+
 def test_sample_documents_are_shuffled_once(spark, data_root):
     frame = read_table(spark, str(data_root / "sf0.001"), "documents")
     result = remove_repeats(frame)
