@@ -64,24 +64,26 @@ class Blocks:
         work: Callable[[pa.Table], pa.Table],
         schema: StructType | str,
         ids: DataFrame | None = None,
+        wanted: Column | bool = True,
     ) -> DataFrame:
         """Call ``work`` for every block, such that all calls together see each text once.
 
         With ``ids``, they see only the texts of the documents whose ``doc_id`` is in that table.
+        ``wanted`` narrows the texts by a condition on their ``digest``.
         """
 
         def listed(block: pa.Table) -> pa.Table:
             columns = {"doc_id": doc_ids(block), "digest": digests(block), "block": block["block"]}
             return pa.table(columns)
 
-        def choose(block: pa.Table, wanted: pa.Table) -> pa.Table:
-            return work(block.take(pc.index_in(wanted["digest"], digests(block))))
+        def choose(block: pa.Table, own: pa.Table) -> pa.Table:
+            return work(block.take(pc.index_in(own["digest"], digests(block))))
 
         copies = self.apply(listed, "doc_id long, digest binary, block int")
         if ids is not None:
             distinct = ids.select(F.col("doc_id").cast("long")).distinct()
             copies = copies.join(distinct, "doc_id", "semi")
-        placed = copies.groupBy("digest").agg(F.min("block").alias("block"))
+        placed = copies.where(F.lit(wanted)).groupBy("digest").agg(F.min("block").alias("block"))
         return self.apply_with(placed, choose, schema)
 
 

@@ -7,8 +7,9 @@ An n-gram is held as a number, its bytes behind a leading 1 bit. N-grams of all
 share a table without colliding, and dropping the last eight bits gives an n-gram's context.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -28,6 +29,8 @@ START, END = b"\xfe", b"\xff"
 SYMBOLS = 256
 MAX_ORDER = 7
 BLOCK_BYTES = 32 << 20
+# A shard answers at most as many n-grams as this many blocks ask for in all.
+BLOCKS_PER_SHARD = 4
 
 _FIGURES = ("kept", "total", "freed")
 _GRAMS_AT_A_TIME = 1_000_000
@@ -52,12 +55,18 @@ class KneserNey:
         return cls.train_on_blocks(Blocks.of(trusted, BLOCK_BYTES), order)
 
     @classmethod
-    def train_on_blocks(cls, blocks: Blocks, order: int, ids: DataFrame | None = None) -> Self:
-        """The same for documents in blocks, or for those of them whose ``doc_id`` is in ``ids``."""
+    def train_on_blocks(
+        cls,
+        blocks: Blocks,
+        order: int,
+        ids: DataFrame | None = None,
+        wanted: Column | bool = True,
+    ) -> Self:
+        """The same for documents in blocks, chosen as by ``Blocks.apply_to_distinct``."""
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
         count_grams = partial(_count_grams, order=order)
-        counted = blocks.apply_to_distinct(count_grams, "gram long, count long", ids)
+        counted = blocks.apply_to_distinct(count_grams, "gram long, count long", ids, wanted)
         adjusted = _adjusted_counts(counted, order)
         count, nothing = F.col("count"), F.lit(0)
         discount = F.get("discounts", F.least(count, F.lit(3)).cast("int") - 1)
@@ -76,16 +85,27 @@ class KneserNey:
         )
         return cls(order, counts, blocks.count)
 
+    def sized_for(self, trained_bytes: int) -> Self:
+        """The same model in as many shards as one that has read so much text needs."""
+        cores = self.counts.sparkSession.sparkContext.defaultParallelism
+        return replace(self, shards=max(cores, math.ceil(trained_bytes / BLOCK_BYTES)))
+
     def perplexities(self, blocks: Blocks) -> DataFrame:
         """``row, digest, n_bytes, perplexity`` for every document; ``digest`` hashes its text.
 
         A text's end counts as one more byte.
-        A block asks for each of its distinct n-grams once, however frequent the n-gram is.
+        A block asks for each of its distinct n-grams once, however frequent the n-gram is. A corpus
+        much larger than the model gets several copies of each shard, and a block asks just one, so
+        that the number of questions grows only in step with the corpus.
         """
-        shards = max(self.shards, blocks.count)
-        ask = partial(_ask, order=self.order, shards=shards)
-        asked = blocks.apply(ask, "shard int, block int, grams binary")
-        counts = self.counts.withColumn("shard", _shard_of(F.col("gram"), shards).cast("int"))
+        copies = math.ceil(blocks.count / (self.shards * BLOCKS_PER_SHARD))
+        shards = self.shards * copies
+        ask = partial(_ask, order=self.order, shards=self.shards)
+        asked = blocks.apply(ask, "shard int, block int, grams binary").withColumn(
+            "shard", F.col("shard") * copies + F.col("block") % copies
+        )
+        first = _shard_of(F.col("gram"), self.shards).cast("int") * copies
+        counts = self.counts.withColumn("shard", F.explode(F.sequence(first, first + (copies - 1))))
         figures = ", ".join(f"{name} binary" for name in _FIGURES)
         answers = (
             dealt(asked, "shard", shards)

@@ -1,8 +1,8 @@
-"""Rejecting documents that a model of trusted text finds far more surprising than their peers."""
+"""Rejecting documents that a model of trusted text finds far more surprising than good ones."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteroster.llm.blocks import Blocks
@@ -11,52 +11,73 @@ from siteroster.llm.kneser_ney import BLOCK_BYTES, KneserNey
 from siteroster.scaling.joins import skew_join
 from siteroster.workspace import stage
 
+MIN_HELD_OUT = 3
+
 # Quantiles come from a histogram of all texts, whose steps are a thousandth of a natural log.
 _STEPS = 1000
 
 
 def classify_quality(
     documents: DataFrame,
-    trusted: DataFrame | KneserNey,
+    trusted: DataFrame,
+    model: KneserNey | None = None,
     order: int = 5,
+    held_out: float = 0.2,
     quantile: float = 2 / 3,
     tolerance: float = 1.5,
     slack_bits: float = 32,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id, lang, n_bytes, perplexity, threshold, kept`` for every row.
+    """``doc_id, lang, n_bytes, perplexity, threshold, kept, threshold_from`` for every row.
 
-    ``trusted`` is a trained model, or a table with the ``doc_id`` of the documents on all of which
-    a model of this ``order`` is trained. A language's threshold is ``tolerance`` times the
-    ``quantile`` of the perplexities of all its texts. A tolerance of 1 cuts off a fixed share;
-    a larger one leaves a corpus without junk whole. Each document may also be ``slack_bits`` more
-    surprising in all, so that one rare word does not condemn a short text.
+    ``trusted`` has the ``doc_id`` of good documents. The share ``held_out`` of their distinct texts
+    is set aside by hash, and a model of this ``order`` learns each of the others once. If a
+    ``model`` of other text is given, all of them are set aside.
 
-    Each distinct text counts once in the model and once in its language's quantile, so that no
-    number of exact copies can move a threshold.
+    A language's threshold is ``tolerance`` times the ``quantile`` of the perplexities of its texts
+    that were set aside. No amount of untrusted text can therefore move it. Only a language with
+    fewer than ``MIN_HELD_OUT`` of them falls back on all its distinct texts, and so is open to
+    spam; ``threshold_from`` says ``held_out`` or ``all_texts``. Each document may also be
+    ``slack_bits`` more surprising in all, so that one rare word does not condemn a short text.
 
-    Documents at the threshold are kept. Null and empty texts are scored, but never kept. Rows with
-    a null ``lang`` form a language of their own. Repeated rows are each scored and get the same
-    verdict. If nothing is trusted, all perplexities are 256 and pass. No rows give no rows.
+    Documents at the threshold are kept, and texts of any length are scored whole. Null and empty
+    texts are scored, but never kept. Rows with a null ``lang`` form a language of their own.
+    Repeated rows are each scored and get the same verdict. If nothing is trusted, all perplexities
+    are 256 and pass. No rows give no rows.
     """
-    if not 0 < quantile <= 1:
-        raise ValueError("the quantile must be above 0 and at most 1")
+    if not (0 < quantile <= 1 and 0 <= held_out < 1):
+        raise ValueError("the quantile must be in (0, 1] and the share held out in [0, 1)")
     blocks = Blocks.of(documents, BLOCK_BYTES, ["lang", *carry])
-    if isinstance(trusted, DataFrame):
-        trusted = KneserNey.train_on_blocks(blocks, order, trusted)
-    scores = stage(trusted.perplexities(blocks)).withColumn("language", F.struct("row.lang"))
+    ids, is_unseen = trusted.select(F.col("doc_id").cast("long")).distinct(), F.lit(True)
+    if model is None:
+        is_unseen = F.col("digest") < F.lit(int(held_out * 2**32).to_bytes(4))
+        sizes = documents.select("doc_id", F.octet_length("text").alias("size"))
+        trusted_bytes = sizes.join(ids, "doc_id", "semi").agg(F.sum("size")).first()[0] or 0
+        model = KneserNey.train_on_blocks(blocks, order, ids, ~is_unseen).sized_for(trusted_bytes)
+    scores = stage(model.perplexities(blocks)).withColumn("language", F.struct("row.lang"))
+
+    named = scores.withColumn("doc_id", F.col("row.doc_id").cast("long"))
+    marked = skew_join(named, ids.withColumn("is_trusted", F.lit(True)), ["doc_id"], "left")
+    is_held_out = F.isnotnull("is_trusted") & is_unseen & (F.col("n_bytes") > 0)
     slack = F.pow(2.0, slack_bits / (F.col("n_bytes") + 1))
     judged = (
-        skew_join(scores, _quantiles(scores, quantile), ["language"])
+        skew_join(scores, _quantiles(marked, is_held_out, quantile), ["language"])
         .withColumn("threshold", tolerance * F.col("quantile") * slack)
         .withColumn("kept", F.expr("n_bytes > 0 and perplexity <= threshold"))
     )
-    return unpack_row(judged, "n_bytes", "perplexity", "threshold", "kept")
+    return unpack_row(judged, "n_bytes", "perplexity", "threshold", "kept", "threshold_from")
 
 
-def _quantiles(scores: DataFrame, share: float) -> DataFrame:
-    """``language, quantile``: the least step that this share of distinct texts do not exceed."""
-    distinct = scores.groupBy("language", "digest").agg(F.min("perplexity").alias("perplexity"))
-    steps = distinct.select("language", F.ceil(F.log("perplexity") * _STEPS).alias("step"))
-    step = F.expr(f"percentile_disc({float(share)}d) within group (order by step)")
-    return steps.groupBy("language").agg(F.exp(step / _STEPS).alias("quantile"))
+def _quantiles(scores: DataFrame, is_held_out: Column, share: float) -> DataFrame:
+    """``language, quantile, threshold_from``: the least step that covers this share of texts."""
+    step = F.ceil(F.log(F.min("perplexity")) * _STEPS).alias("step")
+    texts = scores.groupBy("language", "digest").agg(step, F.bool_or(is_held_out).alias("held_out"))
+    of_held_out, of_all = (
+        F.expr(f"percentile_disc({float(share)}d) within group (order by {steps})")
+        for steps in ("if(held_out, step, null)", "step")
+    )
+    has_enough = F.count_if("held_out") >= MIN_HELD_OUT
+    return texts.groupBy("language").agg(
+        F.exp(F.when(has_enough, of_held_out).otherwise(of_all) / _STEPS).alias("quantile"),
+        F.when(has_enough, "held_out").otherwise("all_texts").alias("threshold_from"),
+    )

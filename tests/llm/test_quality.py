@@ -3,6 +3,9 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
+from hashlib import sha256
+from itertools import filterfalse
 
 import pytest
 
@@ -11,7 +14,7 @@ from siteroster.llm.kneser_ney import END, START, KneserNey
 from siteroster.llm.quality import classify_quality
 from siteroster.llm.tables import read_table, trusted_ids
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import bag, executed_plan
+from tests.support import assert_same, bag, executed_plan
 
 
 class PlainModel:
@@ -54,6 +57,10 @@ class PlainModel:
         return math.exp(-total / grams.total())
 
 
+def is_held_out(text):
+    return int.from_bytes(sha256((text or "").encode()).digest()) < 0.2 * 2**256
+
+
 def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id long")
 
@@ -66,10 +73,11 @@ def test_the_plain_model_is_a_distribution():
 
 def test_perplexities_and_thresholds_match_the_plain_model(spark, many_tasks):
     rng = random.Random(2)
-    rows = [(n, prose(rng, 80), "ab"[n % 2]) for n in range(40)]
+    rows = [(n, prose(rng, 80), "ab"[n >= 34]) for n in range(40)]
     rows += [(50, "@@ ## QQ ZZ " * 30, "a"), *((*row, None) for row in ODD_ROWS)]
-    trusted = [*range(20), 3, 900, 905, 12345, None]
-    model = PlainModel({text for n, text, _ in rows if n in trusted and n is not None}, 5)
+    trusted = [*range(30), 39, 3, 900, 905, 12345, None]
+    good = {text for n, text, _ in rows if n in trusted and n is not None}
+    model = PlainModel(filterfalse(is_held_out, good), 5)
 
     frame = documents(spark, rows, "lang string")
     found = classify_quality(frame, ids(spark, trusted), carry=["text", "kept"]).collect()
@@ -79,7 +87,9 @@ def test_perplexities_and_thresholds_match_the_plain_model(spark, many_tasks):
         assert row.n_bytes == len((row.text or "").encode())
         assert row.perplexity == pytest.approx(model.perplexity(row.text), rel=1e-5)
         by_text = {other.text or "": other.perplexity for other in found if other.lang == row.lang}
-        peers = sorted(by_text.values())
+        unseen = [by_text[text] for text in good & by_text.keys() if text and is_held_out(text)]
+        peers = sorted(unseen if len(unseen) >= 3 else by_text.values())
+        assert row.threshold_from == ("held_out" if row.lang == "a" else "all_texts")
         quantile = peers[math.ceil(len(peers) * 2 / 3) - 1]
         allowed = 1.5 * quantile * 2 ** (32 / (row.n_bytes + 1))
         assert row.threshold == pytest.approx(allowed, rel=2e-3)
@@ -109,13 +119,26 @@ def test_a_large_group_of_copies_moves_no_score_and_no_threshold(spark, copied):
         assert row.threshold == pytest.approx(original.threshold)
 
 
+def test_near_copies_of_junk_are_rejected_and_move_no_verdict(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    sample = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    alone = classify_quality(sample, trusted_ids(spark, data_dir), carry=["text"])
+    junk = alone.where("lang = 'es' and n_bytes > 200 and not kept").first()
+    spam = [(-n, f"{junk.text} {n}", "es") for n in range(1, 501)]
+    both = sample.union(spark.createDataFrame(spam, sample.schema))
+    crowded = classify_quality(both, trusted_ids(spark, data_dir), carry=["text"])
+    assert_same(crowded.where("doc_id >= 0"), alone)
+    assert bag(crowded.where("doc_id < 0"), "kept") == {(False,): 500}
+
+
 def test_a_text_is_learnt_once_whichever_of_its_copies_are_trusted(spark):
     rng = random.Random(5)
     texts = [prose(rng, 60), prose(rng, 60)]
     plain = PlainModel(texts, 3)
     frame = documents(spark, [(n, texts[n % 2], "a") for n in range(40)] * 2, "lang string")
-    for trusted in (ids(spark, [17, 22, 38]), KneserNey.train(frame, order=3)):
-        for row in classify_quality(frame, trusted, order=3, carry=["text"]).collect():
+    trusted, in_copies = ids(spark, [17, 22, 38]), replace(KneserNey.train(frame, 3), shards=1)
+    for model in (None, in_copies):
+        for row in classify_quality(frame, trusted, model, 3, held_out=0, carry=["text"]).collect():
             assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-5)
 
 
@@ -124,7 +147,8 @@ def test_a_model_of_other_text_scores_a_document_of_several_loads(spark):
     trusted = [prose(rng, 300), None]
     model = KneserNey.train(documents(spark, enumerate(trusted)), order=2)
     text = prose(rng, 30) * 15_000
-    (row,) = classify_quality(documents(spark, [(1, text, "a")], "lang string"), model).collect()
+    frame = documents(spark, [(1, text, "a")], "lang string")
+    (row,) = classify_quality(frame, ids(spark, []), model).collect()
     assert row.perplexity == pytest.approx(PlainModel(trusted, 2).perplexity(text), rel=1e-5)
 
 
