@@ -8,7 +8,7 @@ empty lines thus have sections too, and inserting a paragraph does not move the
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteroster.llm.columns import let, or_empty, pack_row, unpack_row
@@ -72,20 +72,26 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     Each level is opened only below the nodes that the other version lacks. ``change`` is "removed"
     for a paragraph that only the old text has, and "added" for one that only the new text has; each
     is numbered in its own text. A document that is in one table alone, or has a null id, is removed
-    or added as a whole. Paragraphs that merely moved are not listed.
+    or added as a whole. Paragraphs that merely moved are not listed. Equal paragraphs and repeated
+    rows are paired off in order, and those left over are listed. Empty tables give no rows.
     """
     levels = (
-        lambda nodes: nodes.select("doc_id", F.col("root").alias("hash"), "sections"),
+        lambda nodes: nodes.selectExpr("doc_id", "root as hash", "0 as start", "sections"),
         lambda nodes: nodes.select("doc_id", F.inline("sections")),
-        lambda nodes: nodes.select("doc_id", "start", F.posexplode("leaves").alias("at", "hash")),
+        _paragraphs,
     )
-    node = ["doc_id", "hash"]
+    occurrence = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("start"))
+    node = ["doc_id", "hash", "occurrence"]
     for open_level in levels:
-        old, new = open_level(before), open_level(after)
+        old, new = (open_level(nodes).withColumn(node[-1], occurrence) for nodes in (before, after))
         before, after = old.join(new, node, "anti"), new.join(old, node, "anti")
-    number = (F.col("start") + F.col("at")).alias("paragraph_no")
-    removed = before.select("doc_id", F.lit("removed").alias("change"), number)
-    return removed.union(after.select("doc_id", F.lit("added"), number))
+    removed = before.selectExpr("doc_id", "'removed' as change", "start as paragraph_no")
+    return removed.union(after.selectExpr("doc_id", "'added'", "start"))
+
+
+def _paragraphs(sections: DataFrame) -> DataFrame:
+    leaves = sections.select("doc_id", "start", F.posexplode("leaves").alias("at", "hash"))
+    return leaves.selectExpr("doc_id", "hash", "start + at as start")
 
 
 def _node(level: str, content: Column) -> Column:

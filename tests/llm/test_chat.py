@@ -30,6 +30,35 @@ def read_back(formatted):
     )
 
 
+def plain_format(spoken):
+    def escaped(text):
+        def opens_control(at):
+            return (text[at] + text[at + 1 :].lstrip("\\")).startswith(chat.CONTROL_STRINGS)
+
+        return "".join(each + "\\" * opens_control(at) for at, each in enumerate(text))
+
+    text, spans = "", []
+    for role, said in spoken:
+        text += f"<|turn|>{escaped(role)}<|content|>"
+        spans += [(len(text), len(text + escaped(said)))] * (role == "assistant")
+        text += f"{escaped(said)}<|end|>\n"
+    return text, spans
+
+
+def test_text_and_mask_equal_those_of_a_plain_formatter(spark):
+    rng = random.Random(1)
+    pieces = [*chat.CONTROL_STRINGS, *"<[|\\\n é🙂", "s>", "INST]", chat.END]
+    roles = ["user", "assistant", "<s>"]
+    spoken = [
+        [(rng.choice(roles), "".join(rng.choices(pieces, k=rng.randrange(9)))) for _ in range(5)]
+        for _ in range(60)
+    ]
+    rows = [(n, at, r, say(t)) for n, own in enumerate(spoken) for at, (r, t) in enumerate(own)]
+    formatted = chat.format_conversations(turns(spark, rows[::-1]))
+    expected = [(n, *plain_format(own)) for n, own in enumerate(spoken)]
+    assert_same(formatted.select("conv_id", "text", "loss_spans"), expected)
+
+
 def test_attachments_become_numbered_placeholders(spark):
     question = [
         {"type": "image", "uri": "cat.png", "width": 57, "height": 28},

@@ -36,6 +36,31 @@ def test_the_excess_of_small_sources_is_shared_again(spark):
     )
 
 
+def plain_targets(sizes):
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, targets = {name: 1 + rank % 3 for rank, name in enumerate(names)}, {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        if not (full := [name for name in weights if weights[name] * level > 3 * sizes[name]]):
+            return targets | {name: weight * level for name, weight in weights.items()}
+        targets |= {name: 3 * sizes[name] for name in full}
+        weights = {name: weight for name, weight in weights.items() if name not in full}
+
+
+def test_many_uneven_sources_get_the_plain_targets(spark):
+    rng = random.Random(10)
+    names = [None, "", "é", "🙂", *"abcdefgXYZ"]
+    sizes = {name: rng.choices(range(30), k=rng.choice([1, 2, 5, 80])) for name in names}
+    frame, targets = corpus(spark, sizes), plain_targets({n: sum(s) for n, s in sizes.items()})
+    found = mix_sources(frame, ramp_schedule(frame, (1, 2, 3)), word_count()).documents.collect()
+    for name, own in sizes.items():
+        rows = [row for row in found if row.source == name]
+        assert sorted(row.size for row in rows) == sorted(own)
+        assert all(row.target == pytest.approx(targets[name]) for row in rows)
+        assert all(row.source_size == sum(own) and row.taken <= 3 * row.size for row in rows)
+        assert abs(sum(row.taken for row in rows) - targets[name]) <= max(own) / 2
+
+
 def test_the_order_follows_the_schedule_whatever_the_partitioning(spark, many_tasks):
     rng = random.Random(9)
     weights = {"early": [4.0, 0.0, 0.0, 2.0], "late": [0.0, 3.0], "steady": [1.0]}

@@ -75,3 +75,15 @@ def test_edits_are_located(spark):
             (4, "added", 0),
         ],
     )
+
+
+def test_repeated_paragraphs_null_ids_and_empty_tables_in_edits(spark):
+    before = [(1, "a\nb\nb"), (2, "c\n\n"), (3, "twice"), (3, "twice"), (None, "no id")]
+    after = [(1, "a\nb"), (2, "c\n\n\n\n"), (3, "twice"), (None, "no id")]
+    old, new, none = (merkle.fingerprints(documents(spark, rows)) for rows in (before, after, []))
+    assert_same(
+        merkle.locate_edits(old, new),
+        [(1, "removed", 2), (2, "added", 3), (2, "added", 4), (3, "removed", 0)]
+        + [(None, "removed", 0), (None, "added", 0)],
+    )
+    assert merkle.locate_edits(none, none).isEmpty()
