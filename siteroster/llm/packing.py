@@ -24,7 +24,8 @@ def pack_batches(
     A document longer than ``max_length`` is cut into several sequences, so the histogram of lengths
     has at most that many entries. Each sequence is padded to the next of at most ``buckets``
     optimal boundaries. Within a bucket, sequences fill batches of at most ``batch_tokens``, padding
-    included, in ``order`` and then by id.
+    included, in ``order`` and then by id. The batches of all buckets are numbered in the order of
+    their first sequences, so that training by ``batch_id`` follows that order, not the lengths.
 
     The result has one row per sequence: ``doc_id, piece, token_start, n_tokens, padded_length,
     batch_id, slot``. A document whose length is 0, null or negative has one row, with no tokens and
@@ -53,16 +54,18 @@ def pack_batches(
 
     below = F.filter(F.lit(boundaries).cast("array<long>"), lambda edge: edge < F.col("n_tokens"))
     bucketed = filled.withColumn("bucket", F.size(below))
-    placed = with_position(bucketed, "place", ["bucket"], ["order", "row.doc_id", "piece"])
+    in_order = ["order", "row.doc_id", "piece"]
     slots = of_bucket([batch_tokens // boundary for boundary in boundaries])
-    first_batch = of_bucket(_first_batches(histogram, boundaries, batch_tokens))
-    batched = placed.withColumns(
-        {
-            "padded_length": of_bucket(boundaries),
-            "batch_id": first_batch + F.floor(F.col("place") / slots),
-            "slot": F.col("place") % slots,
-        }
-    ).unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
+    within_bucket = {
+        "padded_length": of_bucket(boundaries),
+        "batch": F.floor(F.col("place") / slots),
+        "slot": F.col("place") % slots,
+    }
+    placed = with_position(bucketed, "place", ["bucket"], in_order)
+    placed = stage(placed.withColumns(within_bucket))
+    firsts = with_position(placed.where("slot = 0"), "batch_id", [], [*in_order, "bucket", "batch"])
+    numbered = placed.join(firsts.select("bucket", "batch", "batch_id"), ["bucket", "batch"])
+    batched = numbered.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
     return unpack_row(
         batched, "piece", "token_start", "n_tokens", "padded_length", "batch_id", "slot"
     )
@@ -87,16 +90,3 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
         boundaries.append(lengths[end - 1])
         end = start[buckets + 1 - len(boundaries), end]
     return boundaries[::-1]
-
-
-def _first_batches(
-    histogram: Mapping[int, int], boundaries: Sequence[int], batch_tokens: int
-) -> list[int]:
-    """The id of each bucket's first batch, so that the ids have no gaps."""
-    first, lower = [0], 0
-    for boundary in boundaries:
-        held = sum(count for length, count in histogram.items() if lower < length <= boundary)
-        slots = batch_tokens // boundary
-        first.append(first[-1] + (held + slots - 1) // slots)
-        lower = boundary
-    return first[:-1]

@@ -43,12 +43,13 @@ def test_every_token_is_in_one_batch_and_batches_are_full(spark, many_tasks):
     for row in sorted(found, key=lambda row: (row.doc_id is not None, row.doc_id, row.piece)):
         assert row.padded_length == min(edge for edge in boundaries if edge >= row.n_tokens)
         batches[row.padded_length].append((row.batch_id, row.slot))
-    first = 0
     for boundary in boundaries:
+        own = sorted({batch for batch, _ in batches[boundary]})
         places = [divmod(place, 256 // boundary) for place in range(len(batches[boundary]))]
-        expected = [(first + batch, slot) for batch, slot in places]
+        expected = [(own[batch], slot) for batch, slot in places]
         assert sorted(batches[boundary]) == expected and batches[boundary][:-2] == expected[:-2]
-        first = expected[-1][0] + 1
+    firsts = [(r.doc_id is not None, r.doc_id, r.piece, r.batch_id) for r in found if not r.slot]
+    assert [batch_id for *_, batch_id in sorted(firsts)] == list(range(len(firsts)))
 
 
 def test_documents_without_tokens_get_no_batch(spark):
