@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before kept and
 ``sf_dir`` is the data folder. All but the last return the columns of ``docs``, whatever these are,
-with their values unchanged. Null texts count as empty, and no rows give no rows.
+with their values unchanged. Null texts count as empty, very long texts are read whole, and no rows
+give no rows. The mix hands its order to the packing as the order of its rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,14 +19,17 @@ from siteroster.llm.simhash import near_duplicates
 from siteroster.llm.tables import read_table, trusted_ids
 from siteroster.llm.token_counts import count_tokens
 from siteroster.llm.tokenizer import Tokenizer
-from siteroster.scaling.ordering import first_per_key
+from siteroster.scaling.ordering import first_per_key, with_position
 from siteroster.workspace import stage
 
+_PART_FILE = r"/part-(\d+)(?:[^/]*[-.]c(\d+)\.)?[^/]*\z"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are far more perplexing than is usual in their language.
+    """Drop the documents that are far more perplexing than good ones in their language.
 
-    The model learns from those of ``docs`` that are labelled good. Repeated rows share their fate.
+    The model and the thresholds come from those of ``docs`` that are labelled good. Empty texts go,
+    a text at the threshold stays, and repeated rows share their fate.
     """
     verdicts = classify_quality(_keyed(docs), trusted_ids(spark, sf_dir), carry=["key"])
     rejected = stage(verdicts.where(~F.col("kept")).select("key"))
@@ -40,7 +44,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: that with the smallest id, null ids being last."""
+    """Keep one row of each group of near copies: that with the smallest id, null ids being last.
+
+    Two bits in 64 allow for about one changed word in a thousand. Copies with more edits stay.
+    """
     groups = near_duplicates(_keyed(docs), shingle_words=3, max_distance=2, carry=["key"])
     ranked = groups.withColumn("unnamed", F.isnull("doc_id"))
     heads = first_per_key(ranked, ["group_fingerprint"], ["unnamed", "doc_id", "key"])
@@ -51,7 +58,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, each as often as the mix draws it: up to three times.
 
-    Documents without words are never drawn. A null source is a source of its own.
+    Documents without words are never drawn. A null source is a source of its own, a repeated row
+    is drawn for each of its copies, and rows that are due together go by source and id.
     """
     schedule = ramp_schedule(docs, SOURCE_WEIGHTS)
     draws = mix_sources(_keyed(docs), schedule, word_count(), carry=["key"]).draws
@@ -60,12 +68,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign the tokens of every row to batches, which each bucket fills in stored order."""
-    stored = F.struct(
-        F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
-    )
-    in_order = docs.select("doc_id", "text", stored.alias("stored"))
-    return pack_batches(count_tokens(in_order, Tokenizer.load(), ["stored"]), order=["stored"])
+    """Assign the tokens of every row to batches that follow the order in which the rows are stored.
+
+    ``step`` is a row's place in that order, and the steps of the batches' first sequences ascend
+    with ``batch_id``. No two rows tie, so a repeated row is packed at each of its steps. A very
+    long text is cut into several sequences, and an empty one gets a row without a batch.
+    """
+    in_order = docs.select("doc_id", "text", _stored_order().alias("stored"))
+    lengths = stage(count_tokens(in_order, Tokenizer.load(), ["stored"]))
+    steps = with_position(lengths, "step", [], ["stored"])
+    return pack_batches(steps, order=["step"], carry=["step"])
 
 
 STAGES = [
@@ -85,6 +97,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _stored_order() -> Column:
+    """Sorts rows as they were written. The numbers in Spark's file names outgrow their padding."""
+    file = F.input_file_name()
+    task, serial = (F.regexp_extract(file, _PART_FILE, at).try_cast("long") for at in (1, 2))
+    return F.struct(task, serial, file, F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def _key() -> Column:
     """What ties a decision to its row even if ids are null or repeated: id and content hash."""
     content = F.xxhash64("text", F.isnull("text"), F.to_json(F.struct("lang", "source")))
