@@ -1,15 +1,24 @@
 """Each stage's decisions take effect, on ordinary rows and odd ones."""
 
 import random
+import statistics
 from collections import Counter
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from siteroster.llm.tables import SCHEMAS
+from siteroster.llm.curriculum import ramp_schedule
+from siteroster.llm.packing import pack_batches
+from siteroster.llm.queries import SOURCE_WEIGHTS
+from siteroster.llm.simhash import simhash
+from siteroster.llm.tables import SCHEMAS, read_table
 from siteroster.llm.tokenizer import Tokenizer
 from siteroster.workspace import stage
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.support import assert_same
 
 FIELDS = "lang string, source string, n_chars long"
 JUNK, COPY, NEAR_COPY = 60, 61, 62
@@ -61,6 +70,22 @@ def test_the_first_near_copy_stays(rows, kept_by):
     assert dropped(rows, kept_by("near_dedup")) == Counter([COPY, NEAR_COPY, 901, 902, 905, None])
 
 
+def test_copies_with_a_changed_word_go_exactly_if_within_two_bits(spark, data_dir):
+    rng = random.Random(15)
+    texts, distances = [], []
+    for _ in range(60):
+        words = prose(rng, 2000).split()
+        edited = [*words[:700], "changed", *words[701:]]
+        texts += [" ".join(words), " ".join(edited)]
+        a, b = (simhash(text.encode(), 3) % 2**64 for text in texts[-2:])
+        distances.append((a ^ b).bit_count())
+    docs = documents(spark, [(n, text, "xx", "a", 0) for n, text in enumerate(texts)], FIELDS)
+    kept = {row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, data_dir).collect()}
+    gone = set(range(120)) - kept
+    assert gone == {2 * pair + 1 for pair, distance in enumerate(distances) if distance <= 2}
+    assert distances.count(0) < 30 and len(gone) > 48
+
+
 def test_the_mix_repeats_small_sources_three_times_at_most(kept_by):
     uses = Counter(row.doc_id for row in kept_by("mixing"))
     assert {uses[doc_id] for doc_id in range(63)} == {3} and not uses.keys() & {900, 901, 902}
@@ -84,6 +109,33 @@ def test_packing_takes_every_token_in_stored_order(spark, rows, data_dir):
         assert ids == sorted(ids, reverse=True)
 
 
+def test_files_are_taken_by_their_numbers_however_long_these_get(spark, data_dir, tmp_path):
+    names = ["part-99999-a-c999", "part-99999-a-c1000", "part-100000-a-c000"]
+    for doc_id, name in enumerate(names):
+        pq.write_table(pa.table({"doc_id": [doc_id], "text": ["x"]}), tmp_path / f"{name}.parquet")
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path)), data_dir)
+    assert_same(packed.select("doc_id", "step", "slot"), [(n, n, n) for n in range(3)])
+
+
+def test_the_batches_of_a_whole_run_follow_the_curriculum(spark, data_root, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "pack_batches", partial(pack_batches, batch_tokens=4096))
+    sample = str(data_root / "sf0.01")
+    docs = read_table(spark, sample, "documents")
+    weights = docs.join(ramp_schedule(docs, SOURCE_WEIGHTS), "source").select("doc_id", "weights")
+    packed = corpus_pipeline.run(spark, sample).join(weights, "doc_id")
+    found = packed.orderBy("batch_id", "slot").collect()
+
+    first_steps = [row.step for row in found if row.slot == 0]
+    assert first_steps == sorted(first_steps) and len(first_steps) > 100
+    assert statistics.correlation(*zip(*((row.batch_id, row.step) for row in found))) > 0.95
+    third = len(found) // 3
+    early, late = (
+        statistics.fmean([row.weights[-1] for row in part], [row.n_tokens for row in part])
+        for part in (found[:third], found[-third:])
+    )
+    assert late > 1.1 * early
+
+
 def test_the_whole_run(spark, data_dir):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()}
     assert packed >= {*range(1, 60), COPY} and not packed & {0, JUNK, NEAR_COPY, 900, 901, 902}
