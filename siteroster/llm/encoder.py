@@ -1,12 +1,13 @@
 """Token ids from a published vocabulary of the ``tokenizers`` library, a load of texts at a time.
 
-Most of a corpus is words that it has used before. A byte-level tokenizer never lets a token run on
-from a visible character into a space, so a text may be cut there without changing its ids. Each
-distinct word then goes through the library once, and later uses are copied.
+Most of a corpus is words that it has used before. A byte-level tokenizer first splits its text at
+gaps and punctuation, so a text may be cut there without changing its ids. Each distinct word then
+goes through the library once, in a run of new words, and later uses are copied.
 """
 
 import json
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -14,16 +15,18 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from siteroster.functions.text import WHITE_SPACE
 
 DEFAULT_DEFINITION = "byte_bpe_50k.json"
 REMEMBERED_BYTES = 16 << 20
 
-_WORDS_AT_A_TIME = 20_000
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in WHITE_SPACE])
+_WORDS_PER_RUN = 50
+_TEXTS_AT_A_TIME = 200
 _IDS = pa.large_list(pa.uint32())
+_UNUSUAL_MERGING = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 @dataclass(frozen=True)
@@ -41,75 +44,112 @@ class Encoder:
     @property
     def largest_id(self) -> int:
         """The largest id of the vocabulary."""
-        return max(tokenizers.Tokenizer.from_str(self.definition).get_vocab().values())
+        return max(Tokenizer.from_str(self.definition).get_vocab().values())
 
     def start(self) -> Callable[[pa.Array], pa.LargeListArray]:
-        """A function, for one task, from texts without nulls to each one's ids.
+        """A function, for one thread, from valid texts without nulls to each one's ids.
 
         No special tokens are added, and any truncation or padding in the definition is ignored.
         """
         # A task has one core, however many the machine has.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_str(self.definition)
+        tokenizer, definition = Tokenizer.from_str(self.definition), json.loads(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if _splits_before_spaces(json.loads(self.definition)):
-            return _WordMemory(tokenizer).encode
+        if _may_be_cut(definition):
+            return _WordMemory(tokenizer, definition).encode
         return lambda texts: _encode(tokenizer, texts)
 
 
 class _WordMemory:
     """The ids of the words seen so far. When it is full, the older half stays: the common words."""
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, definition: dict):
+        sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+        sizes |= {each["id"]: len(each["content"].encode()) for each in definition["added_tokens"]}
+        self._token_bytes = np.bincount([*sizes], [*sizes.values()]).astype(np.int64)
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        words, first_words = _cut_into_words(texts)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, _encode(self._tokenizer, self._words[known:])])
-        by_word = self._ids.take(numbered.indices[known:])
-        while self._words.nbytes > REMEMBERED_BYTES:
-            self._words = self._words[: len(self._words) // 2]
-        self._ids = self._ids[: len(self._words)]
-        return pa.LargeListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
-
-
-def _encode(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.LargeListArray:
+        data, borders = _content(texts)
+        is_cut = _safe_cuts(data)
+        is_cut[borders] = True
+        cuts, known = np.flatnonzero(is_cut), len(self._words)
+        numbered = pa.concat_arrays([self._words, _strings(data, cuts)]).dictionary_encode()
+        words = numbered.dictionary
+        ids = pa.concat_arrays([self._ids, self._encode_words(words[known:])])
+        by_word = ids.take(numbered.indices[known:])
+        while words.nbytes > REMEMBERED_BYTES:
+            words = words[: len(words) // 2]
+        self._words, self._ids = words, ids[: len(words)]
+        firsts = by_word.offsets.take(np.searchsorted(cuts, borders))
+        return pa.LargeListArray.from_arrays(firsts, by_word.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Join words wherever they could be cut again, and divide the runs' tokens by length."""
+        data, borders = _content(words)
+        ends_run = ~_safe_cuts(data)[borders] | (np.arange(len(borders)) % _WORDS_PER_RUN == 0)
+        ids = _encode(self._tokenizer, _strings(data, borders[ends_run])).values
+        starts = np.r_[0, np.cumsum(self._token_bytes[ids.to_numpy()])]
+        return pa.LargeListArray.from_arrays(np.searchsorted(starts, borders), ids)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
     parts = [pa.array([], _IDS)]
-    for first in range(0, len(texts), _WORDS_AT_A_TIME):
-        load = texts[first : first + _WORDS_AT_A_TIME].cast(pa.large_binary()).to_pylist()
-        decoded = [data.decode(errors="replace") for data in load]
-        encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+    for first in range(0, len(texts), _TEXTS_AT_A_TIME):
+        load = texts[first : first + _TEXTS_AT_A_TIME].to_pylist()
+        encodings = tokenizer.encode_batch_fast(load, add_special_tokens=False)
         parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
     return pa.concat_arrays(parts)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether the tokenizer is byte-level, with nothing that looks across the start of a gap."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _may_be_cut(definition: dict) -> bool:
+    """Whether this is plain byte-level BPE: tokens cover every byte and never cross a safe cut."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+
+    def reaches_out(added: dict) -> bool:
+        content = np.frombuffer(added["content"].encode(), np.uint8)
+        return added["lstrip"] or added["rstrip"] or _is_among(content, " \n.,;:!?").any()
+
     return (
         not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
-        and not any(" " in each["content"] or each["rstrip"] for each in definition["added_tokens"])
+        and not any(map(model.get, _UNUSUAL_MERGING))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(reaches_out, definition["added_tokens"]))
     )
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that starts a gap, and the offsets of each text's words."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether each place from the start to the end of a text lies inside it and may be cut.
+
+    That holds at the start of a gap, between a letter and punctuation, and after a lone line feed.
+    """
+    is_letter, may_end_gap = _is_among(data, string.ascii_letters), _is_among(data, WHITE_SPACE)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ~may_end_gap[:-1] & _is_among(data[1:], " \n")
+    is_cut[1:-1] |= is_letter[:-1] & _is_among(data[1:], ".,;:!?")
+    is_cut[2:-1] |= ~may_end_gap[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
+    return is_cut
+
+
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    """Whether each byte is the last one of any of these characters in UTF-8."""
+    table = np.isin(np.arange(256), [character.encode()[-1] for character in characters])
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), bool)
+
+
+def _content(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the places where they start and the last one ends."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     borders = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(content, np.uint8)[borders[0] : borders[-1]]
-    is_cut = np.r_[data == ord(" "), True]
-    is_cut[1:] &= ~_MAY_END_WHITE_SPACE[data]
-    is_cut[borders - borders[0]] = True
-    cuts = np.flatnonzero(is_cut) + borders[0]
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return words, np.searchsorted(cuts, borders)
+    return np.frombuffer(content, np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+
+def _strings(data: np.ndarray, borders: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(borders), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers)

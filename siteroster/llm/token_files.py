@@ -9,7 +9,7 @@ A task that is run again writes the same bytes under the same names, and the ind
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +87,8 @@ def write_token_files(
     must be on a store that PyArrow can reach from the executors.
 
     Null and empty texts give the end id alone. Every row is written, repeated ones too; null ids
-    come first, and rows that tie in their id go by a hash of the text. Other columns are ignored,
-    and an empty table gives an empty index.
+    come first, and rows that tie in their id go by a hash of the text. Bytes that are not UTF-8
+    are encoded as U+FFFD. Other columns are ignored, and an empty table gives an empty index.
     """
     if not 0 <= end_id < 1 << 32 or file_ids < 1:
         raise ValueError("the end id must be an unsigned 32-bit number, and a file must hold an id")
@@ -98,9 +99,11 @@ def write_token_files(
     folder.create()
 
     order = ("doc_id", F.xxhash64("text"))
-    texts = documents.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
+    text = F.make_valid_utf8(or_empty()).alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), text)
     ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = _RangeWriter(folder.arrow_uri(), encoder, format, end_id, file_ids)
+    tokenizer = folder.spark.sparkContext.broadcast({"definition": encoder.definition})
+    writer = _RangeWriter(folder.arrow_uri(), tokenizer, format, end_id, file_ids)
     numbered = ranges.withColumn("task", F.spark_partition_id())
     files = stage(numbered.mapInArrow(writer.write, _FILES))
     in_order = OrderedGroups.of(files, [], ["task", "serial"]).with_position("file_no")
@@ -115,7 +118,7 @@ class _RangeWriter:
     """Turns one task's sorted texts into files."""
 
     uri: str
-    encoder: Encoder
+    tokenizer: Broadcast
     format: PlaneFormat
     end_id: int
     file_ids: int
@@ -147,7 +150,7 @@ class _RangeWriter:
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[tuple[int, int], np.ndarray, np.ndarray]]:
         """The documents' records and ids, a load at a time, each with the file that it goes to."""
-        encode, serial, room = self.encoder.start(), 0, self.file_ids
+        encode, serial, room = self._started(), 0, self.file_ids
         for load in _text_loads(batches):
             documents, ids = self._with_end_ids(load["doc_id"], encode(load["text"]))
             while len(documents):
@@ -159,6 +162,13 @@ class _RangeWriter:
                 if room <= 0:
                     serial, room = serial + 1, self.file_ids
 
+    def _started(self) -> Callable[[pa.Array], pa.LargeListArray]:
+        """A worker keeps its copy of a broadcast between tasks, and so the words it has encoded."""
+        own = self.tokenizer.value
+        if "encode" not in own:
+            own["encode"] = Encoder(own["definition"]).start()
+        return own["encode"]
+
     def _with_end_ids(
         self, doc_ids: pa.Array, encoded: pa.LargeListArray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from siteroster.llm.token_files import TokenFiles, write_token_files
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same
 
-HARD_PIECES = [*" \t\n\r\x1c\xa0\u2003aZ9é🙂.", "  ", "'s", "' ", "<|endoftext|>", "\x85"]
+HARD_PIECES = [*" \t\n\r\x1c\xa0\u2003aZ9é🙂.!", "  ", "'s", "' ", "<|endoftext|>", "\x85"]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(encode, plain_ids, texts):
 def test_a_gap_may_follow_any_character(encode, plain_ids, monkeypatch):
     monkeypatch.setattr("siteroster.llm.encoder.REMEMBERED_BYTES", 5000)
     points = [*range(0x3100), *range(0xFE00, 0x10000), sys.maxunicode]
-    texts = [f"a{chr(point) * 2}   b" for point in points]
+    texts = [f"a{chr(point) * 2}   b{chr(point)}\nc." for point in points]
     for _ in range(2):
         assert encode(pa.array(texts)).to_pylist() == [*map(plain_ids, texts)]
 
