@@ -21,7 +21,7 @@ from siteroster.sinks.sheets import HEADERS, REPORT_HEADERS, in_sheet_order, wri
 from siteroster.sinks.snapshots import BASE_NAME, Snapshot
 from siteroster.sources.pool import CaptureSources, Pool
 from siteroster.sources.tables import read_sites
-from siteroster.workspace import materialize
+from siteroster.workspace import materialize, together
 
 log = logging.getLogger(__name__)
 
@@ -91,12 +91,21 @@ def extract_memberships(
     for name, unfit in pool.quarantine().items():
         save(f"quarantine/{name}", unfit, "parquet")
     extraction = Extraction.of_pages(entries, pages, layout).materialized()
-    save("Users", lambda: extraction.users)
-    save("Groups", lambda: extraction.groups)
-    save("Categories", lambda: sort_categories(extraction.categories))
-    save("errors", lambda: extraction.errors)
-    snapshot().mark_complete()
-    return snapshot()
+    saves = (
+        partial(save, "Users", lambda: extraction.users),
+        partial(save, "Groups", lambda: extraction.groups),
+        partial(save, "Categories", lambda: sort_categories(extraction.categories)),
+        partial(save, "errors", lambda: extraction.errors),
+    )
+    claimed = snapshot()
+    if output.run_id:
+        # One at a time, so that a stop loses the work on one table and not on all four.
+        for each in saves:
+            each()
+    else:
+        together(spark, *saves)
+    claimed.mark_complete()
+    return claimed
 
 
 def saved_rows(snapshot: Snapshot) -> DataFrame:
@@ -183,12 +192,15 @@ def _save_sheets(
         "Categories": extraction.categories,
     }
     sites, folder = extraction.listings, snapshot.folder
-    write_site_sheets(sites.where(is_ready()), tables, folder / SHEETS_FOLDER)
+    writes = [
+        partial(write_site_sheets, sites.where(is_ready()), tables, folder / SHEETS_FOLDER),
+        partial(write_dataset, extraction.errors, folder / "errors", "csv"),
+    ]
     if reports:
-        failures = {"Failures": failed_pages(extraction.requests)}
-        write_site_sheets(sites, failures, folder / REPORTS_FOLDER, REPORT_HEADERS)
-    write_dataset(extraction.errors, folder / "errors", "csv")
+        failures, target = {"Failures": failed_pages(extraction.requests)}, folder / REPORTS_FOLDER
+        writes.append(partial(write_site_sheets, sites, failures, target, REPORT_HEADERS))
     for name, unfit in pool.quarantine().items():
-        write_dataset(unfit(), folder / f"quarantine/{name}")
+        writes.append(partial(write_dataset, unfit(), folder / f"quarantine/{name}"))
+    together(pool.spark, *writes)
     snapshot.mark_complete()
     return snapshot

@@ -3,11 +3,13 @@
 import json
 import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from siteroster.folders import Folder
+from siteroster.workspace import together
 
 FORMATS = ("parquet", "csv")
 
@@ -76,6 +78,6 @@ def read_dataset(folder: Folder) -> DataFrame:
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: Folder, format: str = "parquet") -> None:
-    """Write each table as a dataset named after it."""
-    for name, table in tables.items():
-        write_dataset(table, folder / name, format)
+    """Write each table as a dataset named after it, all at the same time."""
+    writes = (partial(write_dataset, rows, folder / name, format) for name, rows in tables.items())
+    together(folder.spark, *writes)

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from siteroster.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_ACTIONS_AT_ONCE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +54,17 @@ def stage_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
     return _stored(frame, path), Folder(frame.sparkSession, path).size()
 
 
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that each fills the cores that the others leave idle.
+
+    They share the caller's job group and tags. All have ended when this returns their results in
+    order, or raises the error of the first that failed.
+    """
+    with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(each)) for each in actions]
+    return [each.result() for each in started]
+
+
 def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
