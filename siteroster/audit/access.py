@@ -7,7 +7,7 @@ from siteroster.crawl.coverage import site_extraction_summary
 from siteroster.functions.text import is_filled, or_empty
 from siteroster.functions.urls import tenant_of
 from siteroster.plans.extraction import Extraction
-from siteroster.scaling.joins import salted_join, skew_join
+from siteroster.scaling.joins import HotKeys, salted_join, skew_join
 from siteroster.scaling.sets import fingerprint
 from siteroster.sources.archive import (
     GRANT_KEY,
@@ -39,9 +39,12 @@ def _sorted_groups(group_uid: Column | str = "group_uid") -> Column:
 def _extracted_paths(extraction: Extraction) -> DataFrame:
     users = extraction.users.where(is_filled("user_uid"))
     categories = extraction.categories.where(is_filled("category_uid"))
-    return access_paths(
-        materialize(users.groupBy(*MEMBERSHIP_KEY).agg(F.min("user_name").alias("user_name"))),
+    # A group's page already says how many users and categories it has at most.
+    sizes = extraction.details.select(*GROUP_KEY, F.array_size("users"), F.array_size("categories"))
+    return HotKeys.of(sizes, F.max).join(
+        users.groupBy(*MEMBERSHIP_KEY).agg(F.min("user_name").alias("user_name")),
         categories.groupBy(*GRANT_KEY).agg(F.min("category_name").alias("category_name")),
+        GROUP_KEY,
     )
 
 

@@ -5,11 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteroster.scaling.joins import salted_join, skew_join
+from siteroster.scaling.joins import HotKeys, salted_join, skew_join
 from siteroster.scaling.ordering import last_per_key
 from siteroster.scaling.sets import SetFamily, fingerprint
 from siteroster.sources.archive import GROUP_KEY, USER_KEY
-from siteroster.workspace import materialize
+from siteroster.workspace import materialize, together
 
 
 def group_overlap(
@@ -18,12 +18,19 @@ def group_overlap(
     """The pairs of a site's groups whose members have at least this Jaccard similarity."""
     family = SetFamily.of(memberships, GROUP_KEY, USER_KEY)
     granted = grants.groupBy(*GROUP_KEY).agg(fingerprint("category_uid").alias("granted"))
-    groups = materialize(family.owners.join(granted, [*GROUP_KEY], "left"))
+    groups, similar = together(
+        memberships.sparkSession,
+        lambda: materialize(family.owners.join(granted, [*GROUP_KEY], "left")),
+        lambda: materialize(family.similar_pairs(threshold)),
+    )
     first = groups.selectExpr("set_id set_a", "group_uid group_a", "granted granted_a", "site_url")
     second = groups.selectExpr("set_id set_b", "group_uid group_b", "granted granted_b")
-    pairs = salted_join(materialize(family.similar_pairs(threshold)), first, ["set_a"])
+    # A set's own groups meet those of all similar sets. That is mutual, so it sizes both joins.
+    met = skew_join(similar, first.groupBy("set_a").count(), ["set_a"])
+    own = second.select("set_b", F.lit(0), F.lit(1))
+    hot = HotKeys.of(met.select("set_b", "count", F.lit(0)).union(own))
     return (
-        salted_join(pairs, second, ["set_b"])
+        hot.join(hot.join(similar, first, ["set_a"]), second, ["set_b"])
         .where("group_a < group_b")
         .selectExpr(
             "site_url",

@@ -1,6 +1,8 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from siteroster.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 BLOOM_WORDS = 1 << 22
+BLOCK_ROWS = 1000
+# A hot key takes 24 bytes however long it is, so this many are cheap to broadcast.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def skew_join(
@@ -21,9 +26,7 @@ def skew_join(
     silently turns the splitting off. Joining on a hash of the keys as well gives the join a
     partitioning of its own. A side that turns out to be small is still broadcast.
     """
-    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
-    if unlike := [key for key in on if left_types[key] != right_types[key]]:
-        raise TypeError(f"equal values of different types hash differently: {', '.join(unlike)}")
+    _require_like_keys(left, right, on)
     key_hash = F.xxhash64(*on)
     return (
         left.withColumn("_key_hash", key_hash)
@@ -32,41 +35,83 @@ def skew_join(
     )
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 1000
-) -> DataFrame:
-    """An inner join for keys with many rows on both sides. Each side is read twice.
+def _require_like_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in on if left_types[key] != right_types[key]]:
+        raise TypeError(f"equal values of different types hash differently: {', '.join(unlike)}")
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of an inner join that have many rows on both sides.
 
     Adaptive execution judges skew by input bytes, so it misses a key whose output is huge. Here
-    both sides of such a key are dealt into blocks of about ``block_rows``, and every pair of
-    blocks is joined on its own.
+    both sides of such a key are dealt into blocks, and every pair of blocks is joined on its own.
+    Which keys are taken for hot decides how the work is spread, and never what the join gives.
     """
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    hot = (
-        sides.groupBy(*on)
-        .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
-        .where(F.col("_left").cast("double") * F.col("_right") > block_rows**2)
-    )
-    if hot.isEmpty():
-        return left.join(right, [*on])
 
-    hot = materialize(hot)
-    tile = [*on, "_left", "_right"]
+    blocks: DataFrame | None
+    """Each hot key's hash ``_key``, with its ``_left`` and ``_right`` number of blocks, if any."""
+
+    @classmethod
+    def of(
+        cls,
+        sizes: DataFrame,
+        combine: Callable[[str], Column] = F.sum,
+        block_rows: int = BLOCK_ROWS,
+        max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    ) -> Self:
+        """Find them now. ``sizes`` has the key's columns, then a left and a right number of rows.
+
+        A key may be listed many times, and ``combine`` makes one number of each side's.
+        """
+        *key, left, right = (f"_{at}" for at in range(len(sizes.columns)))
+        hot = (
+            sizes.toDF(*key, left, right)
+            .groupBy(F.xxhash64(*key).alias("_key"))
+            .agg(combine(left).alias("_left"), combine(right).alias("_right"))
+            .where(F.col("_left").cast("double") * F.col("_right") > block_rows**2)
+            .withColumns({side: F.ceil(F.col(side) / block_rows) for side in ("_left", "_right")})
+        )
+        listed = hot.limit(max_broadcast_keys + 1).toArrow()
+        if listed.num_rows > max_broadcast_keys:
+            return cls(materialize(hot))
+        if not listed.num_rows:
+            return cls(None)
+        return cls(F.broadcast(sizes.sparkSession.createDataFrame(listed)))
+
+    def join(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The inner join, which reads each side once."""
+        if self.blocks is None:
+            return left.join(right, [*on])
+        _require_like_keys(left, right, on)
+        tile = [*on, "_left", "_right"]
+
+        def blocks(side: str) -> Column:
+            return F.coalesce(side, F.lit(1))
+
+        def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+            """Each row in one block of its own side, copied to every block of the other."""
+            copies = (
+                skew_join(rows.withColumn("_key", F.xxhash64(*on)), self.blocks, ["_key"], "left")
+                .withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks(own)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
+            )
+            return spread(copies.drop("_key"), tile)
+
+        joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), tile)
+        return joined.drop("_left", "_right")
 
-    def blocks(side: str) -> Column:
-        return F.ceil(F.coalesce(side, F.lit(1)) / block_rows)
 
-    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one block of its own side, copied to every block of the other."""
-        copies = (
-            skew_join(rows, hot, on, "left")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
-        )
-        return spread(copies, tile)
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """An inner join that first counts both sides to find its :class:`HotKeys`, so reads them twice.
 
-    joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), tile)
-    return joined.drop("_left", "_right")
+    Where the sizes are known already, use that class instead.
+    """
+    sizes = left.select(*on, F.lit(1), F.lit(0)).union(right.select(*on, F.lit(0), F.lit(1)))
+    return HotKeys.of(sizes, block_rows=block_rows).join(left, right, on)
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from siteroster.audit.access import access_paths
 from siteroster.scaling.components import with_component
-from siteroster.scaling.joins import bloom_filtered, broadcast_if_small, salted_join, skew_join
+from siteroster.scaling.joins import (
+    HotKeys,
+    bloom_filtered,
+    broadcast_if_small,
+    salted_join,
+    skew_join,
+)
 from siteroster.scaling.ordering import OrderedGroups
 from siteroster.scaling.sets import BITMAP_WORDS, SetFamily
-from siteroster.workspace import materialize
+from siteroster.workspace import materialize, stage
 from tests.builders import frame
-from tests.support import assert_same, bag, executed_plan, settings
+from tests.support import assert_same, bag, executed_plan, rows_read, settings
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -93,6 +99,25 @@ def test_a_salted_join_spreads_a_key_that_fans_out(
         assert len(bag(hot, "task")) == tasks
 
 
+def test_a_salted_join_counts_each_side_once(spark, lopsided):
+    left, right = stage(lopsided), stage(lopsided.where("id < 45").selectExpr("key", "id as other"))
+    assert rows_read(spark, lambda: salted_join(left, right, ["key"], 20)) == 6000 + 45
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [1, 100])
+def test_wrong_sizes_of_hot_keys_change_no_row(spark, lopsided, max_broadcast_keys):
+    claimed = [(7, 30, 900), (7, 500, 1), (3, 90, 90), (6, None, 9), (None, 70, 70), (-1, 70, 70)]
+    sizes = spark.createDataFrame(claimed, "key long, left long, right long")
+    hot = HotKeys.of(sizes, F.max, 20, max_broadcast_keys)
+    few = lopsided.where("id < 45").selectExpr("nullif(key, 9) as key", "id % 4 as other")
+    joined = hot.join(lopsided, few, ["key"])
+    assert_same(hot.blocks.drop("_key"), [(25, 45), (5, 5), (4, 4), (4, 4)])
+    assert_same(joined, lopsided.join(few, "key"))
+    assert ("Broadcast" in executed_plan(joined)) == (max_broadcast_keys >= 4)
+    with pytest.raises(TypeError):
+        hot.join(lopsided, few.selectExpr("int(key) as key"), ["key"])
+
+
 def test_no_task_makes_over_a_quarter_of_the_paths_of_a_group_of_everyone(spark):
     group = ("'site' as site_url", "'everyone' as group_uid")
     members = materialize(spark.range(50_000).selectExpr(*group, "string(id) as user_uid"))
