@@ -50,23 +50,29 @@ def build_manifest(
     each get a leaf; null ids come first, and ties go by the leaf. An empty table has no root and
     gives no rows.
     """
-    if not 2 <= fan_out <= block_nodes:
-        raise ValueError("a run has at least two nodes, and a block at least one run")
-    height = 1
-    while fan_out ** (height + 1) <= block_nodes:
-        height += 1
+    return _commit(_leaves(documents, leaf_hash(fields), part_by, carry), fan_out, block_nodes)
 
-    name = F.col(f"`{part_by}`").cast("string")
-    leaves = documents.select(pack_row(carry), _part(name), leaf_hash(fields).alias("digest"))
-    placed = with_position(stage(leaves), "position", ["part"], ["row.doc_id", "digest"])
-    entries, subroots = _grow(placed, fan_out, height)
 
-    parts = subroots.select(F.col("part").alias("row"), _part(F.lit("")), "digest")
-    crowned, _ = _grow(with_position(parts, "position", [], ["row.name"]), fan_out, height)
-    crown = crowned.selectExpr("row as part", "witness as further", "top as root")
-    entries = entries.withColumnsRenamed({"digest": "leaf", "top": "subroot"})
-    whole = skew_join(entries, crown, ["part"]).withColumn("witness", _extended())
-    return unpack_row(whole, "position", "leaf", "witness", "subroot", "root")
+def extend_manifest(
+    manifest: DataFrame,
+    documents: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    part_by: str = "lang",
+    fan_out: int = 8,
+    block_nodes: int = BLOCK_NODES,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The manifest of a dataset that has gained ``documents``, without reading its earlier texts.
+
+    ``manifest`` must carry the column ``part_by``, as the result does, and have leaves of the same
+    ``fields``. The result is what :func:`build_manifest` gives for all rows together, wherever the
+    new ids fall: a row that is there already gets a second leaf, and either side may be empty. To
+    withdraw rows, filter them out of ``manifest`` first.
+    """
+    carry = [part_by, *carry]
+    known = _leaves(manifest, F.col("leaf"), part_by, carry)
+    added = _leaves(documents, leaf_hash(fields), part_by, carry)
+    return _commit(known.unionByName(added), fan_out, block_nodes)
 
 
 def verify_documents(
@@ -108,6 +114,30 @@ def siblings(witness: Column) -> Column:
     return F.array_join(by_level, "")
 
 
+def _leaves(rows: DataFrame, digest: Column, part_by: str, carry: Sequence[str]) -> DataFrame:
+    name = F.col(f"`{part_by}`").cast("string")
+    return rows.select(pack_row(carry), _part(name), digest.alias("digest"))
+
+
+def _commit(leaves: DataFrame, fan_out: int, block_nodes: int) -> DataFrame:
+    """The manifest of ``row, part, digest``."""
+    if not 2 <= fan_out <= block_nodes:
+        raise ValueError("a run has at least two nodes, and a block at least one run")
+    height = 1
+    while fan_out ** (height + 1) <= block_nodes:
+        height += 1
+
+    placed = with_position(stage(leaves), "position", ["part"], ["row.doc_id", "digest"])
+    entries, subroots = _grow(placed, fan_out, height)
+
+    parts = subroots.select(F.col("part").alias("row"), _part(F.lit("")), "digest")
+    crowned, _ = _grow(with_position(parts, "position", [], ["row.name"]), fan_out, height)
+    crown = crowned.selectExpr("row as part", "witness as further", "top as root")
+    entries = entries.withColumnsRenamed({"digest": "leaf", "top": "subroot"})
+    whole = skew_join(entries, crown, ["part"]).withColumn("witness", _extended())
+    return unpack_row(whole, "position", "leaf", "witness", "subroot", "root")
+
+
 def _extended() -> Column:
     return F.concat("witness", "further")
 

@@ -9,7 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from siteroster.llm.manifest import build_manifest, fold_witness, leaf_hash, verify_documents
+from siteroster.llm.manifest import (
+    build_manifest,
+    extend_manifest,
+    fold_witness,
+    leaf_hash,
+    verify_documents,
+)
 from siteroster.llm.witnesses import Accumulator
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same
@@ -92,6 +98,17 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark):
     assert build_manifest(documents(spark, [], FIELDS)).isEmpty()
 
 
+def test_a_manifest_gains_and_loses_rows_without_its_earlier_texts(spark):
+    rows = corpus({"en": 30, "": 9}) + [(*row, None, None, None) for row in ODD_ROWS]
+    earlier, added = rows[::2], [*rows[1::2], rows[0], (900, "text", "new", None, 4)]
+    withdrawn = (901, "text", "gone", None, 4)
+    manifest = build_manifest(documents(spark, [*earlier, withdrawn], FIELDS), carry=["lang"])
+    remaining = manifest.where("lang is distinct from 'gone'")
+    extended = extend_manifest(remaining, documents(spark, added, FIELDS))
+    assert extended.columns == manifest.columns
+    assert_same(extended.drop("lang"), plain_manifest(earlier + added, 8))
+
+
 def test_only_unchanged_rows_are_verified_even_with_a_forged_manifest(spark):
     rows = [(n, f"text {n}", "ab"[n % 2], "", 6) for n in range(20)]
     manifest = build_manifest(documents(spark, rows + rows[:1], FIELDS))
