@@ -70,6 +70,21 @@ class TokenFiles:
                 parts.append(PlaneReader(file).ids(start - entry.start, stop - entry.start))
         return np.concatenate(parts)
 
+    def document(self, doc_id: int) -> np.ndarray:
+        """One document's ids with the end id, from just the chunks that hold them.
+
+        Of several rows with this id it gives the first. An unknown id raises ``KeyError``.
+        """
+        store, home = FileSystem.from_uri(self.folder.arrow_uri())
+        spans = F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id"))
+        if entry := self.index.where(spans).orderBy("start").first():
+            with store.open_input_file(f"{home}/{entry.file}") as file:
+                reader = PlaneReader(file)
+                if (row := _doc_ids(reader.documents).index(doc_id).as_py()) >= 0:
+                    lengths = reader.documents["n_tokens"]
+                    return reader.ids(lengths[:row].sum(), lengths[: row + 1].sum())
+        raise KeyError(doc_id)
+
 
 def write_token_files(
     documents: DataFrame,

@@ -150,3 +150,15 @@ def test_the_sample_documents_read_back(spark, data_root, plain_ids):
         queries.stored_tokens(spark, str(data_dir)),
         [(r["doc_id"], at, len(own), zlib.crc32(own)) for r, own, at in zip(rows, ids, starts)],
     )
+
+
+def test_one_document_is_found_by_its_id(spark, folder, encoder, plain_ids):
+    rng = random.Random(3)
+    texts = {number: prose(rng, 30) for number in range(-8, 40, 2)} | {None: "no id", 41: None}
+    rows = [*texts.items(), (20, texts[20])]
+    files = write_token_files(documents(spark, rows), folder, encoder, chunk_ids=16, file_ids=300)
+    for doc_id in (-8, 0, 20, 41):
+        assert files.document(doc_id).tolist() == [*plain_ids(texts[doc_id]), 0]
+    for doc_id in (-7, 42):
+        with pytest.raises(KeyError):
+            files.document(doc_id)
