@@ -75,7 +75,7 @@ class IncrementalUsers:
 
         A batch that was applied before changes nothing, and one that was interrupted is finished.
         """
-        if batch in self.batches:
+        if self._users.has(batch):
             return
         parsed = admin_pages(captures, ["users"], self._layout)
         self._pages.upsert_newer(batch, parsed, CAPTURE_ORDER)

@@ -63,7 +63,7 @@ class CurrentExports:
             f"USING parquet PARTITIONED BY (bucket) {_location(home)}"
         )
         before = int(dict(sql(f"SHOW TBLPROPERTIES {shown}").collect()).get("version", 0))
-        version, buckets = len(table.batches), table.buckets
+        version, buckets = table.version, table.buckets
         if changed := table.changed_buckets(since=before):
             edition = home / f"{before}-{version}"
             near = table.read(Spans.of_buckets(changed, buckets))

@@ -41,7 +41,7 @@ class LatestCaptures(CaptureJob):
         return captures.select("url", *CAPTURE_ORDER, *row_address())
 
     def absorb(self, batch: str, rows: DataFrame) -> None:
-        if batch not in self._captures.batches:
+        if not self._captures.has(batch):
             self._index.upsert_newer(batch, latest_captures(rows), CAPTURE_ORDER)
             winners = fetch_rows(self._index.written_by(batch), SCHEMAS["captures"])
             self._captures.apply(batch, winners)

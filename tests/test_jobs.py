@@ -159,7 +159,7 @@ def test_a_batch_reads_about_as_much_from_a_table_ten_times_larger(spark, folder
 
     assert read[1000] <= 2 * read[100] and read[1000] < 10_000
     stored = {path for path in paths if "/users/" in path and ".all" in path}
-    buckets = list(Path(folder.path).glob("1000/users/*.all/bucket=*"))
+    buckets = list(Path(folder.path).glob("1000/users/*/*.all/bucket=*"))
     assert len(stored) <= 5 and (len(buckets) > 5) == (bucket_bytes == 5000)
     assert len(buckets) == 1 or all("bucket=" in path for path in stored)
 
@@ -177,7 +177,7 @@ def test_one_page_of_a_huge_site_does_not_read_the_site(spark, folder):
 def test_a_batch_stopped_between_its_two_tables_is_finished_later(spark, folder):
     users = IncrementalUsers(folder, site_list(spark, SITE))
     captures = frame(spark, "captures", [listing(1, "a"), detail(2, "a", "u")])
-    with stopping_before("users/*"), pytest.raises(InterruptedError):
+    with stopping_before("users/*/*"), pytest.raises(InterruptedError):
         users.apply("first", captures)
     assert users.batches == []
     users.apply("first", captures)

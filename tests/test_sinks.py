@@ -142,7 +142,7 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark,
         near = reopened.read(reopened.locate(frame(spark, "k int", [(key,)]), whole=True))
         assert_same(near, [row[:2] for row in model if row[0] % 3 == key])
     assert not reopened.apply("3", frame(spark, schema, [(1, 99)]))
-    assert len(folder.names("*.000000.*")) == 3
+    assert len([*Path(folder.path).glob("[0-9]*/000000.*")]) == 3
     for earlier_read, rows in past:
         assert_same(earlier_read, rows)
     for batch in reopened.batches:
@@ -179,8 +179,8 @@ def test_small_batches_are_merged_without_the_large_one_and_keep_their_removals(
         table.apply(str(key), row, remove=frame(spark, "k bigint", [(key,)]))
     with parquet_paths_read() as paths:
         assert_same(table.read().where("k < 8").select("k"), zip([*range(-6, 1), 7]))
-    in_use = {Path(path).name for path in paths}
-    assert "000000.000000.1.large" in in_use and len(in_use) <= 3
+    in_use = {str(Path(path).relative_to(folder.path)) for path in paths}
+    assert "000000/000000.1.large" in in_use and len(in_use) <= 3
 
 
 @pytest.mark.parametrize("wanted", [0, 3, 200, 9000])
