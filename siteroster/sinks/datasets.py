@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteroster.folders import Folder
@@ -22,13 +23,18 @@ _CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_writer(table: DataFrame) -> DataFrameWriter:
     """A writer of RFC 4180 text that trims nothing. Null is an empty field, and "" is quoted."""
-    return table.write.format("csv").options(
-        **_CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    return table.write.format("csv").options(**_CSV_DIALECT, **_UNTRIMMED)
+
+
+def csv_line(*columns: str) -> Column:
+    """The text that :func:`csv_writer` would write for a row of these columns."""
+    record = F.to_csv(F.struct(*columns), _CSV_DIALECT | _UNTRIMMED)
+    return F.coalesce(F.concat(record, F.lit(_CSV_DIALECT["lineSep"])), F.lit(""))
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:

@@ -11,6 +11,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from siteroster import catalog
@@ -73,6 +74,11 @@ def parquet_paths_read() -> Iterator[list[str]]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run something, and count the rows that its tasks read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[JavaObject]:
+    """Run something, and give Spark's record of each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -83,7 +89,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def files_below(folder: Folder) -> dict[Path, int]:
