@@ -54,3 +54,11 @@ def test_a_repeated_task_leaves_each_file_once_and_whole(tmp_path):
     for _ in range(2):
         assert not list(write_files(iter([batch[:1], batch[1:]]), tmp_path.as_uri()))
     assert [file.read_text() for file in sorted(tmp_path.glob("*/*/*"))] == ["ab", "c"]
+
+
+def test_failure_reports_take_no_task_per_site(spark, ask):
+    def deliver():
+        lines = ask("deliver_pooled_sheets", sites=LISTINGS["sites"]).drop("fields")
+        assert_same(lines, [(site, "Failures", n) for site in MANY_SITES for n in (0, 1)])
+
+    assert max(stage.numTasks() for stage in stages_of(spark, deliver)) < len(MANY_SITES)
