@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 
-FILES = pa.schema(dict.fromkeys(("site", "sheet", "file_name"), pa.string()))
-RECORDS = pa.schema([*FILES, ("read_at", pa.int64()), ("fields", pa.list_(pa.string()))])
+_FILE = pa.schema(dict.fromkeys(("site_url", "sheet", "file_name"), pa.string()))
+FILES = pa.schema([("site", pa.string()), *_FILE])
+RECORDS = pa.schema([*_FILE, ("read_at", pa.int64()), ("fields", pa.list_(pa.string()))])
 
 _ROWS_AT_A_TIME = 1000
 _LONGEST_FIELD = (1 << 31) - 1
@@ -55,15 +56,15 @@ def list_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Recor
     """The ``FILES`` in the folder of each ``site``, without hidden ones."""
     store, root = FileSystem.from_uri(uri)
 
-    def files(site: str) -> Iterator[tuple]:
+    def files(site: str, site_url: str) -> Iterator[tuple]:
         below = FileSelector(_folder(root, site=site), allow_not_found=True, recursive=True)
         for file in store.get_file_info(below):
             _, sheet, name = file.path.rsplit("/", 2)
             if file.is_file and sheet.startswith("sheet=") and not name.startswith((".", "_")):
-                yield site, unquote(sheet.removeprefix("sheet=")), name
+                yield site, site_url, unquote(sheet.removeprefix("sheet=")), name
 
-    sites = (site for batch in batches for site in batch["site"].to_pylist())
-    return _batched((file for site in sites for file in files(site)), FILES)
+    sites = (site for batch in batches for site in batch.to_pylist())
+    return _batched((file for site in sites for file in files(**site)), FILES)
 
 
 def read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
@@ -71,11 +72,11 @@ def read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Recor
     store, root = FileSystem.from_uri(uri)
     csv.field_size_limit(_LONGEST_FIELD)
 
-    def records(site: str, sheet: str, file_name: str) -> Iterator[tuple]:
+    def records(site: str, site_url: str, sheet: str, file_name: str) -> Iterator[tuple]:
         file = store.open_input_stream(f"{_folder(root, site=site, sheet=sheet)}/{file_name}")
         with io.TextIOWrapper(file, "utf-8", "replace", newline="") as text:
             for read_at, fields in enumerate(csv.reader(text)):
-                yield site, sheet, file_name, read_at, fields
+                yield site_url, sheet, file_name, read_at, fields
 
     files = (file for batch in batches for file in batch.to_pylist())
     return _batched((record for file in files for record in records(**file)), RECORDS)

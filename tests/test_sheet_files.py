@@ -62,3 +62,30 @@ def test_failure_reports_take_no_task_per_site(spark, ask):
         assert_same(lines, [(site, "Failures", n) for site in MANY_SITES for n in (0, 1)])
 
     assert max(stage.numTasks() for stage in stages_of(spark, deliver)) < len(MANY_SITES)
+
+
+def test_sheets_of_one_file_are_written_and_read_with_one_shuffle(spark, folder):
+    count = 6000
+    rows = [(MANY_SITES[n % 3], str(n), -n) for n in range(count)]
+    table = frame(spark, "site_url string, a string, n int", rows)
+
+    def round_trip():
+        listed = table.select("site_url").distinct()
+        write_site_sheets(listed, {"A": table}, folder, {"A": {"a": "A"}}, order=["n"])
+        headers = [(site, "A", 0, ["A"]) for site in MANY_SITES[:3]]
+        records = [(site, "A", (count - 1 + n) // 3 + 1, [a]) for site, a, n in rows]
+        assert_same(read_site_sheets(folder), headers + records)
+
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(spark, round_trip)) < 1.1 * count
+
+
+def test_only_sheets_beyond_a_file_are_split(spark, folder):
+    sizes = dict(zip(MANY_SITES, (0, 3, 4, 5, 8, 9), strict=False))
+    rows = [(site, str(n), n or None) for site, size in sizes.items() for n in range(size)]
+    table = frame(spark, "site_url string, a string, n int", rows[::-1])
+    listed = frame(spark, "site_url string", [(site,) for site in sizes])
+    write_site_sheets(listed, {"A": table}, folder, {"A": {"a": "A"}}, 4, ["n"])
+    files = [len(list(site.glob("*/*.csv"))) for site in sorted(Path(folder.path).glob("site=*"))]
+    assert files == [1, 1, 1, 2, 2, 3]
+    records = [(site, "A", int(a) + 1, [a]) for site, a, _ in rows]
+    assert_same(read_site_sheets(folder), records + [(site, "A", 0, ["A"]) for site in sizes])
