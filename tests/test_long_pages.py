@@ -3,8 +3,11 @@
 import tracemalloc
 from collections.abc import Callable
 
+import pyarrow as pa
+import pytest
+
 from siteroster.functions.markup import Page
-from siteroster.functions.selectors import TableRows
+from siteroster.functions.selectors import HasElement, Selector, TableRows, select_from_batches
 
 
 def traced(action: Callable[[], object]) -> tuple[object, int]:
@@ -16,8 +19,33 @@ def traced(action: Callable[[], object]) -> tuple[object, int]:
         tracemalloc.stop()
 
 
+def batch_of(*pages: bytes | None) -> pa.RecordBatch:
+    return pa.record_batch({"page_id": range(len(pages)), "html": pa.array(pages, pa.binary())})
+
+
+def select(batch: pa.RecordBatch, selector: Selector) -> pa.Table:
+    results = select_from_batches(iter([batch]), {"value": selector}, ())
+    return pa.Table.from_batches(results).sort_by("page_id")
+
+
 def test_the_tags_and_texts_of_a_long_page_are_not_kept_as_strings():
     source = "<tr><td class=name>Project team</td></tr>" * 10_000 + "<tr id=r rowid=g><td>last"
     rows, peak = traced(lambda: TableRows(row_id="r")(Page(source)))
     assert rows == [("g", ["last"])]
     assert peak < 4 * len(source)
+
+
+def test_one_wide_character_does_not_widen_a_long_page():
+    batch = batch_of(f"<p>{'text ' * 1_000_000}🔒<p id=last>".encode())
+    found, peak = traced(lambda: select(batch, HasElement("last")))
+    assert found["value"].to_pylist() == [True]
+    assert peak < 1.5 * batch.nbytes
+
+
+# The broken endings are made up for the test.
+@pytest.mark.parametrize("ending", [b"<!-- \xff -->", b"\xf0\x9f\x94", b"\xed\xa0\x80"])
+def test_a_long_page_fails_for_bad_bytes_even_where_nothing_is_taken(ending):
+    page = f"<tr id=r><td>{'🔒' * 50_000}</tr>".encode()
+    found = select(batch_of(page, page + ending), TableRows())
+    assert found["value"].to_pylist() == [[{"row_key": None, "cells": ["🔒" * 50_000]}], None]
+    assert found["parse_failed"].to_pylist() == [False, True]
