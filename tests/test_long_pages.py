@@ -49,3 +49,11 @@ def test_a_long_page_fails_for_bad_bytes_even_where_nothing_is_taken(ending):
     found = select(batch_of(page, page + ending), TableRows())
     assert found["value"].to_pylist() == [[{"row_key": None, "cells": ["🔒" * 50_000]}], None]
     assert found["parse_failed"].to_pylist() == [False, True]
+
+
+def test_an_id_is_found_without_keeping_the_ids_of_all_rows():
+    source = "<tr id=row><td>R&amp;D</td></tr>" * 10_000 + "last<!-- last --><p id='l&#97;st'>"
+    page = Page(source)
+    found, peak = traced(lambda: [HasElement(name)(page) for name in ("row", "last", "ro", "")])
+    assert found == [True, True, False, False]
+    assert peak < len(source) / 10
