@@ -57,3 +57,14 @@ def test_an_id_is_found_without_keeping_the_ids_of_all_rows():
     found, peak = traced(lambda: [HasElement(name)(page) for name in ("row", "last", "ro", "")])
     assert found == [True, True, False, False]
     assert peak < len(source) / 10
+
+
+def test_a_long_page_is_not_copied_into_further_arrow_arrays():
+    page = b"<p id=a>".ljust(2_000_000)
+    batch = batch_of(page, None, page, b"")
+    start, found, most = pa.total_allocated_bytes(), {}, 0
+    for result in select_from_batches(iter([batch]), {"value": HasElement("a")}, ["page_id"]):
+        most = max(most, pa.total_allocated_bytes() - start)
+        found |= {row["page_id"]: row["value"] for row in result.to_pylist()}
+    assert found == {0: True, 1: None, 2: True, 3: False}
+    assert most < len(page) / 10
