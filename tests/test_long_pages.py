@@ -8,6 +8,8 @@ import pytest
 
 from siteroster.functions.markup import Page
 from siteroster.functions.selectors import HasElement, Selector, TableRows, select_from_batches
+from siteroster.operators.captures import content_selectors
+from tests.builders import detail_page
 
 
 def traced(action: Callable[[], object]) -> tuple[object, int]:
@@ -68,3 +70,12 @@ def test_a_long_page_is_not_copied_into_further_arrow_arrays():
         found |= {row["page_id"]: row["value"] for row in result.to_pylist()}
     assert found == {0: True, 1: None, 2: True, 3: False}
     assert most < len(page) / 10
+
+
+def test_a_long_list_is_never_held_whole_as_python_objects():
+    users = [f"u{number}" for number in range(20_000)]
+    batch = batch_of(detail_page(users).encode(), None, detail_page(["a"]).encode(), b"")
+    found, peak = traced(lambda: select(batch, content_selectors()["users"]))
+    items = [{"item_value": uid, "item_label": uid.upper()} for uid in [*users, "a"]]
+    assert found["value"].to_pylist() == [items[:-1], None, items[-1:], []]
+    assert peak < 3 * batch.nbytes
