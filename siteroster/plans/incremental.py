@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteroster.folders import Folder
@@ -15,7 +15,7 @@ from siteroster.operators.sites import listing_requests
 from siteroster.plans.extraction import admin_pages
 from siteroster.scaling.joins import skew_join
 from siteroster.sinks.clustering import BUCKET_BYTES, Clustering, Spans
-from siteroster.sinks.keyed_table import KeyedTable
+from siteroster.sinks.keyed_table import KeyedTable, UniqueKeyTable
 from siteroster.sources.archive import GROUP_KEY
 from siteroster.workspace import new_folder, stage
 
@@ -58,7 +58,7 @@ class IncrementalUsers:
         self._by_page = by_site_and_url(layout, bucket_bytes)
         group_page = detail_url("site_url", "group_uid", layout)
         by_group_page = Clustering(F.col("site_url"), group_page, bucket_bytes)
-        self._pages = KeyedTable(folder / "pages", _PAGES, ["url"], clustering=self._by_page)
+        self._pages = UniqueKeyTable(folder / "pages", _PAGES, ["url"], clustering=self._by_page)
         self._users = KeyedTable(folder / "users", _USERS, GROUP_KEY, clustering=by_group_page)
 
     @property
@@ -66,9 +66,9 @@ class IncrementalUsers:
         """The batches that are fully applied."""
         return self._users.batches
 
-    def read(self) -> DataFrame:
-        """The Users table as it is now."""
-        return self._users.read()
+    def read(self, history: bool = False) -> DataFrame:
+        """The Users table as it is now, or its ``history``: see :meth:`KeyedTable.read_history`."""
+        return self._users.read_history() if history else self._users.read()
 
     def apply(self, batch: str, captures: DataFrame) -> None:
         """Take in a batch of captures, rewriting only the groups whose pages it renews.
@@ -109,7 +109,8 @@ class IncrementalUsers:
         """The listed groups whose listing page or own page is among the renewed ones."""
         visited = renewed.groupBy("site_url").agg(F.bool_or("relisted").alias("relisted"))
         sites = self._requests.read(near).join(visited, "site_url")
-        listings = sites.join(self._pages.read(near).select("url", "grid_rows").dropna(), "url")
+        stored = self._pages.read(near).where(F.col("url").endswith(self._layout.listing_path))
+        listings = sites.join(stored.select("url", "grid_rows").dropna(), "url")
         groups = extract_groups(grid_rows(listings, ["relisted"]), ["relisted"])
         return (
             detail_requests(groups, self._layout)
@@ -117,3 +118,38 @@ class IncrementalUsers:
             .where("relisted or refetched")
             .select(*GROUP_KEY, "group_name", "group_pos", "url")
         )
+
+
+def site_sizes(history: DataFrame, batches: int) -> DataFrame:
+    """``batch_no, site_url, user_rows, group_count, user_count`` after each of so many batches.
+
+    They are running totals over a Users table's ``history``, so a row is counted when it comes and
+    when it goes, and not again for every batch in between. No window has more rows than batches.
+    """
+    changes = (
+        history.selectExpr("*", "stack(2, since, 1, until, -1) as (batch_no, added)")
+        .where("batch_no is not null")
+        .selectExpr("*", "stack(2, true, group_uid, false, user_uid) as (is_group, uid)")
+        .groupBy("site_url", "is_group", "uid", "batch_no")
+        .agg(F.sum("added").alias("added"))
+        .where("added != 0 and (is_group or uid != '')")
+    )
+    of_id = Window.partitionBy("site_url", "is_group", "uid").orderBy("batch_no")
+    growth = (
+        changes.withColumn("held", F.sum("added").over(of_id))
+        .withColumn("new_ids", F.expr("int(held > 0) - int(held - added > 0)"))
+        .groupBy("site_url", "batch_no")
+        .agg(
+            F.expr("sum(if(is_group, added, 0))").alias("user_rows"),
+            F.expr("sum(if(is_group, new_ids, 0))").alias("group_count"),
+            F.expr("sum(if(is_group, 0, new_ids))").alias("user_count"),
+        )
+    )
+    of_site = Window.partitionBy("site_url").orderBy("batch_no")
+    totals = {name: F.sum(name).over(of_site) for name in growth.columns[2:]}
+    unchanged = F.sequence("batch_no", F.col("next_change") - 1)
+    return (
+        growth.withColumns(totals | {"next_change": F.lead("batch_no", 1, batches).over(of_site)})
+        .where("user_rows > 0")
+        .select(F.explode(unchanged).alias("batch_no"), "site_url", *totals)
+    )

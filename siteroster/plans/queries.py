@@ -18,7 +18,7 @@ from siteroster.layout import DEFAULT_LAYOUT, SiteLayout
 from siteroster.operators.groups import GROUP_FIELDS
 from siteroster.plans import archiving, jobs, merge
 from siteroster.plans.extraction import Extraction
-from siteroster.plans.incremental import IncrementalUsers
+from siteroster.plans.incremental import IncrementalUsers, site_sizes
 from siteroster.plans.publish import CurrentExports
 from siteroster.scaling.joins import skew_join
 from siteroster.sinks.sheets import HEADERS, read_site_sheets
@@ -127,19 +127,12 @@ def incremental_extraction(
     sites, captures = read_tables(spark, data_dir, "sites", "captures")
     folder = Folder(spark, new_folder(spark, "incremental"))
     users = IncrementalUsers(folder / "table", sites, layout)
-    states = [users.read().withColumn("week_start", F.lit(None).cast("date"))]
     for monday, batch in split_by_week(captures, folder / "weeks").items():
         users.apply(monday, read_parquet(spark, batch.path, "captures"))
-        states.append(users.read().withColumn("week_start", F.lit(monday).cast("date")))
-    return (
-        reduce(DataFrame.union, states)
-        .groupBy("week_start", "site_url")
-        .agg(
-            F.count("*").alias("user_rows"),
-            F.count_distinct("group_uid").alias("group_count"),
-            F.count_distinct(F.nullif("user_uid", F.lit(""))).alias("user_count"),
-        )
-    )
+    mondays = users.batches
+    sizes = site_sizes(users.read(history=True), len(mondays))
+    week_start = F.get(F.lit(mondays).cast("array<date>"), F.col("batch_no")).alias("week_start")
+    return sizes.select(week_start, "site_url", "user_rows", "group_count", "user_count")
 
 
 def archive_extraction(

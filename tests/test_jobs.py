@@ -37,7 +37,14 @@ from tests.builders import (
     site_list,
     write_data_folder,
 )
-from tests.support import assert_same, files_below, parquet_paths_read, rows_read, stopping_before
+from tests.support import (
+    assert_same,
+    executed_plan,
+    files_below,
+    parquet_paths_read,
+    rows_read,
+    stopping_before,
+)
 
 
 @pytest.fixture
@@ -174,6 +181,27 @@ def test_one_page_of_a_huge_site_does_not_read_the_site(spark, folder):
     assert_same(users.read().groupBy("user_uid").count(), [("u", 4999), ("v", 1)])
 
 
+def test_weekly_sizes_follow_every_change_in_two_scans(ask):
+    weeks = [
+        [listing(1, "aab"), detail(2, "a", ["u", "u", ""]), detail(3, "b", "uv")],
+        [detail(4, "b", [""], minute=1), listing(5, "a", site=OTHER_SITE)],
+        [detail(6, "a", [""], site=OTHER_SITE), detail(7, "a", "late", minute=-1)],
+        [capture(8, SITE + LISTING_PATH, None, minute=2)],
+        [listing(9, "b", minute=3), detail(10, "b", "vw", minute=3)],
+    ]
+    captures = [(*row[:-1], at(7 * 1440 * n)) for n, rows in enumerate(weeks) for row in rows * 2]
+    sizes = ask("incremental_extraction", sites=[(1, SITE), (2, OTHER_SITE)], captures=captures)
+    mondays = [at(1440 * (7 * n - at(0).weekday())).date() for n in range(len(weeks))]
+    here = {0: (8, 2, 2), 1: (7, 2, 1), 2: (7, 2, 1), 4: (2, 1, 2)}
+    expected = [(mondays[n], SITE, *size) for n, size in here.items()]
+    assert_same(sizes, expected + [(monday, OTHER_SITE, 1, 1, 0) for monday in mondays[2:]])
+    assert executed_plan(sizes).count("FileScan") == 2
+
+
+def test_there_are_no_weekly_sizes_without_captures(ask):
+    assert ask("incremental_extraction", sites=[(1, SITE)]).isEmpty()
+
+
 def test_a_batch_stopped_between_its_two_tables_is_finished_later(spark, folder):
     users = IncrementalUsers(folder, site_list(spark, SITE))
     captures = frame(spark, "captures", [listing(1, "a"), detail(2, "a", "u")])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siteroster.sinks.clustering import Clustering, Spans
 from siteroster.sinks.datasets import FORMATS, read_dataset, write_dataset
-from siteroster.sinks.keyed_table import KeyedTable
+from siteroster.sinks.keyed_table import KeyedTable, UniqueKeyTable
 from siteroster.sinks.sheets import HEADERS, read_site_sheets, write_site_sheets
 from siteroster.sinks.snapshots import (
     IncompleteSnapshot,
@@ -20,7 +20,7 @@ from siteroster.sinks.snapshots import (
     write_snapshot,
 )
 from tests.builders import OTHER_SITE, SITE, at, frame
-from tests.support import assert_same, parquet_paths_read
+from tests.support import assert_same, executed_plan, parquet_paths_read
 
 HARD_CHARACTERS = "\"\"\\,, \t\r\n\n#'aé\0\N{LOCK}\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}"
 
@@ -149,6 +149,35 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark,
         assert_same(reopened.written_by(batch), [row[:2] for row in model if row[2] == batch])
 
 
+def test_the_history_has_every_state_across_whole_and_partial_merges(spark, folder):
+    schema = "k bigint, v bigint"
+    table = KeyedTable(folder, schema, ["k"], merge_every=2)
+    assert table.read_history().isEmpty()
+    large = spark.range(10, 50_000).selectExpr("id as k", "xxhash64(id) as v")
+    changes = [([(1, 0), (1, 0), (2, None)], []), ([(3, 1)], []), ([(2, 2)], [1])]
+    changes += [([(1, 3)], [2]), ([(2, 4)], [3]), ([], [1]), ([(3, 6)], [])]
+    states = []
+    for number, (rows, gone) in enumerate(changes):
+        rows = frame(spark, schema, rows).union(large if number == 2 else large.limit(0))
+        table.apply(str(number), rows, frame(spark, "k bigint", zip(gone)))
+        states += [(number, *row) for row in table.read().where("k < 12").collect()]
+    firsts = [path.name[:6] for path in sorted(Path(folder.path).glob("00000[24]/0*"))]
+    assert firsts == ["000000", "000003"]
+    history = table.read_history().where("k < 12")
+    stood = history.selectExpr("explode(sequence(since, nvl(until, 7) - 1))", "k", "v")
+    assert_same(stood, states)
+
+
+def test_a_table_of_unique_keys_is_read_in_one_scan(spark, folder):
+    schema = "k int, v int"
+    table = UniqueKeyTable(folder, schema, ["k"])
+    table.apply("1", frame(spark, schema, [(1, 1), (2, 1), (3, 1), (4, 1)]))
+    table.apply("2", frame(spark, schema, [(1, None), (2, 2)]), frame(spark, "k int", [(2,), (3,)]))
+    for rows in (table.read(), table.read_wide()):
+        assert_same(rows, [(1, None), (2, 2), (4, 1)])
+    assert executed_plan(table.read()).count("FileScan") == 1
+
+
 def test_a_keyed_table_takes_only_newer_rows(spark, folder):
     schema = "k string, version int, v string"
     table = KeyedTable(folder, schema, ["k"])
