lingering_access: filter memberships before shuffling them

Symptom: The query shuffled every membership of every archived run several times.
Evidence: On the small input it wrote and read 30 MB of shuffle for 181,930 rows read; all rows went through a distinct, a join with the fed groups and an anti join.
Fix: Keep only rows of directory-fed groups or current runs, find departures with one window per membership, and deduplicate and count grants only for dropped accounts. No broadcast is forced.
Effect: at 1 GB of input CPU 532 -> 455 s, shuffle 4.02 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.19 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 310 -> 269 MB; at 6 GB of input CPU 2602 -> 1354 s, shuffle 33.09 -> 13.69 GB, spill 0.01 -> 0.00 GB, read 0.73 -> 1.16 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 941 -> 655 MB; with hot keys, at 1 GB of input CPU 647 -> 436 s, shuffle 3.74 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.28 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 310 -> 269 MB.

@@ -1,6 +1,6 @@
 """Access that should have ended: after an auditor objected to it, or after its holder left."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteroster.audit.changes import STEP
@@ -9,7 +9,7 @@ from siteroster.functions.urls import tenant_of
 from siteroster.scaling.joins import salted_join, skew_join
 from siteroster.scaling.ordering import OrderedGroups, last_per_key, with_position
 from siteroster.sources.archive import GROUP_KEY, MEMBERSHIP_KEY, RUN_KEY, USER_KEY, Archive
-from siteroster.workspace import materialize
+from siteroster.workspace import materialize, stage
 
 _GROUP_IN_RUN = (*GROUP_KEY, "run_no")
 _MEMBER_IN_RUN = (*MEMBERSHIP_KEY, "run_no")
@@ -154,31 +154,56 @@ def lingering_access(archive: Archive) -> DataFrame:
     kept other members, so that its page cannot have failed. ``dropped_at`` is the last time that
     happened, ``last_seen_at`` the export that still shows the membership.
     """
-    runs = archive.numbered_runs()
-    fed = (
-        _numbered(archive.all_groups, runs)
-        .groupBy(*_GROUP_IN_RUN)
-        .agg(F.min_by(is_filled("ad_group"), "row_no").alias("is_fed"))
-    )
-    named = _numbered(archive.all_users.where(is_filled("user_uid")), runs)
-    held = named.select(*_MEMBER_IN_RUN).distinct()
-    held = materialize(skew_join(held, fed, _GROUP_IN_RUN, "left").select("*", tenant_of()))
-
-    by_directory = held.where("is_fed")
-    expected = by_directory.withColumn("run_no", F.col("run_no") + 1)
-    populated = by_directory.select(*_GROUP_IN_RUN).distinct()
-    missing = skew_join(expected, populated, _GROUP_IN_RUN).join(held, [*_MEMBER_IN_RUN], "anti")
+    held = materialize(_fed_or_current(archive, stage(_with_is_current(archive.numbered_runs()))))
     account = ["tenant", "user_uid"]
-    drops = skew_join(missing, runs, STEP)
-    dropped = drops.groupBy(account).agg(F.max("saved_at").alias("dropped_at"))
-
-    current = skew_join(held, last_per_key(runs, ["site_url"], ["run_no"]), STEP)
-    lingering = dropped.join(current.where("is_fed").select(account).distinct(), account, "anti")
-    grants = archive.current().grants.groupBy(*GROUP_KEY).count()
-    return skew_join(skew_join(current, lingering, account), grants, GROUP_KEY, "left").select(
+    drops = _departures(held.where("is_fed")).select("*", tenant_of())
+    dropped = stage(drops.groupBy(account).agg(F.max("saved_at").alias("dropped_at")))
+
+    current = held.where("is_current").select("*", tenant_of())
+    suspects = stage(skew_join(current, dropped, account).drop("run_no").distinct())
+    still_fed = suspects.where("is_fed").select(account).distinct()
+    lingering = skew_join(suspects, still_fed, account, "anti")
+    grants = skew_join(archive.current().grants, suspects.select(*GROUP_KEY), GROUP_KEY, "semi")
+    return skew_join(lingering, grants.groupBy(*GROUP_KEY).count(), GROUP_KEY, "left").select(
         *MEMBERSHIP_KEY,
         "tenant",
         "dropped_at",
         F.col("saved_at").alias("last_seen_at"),
         F.zeroifnull("count").alias("category_count"),
     )
+
+
+def _with_is_current(runs: DataFrame) -> DataFrame:
+    last_runs = last_per_key(runs, ["site_url"], ["run_no"])
+    return skew_join(runs, last_runs.select(*STEP, F.lit(True).alias("is_current")), STEP, "left")
+
+
+def _fed_or_current(archive: Archive, runs: DataFrame) -> DataFrame:
+    """The Users rows whose group ``is_fed`` by the directory or whose run ``is_current``."""
+    fed = (
+        _numbered(archive.all_groups, runs)
+        .groupBy(*_GROUP_IN_RUN)
+        .agg(F.min_by(is_filled("ad_group"), "row_no").alias("is_fed"))
+        .where("is_fed")
+    )
+    named = skew_join(archive.all_users.where(is_filled("user_uid")), runs, RUN_KEY)
+    return (
+        skew_join(named, stage(fed), _GROUP_IN_RUN, "left")
+        .where("is_fed or is_current")
+        .select(*_MEMBER_IN_RUN, "is_fed", "is_current", "saved_at")
+    )
+
+
+def _departures(members: DataFrame) -> DataFrame:
+    """Each membership with the ``saved_at`` of every run that lost it and kept others in its group.
+
+    A window holds one membership's runs, so it stays small however large the group or the site.
+    """
+    following = F.lead("run_no").over(Window.partitionBy(*MEMBERSHIP_KEY).orderBy("run_no"))
+    missing = (
+        members.select(*_MEMBER_IN_RUN, "is_current", following.alias("next_no"))
+        .where("is_current is null and (next_no is null or next_no > run_no + 1)")
+        .select(*MEMBERSHIP_KEY, (F.col("run_no") + 1).alias("run_no"))
+    )
+    populated = members.select(*_GROUP_IN_RUN, "saved_at").distinct()
+    return skew_join(missing, populated, _GROUP_IN_RUN)

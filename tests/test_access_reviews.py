@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from siteroster.audit.access import ADMINISTRATORS_GROUP
 from tests.builders import OTHER_SITE, SITE, at, detail, export, listing
-from tests.support import assert_same
+from tests.support import assert_same, stages_of
 
 FAR_SITE = "https://zed.sharepoint.example/sites/x/"
 SITES = [(1, SITE), (2, OTHER_SITE), (3, FAR_SITE)]
@@ -291,3 +291,33 @@ def test_lingering_access(ask):
             (OTHER_SITE, "guests", "u", "acme", day(1), day(0), 0),
         ],
     )
+
+
+def test_lingering_access_with_repeats_gaps_and_blank_ids(ask):
+    listed = fed("staff")
+    runs = (
+        export(1, {"staff": ["u", "u", "v", "w", None]}, listed=listed),
+        export(2, {"staff": ["v", "w", "w"]}, day=1, listed=listed),
+        export(3, {"staff": "uuw"}, day=2, listed=listed),
+        export(4, {"staff": ["", None]}, day=3, listed=listed),
+        export(5, {"staff": "w", "a": ["u", "v", "v", ""], None: "v"}, day=4, listed=listed),
+    )
+    assert_same(
+        ask("lingering_access", *runs),
+        [
+            (SITE, "a", "u", "acme", day(1), day(4), 0),
+            (SITE, "a", "v", "acme", day(2), day(4), 0),
+            (SITE, None, "v", "acme", day(2), day(4), 0),
+        ],
+    )
+
+
+def test_lingering_access_does_not_shuffle_the_history_of_groups_kept_by_hand(spark, ask):
+    crowd, listed = [f"u{number}" for number in range(2000)], fed("staff")
+    runs = (
+        export(1, {"staff": "uv", "by-hand": crowd}, listed=listed),
+        export(2, {"staff": "v", "by-hand": "u"}, day=1, listed=listed),
+    )
+    expected = [(SITE, "by-hand", "u", "acme", day(1), day(1), 0)]
+    stages = stages_of(spark, lambda: assert_same(ask("lingering_access", *runs), expected))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(crowd)
