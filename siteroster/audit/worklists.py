@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteroster.audit.access import ACCESS_KEY, access_paths
@@ -92,13 +92,25 @@ def due_memberships(archive: Archive, reviews: DataFrame, cutoff: datetime) -> D
     )
     due = judged.where("reason is not null")
     held = skew_join(judged, due.select(*USER_KEY).distinct(), USER_KEY, "left_semi")
-    sole = (
-        access_paths(materialize(held.select(*MEMBERSHIP_KEY)), current.grants)
-        .groupBy(*ACCESS_KEY)
-        .agg(F.min("group_uid").alias("group_uid"), F.count("*").alias("paths"))
-        .where("paths = 1")
+    paths = access_paths(materialize(held.select(*MEMBERSHIP_KEY)), current.grants)
+    return _with_sole_categories(due, paths).select("site_url", *HEADERS)
+
+
+def _with_sole_categories(due: DataFrame, paths: DataFrame) -> DataFrame:
+    """Count for each due membership the categories to which it is its user's only path.
+
+    Memberships and paths are shuffled once, by site and user. A user has no more paths than the
+    site has grants, however many members its groups have.
+    """
+    details = ("group_name", "user_name", "reason", "reviewed_at")
+    rows = due.select(*MEMBERSHIP_KEY, *details).unionByName(paths, allowMissingColumns=True)
+    is_sole = F.count("category_uid").over(Window.partitionBy(*ACCESS_KEY)) == 1
+    # Only the membership's own row has details, and only the paths have a category.
+    kept = (F.max(name).alias(name) for name in details)
+    return (
+        rows.repartition(*USER_KEY)
+        .withColumn("is_sole", is_sole)
         .groupBy(*MEMBERSHIP_KEY)
-        .agg(F.count("*").alias("sole_categories"))
+        .agg(*kept, F.count_if("is_sole").alias("sole_categories"))
+        .where("reason is not null")
     )
-    counted = due.join(sole, [*MEMBERSHIP_KEY], "left").fillna(0, "sole_categories")
-    return counted.select("site_url", *HEADERS)

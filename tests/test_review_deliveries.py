@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from siteroster import cli
-from siteroster.audit.worklists import HEADERS, read_worklists
+from siteroster.audit.worklists import HEADERS, due_memberships, read_worklists
 from siteroster.folders import Folder
 from siteroster.sinks.snapshots import Snapshot
+from siteroster.sources.archive import Archive
+from siteroster.sources.tables import read_table
 from tests.builders import OTHER_SITE, SITE, at, export, merged, write_data_folder
-from tests.support import assert_same, files_below
+from tests.support import assert_same, executed_plan, files_below
 
 CUTOFF = at(1440 * 5)
 JUST_BEFORE = CUTOFF - CUTOFF.resolution
@@ -38,6 +40,21 @@ def reviews(*opinions):
     return {"membership_reviews": [(n, *opinion) for n, opinion in enumerate(opinions)]}
 
 
+def test_sole_categories_of_odd_rows_are_counted_in_one_shuffle(spark, tmp_path):
+    members = {"a": ["u", "u", "v", None], "b": ["u"], "bare": ["u"], None: ["u"]}
+    run = export(1, members, {"a": ["c", "d", "d", None], "b": ["d", "e"], None: ["c"]})
+    kept = reviews((SITE, "b", "u", "keep", CUTOFF))
+    data_dir = write_data_folder(tmp_path / "in", **merged(run, kept))
+    opinions = read_table(spark, data_dir, "membership_reviews")
+    due = due_memberships(Archive.read(spark, data_dir), opinions, CUTOFF)
+    assert_same(
+        due.select("group_uid", "user_uid", "group_name", "sole_categories"),
+        [("a", "u", "A", 1), ("a", "v", "A", 2), ("bare", "u", "BARE", 0), (None, "u", "", 0)],
+    )
+    shuffles = [line for line in executed_plan(due).splitlines() if "Exchange hash" in line]
+    assert sum("user_uid" in line for line in shuffles) == 1
+
+
 def test_a_worklist_puts_objections_and_sole_access_first(deliver):
     members = {"a": ["u", "v", "w", "w", "", None], "b": ["u", "v", "x"]}
     snapshot = deliver(
