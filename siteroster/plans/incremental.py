@@ -17,7 +17,7 @@ from siteroster.scaling.joins import skew_join
 from siteroster.sinks.clustering import BUCKET_BYTES, Clustering, Spans
 from siteroster.sinks.keyed_table import KeyedTable, UniqueKeyTable
 from siteroster.sources.archive import GROUP_KEY
-from siteroster.workspace import new_folder, stage
+from siteroster.workspace import materialize, new_folder, stage
 
 _PAGES = (
     "url string, fetched_at timestamp, page_id bigint, "
@@ -81,15 +81,17 @@ class IncrementalUsers:
         self._pages.upsert_newer(batch, parsed, CAPTURE_ORDER)
 
         address = page_address(self._layout)
-        renewed = self._pages.written_by(batch).withColumns(
-            {"site_url": address["site_url"], "relisted": address["kind"] == LISTING}
-        )
+        written = self._pages.written_by(batch).select("url")
+        facts = {"site_url": address["site_url"], "relisted": address["kind"] == LISTING}
+        renewed = materialize(written.withColumns(facts))
         needed = F.explode(F.array("url", listing_url("site_url", self._layout)))
         near = self._pages.locate(renewed.withColumn("url", needed), whole=F.col("relisted"))
         groups = stage(self._affected_groups(renewed, near))
         details = self._pages.read(near).select("url", "users")
         relisted = renewed.where("relisted").select("site_url")
-        superseded = skew_join(self._users.read(near), relisted, ["site_url"], "left_semi")
+        # Stored users matter only for sites with a new listing, and those were located whole.
+        stored = self._users.read(near.whole_clusters())
+        superseded = skew_join(stored, relisted, ["site_url"], "left_semi")
         self._users.apply(
             batch,
             rows=group_users(groups.join(details, "url")),

@@ -181,6 +181,15 @@ def test_one_page_of_a_huge_site_does_not_read_the_site(spark, folder):
     assert_same(users.read().groupBy("user_uid").count(), [("u", 4999), ("v", 1)])
 
 
+def test_a_batch_without_listings_reads_no_stored_users(spark, folder):
+    users = IncrementalUsers(folder, site_list(spark, SITE))
+    crowd = [f"u{number}" for number in range(2000)]
+    users.apply("all", frame(spark, "captures", [listing(0, "a"), detail(1, "a", crowd)]))
+    pages = [detail(2, "a", "v", minute=1), capture(3, None, ""), capture(4, "elsewhere", None)]
+    assert rows_read(spark, partial(users.apply, "one", frame(spark, "captures", pages * 2))) < 200
+    assert_same(users.read().select("group_uid", "user_uid"), [("a", "v")])
+
+
 def test_weekly_sizes_follow_every_change_in_two_scans(ask):
     weeks = [
         [listing(1, "aab"), detail(2, "a", ["u", "u", ""]), detail(3, "b", "uv")],
